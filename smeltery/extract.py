@@ -1,0 +1,66 @@
+"""An extract: a folder with one Parquet dataset per table, on which jobs and reports can be run."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from smeltery.model import ENTITIES, Entity
+from smeltery.operators.cleaning import drop_repeats, usable_rows
+from smeltery.operators.versions import current_rows
+from smeltery.sources.files import file_name
+from smeltery.sources.storage import literal_path
+from smeltery.sources.table import Table
+
+_RUN = "run_id string, pipeline_name string, environment string, cluster_id string"
+
+SCHEMAS = {
+    **{entity.bronze_name: entity.bronze_schema for entity in ENTITIES},
+    "landing_lines": "file_path string, line_no bigint, line_text string",
+    "config_files": "file_path string, file_text string",
+    "config_entries": "source_name string, table_name string, key_name string, key_value string",
+    "run_log": f"""{_RUN}, start_time timestamp, end_time timestamp, status string,
+        error_message string, additional_info string""",
+    "error_events": f"""{_RUN}, ts_utc timestamp, stage string, error_type string,
+        error_message string, record string, traceback string, cause_traceback string,
+        context_traceback string, extra_ctx string""",
+}
+
+
+@dataclass(frozen=True)
+class Extract:
+    """Reads ``<folder>/<table>.parquet``, and never writes there."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def table(self, table: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table]).parquet(literal_path(self.path(table)))
+
+    def share(self, table: str, target: Table) -> None:
+        """Start a stored table as one of the extract's tables, without copying it."""
+        target.adopt(self.path(table), SCHEMAS[table])
+
+    def landed_lines(self, *file_names: str) -> DataFrame:
+        """The lines of the landed files with exactly these names, in any folder."""
+        return self.table("landing_lines").where(file_name("file_path").isin(list(file_names)))
+
+    def bronze(self, entity: Entity) -> DataFrame:
+        return self.table(entity.bronze_name)
+
+    def usable(self, entity: Entity) -> DataFrame:
+        """The complete, well-keyed bronze rows. Enough for any result that ignores repeats."""
+        return usable_rows(self.bronze(entity), entity.key_formats)
+
+    def silver(self, entity: Entity, keep: Literal["first", "last"] = "last") -> DataFrame:
+        """The usable rows, each once, with the time of its first or last load."""
+        return drop_repeats(self.usable(entity), keep)
+
+    def current(self, entity: Entity) -> DataFrame:
+        """The newest usable row of each key."""
+        return current_rows(self.usable(entity), [entity.key])
