@@ -85,10 +85,7 @@ class TableSpec:
 
 def settings_by_table(entries: DataFrame) -> DataFrame:
     """One row per source and table, with a column for each setting, in a single aggregation."""
-    columns = [
-        F.max(F.when(F.col("key_name") == setting, F.col("key_value"))).alias(setting)
-        for setting in SETTINGS
-    ]
+    columns = [F.expr(f"max(key_value) FILTER (WHERE key_name = '{key}') {key}") for key in SETTINGS]
     return entries.groupBy("source_name", "table_name").agg(*columns)
 
 
@@ -99,7 +96,7 @@ def describe_tables(entries: DataFrame, catalog: str) -> DataFrame:
         schema, table = F.col(f"{layer}_target_schema"), F.col(f"{layer}_table_name")
         return F.concat(F.lit(f"{catalog}."), schema, F.lit("."), table).alias(f"{layer}_path")
 
-    missing = names_where((setting, F.col(setting).isNull()) for setting in REQUIRED_SETTINGS)
+    missing = F.expr(names_where({setting: f"{setting} IS NULL" for setting in REQUIRED_SETTINGS}))
     return settings_by_table(entries).select(
         "source_name",
         "table_name",

@@ -1 +1,6 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All of them are built from Spark's own functions and run in the JVM.
+
+Those that are repeated for each column of a table are composed as SQL text, marked ``Sql``. Every
+operation on a Python ``Column`` is a dozen calls into the JVM, which for a wide table adds seconds
+to each job and each micro-batch.
+"""

@@ -1,29 +1,45 @@
-"""Picking columns by role, and telling which values are missing."""
+"""Naming columns, picking them by role, and telling which values are missing."""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from smeltery.model import AUDIT_PREFIX
 
+# A Spark SQL expression, as ``where``, ``selectExpr`` and ``functions.expr`` take it.
+Sql = str
+
 # Schema metadata of a column that only some files deliver. Cleaning carries it along untested.
 OPTIONAL = "optional"
 
 
-def quoted(name: str) -> str:
-    """A name as a SQL identifier. Names from CSV headers may hold dots, blanks or backticks."""
+def quoted(name: str) -> Sql:
+    """The column with exactly this name. Names from CSV headers may hold dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name."""
-    return F.col(quoted(name))
+def literal(text: str) -> Sql:
+    """Exactly this text, safe also from Spark's substitution of ``${...}``."""
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{") + "'"
+
+
+def row_of(names: Iterable[str]) -> Sql:
+    """The columns as one struct. Structs compare field by field, with null least and equal to null."""
+    return f"struct({', '.join(map(quoted, names))})"
+
+
+def all_of(conditions: Iterable[Sql]) -> Sql:
+    """True where every condition holds, and so everywhere if there is none."""
+    return f"({' AND '.join(conditions) or 'true'})"
+
+
+def names_where(conditions: Mapping[str, Sql]) -> Sql:
+    """The names whose condition holds, in the given order, separated by commas."""
+    names = [f"if({holds}, {literal(name)}, NULL)" for name, holds in conditions.items()]
+    return f"concat_ws({', '.join([literal(','), *names])})"
 
 
 def data_fields(rows: DataFrame) -> list[StructField]:
@@ -36,30 +52,17 @@ def required_fields(rows: DataFrame) -> list[StructField]:
     return [field for field in data_fields(rows) if not field.metadata.get(OPTIONAL)]
 
 
-def select_as(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Exactly these columns with these types. One that ``rows`` lacks holds null."""
-    values = {name: column(name) if name in rows.columns else F.lit(None) for name in types}
-    return rows.select([values[name].cast(kind).alias(name) for name, kind in types.items()])
-
-
-def is_filled(field: StructField) -> Column:
+def is_filled(field: StructField) -> Sql:
     """True unless the value is null or NaN. Empty text is a value."""
-    value = column(field.name)
+    value = quoted(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):
-        return value.isNotNull() & ~F.isnan(value)
-    return value.isNotNull()
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition holds, and so everywhere if there is none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+        return f"({value} IS NOT NULL AND NOT isnan({value}))"
+    return f"({value} IS NOT NULL)"
 
 
-def sum_of(terms: Iterable[Column]) -> Column:
-    """The terms added up within each row."""
-    return reduce(operator.add, terms)
-
-
-def names_where(conditions: Iterable[tuple[str, Column]]) -> Column:
-    """The names whose condition holds, in the given order, separated by commas."""
-    return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions])
+def select_as(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Exactly these columns with these types. One that ``rows`` lacks holds null."""
+    values = {name: quoted(name) if name in rows.columns else "NULL" for name in types}
+    return rows.selectExpr(
+        [f"CAST({values[name]} AS {kind}) AS {quoted(name)}" for name, kind in types.items()]
+    )

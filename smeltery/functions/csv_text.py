@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from smeltery.functions.columns import Sql, literal
 
 # Commas separate fields except inside double quotes. An unclosed quote runs to the line's end.
 _FIELD_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"?)*+)'
@@ -23,47 +22,45 @@ _BITS = {name: 1 << position for position, name in enumerate(SPELLINGS)}
 _ALSO_FITS = {"int": ("bigint", "double"), "bigint": ("double",), "date": ("timestamp",)}
 
 
-def is_blank(line: Column) -> Column:
+def is_blank(line: Sql) -> Sql:
     """Whether the line is empty or only spaces."""
-    return F.ltrim(line) == ""
+    return f"(ltrim({line}) = '')"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Sql) -> Sql:
     """The line's fields as an array, still in their quotes and untrimmed."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    with_quotes = f"regexp_extract_all(',' || {line}, {literal(_FIELD_AFTER_COMMA)}, 1)"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: Sql) -> Sql:
     """A field's text: without its enclosing quotes, inside which a doubled quote means one."""
-    length = F.length(field)
-    enclosed = field.startswith('"') & field.endswith('"') & (length > 1)
-    inner = F.replace(F.substring(field, 2, length - 2), F.lit('""'), F.lit('"'))
-    return F.when(enclosed, inner).otherwise(field)
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"') AND {field} LIKE '"%"', {inner}, {field})"""
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: Sql) -> Sql:
     """The lower-cased column names of a header line, as an array."""
-    return F.transform(split_fields(header), lambda field: F.lower(unquote(field)))
+    return f"transform({split_fields(header)}, name -> lower({unquote('name')}))"
 
 
-def typed(text: Column, data_type: str) -> Column:
+def typed(text: Sql, data_type: str) -> Sql:
     """The text as a value of the type; null if it is empty or does not fit."""
     spelling = SPELLINGS.get(data_type)
-    plausible = text != "" if spelling is None else text.rlike(rf"\A(?:{spelling})\z")
-    return F.when(plausible, text.try_cast(data_type))
+    plausible = "!= ''" if spelling is None else "RLIKE " + literal(rf"\A(?:{spelling})\z")
+    return f"if({text} {plausible}, try_cast({text} AS {data_type}), NULL)"
 
 
-def fitting_types(text: Column) -> Column:
+def fitting_types(text: Sql) -> Sql:
     """A bit set of the types that the text fits; null for no text. Combine with ``bit_and``."""
-    bits = F.when(text.isNull() | (text == ""), None)
+    cases = [f"WHEN {text} IS NULL OR {text} = '' THEN NULL"]
     for name in SPELLINGS:
         fits = sum(_BITS[wider] for wider in (name, *_ALSO_FITS.get(name, ())))
-        bits = bits.when(typed(text, name).isNotNull(), fits)
-    return bits.otherwise(0)
+        cases.append(f"WHEN {typed(text, name)} IS NOT NULL THEN {fits}")
+    return f"CASE {' '.join(cases)} ELSE 0 END"
 
 
-def narrowest_type(bits: Column) -> Column:
+def narrowest_type(bits: Sql) -> Sql:
     """The name of the first type in a :func:`fitting_types` set, else ``string``."""
-    choices = [F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in _BITS.items()]
-    return F.coalesce(*choices, F.lit("string"))
+    cases = [f"WHEN ({bits} & {bit}) != 0 THEN '{name}'" for name, bit in _BITS.items()]
+    return f"CASE {' '.join(cases)} ELSE 'string' END"

@@ -6,7 +6,8 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from smeltery.functions.columns import Sql, literal
 
 # The accepted spellings. The first valid reading wins, so 01/02/2024 is the first of February.
 DATE_FORMATS = (
@@ -32,35 +33,39 @@ def is_date_name(name: str) -> bool:
     return "date" in name.lower()
 
 
-def date_in_format(text: Column, date_format: str) -> Column:
+def date_in_format(text: Sql, date_format: str) -> Sql:
     """The date that the whole text spells in one format, else null.
 
     A format is made of ``yyyy``, ``MMMM``, ``MM``, ``dd`` and separators. Spark reports a failed
     parse by throwing internally, which costs far more than parsing, so only text of the right
     shape reaches the parser.
     """
-    pieces = re.findall("[A-Za-z]+|[^A-Za-z]+", date_format)
+    pieces = [run.group() for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", date_format)]
     if unknown := [piece for piece in pieces if piece.isalpha() and piece not in _PART_SHAPES]:
         raise ValueError(f"Date format {date_format!r} has unsupported parts: {unknown}")
     shape = "".join(_PART_SHAPES.get(piece) or re.escape(piece) for piece in pieces)
-    separator = next(piece for piece in pieces if piece not in _PART_SHAPES)
+    whole = literal(rf"\A{shape}\z")
+    separator = literal(next((piece for piece in pieces if piece not in _PART_SHAPES), ""))
 
     if "MMMM" in pieces:
-        reading = F.try_to_date(text, date_format)
+        reading = f"try_to_date({text}, {literal(date_format)})"
+    elif date_format == "-".join(_ISO_PARTS):
+        reading = f"try_cast({text} AS date)"
     else:
-        parts = [text.substr(date_format.index(part) + 1, len(part)) for part in _ISO_PARTS]
-        reading = F.concat_ws("-", *parts).try_cast("date")
-    return F.when(text.contains(separator) & text.rlike(rf"\A{shape}\z"), reading)
+        cuts = [f"substr({text}, {date_format.index(part) + 1}, {len(part)})" for part in _ISO_PARTS]
+        reading = f"try_cast(concat_ws('-', {', '.join(cuts)}) AS date)"
+    return f"if(contains({text}, {separator}) AND {text} RLIKE {whole}, {reading}, NULL)"
 
 
-def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+def parse_date(text: Sql, formats: Sequence[str] = DATE_FORMATS) -> Sql:
     """The first valid reading of the text among ``formats``, else null."""
-    return F.coalesce(*[date_in_format(text, date_format) for date_format in formats])
+    return f"coalesce({', '.join(date_in_format(text, name) for name in formats)})"
 
 
-def matching_format(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+def matching_format(text: Sql, formats: Sequence[str] = DATE_FORMATS) -> Sql:
     """The format by which :func:`parse_date` reads the text, else null."""
-    return F.coalesce(*[F.when(date_in_format(text, name).isNotNull(), name) for name in formats])
+    cases = [f"WHEN {date_in_format(text, name)} IS NOT NULL THEN {literal(name)}" for name in formats]
+    return f"CASE {' '.join(cases)} END"
 
 
 def month_number(year: Column, month: Column) -> Column:

@@ -5,10 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from smeltery.functions.columns import all_of, column, names_where
+from smeltery.functions.columns import Sql, all_of, literal, names_where, quoted
 
 # Column name to regular expression. A column without a pattern is not tested.
 KeyFormats = Mapping[str, str | None]
@@ -16,41 +13,45 @@ KeyFormats = Mapping[str, str | None]
 BLANKS = " \t\r\n"
 
 
-def matches_wholly(value: Column, pattern: str) -> Column:
+def matches_wholly(value: Sql, pattern: str) -> Sql:
     """Whether the whole value fits the pattern. Null does not fit.
 
     ``\\z`` is needed even for a pattern ending in ``$``, which lets a trailing newline through.
     """
-    return value.isNotNull() & value.cast("string").rlike(rf"\A(?:{pattern})\z")
+    whole = literal(rf"\A(?:{pattern})\z")
+    return f"({value} IS NOT NULL AND CAST({value} AS string) RLIKE {whole})"
+
+
+def tested(formats: KeyFormats) -> dict[str, str]:
+    """The columns that have a pattern, with it."""
+    return {name: pattern for name, pattern in formats.items() if pattern is not None}
 
 
-def _tests(formats: KeyFormats) -> dict[str, Column]:
-    return {
-        name: matches_wholly(column(name), pattern)
-        for name, pattern in formats.items()
-        if pattern is not None
-    }
+def key_tests(formats: KeyFormats) -> dict[str, Sql]:
+    """For each column with a pattern, whether it is well formed."""
+    return {name: matches_wholly(quoted(name), form) for name, form in tested(formats).items()}
 
 
-def keys_are_valid(formats: KeyFormats) -> Column:
+def keys_are_valid(formats: KeyFormats) -> Sql:
     """Whether every key of the row is well formed. Never null, so it splits rows in two."""
-    return all_of(_tests(formats).values())
+    return all_of(key_tests(formats).values())
 
 
-def failed_columns(formats: KeyFormats) -> Column:
+def failed_columns(formats: KeyFormats) -> Sql:
     """The names of the row's malformed keys, separated by commas."""
-    return names_where((name, ~passes) for name, passes in _tests(formats).items())
+    return names_where({name: f"NOT {passes}" for name, passes in key_tests(formats).items()})
 
 
-def key_shape(key: Column) -> Column:
+def key_shape(key: Sql) -> Sql:
     """The key with each character replaced by its class: 9, A, a, _ for blanks, ? for the rest."""
-    plain = F.regexp_replace(key, f"[^0-9A-Za-z{BLANKS}]", "?")
     classes = {digits: "9", ascii_uppercase: "A", ascii_lowercase: "a", BLANKS: "_"}
+    known = "".join(classes)
     symbols = "".join(symbol * len(members) for members, symbol in classes.items())
-    return F.translate(plain, "".join(classes), symbols)
+    plain = f"regexp_replace({key}, {literal(f'[^{known}]')}, '?')"
+    return f"translate({plain}, {literal(known)}, '{symbols}')"
 
 
-def repair_key(key: Column) -> Column:
+def repair_key(key: Sql) -> Sql:
     """Undo common typing slips: outer blanks, lower case, and the letter O for a zero."""
-    stripped = F.btrim(key, F.lit(BLANKS))
-    return F.translate(stripped, ascii_lowercase + "O", (ascii_uppercase + "O").replace("O", "0"))
+    typed, meant = ascii_lowercase + "O", (ascii_uppercase + "O").replace("O", "0")
+    return f"translate(btrim({key}, {literal(BLANKS)}), '{typed}', '{meant}')"

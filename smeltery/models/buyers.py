@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +18,9 @@ from smeltery.sources.scratch import materialize
 SEED = 7
 
 
-def _log_features(*values: Column) -> Column:
-    """A vector of ``ln(1 + x)``, which tames long tails. Negative values count as zero."""
-    return array_to_vector(F.array(*[F.log1p(F.greatest(value, F.lit(0))) for value in values]))
+def _logs(*names: str) -> list[Column]:
+    """``ln(1 + x)`` of each column, which tames long tails. Negative values count as zero."""
+    return [F.log1p(F.greatest(name, F.lit(0))) for name in names]
 
 
 def _buyer_years(sales: DataFrame) -> DataFrame:
@@ -43,17 +43,18 @@ def lapse_probabilities(sales: DataFrame, year: int = BASE_YEAR) -> DataFrame:
     on a probability. Without both outcomes to learn from, everyone gets the smoothed lapse rate.
     """
     in_view = F.col("order_date").between(date(year - 1, 1, 1), date(year + 1, 12, 31))
-    behaviour = map(F.col, ("days_since_last", "shopping_days", "recent_shopping_days"))
     buyers = materialize(_buyer_years(dated(sales).where(in_view)).where(F.col("year") <= year))
-    buyers = buyers.withColumn("features", _log_features(*behaviour))
-    past = buyers.where(F.col("year") < year).withColumn("label", F.col("lapsed").cast("double"))
-    present = buyers.where(F.col("year") == year)
+    behaviour = _logs("days_since_last", "shopping_days", "recent_shopping_days")
+    past = buyers.where(F.col("year") < year)
 
     examples, lapses = past.agg(F.count("*"), F.count_if("lapsed")).first()
     probability = F.lit((lapses + 1) / (examples + 2))
     if 0 < lapses < examples:
-        present = LogisticRegression(regParam=0.01, tol=1e-4).fit(past).transform(present)
-        probability = vector_to_array("probability")[1]
+        labelled = past.select(array_to_vector(F.array(behaviour)), F.col("lapsed").cast("double"))
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled.toDF("features", "label"))
+        terms = (value * weight for value, weight in zip(behaviour, model.coefficients.tolist()))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    present = buyers.where(F.col("year") == year)
     return present.select("customer_id", probability.alias("lapse_probability"), "lapsed")
 
 
@@ -65,8 +66,8 @@ def segments(sales: DataFrame, count: int = 5) -> DataFrame:
     buyers = buyer_profiles(sales)
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
-    traits = map(F.col, ("recency_days", "order_count", "total_spend"))
-    points = buyers.withColumn("traits", _log_features(*traits))
+    traits = F.array(_logs("recency_days", "order_count", "total_spend"))
+    points = buyers.withColumn("traits", array_to_vector(traits))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
     model = KMeans(k=count, seed=SEED, maxIter=100, tol=0.01).fit(points)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType, TimestampType
 
-from smeltery.functions.columns import all_of, column, is_filled, quoted, required_fields
+from smeltery.functions.columns import Sql, all_of, is_filled, quoted, required_fields, row_of
 from smeltery.functions.dates import DATE_FORMATS, is_date_name, parse_date
 from smeltery.functions.keys import KeyFormats, failed_columns, keys_are_valid
 from smeltery.model import FILE_NAME, FILE_PATH, LOAD_TIME
@@ -24,7 +24,7 @@ class Validated(NamedTuple):
     rejected: DataFrame
 
 
-def is_complete(rows: DataFrame) -> Column:
+def is_complete(rows: DataFrame) -> Sql:
     """Whether a row has a value, other than NaN, in every required data column."""
     return all_of(is_filled(field) for field in required_fields(rows))
 
@@ -40,17 +40,18 @@ def parse_dates(rows: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataF
     Unreadable text becomes null and its row stays. Columns of other types are left alone, so that
     a number such as ``update_count`` survives.
     """
-
-    def converted(field: StructField) -> Column | str:
+    dates = {}
+    for field in rows.schema:
         if is_date_name(field.name) and isinstance(field.dataType, StringType):
-            date = parse_date(column(field.name), formats)
+            dates[field.name] = _as(field, parse_date(quoted(field.name), formats))
         elif is_date_name(field.name) and field.dataType in (TimestampType(), TimestampNTZType()):
-            date = column(field.name).cast("date")
-        else:
-            return quoted(field.name)
-        return date.alias(field.name, metadata=field.metadata)
+            dates[field.name] = _as(field, f"date({quoted(field.name)})")
+    return rows.select([dates.get(name, quoted(name)) for name in rows.columns])
+
 
-    return rows.select([converted(field) for field in rows.schema])
+def _as(field: StructField, value: Sql) -> Column:
+    """A new value for a column, which stays optional if it was."""
+    return F.expr(value).alias(field.name, metadata=field.metadata)
 
 
 def drop_repeats(
@@ -68,16 +69,17 @@ def drop_repeats(
     """
     identity = rows.columns if whole_row else [field.name for field in required_fields(rows)]
     carried = sorted(set(rows.columns) - set(identity), key=lambda name: (name != LOAD_TIME, name))
-    pick = {"first": F.min, "last": F.max}[keep]
+    pick = {"first": "min", "last": "max"}[keep]
+    values = {name: f"{pick}({row_of(carried)}).{quoted(name)}" for name in carried}
     if carried == [LOAD_TIME]:
         # A fixed-width buffer lets Spark aggregate by hashing; with text it would sort every row.
-        values = [pick(F.col(LOAD_TIME).cast("timestamp_ntz")).cast("string").alias(LOAD_TIME)]
-    else:
-        copy = pick(F.struct(*map(column, carried)))
-        values = [copy[name].alias(name, metadata=rows.schema[name].metadata) for name in carried]
-    groups = rows.groupBy(*map(quoted, identity)).agg(*values, F.count("*").alias("_copies"))
-    counts = [F.col("_copies").alias(count_as)] if count_as else []
-    return groups.select(*map(quoted, rows.columns), *counts)
+        values[LOAD_TIME] = f"string({pick}(CAST({LOAD_TIME} AS timestamp_ntz)))"
+    groups = rows.groupBy(*map(quoted, identity)).agg(
+        *[_as(rows.schema[name], value) for name, value in values.items()],
+        F.expr("count(*) AS _copies"),
+    )
+    counts = [f"_copies AS {quoted(count_as)}"] if count_as else []
+    return groups.selectExpr(*map(quoted, rows.columns), *counts)
 
 
 def standardise(bronze: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def common_rules(bronze: DataFrame) -> DataFrame:
 def validate_keys(rows: DataFrame, formats: KeyFormats) -> Validated:
     """Split rows by whether all their keys are well formed. Rejects name the keys that are not."""
     passes = keys_are_valid(formats)
-    rejected = rows.where(~passes).withColumn(FAILED_COLUMNS, failed_columns(formats))
+    rejected = rows.where(f"NOT {passes}").withColumn(FAILED_COLUMNS, F.expr(failed_columns(formats)))
     return Validated(rows.where(passes), rejected)
 
 

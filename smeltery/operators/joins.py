@@ -35,5 +35,5 @@ def lookup(
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys that count as equal when both are null. Only the left keys are returned."""
     renamed = {key: f"_right_{index}" for index, key in enumerate(keys)}
-    equal = all_of(F.col(quoted(key)).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    equal = F.expr(all_of(f"{quoted(key)} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

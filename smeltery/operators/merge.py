@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.errors import DuplicateKeys
-from smeltery.functions.columns import column, quoted
+from smeltery.functions.columns import quoted, row_of
 from smeltery.operators.joins import join_null_safe
 from smeltery.sources.scratch import materialize, staged
 from smeltery.sources.table import Marks, Table
@@ -36,7 +36,7 @@ def compare_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
     The action is ``insert``, ``delete``, ``update`` or ``unchanged``. Keys must be unique on both
     sides. Null values are equal to each other, but a null key matches nothing.
     """
-    row = F.struct(*map(column, old.columns))
+    row = F.expr(row_of(old.columns))
     before = old.select(*map(quoted, keys), row.alias("old"))
     after = new.select(*map(quoted, keys), row.alias("new"))
     action = (
@@ -50,7 +50,7 @@ def compare_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
 
 def no_changes(target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What :func:`compare_snapshots` gives for a snapshot and itself."""
-    row = F.struct(*map(column, target.columns))
+    row = F.expr(row_of(target.columns))
     unchanged = F.lit("unchanged").alias("action")
     return target.select(*map(quoted, keys), row.alias("old"), row.alias("new"), unchanged)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.columns import column, data_fields, names_where, quoted
+from smeltery.functions.columns import data_fields, names_where, quoted, row_of
 from smeltery.model import LOAD_TIME
 from smeltery.operators.joins import lookup
 
@@ -21,11 +21,10 @@ def current_rows(rows: DataFrame, keys: Sequence[str], **also: Column) -> DataFr
     """
     names = [field.name for field in data_fields(rows) if field.name not in also]
     values = [name for name in [LOAD_TIME, *names] if name not in keys]
-    newest = F.max(F.struct(*map(column, values)))
-    picked = [newest[name].alias(name) for name in values]
+    picked = [F.expr(f"max({row_of(values)}).{name} AS {name}") for name in map(quoted, values)]
     extra = [aggregate.alias(name) for name, aggregate in also.items()]
     grouped = rows.groupBy(*map(quoted, keys)).agg(*picked, *extra)
-    return grouped.select(*map(quoted, [*names, *also, LOAD_TIME]))
+    return grouped.selectExpr(*map(quoted, [*names, *also, LOAD_TIME]))
 
 
 def change_feed(rows: DataFrame, loads: DataFrame, key: str) -> DataFrame:
@@ -41,7 +40,7 @@ def change_feed(rows: DataFrame, loads: DataFrame, key: str) -> DataFrame:
     listed = lookup(current_rows(rows, [key, LOAD_TIME]), successors, [LOAD_TIME])
 
     appearances = in_order.partitionBy(key)
-    row = F.struct(*map(column, names))
+    row = F.expr(row_of(names))
     listed = listed.select(
         LOAD_TIME,
         "next_load",
@@ -53,9 +52,8 @@ def change_feed(rows: DataFrame, loads: DataFrame, key: str) -> DataFrame:
     )
 
     now, before = F.col("row"), F.col("before")
-    changed = names_where(
-        (name, before.isNotNull() & ~now[name].eqNullSafe(before[name])) for name in names
-    )
+    differs = {name: f"NOT row.{quoted(name)} <=> before.{quoted(name)}" for name in names}
+    changed = F.when(before.isNull(), "").otherwise(F.expr(names_where(differs)))
     arrival = F.when(before.isNull(), "insert").when(now != before, "update")
     departure = F.when(~F.col("stays"), "delete")
     events = F.stack(F.lit(2), LOAD_TIME, arrival, changed, "next_load", departure, F.lit(""))
@@ -72,7 +70,7 @@ def history(rows: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     Absence from a load ends nothing. Windows hold one row per load at most.
     """
     in_order = Window.partitionBy(key).orderBy(LOAD_TIME)
-    state = F.struct(*map(column, tracked))
+    state = F.expr(row_of(tracked))
     openings = (
         current_rows(rows, [key, LOAD_TIME])
         .withColumn("opens", ~state.eqNullSafe(F.lag(state).over(in_order)))

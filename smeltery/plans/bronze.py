@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from smeltery.config.specs import TableSpec
-from smeltery.functions.columns import OPTIONAL, column
+from smeltery.functions.columns import OPTIONAL, quoted
 from smeltery.functions.dates import is_date_name
 from smeltery.model import AUDIT_COLUMNS, FILE_NAME, FILE_PATH, LOAD_TIME, ddl
 from smeltery.plans.runlog import SUCCESS, RunLog
@@ -47,8 +47,8 @@ def append_files(table: Table, locations: Sequence[str], load_time: str, batch:
         }
         optional = {name: bool(known) or 2 * count <= len(locations) for name, count in new.items()}
         rows = files.read({**known, **inferred}).select(
-            *map(column, known),
-            *[column(name).alias(name, metadata={OPTIONAL: optional[name]}) for name in new],
+            *map(quoted, known),
+            *[F.col(quoted(name)).alias(name, metadata={OPTIONAL: optional[name]}) for name in new],
             file_name(FILE_PATH).alias(FILE_NAME),
             FILE_PATH,
             F.lit(load_time).alias(LOAD_TIME),

@@ -11,7 +11,6 @@ from contextlib import suppress
 from dataclasses import replace
 from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +42,7 @@ from smeltery.plans.silver import refine_silver
 from smeltery.session import concurrently
 from smeltery.sources.files import list_files, restore_csv_files, restore_documents
 from smeltery.sources.lake import Lake
+from smeltery.sources.local import local_rows
 
 ENVIRONMENT = "dev"
 # A fixed load time makes a trial run repeatable.
@@ -107,20 +107,21 @@ def raw_to_bronze(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOUR
     restore_csv_files(extract.landed_lines(*[spec.file_name for spec in specs]), lake.raw_folder)
     loads = load_bronze(lake, specs, ENVIRONMENT, TRIAL_LOAD_TIME)
     totals = concurrently(spark, [partial(stored_rows, spec) for spec in specs])
-    summary = {
-        "table_name": [spec.name for spec in specs],
-        "target": [spec.bronze_name for spec in specs],
-        "files_loaded": [loads[spec.name].files for spec in specs],
-        "rows_before": [total - loads[spec.name].rows for spec, total in zip(specs, totals)],
-        "rows_appended": [loads[spec.name].rows for spec in specs],
-        "rows_after": totals,
-        "new_columns": [",".join(sorted(loads[spec.name].new_columns)) for spec in specs],
-    }
-    return spark.createDataFrame(
-        pa.table(summary),
-        """table_name string, target string, files_loaded bigint, rows_before bigint,
-        rows_appended bigint, rows_after bigint, new_columns string""",
-    )
+    summary = [
+        {
+            "table_name": spec.name,
+            "target": spec.bronze_name,
+            "files_loaded": loads[spec.name].files,
+            "rows_before": total - loads[spec.name].rows,
+            "rows_appended": loads[spec.name].rows,
+            "rows_after": total,
+            "new_columns": ",".join(sorted(loads[spec.name].new_columns)),
+        }
+        for spec, total in zip(specs, totals)
+    ]
+    schema = """table_name string, target string, files_loaded bigint, rows_before bigint,
+        rows_appended bigint, rows_after bigint, new_columns string"""
+    return local_rows(spark, summary, schema)
 
 
 def bronze_sales_append(

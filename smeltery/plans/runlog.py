@@ -17,6 +17,7 @@ from smeltery.errors import ConfigError, JobFailed, JobRefused
 from smeltery.functions import log_text
 from smeltery.model import ddl
 from smeltery.sources.lake import Lake
+from smeltery.sources.local import local_rows
 from smeltery.sources.table import Table
 
 SUCCESS = "SUCCESS"
@@ -159,9 +160,7 @@ class RunLog:
             raise failure(f"{self._run['pipeline_name']} failed at {name}: {error}") from error
 
     def _row(self, columns: Mapping[str, str], **values: Any) -> DataFrame:
-        known = {**self._run, **values}
-        literals = [F.lit(known.get(name)).cast(kind).alias(name) for name, kind in columns.items()]
-        return self._lake.spark.range(1, numPartitions=1).select(literals)
+        return local_rows(self._lake.spark, [{**self._run, **values}], ddl(columns))
 
 
 def _as_json(details: Mapping[str, Any] | None) -> str | None:

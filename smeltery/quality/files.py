@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import csv_text
+from smeltery.functions.columns import Sql
 from smeltery.operators.joins import lookup
 from smeltery.sources.files import file_name
 
@@ -18,43 +19,46 @@ def _csv_only(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line, and the number of data lines after it."""
-    header = F.min_by("line_text", "line_no")
-    filled_lines = F.count_if(~csv_text.is_blank(F.col("line_text")))
+    header = "min_by(line_text, line_no)"
     return lines.groupBy("file_path").agg(
         F.min("line_no").alias("header_no"),
-        header.alias("header"),
-        (filled_lines - (~csv_text.is_blank(header)).cast("int")).alias("data_lines"),
+        F.expr(header).alias("header"),
+        F.expr(f"count_if({_filled('line_text')}) - int({_filled(header)})").alias("data_lines"),
     )
 
 
+def _filled(line: Sql) -> Sql:
+    return f"NOT {csv_text.is_blank(line)}"
+
+
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    filled = lines.where(~csv_text.is_blank(F.col("line_text")))
-    headed = lookup(filled, headers, ["file_path"], "inner")
-    return headed.where(F.col("line_no") > F.col("header_no"))
+    headed = lookup(lines.where(_filled("line_text")), headers, ["file_path"], "inner")
+    return headed.where("line_no > header_no")
 
 
 def column_types(lines: DataFrame) -> DataFrame:
     """For each column of each CSV file, the narrowest type that fits all of its values."""
     lines = _csv_only(lines)
     headers = _headers(lines)
-    fields = _data_lines(lines, headers.select("file_path", "header_no")).select(
-        "file_path", F.posexplode(csv_text.split_fields(F.col("line_text"))).alias("at", "field")
-    )
-    values = fields.select("file_path", "at", csv_text.unquote(F.col("field")).alias("text"))
-    found = values.groupBy("file_path", "at").agg(
-        F.bit_and(csv_text.fitting_types(F.col("text"))).alias("fits"),
-        F.count_if(F.col("text") != "").alias("values"),
+    found = (
+        _data_lines(lines, headers.select("file_path", "header_no"))
+        .selectExpr("file_path", f"posexplode({csv_text.split_fields('line_text')}) AS (at, field)")
+        .withColumn("text", F.expr(csv_text.unquote("field")))
+        .groupBy("file_path", "at")
+        .agg(
+            F.expr(f"bit_and({csv_text.fitting_types('text')}) AS fits"),
+            F.expr("count_if(text != '') AS filled"),
+        )
     )
-    names = F.posexplode(csv_text.split_fields(F.col("header"))).alias("at", "name")
-    columns = headers.select("file_path", "data_lines", names)
-    value_count = F.zeroifnull("values")
-    return columns.join(found, ["file_path", "at"], "left").select(
+    names = f"posexplode({csv_text.split_fields('header')}) AS (at, name)"
+    columns = headers.selectExpr("file_path", "data_lines", names)
+    return columns.join(found, ["file_path", "at"], "left").selectExpr(
         "file_path",
-        (F.col("at") + 1).alias("position"),
-        csv_text.unquote(F.col("name")).alias("column_name"),
-        csv_text.narrowest_type(F.col("fits")).alias("inferred_type"),
-        value_count.alias("value_count"),
-        (F.col("data_lines") - value_count).alias("null_count"),
+        "at + 1 AS position",
+        f"{csv_text.unquote('name')} AS column_name",
+        f"{csv_text.narrowest_type('fits')} AS inferred_type",
+        "zeroifnull(filled) AS value_count",
+        "data_lines - zeroifnull(filled) AS null_count",
     )
 
 
@@ -70,7 +74,7 @@ def schema_drift(lines: DataFrame, table_columns: Mapping[str, Sequence[str]]) -
         ]
     )
     known = lines.where(file_name("file_path").isin([f"{name}.csv" for name in table_columns]))
-    names = F.array_distinct(csv_text.header_names(F.col("header")))
+    names = F.array_distinct(F.expr(csv_text.header_names("header")))
     files = _headers(known).select("file_path", table.alias("table"), names.alias("names"))
     given, expected = F.col("names"), F.col("table.columns")
 
@@ -92,7 +96,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """The data lines of CSV files that have fewer or more fields than their file's header."""
 
     def field_count(line: str) -> Column:
-        return F.array_size(csv_text.split_fields(F.col(line)))
+        return F.array_size(F.expr(csv_text.split_fields(line)))
 
     lines = _csv_only(lines)
     widths = _headers(lines).select(

@@ -5,31 +5,28 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions import money
-from smeltery.functions.columns import column, data_fields, names_where
-from smeltery.functions.keys import key_shape, matches_wholly
+from smeltery.functions.columns import Sql, data_fields, literal, names_where, quoted
+from smeltery.functions.keys import KeyFormats, key_shape, key_tests
+from smeltery.quality.profiles import by_column
 
 # Order numbers are searched for gaps in blocks of this many.
 NUMBERS_PER_BLOCK = 2**16
 
 
-def _by_column(values: Mapping[str, Column]) -> Column:
-    """One row of ``column_name`` and ``key_value`` for each of the values."""
-    texts = [part for name, value in values.items() for part in (F.lit(name), value.cast("string"))]
-    return F.explode(F.create_map(*texts)).alias("column_name", "key_value")
+def _key_values(keys: Iterable[str]) -> Sql:
+    return by_column({key: quoted(key) for key in keys}, "key_value")
 
 
-def violation_shapes(bronze: DataFrame, formats: Mapping[str, str]) -> DataFrame:
+def violation_shapes(bronze: DataFrame, formats: KeyFormats) -> DataFrame:
     """Malformed keys grouped by their shape, which points to the fault that made them."""
-    failing = {
-        name: F.when(~matches_wholly(column(name), pattern), column(name))
-        for name, pattern in formats.items()
-    }
-    values = bronze.select(_by_column(failing)).dropna().groupBy("column_name", "key_value").count()
-    return values.groupBy("column_name", key_shape(F.col("key_value")).alias("shape")).agg(
+    failing = {key: f"if({ok}, NULL, {quoted(key)})" for key, ok in key_tests(formats).items()}
+    values = bronze.selectExpr(by_column(failing, "key_value")).dropna()
+    counted = values.groupBy("column_name", "key_value").count()
+    return counted.groupBy("column_name", F.expr(key_shape("key_value")).alias("shape")).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_values"),
         F.min("key_value").alias("example"),
@@ -39,29 +36,27 @@ def violation_shapes(bronze: DataFrame, formats: Mapping[str, str]) -> DataFrame
 def conflicting_rows(silver: DataFrame, key: str) -> DataFrame:
     """The keys that have several rows, and the columns in which those rows differ."""
 
-    def differs(value: Column) -> Column:
-        some_null = F.count(value).between(1, F.count("*") - 1)
-        return (F.min(value) != F.max(value)) | some_null
+    def differs(value: Sql) -> Sql:
+        return f"min({value}) != max({value}) OR count({value}) BETWEEN 1 AND count(*) - 1"
 
     names = [field.name for field in data_fields(silver) if field.name != key]
-    keyed = silver.where(column(key).isNotNull())
-    groups = keyed.groupBy(column(key).cast("string").alias("key_value")).agg(
-        F.count("*").alias("row_count"),
-        names_where((name, differs(column(name))) for name in names).alias("differing_columns"),
-    )
+    differing = names_where({name: differs(quoted(name)) for name in names})
+    keyed = silver.withColumn("key_value", F.col(quoted(key)).cast("string"))
+    groups = keyed.where("key_value IS NOT NULL").groupBy("key_value")
+    groups = groups.agg(F.count("*").alias("row_count"), F.expr(f"{differing} AS differing_columns"))
     return groups.where(F.col("row_count") > 1)
 
 
 def orphans(sales: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The foreign keys in sales that their parent table lacks. ``parents`` is keyed by column."""
-    uses = sales.select(_by_column({key: column(key) for key in parents}), "order_date", "revenue")
+    uses = sales.selectExpr(_key_values(parents), "order_date", "revenue")
     used = uses.groupBy("column_name", "key_value").agg(
         F.count("*").alias("sale_count"),
         money.total("revenue").alias("revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    known = [rows.select(_by_column({key: column(key)})) for key, rows in parents.items()]
+    known = [rows.selectExpr(_key_values([key])) for key, rows in parents.items()]
     return used.join(reduce(DataFrame.union, known).distinct(), ["column_name", "key_value"], "anti")
 
 
@@ -94,16 +89,9 @@ def hot_keys(rows: DataFrame, keys: Iterable[str], share: float = 0.01) -> DataF
     """
     reported, tracked = round(2 / share), round(40 / share)
     sketches = [
-        part
-        for key in keys
-        for part in (
-            F.lit(key),
-            F.call_function(
-                "approx_top_k", column(key).cast("string"), F.lit(reported), F.lit(tracked)
-            ),
-        )
+        f"{literal(key)}, approx_top_k(string({quoted(key)}), {reported}, {tracked})" for key in keys
     ]
-    summary = rows.agg(F.count("*").alias("total_rows"), F.create_map(*sketches).alias("top"))
+    summary = rows.selectExpr("count(*) AS total_rows", f"map({', '.join(sketches)}) AS top")
     lists = summary.select("total_rows", F.explode("top").alias("column_name", "values"))
     values = lists.select(
         "column_name", F.inline("values").alias("key_value", "estimated_rows"), "total_rows"

@@ -52,11 +52,11 @@ def reconciliation(bronze_sales: DataFrame, formats: KeyFormats) -> DataFrame:
     ``reported``. Repeats are what is left of a load's complete rows once its first arrivals are
     subtracted, so the copies of a row never have to be ranked.
     """
-    unseen = F.when(is_complete(bronze_sales), "repeat").otherwise("incomplete")
+    unseen = F.when(F.expr(is_complete(bronze_sales)), "repeat").otherwise("incomplete")
     loaded = bronze_sales.groupBy(LOAD_TIME, unseen.alias("fate")).agg(*tally())
 
     fate = (
-        F.when(~keys_are_valid(formats), "rejected")
+        F.when(~F.expr(keys_are_valid(formats)), "rejected")
         .when(F.col("order_date").isNull(), "undated")
         .otherwise("reported")
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from smeltery.functions import money
-from smeltery.functions.columns import column, data_fields, is_filled, required_fields, sum_of
+from smeltery.functions.columns import Sql, data_fields, is_filled, literal, quoted, required_fields
 from smeltery.functions.dates import date_in_format, is_date_name, matching_format, parse_date
 from smeltery.metrics.estimates import SKETCH_BITS
 
@@ -25,59 +25,62 @@ def for_each_table(
     return reduce(DataFrame.union, parts)
 
 
-def _one_row_each(figures: Mapping[str, list[Column]]) -> Column:
+def _one_row_each(figures: Mapping[str, Sql]) -> Sql:
     """Aggregates for each column of a table, turned into one row per ``column_name``."""
-    rows = [F.struct(F.lit(name).alias("column_name"), *values) for name, values in figures.items()]
-    return F.inline(F.array(*rows))
+    rows = [f"struct({literal(name)} AS column_name, {values})" for name, values in figures.items()]
+    return f"inline(array({', '.join(rows)}))"
 
 
 def null_profile(bronze: DataFrame) -> DataFrame:
     """Per column, how many rows lack it, and how many of those lack nothing else."""
-    missing = {field.name: ~is_filled(field) for field in required_fields(bronze)}
-    gaps = F.col("_gaps")
+    missing = {field.name: f"NOT {is_filled(field)}" for field in required_fields(bronze)}
+    gaps = " + ".join(f"int({lacks})" for lacks in missing.values())
     figures = {
-        name: [
-            F.count("*").alias("row_count"),
-            F.count_if(lacks).alias("missing_count"),
-            F.count_if(lacks & (gaps == 1)).alias("sole_cause_count"),
-            F.count_if(gaps > 0).alias("dropped_rows"),
-        ]
+        name: f"""count(*) AS row_count,
+            count_if({lacks}) AS missing_count,
+            count_if({lacks} AND _gaps = 1) AS sole_cause_count,
+            count_if(_gaps > 0) AS dropped_rows"""
         for name, lacks in missing.items()
     }
-    counted = bronze.withColumn("_gaps", sum_of(lacks.cast("int") for lacks in missing.values()))
-    return counted.select(_one_row_each(figures))
+    return bronze.selectExpr("*", f"{gaps} AS _gaps").selectExpr(_one_row_each(figures))
 
 
 def column_cardinality(bronze: DataFrame) -> DataFrame:
     """Per column, the exact number of values and an estimate of the distinct ones."""
     figures = {}
     for field in data_fields(bronze):
-        values = F.count_if(is_filled(field))
+        values = f"count_if({is_filled(field)})"
         # Sketches take no doubles or booleans, so every value goes in as its hash.
-        hashed = F.when(is_filled(field), F.xxhash64(column(field.name)))
-        estimate = F.least(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)), values)
-        figures[field.name] = [values.alias("value_count"), estimate.alias("distinct_estimate")]
-    return bronze.select(_one_row_each(figures))
+        hashed = f"if({is_filled(field)}, xxhash64({quoted(field.name)}), NULL)"
+        estimate = f"least(hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})), {values})"
+        figures[field.name] = f"{values} AS value_count, {estimate} AS distinct_estimate"
+    return bronze.selectExpr(_one_row_each(figures))
 
 
-def date_formats(bronze: DataFrame) -> DataFrame:
+def by_column(values: Mapping[str, Sql], value_name: str) -> Sql:
+    """One row for each of the values, with its ``column_name``, and itself as text."""
+    pairs = ", ".join(f"{literal(name)}, string({value})" for name, value in values.items())
+    return f"explode(CAST(map({pairs}) AS map<string, string>)) AS (column_name, {value_name})"
+
+
+def _date_texts(bronze: DataFrame) -> DataFrame:
+    dates = {
+        field.name: quoted(field.name)
+        for field in bronze.schema
+        if is_date_name(field.name) and isinstance(field.dataType, StringType)
+    }
+    return bronze.selectExpr(by_column(dates, "text"))
+
+
+def date_formats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per date column, how many values come in each spelling, and the dates that they span.
 
     Each distinct text is parsed once, rather than each row.
     """
-    pairs = [
-        part
-        for field in bronze.schema
-        if is_date_name(field.name) and isinstance(field.dataType, StringType)
-        for part in (F.lit(field.name), column(field.name))
-    ]
-    by_name = F.create_map(*pairs).cast("map<string, string>")
-    values = bronze.select(F.explode(by_name).alias("column_name", "text"))
-    text = F.col("text")
-    spelling = F.coalesce(matching_format(text), F.nvl2(text, F.lit("unreadable"), F.lit("missing")))
-    read = {"date_format": spelling, "date": parse_date(text)}
-    texts = values.groupBy("column_name", "text").count().withColumns(read)
-    return texts.groupBy("column_name", "date_format").agg(
+    texts = for_each_table(tables, _date_texts).groupBy("table_name", "column_name", "text").count()
+    spelling = f"coalesce({matching_format('text')}, nvl2(text, 'unreadable', 'missing'))"
+    read = texts.selectExpr("*", f"{spelling} AS date_format", f"{parse_date('text')} AS date")
+    return read.groupBy("table_name", "column_name", "date_format").agg(
         F.sum("count").alias("value_count"),
         F.min("date").alias("min_date"),
         F.max("date").alias("max_date"),
@@ -91,11 +94,11 @@ def ambiguous_dates(bronze_sales: DataFrame) -> DataFrame:
     ``ambiguous_revenue`` into the wrong month.
     """
     texts = bronze_sales.where(F.col("store_id").isNotNull() & F.col("order_date").contains("/"))
-    readings = texts.select(
+    readings = texts.selectExpr(
         "store_id",
         "revenue",
-        date_in_format(F.col("order_date"), "dd/MM/yyyy").alias("day_first"),
-        date_in_format(F.col("order_date"), "MM/dd/yyyy").alias("month_first"),
+        f"{date_in_format('order_date', 'dd/MM/yyyy')} AS day_first",
+        f"{date_in_format('order_date', 'MM/dd/yyyy')} AS month_first",
     )
     day_first, month_first = F.col("day_first"), F.col("month_first")
     for_days = F.count_if(day_first.isNotNull() & month_first.isNull())

@@ -48,7 +48,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the spellings found in each bronze date column."""
-    return profiles.for_each_table(_bronze_tables(spark, data_dir), profiles.date_formats)
+    return profiles.date_formats(_bronze_tables(spark, data_dir))
 
 
 def ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:

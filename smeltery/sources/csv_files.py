@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions import csv_text
-from smeltery.functions.columns import column
+from smeltery.functions.columns import literal, quoted
 from smeltery.model import AUDIT_COLUMNS, FILE_PATH
 from smeltery.sources.files import file_path_of_uri
 from smeltery.sources.storage import literal_path
@@ -50,8 +50,8 @@ class CsvFiles:
         """For each named column, the narrowest type that fits all of its values."""
         if not names:
             return {}
-        fits = [F.bit_and(csv_text.fitting_types(column(name))) for name in names]
-        types = self._texts(names).agg(*map(csv_text.narrowest_type, fits)).first()
+        fits = [f"bit_and({csv_text.fitting_types(quoted(name))})" for name in names]
+        types = self._texts(names).selectExpr(*map(csv_text.narrowest_type, fits)).first()
         return dict(zip(names, types))
 
     def read(self, types: Mapping[str, str], *, complete_only: bool = False) -> DataFrame:
@@ -61,44 +61,39 @@ class CsvFiles:
         dropped, blank lines are skipped, and nothing is trimmed. With ``complete_only``, a line
         must fill every column of its own file.
         """
-        values = [csv_text.typed(column(name), kind).alias(name) for name, kind in types.items()]
-        return self._texts(list(types), complete_only).select(*values, FILE_PATH)
+        values = [
+            f"{csv_text.typed(quoted(name), kind)} AS {quoted(name)}" for name, kind in types.items()
+        ]
+        return self._texts(list(types), complete_only).selectExpr(*values, FILE_PATH)
 
     def _find_headers(self) -> DataFrame:
-        first_splits = self._spark.read.text(self._paths).where("_metadata.file_block_start = 0")
-        lines = first_splits.where(F.col("value").rlike(r"[^\x00-\x20]")).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.monotonically_increasing_id().alias("place"),
-            "value",
+        """The column ``names`` of each file. One without a name is called by its position."""
+        lines = (
+            self._spark.read.text(self._paths)
+            .where(r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x00-\x20]'")
+            .selectExpr("_metadata.file_path AS uri", "monotonically_increasing_id() AS at", "value")
         )
-        headers = lines.groupBy("uri").agg(F.min_by("value", "place").alias("header"))
-        names = F.transform(csv_text.header_names(F.col("header")), _name_or_position)
-        return headers.select("uri", names.alias("names"))
+        headers = lines.groupBy("uri").agg(F.min_by("value", "at").alias("header"))
+        named = "(name, at) -> if(name = '', '_c' || at, name)"
+        return headers.selectExpr("uri", f"transform({csv_text.header_names('header')}, {named}) names")
 
     def _data_lines(self) -> DataFrame:
         """All lines but the headers: with a line feed as separator, each is a single field."""
         lines = self._spark.read.csv(self._paths, "line string", sep="\n", quote="", header=True)
-        return lines.select(F.col("_metadata.file_path").alias("uri"), "line")
+        return lines.selectExpr("_metadata.file_path AS uri", "line")
 
     def _texts(self, names: Sequence[str], complete_only: bool = False) -> DataFrame:
-        positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in names])
-        layouts = self._headers.select(
-            "uri",
-            file_path_of_uri(F.col("uri")).alias(FILE_PATH),
-            positions.alias("positions"),
-            F.array_size("names").alias("width"),
-        )
+        positions = [f"int(array_position(names, {literal(name)})) - 1" for name in names]
+        layouts = self._headers.selectExpr(
+            "uri", f"array({', '.join(positions)}) AS positions", "size(names) AS width"
+        ).withColumn(FILE_PATH, file_path_of_uri(F.col("uri")))
         lines = self._data_lines().join(F.broadcast(layouts), "uri")
-        split = lines.withColumn("fields", csv_text.split_fields(F.col("line")))
+        split = lines.selectExpr("*", f"{csv_text.split_fields('line')} AS fields")
         if complete_only:
             has_gap = F.arrays_overlap(F.slice("fields", 1, "width"), F.lit(["", '""']))
             split = split.where((F.array_size("fields") >= F.col("width")) & ~has_gap)
         texts = [
-            csv_text.unquote(F.get("fields", F.col("positions")[index])).alias(name)
+            f"{csv_text.unquote(f'get(fields, positions[{index}])')} AS {quoted(name)}"
             for index, name in enumerate(names)
         ]
-        return split.select(*texts, FILE_PATH)
-
-
-def _name_or_position(name: Column, position: Column) -> Column:
-    return F.when(name == "", F.concat(F.lit("_c"), position.cast("string"))).otherwise(name)
+        return split.selectExpr(*texts, FILE_PATH)

@@ -99,7 +99,7 @@ def restore_csv_files(lines: DataFrame, new_folder: str, *subfolders: str) -> No
     """
     file = [*subfolders, "file_path"]
     part = F.floor(F.col("line_no") / LINES_PER_PART)
-    lines = lines.where(~is_blank(F.col("line_text"))).withColumn("part", part)
+    lines = lines.where(f"NOT {is_blank('line_text')}").withColumn("part", part)
     headers = lines.groupBy(*file).agg(
         F.min("line_no").alias("line_no"),
         F.min_by("line_text", "line_no").alias("line_text"),

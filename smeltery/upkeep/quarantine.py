@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.columns import all_of, column, quoted, required_fields
-from smeltery.functions.keys import KeyFormats, matches_wholly, repair_key
+from smeltery.functions.columns import all_of, quoted, required_fields
+from smeltery.functions.keys import KeyFormats, matches_wholly, repair_key, tested
 from smeltery.operators.cleaning import FAILED_COLUMNS, drop_repeats
 from smeltery.operators.joins import join_null_safe
 from smeltery.sources.scratch import materialize, staged
@@ -22,9 +22,10 @@ def replay(quarantine: Table, silver: Table, formats: KeyFormats) -> DataFrame:
     """
     version = quarantine.version()
     held = quarantine.read(version)
-    repairs = {name: repair_key(column(name)) for name in formats if formats[name] is not None}
-    curable = all_of(matches_wholly(key, formats[name]) for name, key in repairs.items())
-    repaired = held.where(curable).drop(FAILED_COLUMNS).withColumns(repairs)
+    repairs = {name: repair_key(quoted(name)) for name in tested(formats)}
+    curable = F.expr(all_of(matches_wholly(key, formats[name]) for name, key in repairs.items()))
+    repaired = held.where(curable).drop(FAILED_COLUMNS)
+    repaired = repaired.withColumns({name: F.expr(key) for name, key in repairs.items()})
     identity = [field.name for field in required_fields(repaired)]
 
     with staged(drop_repeats(repaired, count_as="source_rows")) as recovered:
