@@ -1,4 +1,4 @@
-"""Reports on the configuration held in an extract."""
+"""Reports on the configuration of a lake or an extract."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from smeltery.config import documents, specs
 from smeltery.config.documents import ENTRY_KEY
 from smeltery.errors import ConfigError, DuplicateKeys
-from smeltery.extract import Extract
+from smeltery.inputs import open_inputs
 from smeltery.operators.merge import no_changes, plan_full_sync
 
 
 def config_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each configuration file whether it can be loaded, and how much it holds."""
-    return documents.check_files(Extract(spark, data_dir).table("config_files"))
+    return documents.check_files(open_inputs(spark, data_dir).table("config_files"))
 
 
 def config_sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +22,9 @@ def config_sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Files that a load would refuse leave every entry unchanged.
     """
-    extract = Extract(spark, data_dir)
-    stored = extract.table("config_entries")
-    outlines = documents.loadable_files(extract.table("config_files"))
+    inputs = open_inputs(spark, data_dir)
+    stored = inputs.table("config_entries")
+    outlines = documents.loadable_files(inputs.table("config_files"))
     try:
         documents.require_well_formed(outlines)
         actions = plan_full_sync(stored, documents.flatten(outlines), ENTRY_KEY)
@@ -40,9 +40,9 @@ def config_sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def config_table_specs(spark: SparkSession, data_dir: str, catalog: str = "lake") -> DataFrame:
     """List every configured table with its qualified names and the settings that it lacks."""
-    return specs.describe_tables(Extract(spark, data_dir).table("config_entries"), catalog)
+    return specs.describe_tables(open_inputs(spark, data_dir).table("config_entries"), catalog)
 
 
 def config_key_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every configured key column with the pattern that it must match."""
-    return specs.key_rules(Extract(spark, data_dir).table("config_entries"))
+    return specs.key_rules(open_inputs(spark, data_dir).table("config_entries"))

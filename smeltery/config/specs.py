@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +77,7 @@ class TableSpec:
         return self._table(lake, "silver", self.silver_schema, self.silver_table)
 
     def quarantine(self, lake: Lake) -> Table:
-        return lake.table("quarantine", f"{self.source}_{self.name}")
+        return lake.table("quarantine", re.sub(r"\W", "_", f"{self.source}_{self.name}"))
 
     def _table(self, lake: Lake, layer: str, schema: str | None, name: str | None) -> Table:
         if schema is None or name is None:
@@ -83,6 +85,14 @@ class TableSpec:
         return lake.table(schema, name)
 
 
+def spec_named(specs: Iterable[TableSpec], name: str) -> TableSpec:
+    """The specification of the table with that name, in any case."""
+    for spec in specs:
+        if spec.name.lower() == name.lower():
+            return spec
+    raise ConfigError(f"No table called {name} is configured for this source")
+
+
 def settings_by_table(entries: DataFrame) -> DataFrame:
     """One row per source and table, with a column for each setting, in a single aggregation."""
     columns = [F.expr(f"max(key_value) FILTER (WHERE key_name = '{key}') {key}") for key in SETTINGS]

@@ -1,10 +1,10 @@
-"""The business reports, computed from the bronze tables of an extract."""
+"""The business reports, computed from a lake or an extract."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.extract import Extract
+from smeltery.inputs import open_inputs
 from smeltery.metrics import customers, estimates, products, revenue, stores
 from smeltery.model import CALENDAR, CUSTOMERS, PRODUCTS, SALES, STORES
 from smeltery.sources.lake import Lake
@@ -12,90 +12,90 @@ from smeltery.sources.lake import Lake
 
 def monthly_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late sales changed each month's revenue from load to load."""
-    return revenue.restatements(Extract(spark, data_dir).silver(SALES, keep="first"))
+    return revenue.restatements(open_inputs(spark, data_dir).silver(SALES, keep="first"))
 
 
 def revenue_by_segment_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split monthly revenue by the segment that each customer was in at the time."""
-    extract = Extract(spark, data_dir)
-    return revenue.revenue_by_segment(extract.silver(SALES), extract.usable(CUSTOMERS))
+    inputs = open_inputs(spark, data_dir)
+    return revenue.revenue_by_segment(inputs.silver(SALES), inputs.usable(CUSTOMERS))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue and customers by year, region and category, with all subtotals."""
-    extract = Extract(spark, data_dir)
-    return revenue.revenue_cube(extract.silver(SALES), *map(extract.current, (PRODUCTS, STORES)))
+    inputs = open_inputs(spark, data_dir)
+    return revenue.revenue_cube(inputs.silver(SALES), *map(inputs.current, (PRODUCTS, STORES)))
 
 
 def sales_star_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one wide gold table of all sales, for reporting tools."""
-    extract = Extract(spark, data_dir)
-    dimensions = map(extract.current, (CUSTOMERS, PRODUCTS, STORES, CALENDAR))
-    wide = revenue.star_table(extract.silver(SALES), *dimensions)
+    inputs = open_inputs(spark, data_dir)
+    dimensions = map(inputs.current, (CUSTOMERS, PRODUCTS, STORES, CALENDAR))
+    wide = revenue.star_table(inputs.silver(SALES), *dimensions)
     return Lake.scratch(spark).publish("gold", "sales_star", wide)
 
 
 def store_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each store's monthly revenue with the month before and the year before."""
-    return stores.monthly_growth(Extract(spark, data_dir).silver(SALES))
+    return stores.monthly_growth(open_inputs(spark, data_dir).silver(SALES))
 
 
 def store_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each store's revenue for every calendar day, with trailing totals."""
-    extract = Extract(spark, data_dir)
-    return stores.daily_trend(extract.silver(SALES), extract.usable(CALENDAR))
+    inputs = open_inputs(spark, data_dir)
+    return stores.daily_trend(inputs.silver(SALES), inputs.usable(CALENDAR))
 
 
 def top_products_per_store(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Rank the best-selling products of each store and year."""
-    extract = Extract(spark, data_dir)
-    return stores.top_products(extract.silver(SALES), extract.current(PRODUCTS), count)
+    inputs = open_inputs(spark, data_dir)
+    return stores.top_products(inputs.silver(SALES), inputs.current(PRODUCTS), count)
 
 
 def revenue_bridge(
     spark: SparkSession, data_dir: str, base_year: int = customers.BASE_YEAR
 ) -> DataFrame:
     """Explain each store's change in revenue by the customers who stayed, left and came."""
-    return stores.revenue_bridge(Extract(spark, data_dir).silver(SALES), base_year)
+    return stores.revenue_bridge(open_inputs(spark, data_dir).silver(SALES), base_year)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's first-time buyers through the months after."""
-    return customers.cohort_retention(Extract(spark, data_dir).silver(SALES))
+    return customers.cohort_retention(open_inputs(spark, data_dir).silver(SALES))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend."""
-    return customers.rfm_scores(Extract(spark, data_dir).silver(SALES))
+    return customers.rfm_scores(open_inputs(spark, data_dir).silver(SALES))
 
 
 def loyalty_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves between loyalty tiers from each year to the next."""
-    return customers.tier_migration(Extract(spark, data_dir).usable(SALES))
+    return customers.tier_migration(open_inputs(spark, data_dir).usable(SALES))
 
 
 def customer_lapse_spells(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """Find the long stretches in which a customer bought nothing."""
-    return customers.lapse_spells(Extract(spark, data_dir).usable(SALES), days)
+    return customers.lapse_spells(open_inputs(spark, data_dir).usable(SALES), days)
 
 
 def product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 2) -> DataFrame:
     """Find the pairs of products that are paid for together, with their lift."""
-    return products.product_pairs(Extract(spark, data_dir).usable(SALES), min_baskets)
+    return products.product_pairs(open_inputs(spark, data_dir).usable(SALES), min_baskets)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every set of products, of any size, that is often paid for together."""
-    return products.frequent_product_sets(Extract(spark, data_dir).usable(SALES))
+    return products.frequent_product_sets(open_inputs(spark, data_dir).usable(SALES))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each store's buyers per month, and estimate active customers from them."""
-    sketches = estimates.buyer_sketches(Extract(spark, data_dir).silver(SALES))
+    sketches = estimates.buyer_sketches(open_inputs(spark, data_dir).silver(SALES))
     stored = Lake.scratch(spark).publish("gold", "buyer_sketches", sketches)
     return estimates.active_customers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and large sale values for each store and year."""
-    return estimates.order_value_quantiles(Extract(spark, data_dir).silver(SALES))
+    return estimates.order_value_quantiles(open_inputs(spark, data_dir).silver(SALES))

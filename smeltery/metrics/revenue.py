@@ -10,6 +10,9 @@ from smeltery.model import LOAD_TIME
 from smeltery.operators.joins import lookup
 
 UNKNOWN = "unknown"
+MONTHLY_METRICS_SCHEMA = (
+    "year int, month int, monthly_revenue double, prev_month_revenue double, mom_growth_rate double"
+)
 
 
 def dated(sales: DataFrame) -> DataFrame:

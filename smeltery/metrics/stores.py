@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from smeltery.functions import money
 from smeltery.functions.dates import month_number
 from smeltery.metrics.customers import BASE_YEAR, orders_and_spend
-from smeltery.metrics.revenue import dated
+from smeltery.metrics.revenue import dated, tally
 from smeltery.operators.joins import lookup
 from smeltery.operators.ordered import running_total, value_band
+from smeltery.sources.scratch import materialize
 
 
 def store_metrics(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def store_metrics(sales: DataFrame, stores: DataFrame) -> DataFrame:
         orders.alias("order_count"),
         F.coalesce(F.try_divide(revenue, orders), F.lit(0.0)).alias("avg_order_value"),
     )
-    counted = totals.withColumn("stores", F.lit(1))
+    counted = materialize(totals).withColumn("stores", F.lit(1))
     ranked = running_total(counted, [], ["total_revenue"], "stores", value_band("total_revenue"))
     rank = (F.col("total") - F.col("running") + 1).cast("int")
     return ranked.select(*totals.columns, rank.alias("revenue_rank"))
@@ -57,7 +58,7 @@ def daily_trend(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     listed_days = calendar.agg(F.collect_set("calendar_date")).scalar()
     day = F.col("order_date").alias("calendar_date")
-    sold = dated(sales).groupBy("store_id", day).agg(F.sum(money.units("revenue")).alias("units"))
+    sold = materialize(dated(sales).groupBy("store_id", day).agg(*tally()))
     grid = sold.select("store_id").distinct().withColumn("calendar_date", F.explode(listed_days))
     days = grid.withColumn("listed", F.lit(True)).join(sold, ["store_id", "calendar_date"], "full")
 

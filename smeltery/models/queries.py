@@ -1,4 +1,4 @@
-"""The learning jobs, trained and applied on an extract."""
+"""The learning jobs, trained and applied on a lake or an extract."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.extract import Extract
+from smeltery.inputs import open_inputs
 from smeltery.metrics.customers import BASE_YEAR
 from smeltery.model import CUSTOMERS, SALES
 from smeltery.models import buyers, demand, error_causes, identity, recommendations
@@ -18,44 +18,44 @@ TRAINING_ENDS = date(2024, 7, 1)
 
 def lapse_prediction(spark: SparkSession, data_dir: str, year: int = BASE_YEAR) -> DataFrame:
     """Predict which of a year's buyers will not return, and set the outcome beside it."""
-    return buyers.lapse_probabilities(Extract(spark, data_dir).usable(SALES), year)
+    return buyers.lapse_probabilities(open_inputs(spark, data_dir).usable(SALES), year)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Learn customer segments from recency, frequency and spend."""
-    return buyers.segments(Extract(spark, data_dir).silver(SALES), count)
+    return buyers.segments(open_inputs(spark, data_dir).silver(SALES), count)
 
 
 def store_revenue_forecast(
     spark: SparkSession, data_dir: str, start: date = TRAINING_ENDS
 ) -> DataFrame:
     """Forecast each store's revenue for six months, and set the actual revenue beside it."""
-    return demand.store_forecast(Extract(spark, data_dir).silver(SALES), start)
+    return demand.store_forecast(open_inputs(spark, data_dir).silver(SALES), start)
 
 
 def discount_response(spark: SparkSession, data_dir: str, min_sales: int = 10) -> DataFrame:
     """Fit how the quantity bought of each product responds to the discount."""
-    return demand.discount_response(Extract(spark, data_dir).silver(SALES), min_sales)
+    return demand.discount_response(open_inputs(spark, data_dir).silver(SALES), min_sales)
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, before: date = TRAINING_ENDS
 ) -> DataFrame:
     """Learn ten products to offer each customer, among those that they have not bought."""
-    sales = Extract(spark, data_dir).usable(SALES)
+    sales = open_inputs(spark, data_dir).usable(SALES)
     return recommendations.recommend(sales.where(F.col("order_date") < before))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that are linked by chains of shared emails or phone numbers."""
-    return identity.identity_clusters(Extract(spark, data_dir).usable(CUSTOMERS))
+    return identity.identity_clusters(open_inputs(spark, data_dir).usable(CUSTOMERS))
 
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that are probably one person, by learnt weights of their likenesses."""
-    return identity.probable_duplicates(Extract(spark, data_dir).current(CUSTOMERS))
+    return identity.probable_duplicates(open_inputs(spark, data_dir).current(CUSTOMERS))
 
 
 def error_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each distinct error to a learnt cause."""
-    return error_causes.error_causes(Extract(spark, data_dir).table("error_events"))
+    return error_causes.error_causes(open_inputs(spark, data_dir).table("error_events"))

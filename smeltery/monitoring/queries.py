@@ -1,40 +1,39 @@
-"""The monitoring reports, computed from the logs in an extract."""
+"""The monitoring reports, computed from the logs of a lake or an extract."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.extract import Extract
+from smeltery.inputs import open_inputs
 from smeltery.monitoring import errors, runs
-from smeltery.plans.runlog import to_run_log
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every run one row with its outcome, duration and errors."""
-    extract = Extract(spark, data_dir)
-    return runs.run_summary(extract.table("run_log"), extract.table("error_events"))
+    inputs = open_inputs(spark, data_dir)
+    return runs.run_summary(inputs.table("run_log"), inputs.table("error_events"))
 
 
 def job_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each job's runs, failure rate and run times per day."""
-    return runs.daily_health(Extract(spark, data_dir).table("run_log"))
+    return runs.daily_health(open_inputs(spark, data_dir).table("run_log"))
 
 
 def table_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the silver loads that kept far fewer of their rows than usual."""
-    return runs.yield_trend(to_run_log(Extract(spark, data_dir).table("run_log")))
+    return runs.yield_trend(open_inputs(spark, data_dir).run_log())
 
 
 def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each streak of failed runs and the time until the job recovered."""
-    return runs.failure_streaks(Extract(spark, data_dir).table("run_log"))
+    return runs.failure_streaks(open_inputs(spark, data_dir).table("run_log"))
 
 
 def cluster_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cluster's peak number of simultaneous runs and its busy time."""
-    return runs.cluster_load(Extract(spark, data_dir).table("run_log"))
+    return runs.cluster_load(open_inputs(spark, data_dir).table("run_log"))
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the errors that differ only in quoted names and numbers."""
-    return errors.error_signatures(Extract(spark, data_dir).table("error_events"))
+    return errors.error_signatures(open_inputs(spark, data_dir).table("error_events"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +10,10 @@ from pyspark.sql import functions as F
 from smeltery.errors import DuplicateKeys
 from smeltery.functions.columns import quoted, row_of
 from smeltery.operators.joins import join_null_safe
+from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.scratch import materialize, staged
 from smeltery.sources.table import Marks, Table
 
-REVISION = "_revision"
-FOLD_AFTER_REVISIONS = 32
-
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have more than one row, with their ``row_count``."""
@@ -80,63 +77,19 @@ def full_sync(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame
     return actions
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table changed by upserts, each of which writes only the keys that it changes.
+def merge_into(
+    target: KeyedTable,
+    incoming: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    marks: Marks | None = None,
+) -> int:
+    """Upsert ``reduce`` of each incoming key's stored and incoming rows, where that differs.
 
-    An upsert appends its rows under a new revision number, and they hide the older rows of their
-    keys. Now and then the table is folded: rewritten without hidden rows. A key may have several
-    rows, which are replaced together. Keys are never null.
+    ``reduce`` turns any rows into one row per key with the same columns. Returns the number of
+    keys inserted or updated.
     """
-
-    table: Table
-    keys: Sequence[str]
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The visible rows, or only those of the keys that occur in ``among``."""
-        version = self.table.version()
-        rows = self.table.read(version)
-        if among is not None:
-            rows = rows.join(among.select(*self.keys), list(self.keys), "semi")
-        if version.marks["revision"] > version.marks["folded"]:
-            # Parquet statistics keep this scan off the folded bulk of the table.
-            recent = self.table.read(version).where(F.col(REVISION) > version.marks["folded"])
-            newest = recent.groupBy(*self.keys).agg(F.max(REVISION).alias("_newest"))
-            visible = F.col("_newest").isNull() | (F.col("_newest") == F.col(REVISION))
-            rows = rows.join(newest, list(self.keys), "left").where(visible)
-        return rows.select([quoted(name) for name in version.schema.names if name != REVISION])
-
-    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Replace the rows of the given keys, adding keys that are new. Returns the row count."""
-        progress = self.table.version().marks
-        revision, folded = progress.get("revision", 0) + 1, progress.get("folded", 1)
-        stamped = rows.withColumn(REVISION, F.lit(revision).cast("bigint"))
-        count = self.table.append(stamped, {**(marks or {}), "revision": revision, "folded": folded})
-        if revision - folded >= FOLD_AFTER_REVISIONS:
-            self.fold()
-        return count
-
-    def merge(
-        self,
-        incoming: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        marks: Marks | None = None,
-    ) -> int:
-        """Upsert ``reduce`` of each incoming key's stored and incoming rows, where that differs.
-
-        ``reduce`` turns any rows into one row per key with the same columns. Returns the number
-        of keys inserted or updated.
-        """
-        if not self.table.exists():
-            return self.upsert(reduce(incoming), marks)
-        with staged(reduce(incoming)) as candidates:
-            stored = self.read(among=candidates)
-            merged = reduce(stored.unionByName(candidates))
-            return self.upsert(join_null_safe(merged, stored, merged.columns, "anti"), marks)
-
-    def fold(self) -> None:
-        """Rewrite the table without its hidden rows, so that reading it needs no join."""
-        version = self.table.version()
-        revision = version.marks["revision"]
-        visible = self.read().withColumn(REVISION, F.lit(revision).cast("bigint"))
-        self.table.overwrite(visible, {"folded": revision}, based_on=version)
+    if target.is_empty():
+        return target.upsert(reduce(incoming), marks)
+    with staged(reduce(incoming)) as candidates, staged(target.read(among=candidates)) as stored:
+        merged = reduce(stored.unionByName(candidates, allowMissingColumns=True))
+        return target.upsert(join_null_safe(merged, stored, stored.columns, "anti"), marks)

@@ -13,6 +13,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.columns import quoted
+
 BANDS_PER_DOUBLING = 8
 
 
@@ -31,24 +33,24 @@ def running_total(
 ) -> DataFrame:
     """Add ``running``, the sum of ``weight`` up to this row and its ties, and the group's ``total``.
 
-    ``slice_by`` must never fall as ``order`` rises, and neither it nor the group may be null. Pass
-    None only where the size of a group has a known bound.
+    ``slice_by`` must never fall as ``order`` rises. Pass None only where the size of a group has a
+    known bound.
     """
     if slice_by is None:
         whole_group = Window.partitionBy(*group)
         running = F.sum(weight).over(whole_group.orderBy(*order))
         return rows.withColumns({"running": running, "total": F.sum(weight).over(whole_group)})
 
-    sliced = rows.withColumn("_slice", slice_by)
-    slices = sliced.groupBy(*group, "_slice").agg(F.sum(weight).alias("_weight"))
-    offsets = running_total(slices, group, ["_slice"], "_weight", None).select(
-        *group, "_slice", (F.col("running") - F.col("_weight")).alias("_before"), "total"
-    )
-    within = F.sum(weight).over(Window.partitionBy(*group, "_slice").orderBy(*order))
+    # As a struct the key is never null. So null groups match, and Spark adds no null filter to one
+    # side, which would keep the two uses of ``rows`` from sharing their shuffle.
+    sliced = rows.withColumn("_slice", F.struct(*group, slice_by.alias("_number")))
+    slices = sliced.groupBy("_slice").agg(F.sum(weight).alias("_weight")).select("*", "_slice.*")
+    offsets = running_total(slices, group, ["_number"], "_weight", slice_by=None)
+    within = F.sum(weight).over(Window.partitionBy("_slice").orderBy(*order))
     return (
         sliced.withColumn("_within", within)
-        .join(offsets, [*group, "_slice"], "left")
-        .select(*rows.columns, (F.col("_before") + F.col("_within")).alias("running"), "total")
+        .join(offsets.selectExpr("_slice", "running - _weight AS _before", "total"), "_slice")
+        .selectExpr(*map(quoted, rows.columns), "_before + _within AS running", "total")
     )
 
 

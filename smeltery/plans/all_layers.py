@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from smeltery.metrics.customers import BASE_YEAR
 from smeltery.plans.bronze import load_bronze
 from smeltery.plans.environment import configured_tables, prepare_environment
 from smeltery.plans.gold import publish_gold
@@ -10,15 +11,22 @@ from smeltery.sources.lake import Lake
 
 
 def run_all_layers(
-    lake: Lake, config_folder: str, source: str, environment: str, load_time: str | None = None
+    lake: Lake,
+    config_folder: str,
+    source: str,
+    environment: str,
+    *,
+    load_time: str | None = None,
+    resume: bool = False,
+    base_year: int = BASE_YEAR,
 ) -> None:
     """Load the configuration, then take one source from its landed files to the gold tables.
 
     The first job that fails raises ``JobFailed``, and later ones do not start. It is safe to run
-    again: loaded files are not loaded twice, and silver tables that are up to date stay.
+    again, since no file is loaded twice and every later table is replaced.
     """
     prepare_environment(lake, config_folder, environment)
     specs = configured_tables(lake, source)
     load_bronze(lake, specs, environment, load_time)
-    refine_silver(lake, specs, environment, resume=True)
-    publish_gold(lake, specs, environment)
+    refine_silver(lake, specs, environment, resume=resume)
+    publish_gold(lake, specs, environment, base_year)

@@ -8,7 +8,7 @@ from smeltery.config import documents
 from smeltery.config.specs import TableSpec, load_specs
 from smeltery.errors import ConfigError, DuplicateKeys
 from smeltery.operators.merge import full_sync
-from smeltery.plans.runlog import SUCCESS, RunLog
+from smeltery.plans.runlog import SUCCESS, RunLog, error_log_table
 from smeltery.sources.files import read_documents
 from smeltery.sources.lake import Lake
 from smeltery.sources.scratch import staged
@@ -33,6 +33,7 @@ def prepare_environment(lake: Lake, config_folder: str, environment: str) -> Non
     log = RunLog(lake, "environment_prep", environment)
     with log.stage("create_layers"):
         lake.create_layers()
+        error_log_table(lake)
         table = config_table(lake).create(documents.ENTRY_SCHEMA)
 
     with log.stage("load_config", folder=config_folder):

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from smeltery.config.specs import TableSpec
-from smeltery.errors import ConfigError
+from smeltery.config.specs import TableSpec, spec_named
 from smeltery.metrics import customers, revenue, stores
 from smeltery.model import CUSTOMERS, SALES, STORES, Entity
 from smeltery.operators.versions import current_rows
@@ -29,24 +28,21 @@ def publish_gold(
     Each table is replaced all or nothing, and its row count is logged.
     """
     log = RunLog(lake, "silver_to_gold", environment)
-    by_name = {spec.name.lower(): spec for spec in specs}
 
     def silver(entity: Entity) -> DataFrame:
-        if entity.name not in by_name:
-            raise ConfigError(f"The gold tables need a configured table called {entity.name}")
-        return by_name[entity.name].silver(lake).read()
+        return spec_named(specs, entity.name).silver(lake).read()
 
-    def publish(name: str, rows: DataFrame) -> None:
-        log.log_run(SUCCESS, lake.table("gold", name).overwrite(rows), {"table": name})
+    def publish(name: str, metric: Callable[[], DataFrame]) -> None:
+        log.log_run(SUCCESS, lake.table("gold", name).overwrite(metric()), {"table": name})
 
     with log.stage("gold_tables"):
         sales = silver(SALES)
         accounts = current_rows(silver(CUSTOMERS), [CUSTOMERS.key])
         shops = current_rows(silver(STORES), [STORES.key])
-        tables = {
-            "monthly_metrics": revenue.monthly_metrics(sales),
-            "lapsed_customers": customers.lapsed_customers(sales, accounts, base_year),
-            "store_metrics": stores.store_metrics(sales, shops),
-            "loyalty_metrics": customers.loyalty_metrics(sales, accounts, tiers),
+        metrics = {
+            "monthly_metrics": partial(revenue.monthly_metrics, sales),
+            "lapsed_customers": partial(customers.lapsed_customers, sales, accounts, base_year),
+            "store_metrics": partial(stores.store_metrics, sales, shops),
+            "loyalty_metrics": partial(customers.loyalty_metrics, sales, accounts, tiers),
         }
-        concurrently(lake.spark, [partial(publish, *table) for table in tables.items()])
+        concurrently(lake.spark, [partial(publish, *metric) for metric in metrics.items()])

@@ -5,21 +5,20 @@ This is how to see what a job or a change of configuration would do without touc
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 from contextlib import suppress
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.config.specs import TableSpec
+from smeltery.config import documents
+from smeltery.config.specs import TableSpec, load_specs
 from smeltery.errors import JobRefused
-from smeltery.extract import Extract
 from smeltery.functions import money
 from smeltery.functions.columns import select_as
 from smeltery.functions.log_text import json_integer
+from smeltery.inputs import Extract
 from smeltery.metrics import customers, revenue, stores
 from smeltery.model import (
     AUDIT_COLUMNS,
@@ -73,12 +72,6 @@ def _configured_lake(extract: Extract, source: str) -> tuple[Lake, list[TableSpe
     return lake, specs
 
 
-def _restore_config(lake: Lake, extract: Extract) -> str:
-    folder = f"{lake.root}/conf"
-    restore_documents(extract.table("config_files"), folder)
-    return folder
-
-
 def environment_prep(
     spark: SparkSession, data_dir: str, environment: str = ENVIRONMENT
 ) -> DataFrame:
@@ -86,12 +79,11 @@ def environment_prep(
 
     Files that are refused leave the configuration as it was.
     """
-    extract = Extract(spark, data_dir)
-    prefix = f"trial_{uuid.uuid4().hex[:8]}_"
-    lake = replace(Lake.scratch(spark), catalog="spark_catalog", schema_prefix=prefix)
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark, catalog="spark_catalog")
     extract.share("config_entries", config_table(lake))
+    restore_documents(extract.table("config_files"), lake.config_folder)
     with suppress(JobRefused):
-        prepare_environment(lake, _restore_config(lake, extract), environment)
+        prepare_environment(lake, lake.config_folder, environment)
     return config_table(lake).read()
 
 
@@ -175,22 +167,22 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_to_gold(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Run every layer, and return the monthly revenue report; no rows if a layer is misconfigured."""
-    extract = Extract(spark, data_dir)
-    lake = Lake.scratch(spark)
+    """Run every layer and return the monthly report, which is empty if a layer is misconfigured."""
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
     extract.share("config_entries", config_table(lake))
-    seed_bronze(lake, extract, map(TableSpec.default, ENTITIES))
-    config_folder, _ = concurrently(
-        spark,
-        [
-            partial(_restore_config, lake, extract),
-            partial(restore_csv_files, extract.table("landing_lines"), lake.raw_folder),
-        ],
-    )
+    config_files = extract.table("config_files")
+
+    def seed() -> None:
+        specs = load_specs(documents.flatten(documents.loadable_files(config_files)), source)
+        seed_bronze(lake, extract, specs or configured_tables(lake, source))
+
+    restore_config = partial(restore_documents, config_files, lake.config_folder)
+    restore_files = partial(restore_csv_files, extract.table("landing_lines"), lake.raw_folder)
+    concurrently(spark, [seed, restore_config, restore_files])
     try:
-        run_all_layers(lake, config_folder, source, ENVIRONMENT, TRIAL_LOAD_TIME)
+        run_all_layers(lake, lake.config_folder, source, ENVIRONMENT, load_time=TRIAL_LOAD_TIME)
     except JobRefused:
-        return revenue.monthly_metrics(extract.silver(SALES)).where(F.lit(False))
+        return local_rows(spark, [], revenue.MONTHLY_METRICS_SCHEMA)
     return lake.table("gold", "monthly_metrics").read()
 
 

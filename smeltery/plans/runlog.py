@@ -25,6 +25,8 @@ FAILED = "FAILED"
 # Older logs spell a failure in both ways.
 FAILURE_STATUSES = (FAILED, "FAILURE")
 
+RUN_LOG = ("log", "run_log")
+ERROR_LOG = ("log", "error_log")
 CLUSTER_ID_SETTING = "spark.smeltery.clusterId"
 
 _RUN = dict.fromkeys(("run_id", "pipeline_name", "environment", "cluster_id"), "string")
@@ -48,11 +50,13 @@ ERROR_LOG_COLUMNS = {
 
 
 def run_log_table(lake: Lake) -> Table:
-    return lake.table("log", "run_log").create(ddl(RUN_LOG_COLUMNS))
+    """The run log, created if it is absent."""
+    return lake.table(*RUN_LOG).create(ddl(RUN_LOG_COLUMNS))
 
 
 def error_log_table(lake: Lake) -> Table:
-    return lake.table("log", "error_log").create(ddl(ERROR_LOG_COLUMNS))
+    """The error log, created if it is absent."""
+    return lake.table(*ERROR_LOG).create(ddl(ERROR_LOG_COLUMNS))
 
 
 def to_run_log(events: DataFrame) -> DataFrame:

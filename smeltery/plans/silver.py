@@ -54,6 +54,8 @@ def _refine(
         raise ConfigError(f"Unknown transformation {spec.transformation!r}; known are {known}")
     source, silver, quarantine = spec.bronze(lake), spec.silver(lake), spec.quarantine(lake)
     version = source.version()
+    if not version.number:
+        raise ConfigError(f"There is no table {spec.bronze_name}")
     origin = f"version {version.number} of {spec}"
     if resume and silver.mark("built_from") == quarantine.mark("built_from") == origin:
         return None

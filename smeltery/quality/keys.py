@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.functions import money
 from smeltery.functions.columns import Sql, data_fields, literal, names_where, quoted
 from smeltery.functions.keys import KeyFormats, key_shape, key_tests
-from smeltery.quality.profiles import by_column
+from smeltery.quality.profiles import by_column, summaries_by_lane
 
 # Order numbers are searched for gaps in blocks of this many.
 NUMBERS_PER_BLOCK = 2**16
@@ -67,11 +67,13 @@ def order_number_gaps(sales: DataFrame) -> DataFrame:
     two ends of each block.
     """
     numbers = sales.select(F.right("order_id", F.lit(8)).cast("bigint").alias("number")).distinct()
-    numbers = numbers.withColumn("block", F.floor(F.col("number") / NUMBERS_PER_BLOCK))
-    in_block = Window.partitionBy("block").orderBy("number")
-    inside = numbers.select("number", F.lead("number").over(in_block).alias("next"))
-    ends = numbers.groupBy("block").agg(F.min("number").alias("low"), F.max("number").alias("high"))
-    between = ends.select("high", F.lead("low").over(Window.orderBy("block")))
+    in_block = Window.partitionBy(F.floor(F.col("number") / NUMBERS_PER_BLOCK)).orderBy("number")
+    inside = numbers.withColumns(
+        {"next": F.lead("number").over(in_block), "previous": F.lag("number").over(in_block)}
+    )
+    ends = inside.where("next IS NULL OR previous IS NULL")
+    across = F.when(F.col("next").isNull(), F.lead("number").over(Window.orderBy("number")))
+    between = ends.withColumn("next", across)
     missing = F.col("next") - F.col("number") - 1
     gaps = inside.union(between).where(missing > 0)
     return gaps.select(
@@ -88,13 +90,16 @@ def hot_keys(rows: DataFrame, keys: Iterable[str], share: float = 0.01) -> DataF
     than half the share is reported.
     """
     reported, tracked = round(2 / share), round(40 / share)
-    sketches = [
-        f"{literal(key)}, approx_top_k(string({quoted(key)}), {reported}, {tracked})" for key in keys
-    ]
-    summary = rows.selectExpr("count(*) AS total_rows", f"map({', '.join(sketches)}) AS top")
-    lists = summary.select("total_rows", F.explode("top").alias("column_name", "values"))
-    values = lists.select(
-        "column_name", F.inline("values").alias("key_value", "estimated_rows"), "total_rows"
+    sketches = {key: f"approx_top_k_accumulate(string({quoted(key)}), {tracked})" for key in keys}
+    parts = summaries_by_lane(
+        rows, {key: f"count(*) AS seen, {sketch} AS sketch" for key, sketch in sketches.items()}
+    )
+    lists = parts.groupBy("column_name").agg(
+        F.sum("seen").alias("total_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"),
+    )
+    values = lists.selectExpr(
+        "column_name", "inline(top) AS (key_value, estimated_rows)", "total_rows"
     )
     frequent = F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share)
     return values.where(F.col("key_value").isNotNull() & frequent)

@@ -15,6 +15,7 @@ from smeltery.model import FILE_PATH, LOAD_TIME
 from smeltery.operators.cleaning import drop_repeats, is_complete, standardise
 from smeltery.operators.joins import lookup
 from smeltery.operators.ordered import running_total, value_at, value_band
+from smeltery.sources.scratch import materialize
 
 
 def reloads(bronze_sales: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def revenue_outliers(sales: DataFrame, factor: float = 8) -> DataFrame:
     """The sales above ``factor`` times their product's exact median positive revenue."""
     revenue, median = F.col("revenue"), F.col("median_revenue")
     shown = ["order_id", "order_date", "product_id", "store_id", "revenue"]
-    positive = sales.where(revenue > 0).select(*shown)
+    positive = materialize(sales.where(revenue > 0).select(*shown))
     histogram = positive.groupBy("product_id", "revenue").count()
     cumulative = running_total(histogram, ["product_id"], ["revenue"], "count", value_band(revenue))
     medians = cumulative.groupBy("product_id").agg(

@@ -13,6 +13,10 @@ from smeltery.functions import money
 from smeltery.functions.columns import Sql, data_fields, is_filled, literal, quoted, required_fields
 from smeltery.functions.dates import date_in_format, is_date_name, matching_format, parse_date
 from smeltery.metrics.estimates import SKETCH_BITS
+from smeltery.model import ddl
+from smeltery.sources.local import local_rows
+
+TASKS_PER_LANE = 1000
 
 
 def for_each_table(
@@ -45,16 +49,42 @@ def null_profile(bronze: DataFrame) -> DataFrame:
     return bronze.selectExpr("*", f"{gaps} AS _gaps").selectExpr(_one_row_each(figures))
 
 
-def column_cardinality(bronze: DataFrame) -> DataFrame:
+def summaries_by_lane(rows: DataFrame, figures: Mapping[str, Sql]) -> DataFrame:
+    """Aggregates per ``column_name`` and lane of scan tasks, to be combined by the caller.
+
+    Merging sketches in two levels spares one task from merging those of a million others.
+    """
+    lane = F.expr(f"spark_partition_id() div {TASKS_PER_LANE}")
+    lanes = rows.withColumn("_lane", lane).groupBy("_lane")
+    return lanes.agg(F.expr(_one_row_each(figures))).drop("_lane")
+
+
+def _value_sketches(bronze: DataFrame) -> DataFrame:
+    # Sketches take no doubles or booleans, so every value goes in as its hash.
+    figures = {
+        field.name: f"""count_if({is_filled(field)}) AS filled, hll_sketch_agg(
+            if({is_filled(field)}, xxhash64({quoted(field.name)}), NULL), {SKETCH_BITS}) AS sketch"""
+        for field in data_fields(bronze)
+    }
+    return summaries_by_lane(bronze, figures)
+
+
+def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, the exact number of values and an estimate of the distinct ones."""
-    figures = {}
-    for field in data_fields(bronze):
-        values = f"count_if({is_filled(field)})"
-        # Sketches take no doubles or booleans, so every value goes in as its hash.
-        hashed = f"if({is_filled(field)}, xxhash64({quoted(field.name)}), NULL)"
-        estimate = f"least(hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})), {values})"
-        figures[field.name] = f"{values} AS value_count, {estimate} AS distinct_estimate"
-    return bronze.selectExpr(_one_row_each(figures))
+    sketches = for_each_table(tables, _value_sketches)
+    columns = [
+        {"table_name": name, "column_name": field.name, "filled": 0}
+        for name, rows in tables.items()
+        for field in data_fields(rows)
+    ]
+    # An empty table has no lane, but its columns are still reported.
+    listed = local_rows(sketches.sparkSession, columns, ddl(dict(sketches.dtypes)))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("filled"))
+    return (
+        sketches.union(listed)
+        .groupBy("table_name", "column_name")
+        .agg(F.sum("filled").alias("value_count"), estimate.alias("distinct_estimate"))
+    )
 
 
 def by_column(values: Mapping[str, Sql], value_name: str) -> Sql:

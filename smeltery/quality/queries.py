@@ -1,4 +1,4 @@
-"""The data-quality reports, computed from an extract."""
+"""The data-quality reports, computed from a lake or an extract."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.extract import Extract
+from smeltery.inputs import open_inputs
 from smeltery.model import CUSTOMERS, ENTITIES, PRODUCTS, SALES, STORES
 from smeltery.quality import files, keys, loads, profiles
 from smeltery.sources.lake import Lake
@@ -16,23 +16,23 @@ _PARENTS_OF_SALES = (CUSTOMERS, PRODUCTS, STORES)
 
 
 def _bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {entity.name: Extract(spark, data_dir).bronze(entity) for entity in ENTITIES}
+    return {entity.name: open_inputs(spark, data_dir).bronze(entity) for entity in ENTITIES}
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every landed CSV file from all of its values."""
-    return files.column_types(Extract(spark, data_dir).table("landing_lines"))
+    return files.column_types(open_inputs(spark, data_dir).table("landing_lines"))
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns each landed file would add to its bronze table or leave null."""
     columns = {entity.name: list(entity.columns) for entity in ENTITIES}
-    return files.schema_drift(Extract(spark, data_dir).table("landing_lines"), columns)
+    return files.schema_drift(open_inputs(spark, data_dir).table("landing_lines"), columns)
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and return the landed lines that have too few or too many fields."""
-    malformed = files.malformed_lines(Extract(spark, data_dir).table("landing_lines"))
+    malformed = files.malformed_lines(open_inputs(spark, data_dir).table("landing_lines"))
     return Lake.scratch(spark).publish("quarantine", "malformed_lines", malformed)
 
 
@@ -43,7 +43,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of each bronze column, to judge candidate keys."""
-    return profiles.for_each_table(_bronze_tables(spark, data_dir), profiles.column_cardinality)
+    return profiles.column_cardinality(_bronze_tables(spark, data_dir))
 
 
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,19 +53,20 @@ def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stores that write the month before the day."""
-    return profiles.ambiguous_dates(Extract(spark, data_dir).bronze(SALES))
+    return profiles.ambiguous_dates(open_inputs(spark, data_dir).bronze(SALES))
 
 
 def key_violation_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the malformed ids in bronze sales by their shape."""
-    return keys.violation_shapes(Extract(spark, data_dir).bronze(SALES), SALES.key_formats)
+    inputs = open_inputs(spark, data_dir)
+    return keys.violation_shapes(inputs.bronze(SALES), inputs.key_formats(SALES))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys of each silver table that have several rows, and where those differ."""
-    extract = Extract(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     reports = [
-        keys.conflicting_rows(extract.silver(entity), entity.key).select(
+        keys.conflicting_rows(inputs.silver(entity), entity.key).select(
             F.lit(entity.name).alias("table_name"), "*"
         )
         for entity in ENTITIES
@@ -75,38 +76,39 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers, products and stores that sales name but silver lacks."""
-    extract = Extract(spark, data_dir)
-    parents = {entity.key: extract.usable(entity) for entity in _PARENTS_OF_SALES}
-    return keys.orphans(extract.silver(SALES), parents)
+    inputs = open_inputs(spark, data_dir)
+    parents = {entity.key: inputs.usable(entity) for entity in _PARENTS_OF_SALES}
+    return keys.orphans(inputs.silver(SALES), parents)
 
 
 def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of order numbers that never reached silver."""
-    return keys.order_number_gaps(Extract(spark, data_dir).usable(SALES))
+    return keys.order_number_gaps(open_inputs(spark, data_dir).usable(SALES))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the customers, products and stores that fill a large share of bronze sales."""
     foreign_keys = [entity.key for entity in _PARENTS_OF_SALES]
-    return keys.hot_keys(Extract(spark, data_dir).bronze(SALES), foreign_keys, share)
+    return keys.hot_keys(open_inputs(spark, data_dir).bronze(SALES), foreign_keys, share)
 
 
 def reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each sales file was loaded, and what its repeats amount to."""
-    return loads.reloads(Extract(spark, data_dir).bronze(SALES))
+    return loads.reloads(open_inputs(spark, data_dir).bronze(SALES))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every bronze sales row and its revenue, load by load."""
-    return loads.reconciliation(Extract(spark, data_dir).bronze(SALES), SALES.key_formats)
+    inputs = open_inputs(spark, data_dir)
+    return loads.reconciliation(inputs.bronze(SALES), inputs.key_formats(SALES))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, late_after_days: int = 14) -> DataFrame:
     """Measure how long each store's sales take to reach bronze."""
-    first_arrivals = Extract(spark, data_dir).silver(SALES, keep="first")
+    first_arrivals = open_inputs(spark, data_dir).silver(SALES, keep="first")
     return loads.arrival_delays(first_arrivals, late_after_days)
 
 
 def revenue_outliers(spark: SparkSession, data_dir: str, factor: float = 8) -> DataFrame:
     """Flag the sales far above their product's usual amount, such as misplaced decimal points."""
-    return loads.revenue_outliers(Extract(spark, data_dir).silver(SALES), factor)
+    return loads.revenue_outliers(open_inputs(spark, data_dir).silver(SALES), factor)

@@ -8,10 +8,11 @@ report such a file under its original path.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.csv_text import is_blank
+from smeltery.sources.scratch import materialize
 from smeltery.sources.storage import literal_path
 
 LINES_PER_PART = 500_000
@@ -84,6 +85,25 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return texts.groupBy("file_path").agg(F.max("file_text").alias("file_text"))
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``line_no`` and ``line_text`` of every line of every file under a folder.
+
+    Large files are split among tasks. A line's number is its place in its split plus the lengths
+    of the splits before.
+    """
+    scan = spark.read.text(literal_path(folder), recursiveFileLookup=True)
+    split = ["_metadata.file_path AS uri", "_metadata.file_block_start AS start"]
+    lines = materialize(scan.selectExpr(*split, "monotonically_increasing_id() AS place", "value"))
+    splits = lines.groupBy("uri", "start").agg(F.count("*").alias("n"), F.max("place").alias("last"))
+    last_line_no = F.sum("n").over(Window.partitionBy("uri").orderBy("start"))
+    shifts = materialize(splits.select("uri", "start", (last_line_no - F.col("last")).alias("shift")))
+    return lines.join(shifts, ["uri", "start"]).select(
+        file_path_of_uri(F.col("uri")).alias("file_path"),
+        (F.col("place") + F.col("shift")).alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def restore_documents(documents: DataFrame, new_folder: str) -> None:
     """Write an archive of ``file_path`` and ``file_text`` back to files."""
     tasks = documents.sparkSession.sparkContext.defaultParallelism

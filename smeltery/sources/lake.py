@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from dataclasses import dataclass
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.errors import ConfigError
-from smeltery.functions.columns import quoted
+from smeltery.functions.columns import literal, quoted
 from smeltery.sources.scratch import scratch_folder
-from smeltery.sources.storage import Storage, literal_path
+from smeltery.sources.storage import Storage
 from smeltery.sources.table import Table
+from smeltery.sources.views import view_query
 
 LAYERS = ("bronze", "silver", "gold", "log", "quarantine", "config")
 
 
-@dataclass(frozen=True)
 class Lake:
     """Tables are stored at ``root/<schema>/<table>``.
 
@@ -26,24 +25,33 @@ class Lake:
     The prefix lets several environments share one catalog.
     """
 
-    spark: SparkSession
-    root: str
-    catalog: str | None = None
-    schema_prefix: str = ""
+    def __init__(
+        self, spark: SparkSession, root: str, catalog: str | None = None, schema_prefix: str = ""
+    ):
+        self.spark = spark
+        self._storage = Storage(spark, root)
+        self.root = self._storage.absolute(root)
+        self.catalog = catalog
+        self.schema_prefix = schema_prefix
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
-        """An empty lake that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "lake"))
+    def scratch(cls, spark: SparkSession, catalog: str | None = None) -> Lake:
+        """An empty lake whose files last until the application ends."""
+        return cls(spark, scratch_folder(spark, "lake"), catalog, f"trial_{uuid.uuid4().hex[:8]}_")
 
     @property
     def raw_folder(self) -> str:
         """Where CSV files land."""
         return f"{self.root}/raw"
 
+    @property
+    def config_folder(self) -> str:
+        """Where the configuration files are, unless a job is told otherwise."""
+        return f"{self.root}/conf"
+
     def create_layers(self) -> None:
         """Create the six schemas and the raw-file folder, where they are absent."""
-        Storage(self.spark, self.root).make_folder(self.raw_folder)
+        self._storage.make_folder(self.raw_folder)
         for schema in LAYERS:
             self._create_schema(schema)
 
@@ -64,15 +72,15 @@ class Lake:
 
     def _create_schema(self, schema: str) -> None:
         folder = f"{self.root}/{schema}"
-        Storage(self.spark, self.root).make_folder(folder)
+        self._storage.make_folder(folder)
         if self.catalog:
             name = self._catalog_schema(schema)
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {folder!r}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(folder)}")
 
     def _register(self, schema: str, name: str, table: Table) -> None:
         self._create_schema(schema)
         view = f"{self._catalog_schema(schema)}.{quoted(name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_query(table)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {view_query(table)}")
 
 
 def _folder_name(name: str) -> str:
@@ -80,26 +88,3 @@ def _folder_name(name: str) -> str:
     if not re.fullmatch(r"[^\W_][\w-]*", name):
         raise ConfigError(f"{name!r} is not a valid schema or table name")
     return name.lower()
-
-
-def _view_query(table: Table) -> str:
-    """SQL for the table's current rows. Older folders lack the columns that were added later."""
-    version = table.version()
-    options = f" WITH (basePath = {table.path!r})" if version.partition_by else ""
-
-    def select(stored_columns: int) -> str:
-        return "SELECT " + ", ".join(
-            f"CAST({quoted(column.name) if position < stored_columns else 'NULL'}"
-            f" AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-            for position, column in enumerate(version.schema)
-        )
-
-    alike = defaultdict(list)
-    for folder, width in version.folders.items():
-        parent, _, child = literal_path(table.location(folder)).rpartition("/")
-        alike[width, parent].append(child)
-    scans = [
-        f"{select(width)} FROM parquet.{quoted(parent + '/{' + ','.join(children) + '}')}{options}"
-        for (width, parent), children in alike.items()
-    ]
-    return " UNION ALL ".join(scans) or f"{select(0)} WHERE false"

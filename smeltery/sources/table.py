@@ -69,10 +69,14 @@ class Table:
             else:
                 step //= 2
         if number > self._seen.number:
-            state = json.loads(self._storage.read_text(self._pointer(number)))
-            self._seen = Version(**{**state, "schema": StructType.fromJson(state["schema"])})
+            self._seen = self.earlier_version(number)
         return self._seen
 
+    def earlier_version(self, number: int) -> Version:
+        """A past state. Its rows can be read for as long as its folders are kept."""
+        state = json.loads(self._storage.read_text(self._pointer(number)))
+        return Version(**{**state, "schema": StructType.fromJson(state["schema"])})
+
     def exists(self) -> bool:
         return self.version().number > 0
 

@@ -1,0 +1,51 @@
+"""The SQL that shows a stored table's current rows, for a view in Spark's catalog."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+from smeltery.functions.columns import literal, quoted
+from smeltery.sources.keyed import REVISION
+from smeltery.sources.storage import literal_path
+from smeltery.sources.table import Table, Version
+
+
+def view_query(table: Table) -> str:
+    """Scans of the table's published folders, less the rows that upserts have hidden."""
+    version = table.version()
+    rows = " UNION ALL ".join(_scans(table, version)) or f"{_select(version, 0)} WHERE false"
+    if "keys" not in version.marks:
+        return rows
+    keys = ", ".join(map(quoted, version.marks["keys"].split(",")))
+    shown = ", ".join(quoted(name) for name in version.schema.names if name != REVISION)
+    return f"""
+        WITH stored AS ({rows}),
+        newest AS (
+            SELECT {keys}, max({REVISION}) AS _newest FROM stored
+            WHERE {REVISION} > {version.marks["folded"]} GROUP BY {keys}
+        )
+        SELECT {shown} FROM stored LEFT JOIN newest USING ({keys})
+        WHERE _newest IS NULL OR _newest = {REVISION}
+    """
+
+
+def _scans(table: Table, version: Version) -> list[str]:
+    options = f" WITH (basePath = {literal(table.path)})" if version.partition_by else ""
+    alike = defaultdict(list)
+    for folder, width in version.folders.items():
+        parent, _, child = literal_path(table.location(folder)).rpartition("/")
+        alike[width, parent].append(child)
+    patterns = {key: f"{key[1]}/{{{','.join(children)}}}" for key, children in alike.items()}
+    return [
+        f"{_select(version, width)} FROM parquet.{quoted(pattern)}{options}"
+        for (width, _), pattern in patterns.items()
+    ]
+
+
+def _select(version: Version, width: int) -> str:
+    """All columns of the table. A folder lacks those beyond its ``width``: they came later."""
+    return "SELECT " + ", ".join(
+        f"CAST({quoted(column.name) if position < width else 'NULL'}"
+        f" AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+        for position, column in enumerate(version.schema)
+    )

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.instants import micros, time_slot
 from smeltery.monitoring.runs import JOB, RUN
-from smeltery.operators.merge import KeyedTable
 from smeltery.plans.runlog import FAILURE_STATUSES
-from smeltery.sources.table import Table
+from smeltery.sources.keyed import KeyedTable
+from smeltery.sources.lake import Lake
 from smeltery.streaming.job import Batch, StreamJob, first_sightings
 
-FAILURE_KEY = [*RUN, "failed_at"]
+_BURST_SCHEMA = """pipeline_name string, environment string, burst_start timestamp,
+    burst_end timestamp, error_count bigint"""
+_ALERT_SCHEMA = """run_id string, pipeline_name string, environment string, failed_at timestamp,
+    error_at timestamp, stage string, error_type string"""
 
 
 def join_episodes(spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -35,18 +38,16 @@ def join_episodes(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def error_bursts_job(
-    errors: DataFrame,
-    episodes: KeyedTable,
-    bursts: KeyedTable,
-    gap: timedelta = timedelta(minutes=5),
-    min_errors: int = 3,
+    lake: Lake, errors: DataFrame, gap: timedelta = timedelta(minutes=5), min_errors: int = 3
 ) -> StreamJob:
     """Keep the bursts of each job: ``min_errors`` or more errors with at most ``gap`` between two.
 
-    ``episodes`` also keeps the smaller groups, which a late error may yet unite. Errors within one
-    slot of the gap's length always belong together and are combined first, so a job's window has
-    two rows per slot at most, however many errors it raises. Both tables are keyed by job.
+    A second table also keeps the smaller episodes, which a late error may yet unite. Errors within
+    one slot of the gap's length always belong together and are combined first, so a job's window
+    has two rows per slot at most, however many errors it raises.
     """
+    episodes = KeyedTable(lake.table("log", "live_error_episodes").create(_BURST_SCHEMA), JOB)
+    bursts = KeyedTable(lake.table("log", "live_error_bursts").create(_BURST_SCHEMA), JOB)
 
     def handle(batch: Batch) -> None:
         slots = batch.rows.groupBy(*JOB, time_slot("ts_utc", gap).alias("slot"))
@@ -55,13 +56,13 @@ def error_bursts_job(
             F.max("ts_utc").alias("burst_end"),
             F.count("*").alias("error_count"),
         ).drop("slot")
-        if episodes.table.exists():
+        if not episodes.is_empty():
             spans = spans.unionByName(episodes.read(among=batch.rows))
         batch.once(episodes.table, partial(episodes.upsert, join_episodes(spans, gap)))
         large = episodes.read(among=batch.rows).where(F.col("error_count") >= min_errors)
         batch.once(bursts.table, partial(bursts.upsert, large))
 
-    return StreamJob(first_sightings(errors.select(*RUN, "stage", "ts_utc")), handle)
+    return StreamJob(first_sightings(errors.select(*RUN, "stage", "ts_utc")), handle, bursts.read)
 
 
 def explain_failures(failures: DataFrame, errors: DataFrame, lookback: timedelta) -> DataFrame:
@@ -83,18 +84,20 @@ def explain_failures(failures: DataFrame, errors: DataFrame, lookback: timedelta
 
 
 def failure_alerts_job(
+    lake: Lake,
     run_events: DataFrame,
     errors: DataFrame,
-    evidence: Table,
-    alerts: KeyedTable,
     lookback: timedelta = timedelta(minutes=10),
 ) -> StreamJob:
     """Alert on every failure at once, and amend the alert when errors that explain it arrive.
 
     An outer join of two streams would need a watermark and hold unexplained failures back. Instead
-    both streams feed the ``evidence`` table, and each batch restates the alerts of the runs and
-    times that it touches. ``alerts`` is keyed by :data:`FAILURE_KEY`.
+    both streams feed a table of evidence, and each batch restates the alerts of the runs and times
+    that it touches.
     """
+    evidence = lake.table("log", "live_alert_evidence")
+    table = lake.table("log", "live_failure_alerts").create(_ALERT_SCHEMA)
+    alerts = KeyedTable(table, [*RUN, "failed_at"])
     failed = run_events.where(F.col("status").isin(*FAILURE_STATUSES)).select(
         *RUN, F.coalesce("end_time", "start_time").alias("at"), F.lit(True).alias("is_failure")
     )
@@ -120,6 +123,6 @@ def failure_alerts_job(
             causes.select("run_id", instant.alias("error_at"), "stage", "error_type"),
             lookback,
         )
-        batch.once(alerts.table, partial(alerts.upsert, restated))
+        batch.once(table, partial(alerts.upsert, restated))
 
-    return StreamJob(first_sightings(events), handle)
+    return StreamJob(first_sightings(events), handle, alerts.read)

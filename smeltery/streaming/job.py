@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +14,28 @@ from smeltery.functions.columns import quoted
 from smeltery.sources.scratch import staged
 from smeltery.sources.table import Marks, Table
 
+# State is never dropped, so it belongs on the executors' disks rather than in their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query keeps those that it starts with."""
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
+
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives.
@@ -41,19 +64,21 @@ class Batch:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what to do with each of its batches.
+    """A stream, what to do with each of its batches, and how to read the table that it keeps.
 
     The checkpoint folder belongs with the tables that the job writes: keep or reset them together.
     """
 
     stream: DataFrame
-    handle: Callable[[Batch], None]
+    handle: Callable[[Batch], object]
+    result: Callable[[], DataFrame]
 
     def start(self, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
         """Start the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=checkpoint)
+        with _unless_chosen(self.stream.sparkSession, STATE_SETTINGS):
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, checkpoint: str) -> None:
         """Handle everything that has arrived since the checkpoint, then stop."""

@@ -11,19 +11,23 @@ from smeltery.config.specs import TableSpec
 from smeltery.functions.columns import quoted, required_fields
 from smeltery.functions.keys import KeyFormats
 from smeltery.metrics.customers import TIERS, Tiers
-from smeltery.model import SALES, Entity
+from smeltery.metrics.revenue import MONTHLY_METRICS_SCHEMA
+from smeltery.model import CUSTOMERS
 from smeltery.operators.cleaning import standardise, usable_rows, validate_keys
-from smeltery.operators.merge import KeyedTable
+from smeltery.operators.merge import merge_into
 from smeltery.operators.versions import current_rows
 from smeltery.plans.bronze import BronzeLoader
 from smeltery.session import concurrently
 from smeltery.sources.csv_files import MAX_FILES
 from smeltery.sources.files import watch_files
+from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.lake import Lake
-from smeltery.sources.table import Table
 from smeltery.streaming.job import Batch, StreamJob, first_sightings
 from smeltery.upkeep.sales import add_to_monthly_metrics
 
+_STANDINGS_SCHEMA = """customer_id string, order_count bigint, tier string, silver_since date,
+    gold_since date, earliest_orders array<struct<order_date: date, order_id: string>>"""
+
 
 def _each_once(rows: DataFrame) -> DataFrame:
     return first_sightings(rows.select([quoted(field.name) for field in required_fields(rows)]))
@@ -36,60 +40,75 @@ def bronze_job(lake: Lake, spec: TableSpec, folder: str) -> StreamJob:
     so batch and streaming loads can take turns without loading anything twice.
     """
     loader = BronzeLoader(lake, spec)
-    return StreamJob(watch_files(lake.spark, folder, MAX_FILES), lambda new: loader.load(new.rows))
+    arrivals = watch_files(lake.spark, folder, MAX_FILES)
+    return StreamJob(arrivals, lambda batch: loader.load(batch.rows), loader.table.read)
 
 
-def silver_job(bronze: DataFrame, formats: KeyFormats, silver: Table, quarantine: Table) -> StreamJob:
-    """Append each distinct complete row to silver, or to quarantine if a key is malformed."""
+def silver_sales_job(lake: Lake, bronze: DataFrame, formats: KeyFormats) -> StreamJob:
+    """Append each distinct complete sale to silver, or to quarantine if a key is malformed."""
+    sales = _each_once(standardise(bronze))
+    tables = [
+        lake.table(schema, "live_sales").create(side.schema)
+        for schema, side in zip(("silver", "quarantine"), validate_keys(sales, formats))
+    ]
 
     def handle(batch: Batch) -> None:
-        sides = zip((silver, quarantine), validate_keys(batch.rows, formats))
+        sides = zip(tables, validate_keys(batch.rows, formats))
         appends = [partial(batch.once, table, partial(table.append, rows)) for table, rows in sides]
-        concurrently(silver.spark, appends)
+        concurrently(lake.spark, appends)
 
-    return StreamJob(_each_once(standardise(bronze)), handle)
+    return StreamJob(sales, handle, tables[0].read)
 
 
-def current_rows_job(bronze: DataFrame, entity: Entity, target: KeyedTable) -> StreamJob:
-    """Keep the newest usable row of each key. The table is the only state, and merges can repeat."""
+def customers_job(lake: Lake, bronze: DataFrame, formats: KeyFormats) -> StreamJob:
+    """Keep each customer's newest usable row. The table is the only state, and merges can repeat."""
+    customers = usable_rows(bronze, formats)
+    target = KeyedTable(lake.table("silver", "live_customers"), [CUSTOMERS.key])
     newest = partial(current_rows, keys=target.keys)
-    usable = usable_rows(bronze, entity.key_formats)
-    return StreamJob(usable, lambda batch: target.merge(batch.rows, newest))
+    target.table.create(newest(customers).schema)
+    return StreamJob(customers, lambda batch: merge_into(target, batch.rows, newest), target.read)
 
 
-def monthly_metrics_job(bronze_sales: DataFrame, totals: Table, report: Table) -> StreamJob:
+def monthly_metrics_job(lake: Lake, bronze: DataFrame, formats: KeyFormats) -> StreamJob:
     """Add new sales to the monthly totals, and restate the report, earlier months included."""
-    sales = usable_rows(bronze_sales, SALES.key_formats).where(F.col("order_date").isNotNull())
-    return StreamJob(
-        _each_once(sales),
-        lambda batch: add_to_monthly_metrics(totals, report, batch.rows, batch.number),
-    )
+    sales = usable_rows(bronze, formats).where(F.col("order_date").isNotNull())
+    totals = lake.table("gold", "live_monthly_totals")
+    report = lake.table("gold", "live_monthly_metrics").create(MONTHLY_METRICS_SCHEMA)
+
+    def handle(batch: Batch) -> None:
+        add_to_monthly_metrics(totals, report, batch.rows, batch.number)
+
+    return StreamJob(_each_once(sales), handle, report.read)
 
 
-def loyalty_job(bronze_sales: DataFrame, target: KeyedTable, tiers: Tiers = TIERS) -> StreamJob:
+def loyalty_job(
+    lake: Lake, bronze: DataFrame, formats: KeyFormats, tiers: Tiers = TIERS
+) -> StreamJob:
     """Keep each buyer's order count, tier, and the dates on which Silver and Gold were reached.
 
     Every order passes once without a date, which counts it, and once with each date that it is
     seen with. A buyer's row remembers only its earliest orders, as many as Gold takes, so it stays
     small however much the buyer orders.
     """
-    sales = usable_rows(bronze_sales, SALES.key_formats)
     dates = F.explode(F.array(F.lit(None), "order_date")).alias("order_date")
+    sightings = first_sightings(usable_rows(bronze, formats).select("customer_id", "order_id", dates))
+    table = lake.table("gold", "live_loyalty_tiers").create(_STANDINGS_SCHEMA)
+    target = KeyedTable(table, [CUSTOMERS.key])
 
     def handle(batch: Batch) -> None:
         dated = F.col("order_date").isNotNull()
         facts = batch.rows.withColumns(
             {"order_id": F.when(dated, F.col("order_id")), "order_count": (~dated).cast("bigint")}
         )
-        if target.table.exists():
+        if not target.is_empty():
             stored = target.read(among=batch.rows)
             earliest = F.inline(F.array_prepend("earliest_orders", F.lit(None)))
             known = stored.select("customer_id", earliest, "order_count")
             counted = F.when(~dated, F.col("order_count"))
             facts = facts.unionByName(known.withColumn("order_count", counted))
-        batch.once(target.table, partial(target.upsert, _standings(facts, tiers)))
+        batch.once(table, partial(target.upsert, _standings(facts, tiers)))
 
-    return StreamJob(first_sightings(sales.select("customer_id", "order_id", dates)), handle)
+    return StreamJob(sightings, handle, lambda: target.read().drop("earliest_orders"))
 
 
 def _standings(facts: DataFrame, tiers: Tiers) -> DataFrame:

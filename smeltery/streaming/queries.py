@@ -2,82 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.config.specs import TableSpec
-from smeltery.extract import Extract
+from smeltery.inputs import Extract
 from smeltery.model import AUDIT_COLUMNS, CUSTOMERS, LOAD_TIME, SALES, Entity
-from smeltery.monitoring.runs import JOB
-from smeltery.operators.merge import KeyedTable
 from smeltery.sources.lake import Lake
 from smeltery.streaming import alerts, layers
+from smeltery.streaming.job import StreamJob
 from smeltery.streaming.replay import CsvFeed, Feed, replay
 
 
-def _loads(spark: SparkSession, data_dir: str, entity: Entity) -> Feed:
-    return Feed(Extract(spark, data_dir).bronze(entity), together=LOAD_TIME)
+def _replay_loads(extract: Extract, entity: Entity, job: Callable[..., StreamJob]) -> DataFrame:
+    feed = Feed(extract.bronze(entity), together=LOAD_TIME)
+    return replay(job(Lake.scratch(extract.spark), feed.stream(), entity.key_formats), feed)
 
 
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest sales files into an empty bronze table as they land, each exactly once."""
     feed = CsvFeed(Extract(spark, data_dir).landed_lines(SALES.file_name))
     lake, spec = Lake.scratch(spark), TableSpec.default(SALES)
-    table = spec.bronze(lake).create(SALES.bronze_schema)
-    replay(layers.bronze_job(lake, spec, feed.inbox), feed)
-    return table.read().select(*SALES.columns, *AUDIT_COLUMNS)
+    spec.bronze(lake).create(SALES.bronze_schema)
+    stored = replay(layers.bronze_job(lake, spec, feed.inbox), feed)
+    return stored.select(*SALES.columns, *AUDIT_COLUMNS)
 
 
 def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales as they arrive, dropping repeats however far apart they come."""
-    feed, lake, spec = _loads(spark, data_dir, SALES), Lake.scratch(spark), TableSpec.default(SALES)
-    silver = spec.silver(lake)
-    replay(layers.silver_job(feed.stream(), spec.key_formats, silver, spec.quarantine(lake)), feed)
-    return silver.read()
+    return _replay_loads(Extract(spark, data_dir), SALES, layers.silver_sales_job)
 
 
 def stream_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue and growth current as sales arrive."""
-    feed, lake = _loads(spark, data_dir, SALES), Lake.scratch(spark)
-    totals, report = lake.table("gold", "monthly_totals"), lake.table("gold", "monthly_metrics")
-    replay(layers.monthly_metrics_job(feed.stream(), totals, report), feed)
-    return report.read()
+    return _replay_loads(Extract(spark, data_dir), SALES, layers.monthly_metrics_job)
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per customer while exports arrive in any order."""
-    feed = _loads(spark, data_dir, CUSTOMERS)
-    target = KeyedTable(Lake.scratch(spark).table("silver", "current_customers"), [CUSTOMERS.key])
-    replay(layers.current_rows_job(feed.stream(), CUSTOMERS, target), feed)
-    return target.read()
+    return _replay_loads(Extract(spark, data_dir), CUSTOMERS, layers.customers_job)
 
 
 def stream_loyalty_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each buyer's loyalty tier current, with the dates on which tiers were reached."""
-    feed = _loads(spark, data_dir, SALES)
-    target = KeyedTable(Lake.scratch(spark).table("gold", "loyalty_tiers"), [CUSTOMERS.key])
-    replay(layers.loyalty_job(feed.stream(), target), feed)
-    return target.read().drop("earliest_orders")
+    return _replay_loads(Extract(spark, data_dir), SALES, layers.loyalty_job)
 
 
 def stream_error_bursts(
     spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=5), min_errors: int = 3
 ) -> DataFrame:
     """Detect each job's bursts of errors as the errors arrive."""
-    feed, lake = Feed(Extract(spark, data_dir).table("error_events"), "ts_utc"), Lake.scratch(spark)
-    episodes = KeyedTable(lake.table("log", "error_episodes"), JOB)
-    bursts = KeyedTable(lake.table("log", "error_bursts"), JOB)
-    replay(alerts.error_bursts_job(feed.stream(), episodes, bursts, gap, min_errors), feed)
-    return bursts.read()
+    feed = Feed(Extract(spark, data_dir).table("error_events"), together="ts_utc")
+    job = alerts.error_bursts_job(Lake.scratch(spark), feed.stream(), gap, min_errors)
+    return replay(job, feed)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each failed run with the errors that explain it, if there are any."""
-    extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    extract = Extract(spark, data_dir)
     runs = Feed(extract.table("run_log"), together="end_time")
     errors = Feed(extract.table("error_events"), together="ts_utc")
-    evidence = lake.table("log", "alert_evidence")
-    target = KeyedTable(lake.table("log", "failure_alerts"), alerts.FAILURE_KEY)
-    replay(alerts.failure_alerts_job(runs.stream(), errors.stream(), evidence, target), runs, errors)
-    return target.read()
+    job = alerts.failure_alerts_job(Lake.scratch(spark), runs.stream(), errors.stream())
+    return replay(job, runs, errors)

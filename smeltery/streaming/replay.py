@@ -48,10 +48,11 @@ class CsvFeed(Feed):
         restore_csv_files(dealt, self._waiting, "delivery")
 
 
-def replay(job: StreamJob, *feeds: Feed) -> None:
-    """Run a job over every delivery. It stops after each, and resumes from its checkpoint."""
+def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
+    """A job's result after every delivery. It stops after each, and resumes from its checkpoint."""
     checkpoint = scratch_folder(job.stream.sparkSession, "checkpoint")
     for number in range(DELIVERIES):
         for feed in feeds:
             feed.deliver(number)
         job.catch_up(checkpoint)
+    return job.result()

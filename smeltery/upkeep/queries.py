@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.config.specs import TableSpec
-from smeltery.extract import Extract
 from smeltery.functions import money
 from smeltery.functions.columns import select_as
+from smeltery.inputs import Extract
 from smeltery.model import CUSTOMERS, LOAD_TIME, SALES
 from smeltery.operators import versions
 from smeltery.operators.cleaning import clean
-from smeltery.operators.merge import KeyedTable
 from smeltery.plans.queries import TRIAL_LOAD_TIME
 from smeltery.session import concurrently
 from smeltery.sources.files import list_files, restore_csv_files
+from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.lake import Lake
 from smeltery.upkeep import exports, quarantine, sales
 
@@ -29,8 +29,8 @@ def sales_upsert(
     """Merge the loads from ``new_from`` on into a table of one row per order, and return it."""
     bronze = Extract(spark, data_dir).bronze(SALES)
     orders = KeyedTable(Lake.scratch(spark).table("silver", "orders"), [SALES.key])
-    sales.merge_orders(orders, bronze.where(F.col(LOAD_TIME) < new_from))
-    sales.merge_orders(orders, bronze.where(F.col(LOAD_TIME) >= new_from))
+    sales.merge_orders(orders, bronze.where(F.col(LOAD_TIME) < new_from), SALES.key_formats)
+    sales.merge_orders(orders, bronze, SALES.key_formats)
     return orders.read().withColumnRenamed(LOAD_TIME, "last_loaded")
 
 
@@ -38,16 +38,15 @@ def monthly_metrics_incremental(
     spark: SparkSession, data_dir: str, new_from: str = "2024-10-01 00:00:00"
 ) -> DataFrame:
     """Refresh the monthly report with the loads from ``new_from`` on, and show what they changed."""
-    bronze, lake = Extract(spark, data_dir).bronze(SALES), Lake.scratch(spark)
-    silver = lake.table("silver", "sales_by_month")
-    totals, report = lake.table("gold", "monthly_totals"), lake.table("gold", "monthly_metrics")
-    sales.refresh_monthly_metrics(bronze.where(F.col(LOAD_TIME) < new_from), silver, totals, report)
-    before = totals.read().toDF("year", "month", "sales_before", "units_before")
-    sales.refresh_monthly_metrics(bronze, silver, totals, report)
-
-    month, refreshed = ["year", "month"], report.read()
+    bronze = Extract(spark, data_dir).bronze(SALES)
+    refresh = sales.MonthlyRefresh.within(Lake.scratch(spark), SALES.key_formats)
+    refresh.run(bronze.where(F.col(LOAD_TIME) < new_from))
+    before = refresh.totals.read().toDF("year", "month", "sales_before", "units_before")
+    refresh.run(bronze)
+
+    month, refreshed = ["year", "month"], refresh.report.read()
     return (
-        refreshed.join(totals.read(), month)
+        refreshed.join(refresh.totals.read(), month)
         .join(before, month, "left")
         .select(
             *refreshed.columns,

@@ -2,61 +2,52 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.columns import required_fields
+from smeltery.functions.keys import KeyFormats
 from smeltery.metrics.revenue import monthly_totals, with_growth
-from smeltery.model import LOAD_TIME, SALES
+from smeltery.model import LOAD_TIME
 from smeltery.operators.cleaning import drop_repeats, usable_rows
 from smeltery.operators.joins import join_null_safe
-from smeltery.operators.merge import KeyedTable
+from smeltery.operators.merge import merge_into
 from smeltery.operators.versions import current_rows
+from smeltery.sources.keyed import KeyedTable
+from smeltery.sources.lake import Lake
 from smeltery.sources.scratch import staged
-from smeltery.sources.table import Table
+from smeltery.sources.table import Marks, Table
 
 # Audit columns of the incremental silver table: its partition, and the refresh that added a row.
 ORDER_MONTH = "ctrl_order_month"
 REFRESH = "ctrl_refresh"
 
 
-def merge_orders(orders: KeyedTable, bronze_loads: DataFrame) -> int:
-    """Merge bronze rows into a table of one row per order, so that corrections replace originals.
+def _loads_since(bronze: DataFrame, table: Table) -> tuple[DataFrame, Marks]:
+    """The bronze rows that a table has yet to see, and the mark to publish with them.
 
-    The table keeps each order's ``first_loaded`` time beside that of its newest load. Loads may
-    come in any order and more than once. Returns the number of orders inserted or updated.
+    The last load is read again, as more of its files may have been appended since.
     """
+    handled = table.mark("last_load", "")
+    recent = bronze.where(F.col(LOAD_TIME) >= handled)
+    return recent, {"last_load": recent.agg(F.max(LOAD_TIME)).first()[0] or handled}
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return current_rows(rows, orders.keys, first_loaded=F.min("first_loaded"))
 
-    usable = usable_rows(bronze_loads, SALES.key_formats)
-    return orders.merge(usable.withColumn("first_loaded", F.col(LOAD_TIME)), newest)
+def merge_orders(orders: KeyedTable, bronze: DataFrame, formats: KeyFormats) -> int:
+    """Merge the new loads into a table of one row per order, so that corrections replace originals.
 
+    The table keeps each order's ``first_loaded`` time beside that of its newest load. Merging a
+    load twice changes nothing. Returns the number of orders inserted or updated.
+    """
 
-def add_unseen_sales(silver: Table, bronze: DataFrame) -> int:
-    """Append the sales from loads since the last refresh that silver lacks; return their number.
+    def newest(rows: DataFrame) -> DataFrame:
+        return current_rows(rows, orders.keys, first_loaded=F.min("first_loaded"))
 
-    The table is partitioned by month, and only the months of the new rows are searched for repeats.
-    The last load is read again, as more of its files may have been appended since.
-    """
-    version = silver.version()
-    recent = bronze.where(F.col(LOAD_TIME) >= version.marks.get("last_load", ""))
-    last_load = recent.agg(F.max(LOAD_TIME)).first()[0] or version.marks.get("last_load", "")
-    marks = {"last_load": last_load, "refresh": version.marks.get("refresh", 0) + 1}
-    audit = {
-        REFRESH: F.lit(marks["refresh"]),
-        ORDER_MONTH: F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated")),
-    }
-    arrivals = drop_repeats(usable_rows(recent, SALES.key_formats), "first").withColumns(audit)
-    if not version.folders:
-        return silver.create(arrivals.schema, partition_by=ORDER_MONTH).append(arrivals, marks)
-
-    with staged(arrivals) as rows:
-        months = [month for (month,) in rows.select(ORDER_MONTH).distinct().collect()]
-        identity = [field.name for field in required_fields(rows)]
-        stored = silver.read(version).where(F.col(ORDER_MONTH).isin(months)).select(*identity)
-        return silver.append(join_null_safe(rows, stored, identity, "anti"), marks)
+    recent, marks = _loads_since(bronze, orders.table)
+    incoming = usable_rows(recent, formats).withColumn("first_loaded", F.col(LOAD_TIME))
+    return merge_into(orders, incoming, newest, marks)
 
 
 def add_to_monthly_metrics(totals: Table, report: Table, new_sales: DataFrame, step: int) -> None:
@@ -74,12 +65,46 @@ def add_to_monthly_metrics(totals: Table, report: Table, new_sales: DataFrame, s
     report.overwrite(with_growth(totals.read()))
 
 
-def refresh_monthly_metrics(bronze: DataFrame, silver: Table, totals: Table, report: Table) -> None:
-    """Bring silver sales and the monthly report up to date, working only on what is new.
+@dataclass(frozen=True)
+class MonthlyRefresh:
+    """Keeps the monthly report up to date by working only on new loads.
 
-    Silver and the totals each record their own progress, so a stop between them loses nothing.
+    ``silver`` and ``totals`` each record their own progress, so a stop between them loses nothing.
     """
-    add_unseen_sales(silver, bronze)
-    version = silver.version()
-    uncounted = silver.read(version).where(F.col(REFRESH) > totals.mark("step", 0))
-    add_to_monthly_metrics(totals, report, uncounted, version.marks["refresh"])
+
+    silver: Table
+    totals: Table
+    report: Table
+    formats: KeyFormats
+
+    @classmethod
+    def within(cls, lake: Lake, formats: KeyFormats) -> MonthlyRefresh:
+        totals, report = lake.table("gold", "monthly_totals"), lake.table("gold", "monthly_metrics")
+        return cls(lake.table("silver", "sales_by_month"), totals, report, formats)
+
+    def run(self, bronze: DataFrame) -> int:
+        """Take in the loads since the last run, and return the number of sales that they added."""
+        added = self._add_unseen_sales(bronze)
+        version = self.silver.version()
+        uncounted = self.silver.read(version).where(F.col(REFRESH) > self.totals.mark("step", 0))
+        add_to_monthly_metrics(self.totals, self.report, uncounted, version.marks["refresh"])
+        return added
+
+    def _add_unseen_sales(self, bronze: DataFrame) -> int:
+        """Silver is partitioned by month, and only the new rows' months are searched for repeats."""
+        silver = self.silver
+        recent, progress = _loads_since(bronze, silver)
+        marks = {**progress, "refresh": silver.mark("refresh", 0) + 1}
+        audit = {
+            REFRESH: F.lit(marks["refresh"]),
+            ORDER_MONTH: F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated")),
+        }
+        arrivals = drop_repeats(usable_rows(recent, self.formats), "first").withColumns(audit)
+        if not silver.version().folders:
+            return silver.create(arrivals.schema, partition_by=ORDER_MONTH).append(arrivals, marks)
+
+        with staged(arrivals) as rows:
+            months = [month for (month,) in rows.select(ORDER_MONTH).distinct().collect()]
+            identity = [field.name for field in required_fields(rows)]
+            stored = silver.read().where(F.col(ORDER_MONTH).isin(months)).select(*identity)
+            return silver.append(join_null_safe(rows, stored, identity, "anti"), marks)

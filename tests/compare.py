@@ -10,12 +10,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from smeltery.extract import SCHEMAS
+from smeltery.inputs import EXTRACT_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in EXTRACT_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
