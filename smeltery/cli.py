@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.config.specs import TableSpec, spec_named
+from smeltery.entities import DEFAULT_SOURCE, SALES
 from smeltery.errors import ConfigError, JobFailed
 from smeltery.inputs import SOURCE_SETTING
 from smeltery.metrics.customers import BASE_YEAR
-from smeltery.model import DEFAULT_SOURCE, SALES
 from smeltery.plans.all_layers import run_all_layers
 from smeltery.plans.bronze import load_bronze
 from smeltery.plans.environment import configured_tables, prepare_environment

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.config.documents import SETTINGS
+from smeltery.entities import DEFAULT_SOURCE, Entity
 from smeltery.errors import ConfigError
 from smeltery.functions.columns import names_where
 from smeltery.functions.keys import KeyFormats
-from smeltery.model import DEFAULT_SOURCE, Entity
 from smeltery.sources.lake import Lake
 from smeltery.sources.table import Table
 

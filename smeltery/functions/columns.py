@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from smeltery.model import AUDIT_PREFIX
+from smeltery.entities import AUDIT_PREFIX
 
 # A Spark SQL expression, as ``where``, ``selectExpr`` and ``functions.expr`` take it.
 Sql = str

@@ -33,6 +33,12 @@ def split_fields(line: Sql) -> Sql:
     return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
+def field_count(line: Sql) -> Sql:
+    """The number of :func:`split_fields`, found without cutting the line up."""
+    bare = f"""if(contains({line}, '"'), regexp_replace({line}, '"[^"]*"?', ''), {line})"""
+    return f"(octet_length({bare}) - octet_length(replace({bare}, ',', '')) + 1)"
+
+
 def unquote(field: Sql) -> Sql:
     """A field's text: without its enclosing quotes, inside which a doubled quote means one."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
@@ -53,7 +59,11 @@ def typed(text: Sql, data_type: str) -> Sql:
 
 def fitting_types(text: Sql) -> Sql:
     """A bit set of the types that the text fits; null for no text. Combine with ``bit_and``."""
-    cases = [f"WHEN {text} IS NULL OR {text} = '' THEN NULL"]
+    any_spelling = literal(rf"\A(?:{'|'.join(dict.fromkeys(SPELLINGS.values()))})\z")
+    cases = [
+        f"WHEN {text} IS NULL OR {text} = '' THEN NULL",
+        f"WHEN NOT {text} RLIKE {any_spelling} THEN 0",
+    ]
     for name in SPELLINGS:
         fits = sum(_BITS[wider] for wider in (name, *_ALSO_FITS.get(name, ())))
         cases.append(f"WHEN {typed(text, name)} IS NOT NULL THEN {fits}")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.config.documents import ENTRY_SCHEMA
 from smeltery.config.specs import TableSpec, spec_named
+from smeltery.entities import DEFAULT_SOURCE, ENTITIES, Entity
 from smeltery.functions.keys import KeyFormats
-from smeltery.model import DEFAULT_SOURCE, ENTITIES, Entity
-from smeltery.operators.cleaning import drop_repeats, usable_rows
+from smeltery.operators.cleaning import accepted_rows, drop_repeats, parse_dates
 from smeltery.operators.versions import current_rows
 from smeltery.plans import runlog
 from smeltery.plans.environment import config_table, configured_tables
@@ -60,9 +60,13 @@ class Inputs(ABC):
     def key_formats(self, entity: Entity) -> KeyFormats:
         return entity.key_formats
 
+    def accepted(self, entity: Entity) -> DataFrame:
+        """The complete, well-keyed bronze rows, with their dates still as text."""
+        return accepted_rows(self.bronze(entity), self.key_formats(entity))
+
     def usable(self, entity: Entity) -> DataFrame:
-        """The complete, well-keyed bronze rows. Enough for any result that ignores repeats."""
-        return usable_rows(self.bronze(entity), self.key_formats(entity))
+        """The accepted rows with their dates read. Enough for any result that ignores repeats."""
+        return parse_dates(self.accepted(entity))
 
     def silver(self, entity: Entity, keep: Literal["first", "last"] = "last") -> DataFrame:
         """The usable rows, each once, with the time of its first or last load."""

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.entities import CALENDAR, CUSTOMERS, PRODUCTS, SALES, STORES
 from smeltery.inputs import open_inputs
 from smeltery.metrics import customers, estimates, products, revenue, stores
-from smeltery.model import CALENDAR, CUSTOMERS, PRODUCTS, SALES, STORES
 from smeltery.sources.lake import Lake
 
 
@@ -81,12 +81,12 @@ def customer_lapse_spells(spark: SparkSession, data_dir: str, days: int = 90) ->
 
 def product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 2) -> DataFrame:
     """Find the pairs of products that are paid for together, with their lift."""
-    return products.product_pairs(open_inputs(spark, data_dir).usable(SALES), min_baskets)
+    return products.product_pairs(open_inputs(spark, data_dir).accepted(SALES), min_baskets)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every set of products, of any size, that is often paid for together."""
-    return products.frequent_product_sets(open_inputs(spark, data_dir).usable(SALES))
+    return products.frequent_product_sets(open_inputs(spark, data_dir).accepted(SALES))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.entities import LOAD_TIME
 from smeltery.functions import money
-from smeltery.model import LOAD_TIME
 from smeltery.operators.joins import lookup
 
 UNKNOWN = "unknown"

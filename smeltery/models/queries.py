@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.entities import CUSTOMERS, SALES
 from smeltery.inputs import open_inputs
 from smeltery.metrics.customers import BASE_YEAR
-from smeltery.model import CUSTOMERS, SALES
 from smeltery.models import buyers, demand, error_causes, identity, recommendations
 
 # Models are trained on the sales before this day, and can be judged by those from it on.
@@ -48,7 +48,7 @@ def product_recommendations(
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that are linked by chains of shared emails or phone numbers."""
-    return identity.identity_clusters(open_inputs(spark, data_dir).usable(CUSTOMERS))
+    return identity.identity_clusters(open_inputs(spark, data_dir).accepted(CUSTOMERS))
 
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType, TimestampType
 
+from smeltery.entities import FILE_NAME, FILE_PATH, LOAD_TIME
 from smeltery.functions.columns import Sql, all_of, is_filled, quoted, required_fields, row_of
 from smeltery.functions.dates import DATE_FORMATS, is_date_name, parse_date
 from smeltery.functions.keys import KeyFormats, failed_columns, keys_are_valid
-from smeltery.model import FILE_NAME, FILE_PATH, LOAD_TIME
 
 FAILED_COLUMNS = "failed_columns"
 
@@ -43,10 +43,15 @@ def parse_dates(rows: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataF
     dates = {}
     for field in rows.schema:
         if is_date_name(field.name) and isinstance(field.dataType, StringType):
-            dates[field.name] = _as(field, parse_date(quoted(field.name), formats))
+            dates[field] = parse_date(quoted(field.name), formats)
         elif is_date_name(field.name) and field.dataType in (TimestampType(), TimestampNTZType()):
-            dates[field.name] = _as(field, f"date({quoted(field.name)})")
-    return rows.select([dates.get(name, quoted(name)) for name in rows.columns])
+            dates[field] = f"date({quoted(field.name)})"
+    if not dates:
+        return rows
+    # As a plain column, the parsing would be copied into every later filter on the date.
+    read = rows.selectExpr("*", f"explode(array(array({', '.join(dates.values())}))) AS _dates")
+    parsed = {field.name: _as(field, f"_dates[{index}]") for index, field in enumerate(dates)}
+    return read.select([parsed.get(name, quoted(name)) for name in rows.columns])
 
 
 def _as(field: StructField, value: Sql) -> Column:
@@ -94,8 +99,8 @@ def common_rules(bronze: DataFrame) -> DataFrame:
 
 def validate_keys(rows: DataFrame, formats: KeyFormats) -> Validated:
     """Split rows by whether all their keys are well formed. Rejects name the keys that are not."""
-    passes = keys_are_valid(formats)
-    rejected = rows.where(f"NOT {passes}").withColumn(FAILED_COLUMNS, F.expr(failed_columns(formats)))
+    passes, failed = keys_are_valid(formats), F.expr(failed_columns(formats))
+    rejected = rows.where(f"NOT {passes}").withColumn(FAILED_COLUMNS, failed)
     return Validated(rows.where(passes), rejected)
 
 
@@ -104,6 +109,11 @@ def clean(bronze: DataFrame, formats: KeyFormats) -> Validated:
     return validate_keys(common_rules(bronze), formats)
 
 
+def accepted_rows(bronze: DataFrame, formats: KeyFormats) -> DataFrame:
+    """The complete rows with well-formed keys, every copy included, and dates still as text."""
+    return drop_incomplete(bronze.drop(FILE_NAME, FILE_PATH)).where(keys_are_valid(formats))
+
+
 def usable_rows(bronze: DataFrame, formats: KeyFormats) -> DataFrame:
-    """The complete rows with well-formed keys, every copy included. This needs no shuffle."""
-    return standardise(bronze).where(keys_are_valid(formats))
+    """The :func:`accepted_rows` with their dates read. This needs no shuffle."""
+    return parse_dates(accepted_rows(bronze, formats))

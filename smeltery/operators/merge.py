@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from smeltery.errors import DuplicateKeys
 from smeltery.functions.columns import quoted, row_of
-from smeltery.operators.joins import join_null_safe
 from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.scratch import materialize, staged
 from smeltery.sources.table import Marks, Table
 
+# A delivery with more rows than this share of a table rewrites all of it.
+REWRITE_FROM_SHARE = 0.2
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have more than one row, with their ``row_count``."""
@@ -83,13 +85,18 @@ def merge_into(
     reduce: Callable[[DataFrame], DataFrame],
     marks: Marks | None = None,
 ) -> int:
-    """Upsert ``reduce`` of each incoming key's stored and incoming rows, where that differs.
+    """Merge rows into a table of one row per key, and return the number of rows written.
 
-    ``reduce`` turns any rows into one row per key with the same columns. Returns the number of
-    keys inserted or updated.
+    ``reduce`` turns any rows into one row per key with the same columns. A small delivery rewrites
+    only its own keys. A large one is cheaper to reduce together with the whole table.
     """
     if target.is_empty():
-        return target.upsert(reduce(incoming), marks)
-    with staged(reduce(incoming)) as candidates, staged(target.read(among=candidates)) as stored:
-        merged = reduce(stored.unionByName(candidates, allowMissingColumns=True))
-        return target.upsert(join_null_safe(merged, stored, stored.columns, "anti"), marks)
+        return target.overwrite(reduce(incoming), marks)
+
+    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return reduce(stored.unionByName(new, allowMissingColumns=True))
+
+    if incoming.count() > REWRITE_FROM_SHARE * target.table.read().count():
+        return target.overwrite(merged(target.read(), incoming), marks)
+    with staged(incoming) as few:
+        return target.upsert(merged(target.read(among=few), few), marks)

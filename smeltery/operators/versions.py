@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.entities import LOAD_TIME
 from smeltery.functions.columns import data_fields, names_where, quoted, row_of
-from smeltery.model import LOAD_TIME
 from smeltery.operators.joins import lookup
 
 

@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from smeltery.config.specs import TableSpec
+from smeltery.entities import AUDIT_COLUMNS, FILE_NAME, FILE_PATH, LOAD_TIME, ddl
 from smeltery.functions.columns import OPTIONAL, quoted
 from smeltery.functions.dates import is_date_name
-from smeltery.model import AUDIT_COLUMNS, FILE_NAME, FILE_PATH, LOAD_TIME, ddl
 from smeltery.plans.runlog import SUCCESS, RunLog
 from smeltery.session import concurrently
-from smeltery.sources.csv_files import MAX_FILES, CsvFiles
+from smeltery.sources.csv_files import CsvFiles
 from smeltery.sources.files import file_name, list_files
 from smeltery.sources.lake import Lake
 from smeltery.sources.table import Table
 
 LOAD_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
+FILES_PER_BATCH = 20_000
 
 # A file that is replaced in place is a new file.
 _FILE_IDENTITY = ["location", "modified_at", "bytes"]
@@ -73,7 +74,7 @@ class BronzeLoader:
     table names exactly the files to read again.
     """
 
-    def __init__(self, lake: Lake, spec: TableSpec, files_per_batch: int = MAX_FILES):
+    def __init__(self, lake: Lake, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH):
         self.table = spec.bronze(lake).create(ddl(AUDIT_COLUMNS))
         ledger_name = f"files_{spec.bronze_schema}_{spec.bronze_table}"
         self.ledger = lake.table("log", ledger_name).create(_LEDGER_SCHEMA)

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from smeltery.config.specs import TableSpec, spec_named
+from smeltery.entities import CUSTOMERS, SALES, STORES, Entity
 from smeltery.metrics import customers, revenue, stores
-from smeltery.model import CUSTOMERS, SALES, STORES, Entity
 from smeltery.operators.versions import current_rows
 from smeltery.plans.runlog import SUCCESS, RunLog
 from smeltery.session import concurrently

@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 
 from smeltery.config import documents
 from smeltery.config.specs import TableSpec, load_specs
-from smeltery.errors import JobRefused
-from smeltery.functions import money
-from smeltery.functions.columns import select_as
-from smeltery.functions.log_text import json_integer
-from smeltery.inputs import Extract
-from smeltery.metrics import customers, revenue, stores
-from smeltery.model import (
+from smeltery.entities import (
     AUDIT_COLUMNS,
     CALENDAR,
     CUSTOMERS,
@@ -31,6 +25,12 @@ from smeltery.model import (
     STORES,
     Entity,
 )
+from smeltery.errors import JobRefused
+from smeltery.functions import money
+from smeltery.functions.columns import select_as
+from smeltery.functions.log_text import json_integer
+from smeltery.inputs import Extract
+from smeltery.metrics import customers, revenue, stores
 from smeltery.operators.cleaning import clean
 from smeltery.plans import runlog
 from smeltery.plans.all_layers import run_all_layers

@@ -13,9 +13,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.entities import ddl
 from smeltery.errors import ConfigError, JobFailed, JobRefused
 from smeltery.functions import log_text
-from smeltery.model import ddl
 from smeltery.sources.lake import Lake
 from smeltery.sources.local import local_rows
 from smeltery.sources.table import Table

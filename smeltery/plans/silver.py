@@ -8,9 +8,9 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame
 
 from smeltery.config.specs import TableSpec
+from smeltery.entities import ENTITIES
 from smeltery.errors import ConfigError
 from smeltery.functions.keys import KeyFormats
-from smeltery.model import ENTITIES
 from smeltery.operators.cleaning import Validated, clean
 from smeltery.plans.runlog import SUCCESS, RunLog
 from smeltery.session import concurrently

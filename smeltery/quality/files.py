@@ -44,11 +44,13 @@ def column_types(lines: DataFrame) -> DataFrame:
         _data_lines(lines, headers.select("file_path", "header_no"))
         .selectExpr("file_path", f"posexplode({csv_text.split_fields('line_text')}) AS (at, field)")
         .withColumn("text", F.expr(csv_text.unquote("field")))
-        .groupBy("file_path", "at")
+        # Grouping by the bare join key would keep a huge file's lines in one task.
+        .groupBy(F.struct("file_path", "at").alias("column"))
         .agg(
             F.expr(f"bit_and({csv_text.fitting_types('text')}) AS fits"),
             F.expr("count_if(text != '') AS filled"),
         )
+        .select("column.*", "fits", "filled")
     )
     names = f"posexplode({csv_text.split_fields('header')}) AS (at, name)"
     columns = headers.selectExpr("file_path", "data_lines", names)
@@ -94,19 +96,15 @@ def schema_drift(lines: DataFrame, table_columns: Mapping[str, Sequence[str]]) -
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The data lines of CSV files that have fewer or more fields than their file's header."""
-
-    def field_count(line: str) -> Column:
-        return F.array_size(F.expr(csv_text.split_fields(line)))
-
     lines = _csv_only(lines)
-    widths = _headers(lines).select(
-        "file_path", "header_no", field_count("header").alias("expected_fields")
+    widths = _headers(lines).selectExpr(
+        "file_path", "header_no", f"{csv_text.field_count('header')} AS expected_fields"
     )
     found, expected = F.col("found_fields"), F.col("expected_fields")
     problem = F.when(found < expected, "too_few").otherwise("too_many").alias("problem")
     return (
         _data_lines(lines, widths)
-        .withColumn("found_fields", field_count("line_text"))
+        .withColumn("found_fields", F.expr(csv_text.field_count("line_text")))
         .where(found != expected)
         .select("file_path", "line_no", "line_text", expected, found, problem)
     )

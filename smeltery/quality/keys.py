@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions import money
-from smeltery.functions.columns import Sql, data_fields, literal, names_where, quoted
+from smeltery.functions.columns import Sql, data_fields, names_where, quoted
 from smeltery.functions.keys import KeyFormats, key_shape, key_tests
 from smeltery.quality.profiles import by_column, summaries_by_lane
 

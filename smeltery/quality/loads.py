@@ -7,11 +7,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.entities import FILE_PATH, LOAD_TIME
 from smeltery.functions import money
 from smeltery.functions.columns import data_fields, quoted
 from smeltery.functions.keys import KeyFormats, keys_are_valid
 from smeltery.metrics.revenue import dated, tally
-from smeltery.model import FILE_PATH, LOAD_TIME
 from smeltery.operators.cleaning import drop_repeats, is_complete, standardise
 from smeltery.operators.joins import lookup
 from smeltery.operators.ordered import running_total, value_at, value_band

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from smeltery.entities import ddl
 from smeltery.functions import money
 from smeltery.functions.columns import Sql, data_fields, is_filled, literal, quoted, required_fields
 from smeltery.functions.dates import date_in_format, is_date_name, matching_format, parse_date
 from smeltery.metrics.estimates import SKETCH_BITS
-from smeltery.model import ddl
 from smeltery.sources.local import local_rows
 
 TASKS_PER_LANE = 1000

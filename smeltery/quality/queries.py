@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.entities import CUSTOMERS, ENTITIES, PRODUCTS, SALES, STORES
+from smeltery.functions.columns import data_fields
 from smeltery.inputs import open_inputs
-from smeltery.model import CUSTOMERS, ENTITIES, PRODUCTS, SALES, STORES
 from smeltery.quality import files, keys, loads, profiles
 from smeltery.sources.lake import Lake
 
@@ -16,7 +17,8 @@ _PARENTS_OF_SALES = (CUSTOMERS, PRODUCTS, STORES)
 
 
 def _bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {entity.name: open_inputs(spark, data_dir).bronze(entity) for entity in ENTITIES}
+    inputs = open_inputs(spark, data_dir)
+    return {entity.name: inputs.bronze(entity) for entity in ENTITIES}
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns each landed file would add to its bronze table or leave null."""
-    columns = {entity.name: list(entity.columns) for entity in ENTITIES}
+    tables = _bronze_tables(spark, data_dir)
+    columns = {name: [field.name for field in data_fields(rows)] for name, rows in tables.items()}
     return files.schema_drift(open_inputs(spark, data_dir).table("landing_lines"), columns)
 
 
@@ -77,13 +80,13 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers, products and stores that sales name but silver lacks."""
     inputs = open_inputs(spark, data_dir)
-    parents = {entity.key: inputs.usable(entity) for entity in _PARENTS_OF_SALES}
+    parents = {entity.key: inputs.accepted(entity) for entity in _PARENTS_OF_SALES}
     return keys.orphans(inputs.silver(SALES), parents)
 
 
 def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of order numbers that never reached silver."""
-    return keys.order_number_gaps(open_inputs(spark, data_dir).usable(SALES))
+    return keys.order_number_gaps(open_inputs(spark, data_dir).accepted(SALES))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -2,32 +2,30 @@
 
 Spark's CSV reader maps fields by position, so it mixes up files whose headers differ. Here one
 pass finds each file's header, and a second splits the data lines and picks their fields by the
-positions in that header. Both passes split large files among tasks, and neither shuffles a line.
+positions in that header. Both passes split large files among tasks. No line is shuffled as long as
+the positions, one short row per file, are small enough to broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.entities import AUDIT_COLUMNS, FILE_PATH
 from smeltery.functions import csv_text
 from smeltery.functions.columns import literal, quoted
-from smeltery.model import AUDIT_COLUMNS, FILE_PATH
+from smeltery.operators.joins import lookup
 from smeltery.sources.files import file_path_of_uri
 from smeltery.sources.storage import literal_path
 
-# The most files read together, which bounds the one row of field positions broadcast for each.
-MAX_FILES = 20_000
-
 
 class CsvFiles:
-    """A batch of CSV files. Use it in a ``with`` block, which keeps their headers at hand."""
+    """CSV files, or folders of them. Use it in a ``with`` block, which keeps the headers at hand."""
 
     def __init__(self, spark: SparkSession, locations: Sequence[str]):
-        if len(locations) > MAX_FILES:
-            raise ValueError(f"A batch holds at most {MAX_FILES} files, not {len(locations)}")
         self._spark = spark
         self._paths = [literal_path(location) for location in locations]
         self._headers = self._find_headers()
@@ -62,24 +60,28 @@ class CsvFiles:
         must fill every column of its own file.
         """
         values = [
-            f"{csv_text.typed(quoted(name), kind)} AS {quoted(name)}" for name, kind in types.items()
+            f"{csv_text.typed(quoted(name), kind)} AS {quoted(name)}"
+            for name, kind in types.items()
         ]
         return self._texts(list(types), complete_only).selectExpr(*values, FILE_PATH)
 
     def _find_headers(self) -> DataFrame:
         """The column ``names`` of each file. One without a name is called by its position."""
         lines = (
-            self._spark.read.text(self._paths)
+            self._spark.read.text(self._paths, recursiveFileLookup=True)
             .where(r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x00-\x20]'")
-            .selectExpr("_metadata.file_path AS uri", "monotonically_increasing_id() AS at", "value")
+            .selectExpr("_metadata.file_path AS uri", "monotonically_increasing_id() AS at", "*")
         )
         headers = lines.groupBy("uri").agg(F.min_by("value", "at").alias("header"))
         named = "(name, at) -> if(name = '', '_c' || at, name)"
-        return headers.selectExpr("uri", f"transform({csv_text.header_names('header')}, {named}) names")
+        names = f"transform({csv_text.header_names('header')}, {named})"
+        return headers.selectExpr("uri", f"{names} AS names")
 
+    @cached_property
     def _data_lines(self) -> DataFrame:
         """All lines but the headers: with a line feed as separator, each is a single field."""
-        lines = self._spark.read.csv(self._paths, "line string", sep="\n", quote="", header=True)
+        reader = self._spark.read.options(sep="\n", quote="", header=True, recursiveFileLookup=True)
+        lines = reader.csv(self._paths, "line string")
         return lines.selectExpr("_metadata.file_path AS uri", "line")
 
     def _texts(self, names: Sequence[str], complete_only: bool = False) -> DataFrame:
@@ -87,7 +89,7 @@ class CsvFiles:
         layouts = self._headers.selectExpr(
             "uri", f"array({', '.join(positions)}) AS positions", "size(names) AS width"
         ).withColumn(FILE_PATH, file_path_of_uri(F.col("uri")))
-        lines = self._data_lines().join(F.broadcast(layouts), "uri")
+        lines = lookup(self._data_lines, layouts, ["uri"], "inner")
         split = lines.selectExpr("*", f"{csv_text.split_fields('line')} AS fields")
         if complete_only:
             has_gap = F.arrays_overlap(F.slice("fields", 1, "width"), F.lit(["", '""']))

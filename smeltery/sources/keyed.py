@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.columns import quoted
-from smeltery.sources.table import Marks, Table
+from smeltery.sources.table import Marks, Table, Version
 
 REVISION = "_revision"
-FOLD_AFTER_REVISIONS = 32
+UPSERTS_PER_REWRITE = 32
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An upsert appends its rows under a new revision, and they hide the older rows of their keys.
+    """An upsert appends its rows with a higher ``_revision``, and readers take each key's highest.
 
-    Now and then the table is folded: rewritten without its hidden rows. A key may have several
-    rows, which are replaced together. Keys are never null.
+    Now and then the table is rewritten without its outdated rows. A key may have several rows,
+    which are replaced together. Keys are never null.
     """
 
     table: Table
@@ -30,34 +30,44 @@ class KeyedTable:
         return not self.table.version().folders
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The visible rows, or only those of the keys that occur in ``among``."""
+        """The current rows, or only those of the keys that occur in ``among``."""
         version, keys = self.table.version(), list(self.keys)
         rows = self.table.read(version)
         if among is not None:
             rows = rows.join(among.select(keys).distinct(), keys, "semi")
-        if version.marks.get("revision", 0) > version.marks.get("folded", 0):
-            # Parquet statistics keep this scan off the folded bulk of the table.
-            recent = self.table.read(version).where(f"{REVISION} > {version.marks['folded']}")
-            newest = recent.groupBy(keys).agg(F.max(REVISION).alias("_newest"))
+        upserts = version.written_after(version.marks.get("rewritten", 0))
+        if upserts.folders:
+            newest = self.table.read(upserts).groupBy(keys).agg(F.max(REVISION).alias("_newest"))
             rows = rows.join(newest, keys, "left").where(f"_newest IS NULL OR _newest = {REVISION}")
         return rows.selectExpr([quoted(name) for name in version.schema.names if name != REVISION])
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Replace the rows of the given keys, adding keys that are new. Returns the row count."""
-        before = self.table.version().marks
-        revision, folded = before.get("revision", 0) + 1, before.get("folded", 1)
-        state = {"revision": revision, "folded": folded, "keys": ",".join(self.keys)}
-        count = self.table.append(_stamped(rows, revision), {**(marks or {}), **state})
-        if revision - folded >= FOLD_AFTER_REVISIONS:
-            self.fold()
+        version = self.table.version()
+        if not version.folders:
+            return self.overwrite(rows, marks)
+        count = self.table.append(_stamped(rows, version), marks, based_on=version)
+        if version.number - version.marks["rewritten"] >= UPSERTS_PER_REWRITE:
+            self.overwrite(self.read())
         return count
 
-    def fold(self) -> None:
-        """Rewrite the table without its hidden rows, so that reading it needs no join."""
+    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> int:
+        """Replace all rows, after which reading needs no join. Returns the row count."""
         version = self.table.version()
-        revision = version.marks["revision"]
-        self.table.overwrite(_stamped(self.read(), revision), {"folded": revision}, based_on=version)
+        marks = {**(marks or {}), "rewritten": version.number + 1, "keys": ",".join(self.keys)}
+        return self.table.overwrite(_stamped(rows, version), marks, based_on=version)
+
+
+def keys_of(version: Version) -> list[str]:
+    """The keys of a table that takes upserts, and none for any other."""
+    return version.marks["keys"].split(",") if "keys" in version.marks else []
+
+
+def read_current(table: Table) -> DataFrame:
+    """The current rows of a table, whether or not it takes upserts."""
+    keys = keys_of(table.version())
+    return KeyedTable(table, keys).read() if keys else table.read()
 
 
-def _stamped(rows: DataFrame, revision: int) -> DataFrame:
-    return rows.selectExpr("*", f"bigint({revision}) AS {REVISION}")
+def _stamped(rows: DataFrame, base: Version) -> DataFrame:
+    return rows.selectExpr("*", f"bigint({base.number + 1}) AS {REVISION}")

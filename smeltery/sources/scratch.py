@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -25,11 +24,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = f"{_shared_root(spark)}/smeltery-{purpose}-{uuid.uuid4().hex}"
-    storage = Storage(spark, folder)
-    storage.make_folder(folder)
-    storage.discard_at_exit(folder)
-    return folder
+    return Storage(spark, _shared_root(spark)).folder_until_exit(f"smeltery-{purpose}")
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
@@ -51,8 +46,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a ``with`` block, read back through ``reader``."""
     spark = reader or rows.sparkSession
-    folder = f"{_shared_root(spark)}/smeltery-staged-{uuid.uuid4().hex}"
-    try:
+    with Storage(spark, _shared_root(spark)).folder_for_block("smeltery-staged") as folder:
         yield _write_and_read(spark, rows, folder)
-    finally:
-        Storage(spark, folder).discard(folder)

@@ -1,10 +1,14 @@
-"""The few file operations that jobs need, on whatever storage the Spark session can reach."""
+"""The few file operations that jobs need, on whatever storage the Spark session can reach.
+
+There is no way to delete a given path. Only what is made here under a new name is ever removed.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +19,13 @@ def literal_path(path: str) -> str:
 
 
 class Storage:
-    """The Hadoop file system that holds ``location``, with the session's credentials."""
+    """The Hadoop file system that holds the folder ``root``, with the session's credentials."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, root: str):
+        self._root = root
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(location).getFileSystem(settings)
+        self._files = self._path(root).getFileSystem(settings)
 
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
@@ -32,6 +37,23 @@ class Storage:
         if not self._files.mkdirs(self._path(folder)):
             raise OSError(f"Could not create {folder}")
 
+    def folder_until_exit(self, prefix: str) -> str:
+        """A new folder under the root, which is removed when the Spark application ends."""
+        folder = self._new_name(prefix)
+        self.make_folder(folder)
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def folder_for_block(self, prefix: str) -> Iterator[str]:
+        """A new folder under the root, which is removed at the end of the ``with`` block."""
+        folder = self._new_name(prefix)
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def names(self, folder: str) -> list[str]:
         """The names of a folder's children, sorted."""
         children = self._files.listStatus(self._path(folder))
@@ -48,22 +70,21 @@ class Storage:
 
     def create_text(self, path: str, text: str) -> bool:
         """Make a file appear whole. Returns False, and changes nothing, if it already exists."""
-        draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
-        with closing(self._files.create(self._path(draft), False)) as stream:
+        target = self._path(path)
+        draft = self._path(target.getParent(), f".{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        if not self.exists(path) and self._files.rename(self._path(draft), self._path(path)):
+        if not self._files.exists(target) and self._files.rename(draft, target):
             return True
-        self.discard(draft)
+        self._files.delete(draft, False)
+        if not self._files.exists(target):
+            raise OSError(f"Could not create {path}")
         return False
 
     def move(self, source: str, target: str) -> None:
+        """Give a folder a name that is not yet taken."""
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def discard(self, own_path: str) -> None:
-        """Remove something that the caller has itself just made under a unique name."""
-        self._files.delete(self._path(own_path), True)
-
-    def discard_at_exit(self, own_path: str) -> None:
-        """Like :meth:`discard`, but only when the Spark application ends."""
-        self._files.deleteOnExit(self._path(own_path))
+    def _new_name(self, prefix: str) -> str:
+        return f"{self._root}/{prefix}-{uuid.uuid4().hex}"

@@ -1,8 +1,8 @@
 """Parquet tables whose writes are all or nothing.
 
 Spark cannot safely overwrite a Parquet folder that it is reading, and a failed append leaves
-half its rows behind. So every write goes to a folder of its own, and takes effect only when a
-small pointer file lists it::
+half its rows behind. So every write is a plain ``DataFrame.write.parquet`` to a folder of its own,
+and takes effect only when a small pointer file lists it::
 
     sales/write=0000000001-5f0c2a9e/part-*.parquet
     sales/write=0000000002-b41d77c3/part-*.parquet
@@ -24,31 +24,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.errors import WriteConflict
-from smeltery.functions.columns import quoted
+from smeltery.functions.columns import Sql, quoted
 from smeltery.sources.storage import Storage, literal_path
 
 TARGET_FILE_BYTES = 128 * 1024**2
-COMPACT_EVERY = 50
+APPENDS_PER_COMPACTION = 50
 
 # Named notes of a job's progress, such as the last load handled. They change with the rows.
 Marks = Mapping[str, int | str]
+Folders = Mapping[str, int]
 
 _publishing = threading.Lock()
 
 
+def _folder_prefix(number: int) -> str:
+    return f"write={number:010}"
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. ``folders`` gives the number of columns each one holds."""
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
-    folders: Mapping[str, int] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
     partition_by: str | None = None
 
+    def followed_by(self, schema: StructType, folders: Folders, marks: Marks | None) -> Version:
+        marks = {**self.marks, **(marks or {})}
+        return Version(self.number + 1, schema, folders, marks, self.partition_by)
+
+    def part(self, folders: Iterable[str]) -> Version:
+        return replace(self, folders={folder: self.folders[folder] for folder in folders})
+
+    def written_after(self, number: int) -> Version:
+        """The part of this state that was written after the version with that number."""
+        return self.part(folder for folder in self.folders if folder > _folder_prefix(number + 1))
+
 
 class Table:
-    """A table stored under ``path``. ``on_publish`` is told of every new version."""
+    """A table stored under ``path``. ``on_publish`` is told of every new version.
+
+    Where the rows of a write are computed from the table itself, pass the version that was read as
+    ``based_on``. The write then raises :class:`WriteConflict` if the table has changed since.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, on_publish: Callable[[Table], None] | None = None
@@ -69,14 +89,10 @@ class Table:
             else:
                 step //= 2
         if number > self._seen.number:
-            self._seen = self.earlier_version(number)
+            state = json.loads(self._storage.read_text(self._pointer(number)))
+            self._seen = Version(**{**state, "schema": StructType.fromJson(state["schema"])})
         return self._seen
 
-    def earlier_version(self, number: int) -> Version:
-        """A past state. Its rows can be read for as long as its folders are kept."""
-        state = json.loads(self._storage.read_text(self._pointer(number)))
-        return Version(**{**state, "schema": StructType.fromJson(state["schema"])})
-
     def exists(self) -> bool:
         return self.version().number > 0
 
@@ -88,10 +104,15 @@ class Table:
         version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return self._scan(version, version.folders)
+        reader = self.spark.read.schema(version.schema)
+        paths = [literal_path(self.location(folder)) for folder in version.folders]
+        if version.partition_by:
+            rows = reader.option("basePath", self.path).parquet(*paths)
+            return rows.selectExpr(*map(quoted, version.schema.names))
+        return reader.parquet(*paths)
 
     def stream(self, files_per_batch: int = 1000) -> DataFrame:
-        """All rows written to the table, as a stream. A row may come more than once."""
+        """All rows written to the table, as a stream. A retry or compaction repeats some."""
         return (
             self.spark.readStream.schema(self.read().schema)
             .options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
@@ -102,28 +123,31 @@ class Table:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._try_publish(Version(schema=columns, partition_by=partition_by))
+            with suppress(WriteConflict):
+                self._publish(Version(1, columns, partition_by=partition_by))
         return self
 
     def adopt(self, parquet_path: str, schema: str | None = None) -> Table:
         """Create the table from existing Parquet files, which are neither copied nor changed."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         columns = reader.parquet(literal_path(parquet_path)).schema
-        self._publish(Version(schema=columns, folders={parquet_path: len(columns)}))
+        self._publish(Version(1, columns, {parquet_path: len(columns)}))
         return self
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, *, based_on: Version | None = None
+    ) -> int:
         """Add rows and return their number. New columns are added; missing ones hold null."""
-        base = self.version()
+        base = based_on or self.version()
         rows = rows.selectExpr(*_conform(rows.schema, base.schema, allow_new_types=False))
         schema = StructType(base.schema.fields + rows.schema.fields[len(base.schema) :])
         added, count = self._write(rows, base)
-        while not self._try_publish(base, schema, {**base.folders, **added}, marks):
-            # Appends commute, unless they record progress or meet a change of columns.
+        while not self._try_publish(base.followed_by(schema, {**base.folders, **added}, marks)):
+            # Plain appends, such as those of several jobs to one log, can land in any order.
             base = self.version()
-            if marks or base.schema.simpleString() != schema.simpleString():
+            if marks or based_on or base.schema.simpleString() != schema.simpleString():
                 raise WriteConflict(self.path)
-        if (base.number + 1) % COMPACT_EVERY == 0:
+        if (base.number + 1) % APPENDS_PER_COMPACTION == 0:
             with suppress(WriteConflict):
                 self.compact()
         return count
@@ -138,15 +162,13 @@ class Table:
     ) -> int:
         """Replace all rows and return their number.
 
-        With ``keep_columns``, stored columns that ``rows`` lacks stay and hold null. If ``rows``
-        is computed from this table, pass the version read as ``based_on``: the write is then
-        refused if the table has changed since.
+        With ``keep_columns``, stored columns that ``rows`` lacks stay and hold null.
         """
         base = based_on or self.version()
         if keep_columns:
             rows = rows.selectExpr(*_conform(rows.schema, base.schema, allow_new_types=True))
         added, count = self._write(rows, base)
-        self._publish(base, rows.schema, added, marks)
+        self._publish(base.followed_by(rows.schema, added, marks))
         return count
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -156,9 +178,9 @@ class Table:
         small = [name for name, (files, size) in usage.items() if size < files * target_bytes / 2]
         wanted = max(1, math.ceil(sum(usage[name][1] for name in small) / target_bytes))
         if wanted < sum(usage[name][0] for name in small):
-            added, _ = self._write(self._scan(base, small).coalesce(wanted), base)
-            kept = {name: width for name, width in base.folders.items() if name not in small}
-            self._publish(base, base.schema, {**kept, **added})
+            added, _ = self._write(self.read(base.part(small)).coalesce(wanted), base)
+            kept = base.part(name for name in base.folders if name not in small)
+            self._publish(base.followed_by(base.schema, {**kept.folders, **added}, None))
 
     def file_count(self) -> int:
         return sum(self._storage.usage(self.location(name))[0] for name in self.version().folders)
@@ -166,13 +188,10 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders of replaced and failed writes, for the owner's retention job to remove."""
         current = self.version()
-        in_flight = f"write={current.number + 1:010}"
+        first, in_flight = _folder_prefix(1), _folder_prefix(current.number + 1)
         names = self._storage.names(self.path) if current.number else []
-        return [
-            self.location(name)
-            for name in names
-            if "write=" < name < in_flight and name not in current.folders
-        ]
+        ended = [name for name in names if first < name < in_flight]
+        return [self.location(name) for name in ended if name not in current.folders]
 
     def location(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("write=") else folder
@@ -180,53 +199,32 @@ class Table:
     def _pointer(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010}.json"
 
-    def _scan(self, version: Version, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(version.schema)
-        paths = [literal_path(self.location(folder)) for folder in folders]
-        if version.partition_by:
-            rows = reader.option("basePath", self.path).parquet(*paths)
-            return rows.selectExpr(*map(quoted, version.schema.names))
-        return reader.parquet(*paths)
-
-    def _write(self, rows: DataFrame, base: Version) -> tuple[dict[str, int], int]:
+    def _write(self, rows: DataFrame, base: Version) -> tuple[Folders, int]:
         """Write an unpublished folder. Returns it, unless it is empty, and its row count."""
-        folder = f"write={base.number + 1:010}-{uuid.uuid4().hex[:8]}"
+        folder = f"{_folder_prefix(base.number + 1)}-{uuid.uuid4().hex[:8]}"
         if base.partition_by:
             rows = rows.hint("rebalance", base.partition_by)
         # Counted in the final stage, where Spark takes each task once however often it is retried.
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted = rows.observe(written, F.expr("count(*) AS rows"))
         counted.write.parquet(self.location(folder), partitionBy=base.partition_by)
         count = written.get["rows"]
         return ({folder: len(rows.columns)} if count else {}), count
 
-    def _try_publish(
-        self,
-        base: Version,
-        schema: StructType | None = None,
-        folders: Mapping[str, int] | None = None,
-        marks: Marks | None = None,
-    ) -> bool:
-        version = replace(
-            base,
-            number=base.number + 1,
-            schema=base.schema if schema is None else schema,
-            folders=base.folders if folders is None else folders,
-            marks={**base.marks, **(marks or {})},
-        )
+    def _try_publish(self, version: Version) -> bool:
         state = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
         with _publishing:
             published = self._storage.create_text(self._pointer(version.number), state)
-        if published and self._on_publish:
-            self._on_publish(self)
+            if published and self._on_publish:
+                self._on_publish(self)
         return published
 
-    def _publish(self, base: Version, *changes) -> None:
-        if not self._try_publish(base, *changes):
+    def _publish(self, version: Version) -> None:
+        if not self._try_publish(version):
             raise WriteConflict(self.path)
 
 
-def _conform(incoming: StructType, stored: StructType, allow_new_types: bool) -> list[str]:
+def _conform(incoming: StructType, stored: StructType, allow_new_types: bool) -> list[Sql]:
     """Select expressions for the stored columns, in their order, followed by the new ones."""
     unmatched = {column.name.lower(): column for column in incoming}
     selection = []

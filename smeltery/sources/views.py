@@ -5,24 +5,23 @@ from __future__ import annotations
 from collections import defaultdict
 
 from smeltery.functions.columns import literal, quoted
-from smeltery.sources.keyed import REVISION
+from smeltery.sources.keyed import REVISION, keys_of
 from smeltery.sources.storage import literal_path
 from smeltery.sources.table import Table, Version
 
 
 def view_query(table: Table) -> str:
-    """Scans of the table's published folders, less the rows that upserts have hidden."""
+    """Scans of the table's published folders, less the rows that upserts have replaced."""
     version = table.version()
     rows = " UNION ALL ".join(_scans(table, version)) or f"{_select(version, 0)} WHERE false"
-    if "keys" not in version.marks:
+    if not (keys := ", ".join(map(quoted, keys_of(version)))):
         return rows
-    keys = ", ".join(map(quoted, version.marks["keys"].split(",")))
     shown = ", ".join(quoted(name) for name in version.schema.names if name != REVISION)
     return f"""
         WITH stored AS ({rows}),
         newest AS (
             SELECT {keys}, max({REVISION}) AS _newest FROM stored
-            WHERE {REVISION} > {version.marks["folded"]} GROUP BY {keys}
+            WHERE {REVISION} > {version.marks["rewritten"]} GROUP BY {keys}
         )
         SELECT {shown} FROM stored LEFT JOIN newest USING ({keys})
         WHERE _newest IS NULL OR _newest = {REVISION}

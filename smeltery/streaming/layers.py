@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.config.specs import TableSpec
+from smeltery.entities import CUSTOMERS
 from smeltery.functions.columns import quoted, required_fields
 from smeltery.functions.keys import KeyFormats
 from smeltery.metrics.customers import TIERS, Tiers
 from smeltery.metrics.revenue import MONTHLY_METRICS_SCHEMA
-from smeltery.model import CUSTOMERS
 from smeltery.operators.cleaning import standardise, usable_rows, validate_keys
 from smeltery.operators.merge import merge_into
 from smeltery.operators.versions import current_rows
-from smeltery.plans.bronze import BronzeLoader
+from smeltery.plans.bronze import FILES_PER_BATCH, BronzeLoader
 from smeltery.session import concurrently
-from smeltery.sources.csv_files import MAX_FILES
 from smeltery.sources.files import watch_files
 from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.lake import Lake
@@ -40,7 +39,7 @@ def bronze_job(lake: Lake, spec: TableSpec, folder: str) -> StreamJob:
     so batch and streaming loads can take turns without loading anything twice.
     """
     loader = BronzeLoader(lake, spec)
-    arrivals = watch_files(lake.spark, folder, MAX_FILES)
+    arrivals = watch_files(lake.spark, folder, FILES_PER_BATCH)
     return StreamJob(arrivals, lambda batch: loader.load(batch.rows), loader.table.read)
 
 
@@ -78,7 +77,7 @@ def monthly_metrics_job(lake: Lake, bronze: DataFrame, formats: KeyFormats) -> S
     def handle(batch: Batch) -> None:
         add_to_monthly_metrics(totals, report, batch.rows, batch.number)
 
-    return StreamJob(_each_once(sales), handle, report.read)
+    return StreamJob(_each_once(sales).select("order_date", "revenue"), handle, report.read)
 
 
 def loyalty_job(

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from smeltery.config.specs import TableSpec, spec_named
-from smeltery.model import CUSTOMERS, SALES
+from smeltery.entities import CUSTOMERS, SALES
 from smeltery.plans.runlog import error_log_table, run_log_table
 from smeltery.sources.lake import Lake
 from smeltery.streaming import alerts, layers

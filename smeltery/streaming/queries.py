@@ -8,8 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.config.specs import TableSpec
+from smeltery.entities import AUDIT_COLUMNS, CUSTOMERS, LOAD_TIME, SALES, Entity
 from smeltery.inputs import Extract
-from smeltery.model import AUDIT_COLUMNS, CUSTOMERS, LOAD_TIME, SALES, Entity
 from smeltery.sources.lake import Lake
 from smeltery.streaming import alerts, layers
 from smeltery.streaming.job import StreamJob

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.entities import FILE_PATH, LOAD_TIME, Entity
 from smeltery.functions.keys import keys_are_valid
-from smeltery.model import FILE_PATH, LOAD_TIME, Entity
 from smeltery.operators.cleaning import parse_dates, usable_rows
 from smeltery.operators.merge import full_sync
 from smeltery.operators.versions import current_rows

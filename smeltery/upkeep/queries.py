@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.config.specs import TableSpec
+from smeltery.entities import CUSTOMERS, LOAD_TIME, SALES
 from smeltery.functions import money
 from smeltery.functions.columns import select_as
 from smeltery.inputs import Extract
-from smeltery.model import CUSTOMERS, LOAD_TIME, SALES
 from smeltery.operators import versions
 from smeltery.operators.cleaning import clean
 from smeltery.plans.queries import TRIAL_LOAD_TIME
 from smeltery.session import concurrently
-from smeltery.sources.files import list_files, restore_csv_files
+from smeltery.sources.files import restore_csv_files
 from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.lake import Lake
 from smeltery.upkeep import exports, quarantine, sales
@@ -80,9 +80,8 @@ def silver_overwrite_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     table, stored = TableSpec.default(CUSTOMERS).silver(lake), extract.silver(CUSTOMERS)
     table.overwrite(stored)
     restore_csv_files(extract.landed_lines(CUSTOMERS.file_name), lake.raw_folder)
-    locations = [file.location for file in list_files(spark, lake.raw_folder).collect()]
     added = {"newsletter": "boolean"}
-    exports.replace_from_files(table, locations, CUSTOMERS, TRIAL_LOAD_TIME, added)
+    exports.replace_from_files(table, [lake.raw_folder], CUSTOMERS, TRIAL_LOAD_TIME, added)
     return select_as(table.read(), {**dict(stored.drop(LOAD_TIME).dtypes), **added})
 
 

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.entities import LOAD_TIME
 from smeltery.functions.columns import required_fields
 from smeltery.functions.keys import KeyFormats
 from smeltery.metrics.revenue import monthly_totals, with_growth
-from smeltery.model import LOAD_TIME
 from smeltery.operators.cleaning import drop_repeats, usable_rows
 from smeltery.operators.joins import join_null_safe
 from smeltery.operators.merge import merge_into
@@ -39,7 +39,7 @@ def merge_orders(orders: KeyedTable, bronze: DataFrame, formats: KeyFormats) ->
     """Merge the new loads into a table of one row per order, so that corrections replace originals.
 
     The table keeps each order's ``first_loaded`` time beside that of its newest load. Merging a
-    load twice changes nothing. Returns the number of orders inserted or updated.
+    load twice changes nothing. Returns the number of orders written.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
