@@ -8,6 +8,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.config.specs import TableSpec, spec_named
@@ -22,11 +23,11 @@ from smeltery.plans.gold import publish_gold
 from smeltery.plans.runlog import SUCCESS, RunLog
 from smeltery.plans.silver import refine_silver
 from smeltery.session import build_session
-from smeltery.sources.keyed import KeyedTable
+from smeltery.sources.keyed import KeyedTable, read_current
 from smeltery.sources.lake import Lake
 from smeltery.sources.table import TARGET_FILE_BYTES, Table
 from smeltery.streaming.live import LIVE_JOBS
-from smeltery.upkeep import quarantine, sales
+from smeltery.upkeep import exports, quarantine, sales
 
 QUERY_PACKAGES = "plans config upkeep quality metrics monitoring streaming models".split()
 MEGABYTE = 1024**2
@@ -52,8 +53,8 @@ def _specs(lake: Lake, options: Options) -> list[TableSpec]:
     return configured_tables(lake, options.source)
 
 
-def _stored(lake: Lake, options: Options) -> Table:
-    schema, _, name = options.table.partition(".")
+def _stored(lake: Lake, qualified_name: str) -> Table:
+    schema, _, name = qualified_name.partition(".")
     return lake.table(schema, name)
 
 
@@ -106,6 +107,21 @@ def merge_orders(lake: Lake, options: Options) -> None:
     _logged(lake, options, spec.name, lambda: sales.merge_orders(orders, loads, spec.key_formats))
 
 
+def sync_export(lake: Lake, options: Options) -> None:
+    """Make silver.<table>_snapshot equal to a configured table's newest full export."""
+    spec = spec_named(_specs(lake, options), options.table)
+    target, loads = lake.table("silver", f"{spec.name}_snapshot"), spec.bronze(lake).read()
+
+    def sync() -> int:
+        if spec.primary_key is None:
+            raise ConfigError(f"{spec.name} has no primary key column")
+        newest = loads.where(exports.in_newest_load(loads))
+        actions = exports.sync_with_export(target, newest, spec.primary_key, spec.key_formats)
+        return actions.where("action != 'unchanged'").count()
+
+    _logged(lake, options, spec.name, sync)
+
+
 def replay_quarantine(lake: Lake, options: Options) -> None:
     """Repair mistyped keys in a configured table's quarantine, and move those rows to silver."""
     spec = spec_named(_specs(lake, options), options.table)
@@ -125,25 +141,27 @@ def stream(lake: Lake, options: Options) -> None:
 
 def compact(lake: Lake, options: Options) -> None:
     """Rewrite a table's small files as few large ones."""
-    _stored(lake, options).compact(options.target_mb * MEGABYTE)
+    _stored(lake, options.table).compact(options.target_mb * MEGABYTE)
 
 
 def superseded(lake: Lake, options: Options) -> None:
     """Print the folders that a table no longer uses."""
-    for folder in _stored(lake, options).superseded():
+    for folder in _stored(lake, options.table).superseded():
         print(folder)
 
 
 def show(lake: Lake, options: Options) -> None:
     """Print the first rows of a table."""
-    _stored(lake, options).read().show(options.rows, truncate=False)
+    read_current(_stored(lake, options.table)).show(options.rows, truncate=False)
 
 
 def query(lake: Lake, options: Options) -> None:
     """Run a query on a lake or an extract, and print its first rows or save them all."""
     lake.spark.conf.set(SOURCE_SETTING, options.source)
     result = all_queries()[options.name](lake.spark, lake.root)
-    if options.out:
+    if options.publish:
+        _stored(lake, options.publish).overwrite(result)
+    elif options.out:
         result.write.parquet(options.out)
     else:
         result.show(options.rows, truncate=False)
@@ -158,11 +176,12 @@ _ARGUMENTS = {
     "--config": {"help": "the folder of YAML files (default: ROOT/conf)"},
     "--load-time": {"help": "as 'YYYY-MM-DD hh:mm:ss' (default: now, in UTC)"},
     "--resume": {"action": "store_true", "help": "pass over silver tables that are up to date"},
-    "--base-year": {"type": int, "default": BASE_YEAR, "help": "the year that customers lapse from"},
+    "--base-year": {"type": int, "default": BASE_YEAR, "help": "the year customers lapse from"},
     "--every": {"help": "the time between batches, such as '1 minute'"},
     "--target-mb": {"type": int, "default": TARGET_FILE_BYTES // MEGABYTE},
     "--rows": {"type": int, "default": 20},
     "--out": {"help": "a new folder for the whole result, as Parquet"},
+    "--publish": {"help": "the table, as SCHEMA.NAME, to replace by the result"},
     "table": {"help": "a stored table as SCHEMA.NAME, or a configured one by its name"},
     "job": {"choices": list(LIVE_JOBS)},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
@@ -176,12 +195,13 @@ _COMMANDS = {
     run_all: ("--config", "--load-time", "--resume", "--base-year"),
     refresh: (),
     merge_orders: (),
+    sync_export: ("table",),
     replay_quarantine: ("table",),
     stream: ("job", "--every"),
     compact: ("table", "--target-mb"),
     superseded: ("table",),
     show: ("table", "--rows"),
-    query: ("name", "--rows", "--out"),
+    query: ("name", "--rows", "--out", "--publish"),
 }
 
 
@@ -203,7 +223,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"smeltery {options.command}")
     try:
         options.action(Lake(spark, options.root, options.catalog, options.schema_prefix), options)
-    except (JobFailed, ConfigError, FileNotFoundError) as error:
+    except (JobFailed, ConfigError, FileNotFoundError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -38,6 +38,7 @@ class TableSpec:
     silver_schema: str | None
     silver_table: str | None
     transformation: str | None
+    primary_key: str | None
     key_formats: KeyFormats
 
     @classmethod
@@ -51,6 +52,7 @@ class TableSpec:
             silver_schema="silver",
             silver_table=entity.silver_name,
             transformation=f"transform_{entity.name}",
+            primary_key=entity.key,
             key_formats={entity.key: None, **entity.key_formats},
         )
 
@@ -95,8 +97,8 @@ def spec_named(specs: Iterable[TableSpec], name: str) -> TableSpec:
 
 def settings_by_table(entries: DataFrame) -> DataFrame:
     """One row per source and table, with a column for each setting, in a single aggregation."""
-    columns = [F.expr(f"max(key_value) FILTER (WHERE key_name = '{key}') {key}") for key in SETTINGS]
-    return entries.groupBy("source_name", "table_name").agg(*columns)
+    columns = [f"max(key_value) FILTER (WHERE key_name = '{key}') AS {key}" for key in SETTINGS]
+    return entries.groupBy("source_name", "table_name").agg(*map(F.expr, columns))
 
 
 def describe_tables(entries: DataFrame, catalog: str) -> DataFrame:
@@ -164,6 +166,7 @@ def load_specs(entries: DataFrame, source: str) -> list[TableSpec]:
             silver_schema=row.silver_target_schema,
             silver_table=row.silver_table_name,
             transformation=row.transformation_function,
+            primary_key=row.primary_key_column,
             key_formats={rule.column_name: rule.pattern for rule in row.rules},
         )
         for row in tables.withColumn("rules", _rules()).collect()

@@ -21,6 +21,10 @@ def _with_dependencies(name: str) -> dict[str, str]:
     return found | {name: text}
 
 
+def is_defined(name: str) -> bool:
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """One self-contained statement over the tables of an extract."""
     parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_dependencies(name).items())

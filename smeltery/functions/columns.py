@@ -27,7 +27,7 @@ def literal(text: str) -> Sql:
 
 
 def row_of(names: Iterable[str]) -> Sql:
-    """The columns as one struct. Structs compare field by field, with null least and equal to null."""
+    """The columns as one struct, which compares field by field. Null is least, and equals null."""
     return f"struct({', '.join(map(quoted, names))})"
 
 

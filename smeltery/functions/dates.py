@@ -52,7 +52,8 @@ def date_in_format(text: Sql, date_format: str) -> Sql:
     elif date_format == "-".join(_ISO_PARTS):
         reading = f"try_cast({text} AS date)"
     else:
-        cuts = [f"substr({text}, {date_format.index(part) + 1}, {len(part)})" for part in _ISO_PARTS]
+        places = [(date_format.index(part) + 1, len(part)) for part in _ISO_PARTS]
+        cuts = [f"substr({text}, {start}, {length})" for start, length in places]
         reading = f"try_cast(concat_ws('-', {', '.join(cuts)}) AS date)"
     return f"if(contains({text}, {separator}) AND {text} RLIKE {whole}, {reading}, NULL)"
 
@@ -64,7 +65,9 @@ def parse_date(text: Sql, formats: Sequence[str] = DATE_FORMATS) -> Sql:
 
 def matching_format(text: Sql, formats: Sequence[str] = DATE_FORMATS) -> Sql:
     """The format by which :func:`parse_date` reads the text, else null."""
-    cases = [f"WHEN {date_in_format(text, name)} IS NOT NULL THEN {literal(name)}" for name in formats]
+    cases = [
+        f"WHEN {date_in_format(text, name)} IS NOT NULL THEN {literal(name)}" for name in formats
+    ]
     return f"CASE {' '.join(cases)} END"
 
 

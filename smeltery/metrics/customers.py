@@ -129,7 +129,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
 
 def lapse_spells(sales: DataFrame, longer_than_days: int = 90) -> DataFrame:
-    """Each long stretch without a purchase. One that has not ended runs to the latest sale of all."""
+    """Each long stretch without a purchase. An open one runs to the latest sale of all."""
     days = materialize(dated(sales).select("customer_id", "order_date").distinct())
     latest = days.agg(F.max("order_date")).scalar()
     following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))

@@ -1,14 +1,19 @@
-"""Products that are paid for together. A basket is the distinct products bought on one receipt."""
+"""How products sell, alone and together. A basket is the distinct products of one receipt."""
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions import money
+from smeltery.metrics.revenue import UNKNOWN, dated, tally
 from smeltery.operators.itemsets import Baskets
+from smeltery.operators.ordered import running_total, value_band
+from smeltery.operators.versions import as_of
+from smeltery.sources.scratch import materialize
 
 
 def purchases(sales: DataFrame) -> DataFrame:
@@ -35,3 +40,68 @@ def frequent_product_sets(
         F.array_size("items").alias("set_size"),
         F.col("count").alias("basket_count"),
     )
+
+
+def abc_classes(sales: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Class each year's products: the best, which earn ``a_share`` of it, are A; then come B, C.
+
+    ``share_ahead`` is the share earned by products that did better, so equals share a class.
+    Products that net nothing or less earn no share.
+    """
+    totals = dated(sales).groupBy("year", "product_id").agg(*tally())
+    earners = materialize(totals).withColumn("earned", F.greatest("units", F.lit(0)))
+    ranked = running_total(earners, ["year"], ["units"], "earned", value_band("units"))
+    ahead = F.try_divide(F.col("total") - F.col("running"), F.col("total"))
+    return ranked.select(
+        "year",
+        "product_id",
+        money.amount(F.col("units")).alias("revenue"),
+        ahead.alias("share_ahead"),
+        F.when(ahead < a_share, "A").when(ahead < b_share, "B").otherwise("C").alias("abc_class"),
+    )
+
+
+def price_realisation(sales: DataFrame, product_loads: DataFrame) -> DataFrame:
+    """Per month and category, revenue against the value of the same goods at their list prices.
+
+    Prices and categories are those of the day of the sale, from the products of every load.
+    """
+    days = dated(sales).groupBy("product_id", "order_date")
+    days = days.agg(*tally(), F.sum("quantity").alias("quantity"))
+    priced = as_of(days, product_loads, "product_id", "order_date", ["list_price", "category"])
+    revenue = money.amount(F.sum("units"))
+    list_value = money.amount(F.sum(money.units("list_price") * F.col("quantity")))
+    months = dated(priced).fillna(UNKNOWN, "category").groupBy("year", "month", "category")
+    return months.agg(
+        F.sum("quantity").alias("quantity"),
+        revenue.alias("revenue"),
+        list_value.alias("list_value"),
+        F.try_divide(revenue, list_value).alias("realised_share"),
+    )
+
+
+def refunds(sales: DataFrame) -> DataFrame:
+    """Per refunded product, how much comes back and how soon after the customer last bought it.
+
+    A refund is unmatched if its customer had not bought the product by that day. Windows hold one
+    row per day at most.
+    """
+    quantity, count = F.col("quantity").cast("bigint"), F.col("refund_count")
+    days = dated(sales).groupBy("product_id", "customer_id", "order_date")
+    days = days.agg(
+        F.sum(F.greatest(quantity, F.lit(0))).alias("sold"),
+        F.sum(F.greatest(-quantity, F.lit(0))).alias("refunded"),
+        F.count_if(quantity < 0).alias("refund_count"),
+    )
+    so_far = Window.partitionBy("product_id", "customer_id").orderBy("order_date")
+    last_bought = F.max(F.when(F.col("sold") > 0, F.col("order_date"))).over(so_far)
+    timed = days.withColumn("waited", F.datediff("order_date", last_bought))
+    matched = F.sum(F.when(F.col("waited").isNotNull(), count).otherwise(0))
+    products = timed.groupBy("product_id").agg(
+        F.sum("sold").alias("units_sold"),
+        F.sum("refunded").alias("units_refunded"),
+        F.sum(count).alias("refund_count"),
+        (F.sum(count) - matched).alias("unmatched_refunds"),
+        F.try_divide(F.sum(F.col("waited") * count), matched).alias("mean_days_to_refund"),
+    )
+    return products.where(count > 0)

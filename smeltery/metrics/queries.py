@@ -18,7 +18,7 @@ def monthly_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFram
 def revenue_by_segment_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split monthly revenue by the segment that each customer was in at the time."""
     inputs = open_inputs(spark, data_dir)
-    return revenue.revenue_by_segment(inputs.silver(SALES), inputs.usable(CUSTOMERS))
+    return revenue.revenue_by_segment(inputs.silver(SALES), inputs.accepted(CUSTOMERS))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,12 @@ def revenue_bridge(
     return stores.revenue_bridge(open_inputs(spark, data_dir).silver(SALES), base_year)
 
 
+def holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare what each store takes on a holiday with what it takes on other days."""
+    inputs = open_inputs(spark, data_dir)
+    return stores.holiday_uplift(inputs.silver(SALES), inputs.current(CALENDAR))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's first-time buyers through the months after."""
     return customers.cohort_retention(open_inputs(spark, data_dir).silver(SALES))
@@ -89,6 +95,22 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.frequent_product_sets(open_inputs(spark, data_dir).accepted(SALES))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate each year's few products that earn most of the revenue from the long tail."""
+    return products.abc_classes(open_inputs(spark, data_dir).silver(SALES))
+
+
+def list_price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of the list prices of the day each category really took in."""
+    inputs = open_inputs(spark, data_dir)
+    return products.price_realisation(inputs.silver(SALES), inputs.accepted(PRODUCTS))
+
+
+def product_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match refunds with earlier purchases, to show what comes back and what was never bought."""
+    return products.refunds(open_inputs(spark, data_dir).silver(SALES))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each store's buyers per month, and estimate active customers from them."""
     sketches = estimates.buyer_sketches(open_inputs(spark, data_dir).silver(SALES))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.entities import LOAD_TIME
 from smeltery.functions import money
 from smeltery.operators.joins import lookup
+from smeltery.operators.versions import as_of
 
 UNKNOWN = "unknown"
 MONTHLY_METRICS_SCHEMA = (
@@ -26,9 +27,25 @@ def tally() -> list[Column]:
     return [F.count("*").alias("sale_count"), F.sum(money.units("revenue")).alias("units")]
 
 
-def monthly_totals(sales: DataFrame) -> DataFrame:
-    """The unrounded :func:`tally` of each month."""
-    return dated(sales).groupBy("year", "month").agg(*tally())
+def monthly_totals(sales: DataFrame, *keys: str) -> DataFrame:
+    """The unrounded :func:`tally` of each month, overall or per key."""
+    return dated(sales).groupBy(*keys, "year", "month").agg(*tally())
+
+
+def compare_months(reported: DataFrame, corrected: DataFrame, *keys: str) -> DataFrame:
+    """Two sets of :func:`monthly_totals` side by side, and by how much the first is too high."""
+    month = [*keys, "year", "month"]
+    before = reported.toDF(*month, "reported_sales", "reported")
+    after = corrected.toDF(*month, "corrected_sales", "corrected")
+    both = before.join(after, month, "full").fillna(0)
+    return both.select(
+        *month,
+        "reported_sales",
+        "corrected_sales",
+        money.amount(F.col("reported")).alias("reported_revenue"),
+        money.amount(F.col("corrected")).alias("corrected_revenue"),
+        money.amount(F.col("reported") - F.col("corrected")).alias("overstated_by"),
+    )
 
 
 def with_growth(totals: DataFrame) -> DataFrame:
@@ -78,19 +95,11 @@ def _customer_summary() -> list[Column]:
 def revenue_by_segment(sales: DataFrame, customer_loads: DataFrame) -> DataFrame:
     """Monthly revenue by the segment that each customer was in on the day of the sale.
 
-    ``customer_loads`` holds the customers of every load. Their days and the days with sales are
-    laid on one timeline per customer, along which the segment is carried forward. A timeline has
-    two rows per day at most, however much the customer buys.
+    ``customer_loads`` holds the customers of every load.
     """
     days = dated(sales).groupBy("customer_id", "order_date").agg(*tally())
-    load_day = F.col(LOAD_TIME).cast("date").alias("order_date")
-    newest = F.max(F.struct(LOAD_TIME, "segment"))["segment"].alias("segment")
-    changes = customer_loads.groupBy("customer_id", load_day).agg(newest)
-
-    timeline = Window.partitionBy("customer_id").orderBy("order_date", "sale_count")
-    segment = F.coalesce(F.last("segment", ignorenulls=True).over(timeline), F.lit(UNKNOWN))
-    events = days.unionByName(changes, allowMissingColumns=True).withColumn("segment", segment)
-    sold = dated(events.where(F.col("sale_count").isNotNull()))
+    segmented = as_of(days, customer_loads, "customer_id", "order_date", ["segment"])
+    sold = dated(segmented).fillna(UNKNOWN, "segment")
     return sold.groupBy("year", "month", "segment").agg(*_customer_summary())
 
 

@@ -115,3 +115,24 @@ def revenue_bridge(sales: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
         money.amount(following).alias("next_revenue"),
         money.amount(following - base).alias("revenue_change"),
     )
+
+
+def holiday_uplift(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each store's average revenue on holidays and on other days, and the uplift in percent.
+
+    Every day of the calendar counts, with or without sales. Days that it lacks are left out.
+    """
+    holiday = F.col("is_holiday")
+    days = calendar.select(F.col("calendar_date").alias("order_date"), holiday).dropna()
+    holidays, other_days = days.agg(F.count_if(holiday), F.count_if(~holiday)).first()
+
+    def per_day(chosen: Column, day_count: int) -> Column:
+        return F.try_divide(money.total(F.when(chosen, F.col("revenue"))), F.lit(day_count))
+
+    festive, ordinary = per_day(holiday, holidays), per_day(~holiday, other_days)
+    stores = lookup(sales, days, ["order_date"], "inner").groupBy("store_id")
+    return stores.agg(
+        festive.alias("revenue_per_holiday"),
+        ordinary.alias("revenue_per_other_day"),
+        money.percent_change(festive, ordinary).alias("uplift"),
+    )

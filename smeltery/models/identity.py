@@ -47,7 +47,7 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
 
 
 def _comparison_keys() -> dict[str, list[Column]]:
-    """For each field, the keys on which two accounts can agree, from the loosest to the strictest."""
+    """For each field, the keys on which two accounts can agree, from loosest to strictest."""
 
     def letters(text: Column) -> Column:
         return F.nullif(F.regexp_replace(F.lower(text), r"\P{L}", ""), F.lit(""))
@@ -67,7 +67,7 @@ def _comparison_keys() -> dict[str, list[Column]]:
 
 
 def _blocks(keyed: DataFrame, fields: Sequence[str], patterns: Sequence[Pattern]) -> DataFrame:
-    """Per account and pattern, a ``block`` shared by all who agree with it at least that closely."""
+    """Per account and pattern, the ``block`` of all who agree with it at least that closely."""
     listed = F.from_json(F.lit(str([list(pattern) for pattern in patterns])), "array<array<int>>")
     parts = [F.get(field, F.col("levels")[index]) for index, field in enumerate(fields)]
     block = F.concat(*[piece for part in parts for piece in (part, F.lit("\x1f"))])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ RANK = 16
 REGULARISATION = 0.2
 SWEEPS = 6
 PAIRS_PER_BLOCK = 100_000
-# Up to this many products, their factors (64 bytes each) are broadcast for scoring.
-MAX_BROADCAST_PRODUCTS = 500_000
+# Products are scored in parts of about this many, whose factors (64 bytes each) are broadcast.
+PRODUCTS_PER_PART = 500_000
 SCORES_PER_STEP = 4_000_000
 
 
@@ -38,63 +40,58 @@ def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
     pairs = purchases(sales).select("customer_id", "product_id").distinct()
     numbers = {"user": _number("customer_id"), "item": _number("product_id"), "rating": F.lit(1.0)}
     bought = materialize(pairs.withColumns(numbers))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
+    ranked = _candidates(bought, count).withColumn("position", F.row_number().over(best_first))
     products = bought.select("item", "product_id").distinct()
+    offers = lookup(ranked.where(F.col("position") <= count), products, ["item"], "inner")
+    return offers.select("customer_id", "position", "product_id", "score")
+
+
+def _candidates(bought: DataFrame, count: int) -> DataFrame:
+    """Each buyer's ``count`` best new items in each part of the catalogue, with their ``score``."""
     size, catalogue = bought.agg(F.count("*"), F.count_distinct("item")).first()
-    if size:
-        blocks = -(-size // PAIRS_PER_BLOCK)
-        learner = ALS(rank=RANK, regParam=REGULARISATION, maxIter=SWEEPS, implicitPrefs=True)
-        model = learner.setSeed(SEED).setNumBlocks(blocks).fit(bought)
-        best = _best_by_broadcast if catalogue <= MAX_BROADCAST_PRODUCTS else _best_by_blocks
-        offers = best(model, bought, count)
-    else:
-        offers = bought.select("customer_id", F.lit(1), "item", "rating")
-    offers = offers.toDF("customer_id", "position", "item", "score")
-    named = lookup(offers, products, ["item"], "inner")
-    return named.select("customer_id", "position", "product_id", "score")
-
-
-def _histories(bought: DataFrame) -> DataFrame:
-    return bought.groupBy("user", "customer_id").agg(F.collect_list("item").alias("owned"))
-
-
-def _best_by_broadcast(model: ALSModel, bought: DataFrame, count: int) -> DataFrame:
-    products = model.itemFactors.toArrow().sort_by("id")
-    factors = products["features"].combine_chunks().flatten().to_numpy().reshape(-1, model.rank)
-    shared = bought.sparkSession.sparkContext.broadcast((products["id"].to_numpy(), factors))
-
-    def best_unbought(customers: pd.DataFrame) -> pd.DataFrame:
-        items, item_factors = shared.value
-        scores = np.stack(customers["features"].to_numpy()) @ item_factors.T
+    if not size:
+        return bought.select("customer_id", "item", F.col("rating").alias("score"))
+    # ALS exchanges data between every two blocks, so there are no more blocks than cores.
+    cores = bought.sparkSession.sparkContext.defaultParallelism
+    blocks = min(math.ceil(size / PAIRS_PER_BLOCK), cores)
+    learner = ALS(rank=RANK, regParam=REGULARISATION, maxIter=SWEEPS, implicitPrefs=True)
+    model = learner.setSeed(SEED).setNumBlocks(blocks).fit(bought)
+
+    histories = bought.groupBy("user", "customer_id").agg(F.collect_list("item").alias("owned"))
+    buyers = histories.join(model.userFactors.toDF("user", "features"), "user")
+    parts = math.ceil(catalogue / PRODUCTS_PER_PART)
+    part_of = F.pmod(F.hash("id"), F.lit(parts))
+    factors = [model.itemFactors.where(part_of == part) for part in range(parts)]
+    return reduce(DataFrame.union, [_best_unbought(buyers, items, count) for items in factors])
+
+
+def _best_unbought(buyers: DataFrame, item_factors: DataFrame, count: int) -> DataFrame:
+    part = item_factors.toArrow()
+    factors = part["features"].combine_chunks().flatten().to_numpy().reshape(-1, RANK)
+    shared = buyers.sparkSession.sparkContext.broadcast((part["id"].to_numpy(), factors))
+
+    def best(customers: pd.DataFrame) -> pd.DataFrame:
+        items, factors = shared.value
+        scores = np.stack(customers["features"].to_numpy()) @ factors.T
         owners = np.repeat(np.arange(len(customers)), customers["owned"].map(len))
-        scores[owners, items.searchsorted(np.concatenate(customers["owned"].to_numpy()))] = -np.inf
+        owned = pd.Index(items).get_indexer(np.concatenate(customers["owned"].to_numpy()))
+        scores[owners[owned >= 0], owned[owned >= 0]] = -np.inf
         top = np.argpartition(-scores, min(count, len(items)) - 1)[:, :count]
-        top = np.take_along_axis(top, np.lexsort((top, -np.take_along_axis(scores, top, 1))), 1)
         row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, top, 1)))
         return pd.DataFrame(
             {
                 "customer_id": customers["customer_id"].to_numpy()[row],
-                "position": place + 1,
                 "item": items[top[row, place]],
                 "score": scores[row, top[row, place]],
             }
         )
 
+    step = max(1, SCORES_PER_STEP // max(1, part.num_rows))
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        step = max(1, SCORES_PER_STEP // len(shared.value[0]))
         for batch in batches:
             for start in range(0, len(batch), step):
-                yield best_unbought(batch.iloc[start : start + step])
-
-    customers = _histories(bought).join(model.userFactors.toDF("user", "features"), "user")
-    return customers.mapInPandas(score, "customer_id string, position int, item int, score double")
-
+                yield best(batch.iloc[start : start + step])
 
-def _best_by_blocks(model: ALSModel, bought: DataFrame, count: int) -> DataFrame:
-    """For a catalogue too large to broadcast: let MLlib rank enough that ``count`` remain unbought."""
-    most_bought = bought.groupBy("user").count().agg(F.max("count")).first()[0]
-    ranked = model.recommendForAllUsers(count + most_bought).join(_histories(bought), "user")
-    fresh = F.filter("recommendations", lambda offer: ~F.array_contains("owned", offer["item"]))
-    offers = ranked.select("customer_id", F.inline(F.slice(fresh, 1, count)))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("rating"), "item")
-    score = F.col("rating").cast("double")
-    return offers.select("customer_id", F.row_number().over(best_first), "item", score)
+    return buyers.mapInPandas(score, "customer_id string, item int, score double")

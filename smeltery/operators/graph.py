@@ -18,7 +18,7 @@ BATCHES_PER_CHUNK = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For two columns of linked ids, each ``node`` with the least id, its ``root``, that it reaches.
+    """For two columns of linked ids, each ``node`` with its ``root``: the least id it reaches.
 
     Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014), which shorten a chain of any length
@@ -60,8 +60,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node has one root, and no root has a root of its own."""
     roles = edges.unpivot([], ["node", "root"], "role", "id").groupBy("id")
-    counts = roles.agg(F.count_if(F.col("role") == "node").alias("roots"), F.count("*").alias("all"))
-    return counts.where((F.col("roots") > 0) & (F.col("all") > 1)).isEmpty()
+    counts = roles.agg(F.expr("count_if(role = 'node') AS roots"), F.count("*").alias("links"))
+    return counts.where("roots > 0 AND links > 1").isEmpty()
 
 
 def _contract_within_tasks(edges: DataFrame) -> DataFrame:

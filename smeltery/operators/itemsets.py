@@ -33,7 +33,7 @@ class Baskets:
         ).first()
 
     def pairs(self, min_count: int) -> DataFrame:
-        """The items ``a < b`` that share ``count >= min_count`` baskets, with ``count_a``, ``count_b``.
+        """Items ``a < b`` sharing ``count >= min_count`` baskets, with ``count_a``, ``count_b``.
 
         Fewer than ``min_count`` baskets cannot make a pair frequent. The widest ones, such as a
         catch-all receipt, are therefore never expanded into pairs: each item only notes in a bit

@@ -21,7 +21,7 @@ BANDS_PER_DOUBLING = 8
 def value_band(value: Column | str) -> Column:
     """Slices for a number: bands about 9% wide, of which all 64-bit values fill about 1,000."""
     magnitude = F.floor(F.log2(F.abs(value).cast("double") + 1) * BANDS_PER_DOUBLING)
-    return F.coalesce(F.signum(value).cast("bigint") * magnitude, F.lit(0))
+    return F.signum(value).cast("bigint") * magnitude
 
 
 def running_total(
@@ -31,7 +31,7 @@ def running_total(
     weight: str,
     slice_by: Column | None,
 ) -> DataFrame:
-    """Add ``running``, the sum of ``weight`` up to this row and its ties, and the group's ``total``.
+    """Add the group's ``total`` weight, and the ``running`` weight up to this row and its ties.
 
     ``slice_by`` must never fall as ``order`` rises. Pass None only where the size of a group has a
     known bound.

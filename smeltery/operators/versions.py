@@ -85,3 +85,21 @@ def history(rows: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def as_of(
+    days: DataFrame, loads: DataFrame, key: str, day: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add to rows of one key and day each the ``columns`` of the key's newest load up to that day.
+
+    Loads and days are laid on one timeline per key, along which the values are carried forward. A
+    timeline has two rows per day at most, and no day is compared with several loads.
+    """
+    newest = F.expr(f"max({row_of([LOAD_TIME, *columns])}) AS _loaded")
+    changes = loads.groupBy(key, F.col(LOAD_TIME).cast("date").alias(day)).agg(newest)
+    is_day = F.col("_loaded").isNull()
+    timeline = Window.partitionBy(key).orderBy(day, is_day)
+    events = days.unionByName(changes, allowMissingColumns=True)
+    carried = events.withColumn("_known", F.last("_loaded", ignorenulls=True).over(timeline))
+    values = [f"_known.{quoted(name)}" for name in columns]
+    return carried.where(is_day).select(*map(quoted, days.columns), *values)

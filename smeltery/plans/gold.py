@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.config.specs import TableSpec, spec_named
 from smeltery.entities import CUSTOMERS, SALES, STORES, Entity
+from smeltery.functions.columns import select_as
 from smeltery.metrics import customers, revenue, stores
 from smeltery.operators.versions import current_rows
 from smeltery.plans.runlog import SUCCESS, RunLog
@@ -32,13 +33,17 @@ def publish_gold(
     def silver(entity: Entity) -> DataFrame:
         return spec_named(specs, entity.name).silver(lake).read()
 
+    def listed(entity: Entity, name_column: str) -> DataFrame:
+        """One row per key. Not every source has names for its customers and stores."""
+        rows = current_rows(silver(entity), [entity.key])
+        return select_as(rows, {**dict(rows.dtypes), name_column: "string"})
+
     def publish(name: str, metric: Callable[[], DataFrame]) -> None:
         log.log_run(SUCCESS, lake.table("gold", name).overwrite(metric()), {"table": name})
 
     with log.stage("gold_tables"):
         sales = silver(SALES)
-        accounts = current_rows(silver(CUSTOMERS), [CUSTOMERS.key])
-        shops = current_rows(silver(STORES), [STORES.key])
+        accounts, shops = listed(CUSTOMERS, "customer_name"), listed(STORES, "store_name")
         metrics = {
             "monthly_metrics": partial(revenue.monthly_metrics, sales),
             "lapsed_customers": partial(customers.lapsed_customers, sales, accounts, base_year),

@@ -29,7 +29,7 @@ from smeltery.errors import JobRefused
 from smeltery.functions import money
 from smeltery.functions.columns import select_as
 from smeltery.functions.log_text import json_integer
-from smeltery.inputs import Extract
+from smeltery.inputs import Extract, open_inputs
 from smeltery.metrics import customers, revenue, stores
 from smeltery.operators.cleaning import clean
 from smeltery.plans import runlog
@@ -227,7 +227,7 @@ def quarantine_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the revenue of each month with its growth over the month before."""
-    rows = revenue.monthly_metrics(Extract(spark, data_dir).silver(SALES))
+    rows = revenue.monthly_metrics(open_inputs(spark, data_dir).silver(SALES))
     return Lake.scratch(spark).publish("gold", "monthly_metrics", rows)
 
 
@@ -235,15 +235,15 @@ def gold_lapsed_customers(
     spark: SparkSession, data_dir: str, base_year: int = customers.BASE_YEAR
 ) -> DataFrame:
     """Store and return the customers who bought in the base year but not in the next."""
-    extract = Extract(spark, data_dir)
-    rows = customers.lapsed_customers(extract.silver(SALES), extract.current(CUSTOMERS), base_year)
+    inputs = open_inputs(spark, data_dir)
+    rows = customers.lapsed_customers(inputs.silver(SALES), inputs.current(CUSTOMERS), base_year)
     return Lake.scratch(spark).publish("gold", "lapsed_customers", rows)
 
 
 def gold_store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each store's revenue, orders, average order value and rank."""
-    extract = Extract(spark, data_dir)
-    rows = stores.store_metrics(extract.silver(SALES), extract.current(STORES))
+    inputs = open_inputs(spark, data_dir)
+    rows = stores.store_metrics(inputs.silver(SALES), inputs.current(STORES))
     return Lake.scratch(spark).publish("gold", "store_metrics", rows)
 
 
@@ -251,8 +251,8 @@ def gold_loyalty_metrics(
     spark: SparkSession, data_dir: str, tiers: customers.Tiers = customers.TIERS
 ) -> DataFrame:
     """Store and return each customer's orders, spend and loyalty tier."""
-    extract = Extract(spark, data_dir)
-    rows = customers.loyalty_metrics(extract.silver(SALES), extract.current(CUSTOMERS), tiers)
+    inputs = open_inputs(spark, data_dir)
+    rows = customers.loyalty_metrics(inputs.silver(SALES), inputs.current(CUSTOMERS), tiers)
     return Lake.scratch(spark).publish("gold", "loyalty_metrics", rows)
 
 

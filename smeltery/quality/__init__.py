@@ -1 +1 @@
-"""Data-quality reports: what is wrong in files and bronze tables, and what cleaning does about it."""
+"""Data-quality reports: what is wrong in files and bronze tables, and what cleaning does."""

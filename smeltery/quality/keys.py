@@ -43,8 +43,8 @@ def conflicting_rows(silver: DataFrame, key: str) -> DataFrame:
     differing = names_where({name: differs(quoted(name)) for name in names})
     keyed = silver.withColumn("key_value", F.col(quoted(key)).cast("string"))
     groups = keyed.where("key_value IS NOT NULL").groupBy("key_value")
-    groups = groups.agg(F.count("*").alias("row_count"), F.expr(f"{differing} AS differing_columns"))
-    return groups.where(F.col("row_count") > 1)
+    figures = F.count("*").alias("row_count"), F.expr(differing).alias("differing_columns")
+    return groups.agg(*figures).where(F.col("row_count") > 1)
 
 
 def orphans(sales: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,8 +56,9 @@ def orphans(sales: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    known = [rows.selectExpr(_key_values([key])) for key, rows in parents.items()]
-    return used.join(reduce(DataFrame.union, known).distinct(), ["column_name", "key_value"], "anti")
+    listed = [rows.selectExpr(_key_values([key])) for key, rows in parents.items()]
+    known = reduce(DataFrame.union, listed).distinct()
+    return used.join(known, ["column_name", "key_value"], "anti")
 
 
 def order_number_gaps(sales: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def order_number_gaps(sales: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Iterable[str], share: float = 0.01) -> DataFrame:
-    """The values that fill at least ``share`` of the rows, from one pass and frequent-item sketches.
+    """The values that fill at least ``share`` of the rows, by frequent-item sketches.
 
     Counts are off by less than a tenth of ``share``, so no such value is missed and none with less
     than half the share is reported.
@@ -94,9 +95,10 @@ def hot_keys(rows: DataFrame, keys: Iterable[str], share: float = 0.01) -> DataF
     parts = summaries_by_lane(
         rows, {key: f"count(*) AS seen, {sketch} AS sketch" for key, sketch in sketches.items()}
     )
+    combined = f"approx_top_k_combine(sketch, {tracked})"
     lists = parts.groupBy("column_name").agg(
         F.sum("seen").alias("total_rows"),
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"),
+        F.expr(f"approx_top_k_estimate({combined}, {reported}) AS top"),
     )
     values = lists.selectExpr(
         "column_name", "inline(top) AS (key_value, estimated_rows)", "total_rows"

@@ -1,4 +1,4 @@
-"""Audits of the sales loads: reloads, lost rows, delays and implausible amounts."""
+"""Audits of the sales loads: reloads, lost rows and delays."""
 
 from __future__ import annotations
 
@@ -13,9 +13,7 @@ from smeltery.functions.columns import data_fields, quoted
 from smeltery.functions.keys import KeyFormats, keys_are_valid
 from smeltery.metrics.revenue import dated, tally
 from smeltery.operators.cleaning import drop_repeats, is_complete, standardise
-from smeltery.operators.joins import lookup
-from smeltery.operators.ordered import running_total, value_at, value_band
-from smeltery.sources.scratch import materialize
+from smeltery.operators.ordered import running_total, value_at
 
 
 def reloads(bronze_sales: DataFrame) -> DataFrame:
@@ -86,17 +84,3 @@ def arrival_delays(first_arrivals: DataFrame, late_after_days: int = 14) -> Data
         value_at("delay", Fraction(95, 100)).alias("p95_delay"),
         F.max(delay).alias("max_delay"),
     )
-
-
-def revenue_outliers(sales: DataFrame, factor: float = 8) -> DataFrame:
-    """The sales above ``factor`` times their product's exact median positive revenue."""
-    revenue, median = F.col("revenue"), F.col("median_revenue")
-    shown = ["order_id", "order_date", "product_id", "store_id", "revenue"]
-    positive = materialize(sales.where(revenue > 0).select(*shown))
-    histogram = positive.groupBy("product_id", "revenue").count()
-    cumulative = running_total(histogram, ["product_id"], ["revenue"], "count", value_band(revenue))
-    medians = cumulative.groupBy("product_id").agg(
-        value_at("revenue", Fraction(1, 2)).alias("median_revenue")
-    )
-    outliers = lookup(positive, medians, ["product_id"], "inner").where(revenue > median * factor)
-    return outliers.select(*shown, median, (revenue / median).alias("ratio"))

@@ -7,12 +7,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from smeltery.entities import ddl
-from smeltery.functions import money
 from smeltery.functions.columns import Sql, data_fields, is_filled, literal, quoted, required_fields
-from smeltery.functions.dates import date_in_format, is_date_name, matching_format, parse_date
 from smeltery.metrics.estimates import SKETCH_BITS
 from smeltery.sources.local import local_rows
 
@@ -60,12 +57,12 @@ def summaries_by_lane(rows: DataFrame, figures: Mapping[str, Sql]) -> DataFrame:
 
 
 def _value_sketches(bronze: DataFrame) -> DataFrame:
-    # Sketches take no doubles or booleans, so every value goes in as its hash.
-    figures = {
-        field.name: f"""count_if({is_filled(field)}) AS filled, hll_sketch_agg(
-            if({is_filled(field)}, xxhash64({quoted(field.name)}), NULL), {SKETCH_BITS}) AS sketch"""
-        for field in data_fields(bronze)
-    }
+    figures = {}
+    for field in data_fields(bronze):
+        # Sketches take no doubles or booleans, so every value goes in as its hash.
+        value = f"if({is_filled(field)}, xxhash64({quoted(field.name)}), NULL)"
+        sketch = f"hll_sketch_agg({value}, {SKETCH_BITS})"
+        figures[field.name] = f"count_if({is_filled(field)}) AS filled, {sketch} AS sketch"
     return summaries_by_lane(bronze, figures)
 
 
@@ -91,55 +88,3 @@ def by_column(values: Mapping[str, Sql], value_name: str) -> Sql:
     """One row for each of the values, with its ``column_name``, and itself as text."""
     pairs = ", ".join(f"{literal(name)}, string({value})" for name, value in values.items())
     return f"explode(CAST(map({pairs}) AS map<string, string>)) AS (column_name, {value_name})"
-
-
-def _date_texts(bronze: DataFrame) -> DataFrame:
-    dates = {
-        field.name: quoted(field.name)
-        for field in bronze.schema
-        if is_date_name(field.name) and isinstance(field.dataType, StringType)
-    }
-    return bronze.selectExpr(by_column(dates, "text"))
-
-
-def date_formats(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per date column, how many values come in each spelling, and the dates that they span.
-
-    Each distinct text is parsed once, rather than each row.
-    """
-    texts = for_each_table(tables, _date_texts).groupBy("table_name", "column_name", "text").count()
-    spelling = f"coalesce({matching_format('text')}, nvl2(text, 'unreadable', 'missing'))"
-    read = texts.selectExpr("*", f"{spelling} AS date_format", f"{parse_date('text')} AS date")
-    return read.groupBy("table_name", "column_name", "date_format").agg(
-        F.sum("count").alias("value_count"),
-        F.min("date").alias("min_date"),
-        F.max("date").alias("max_date"),
-    )
-
-
-def ambiguous_dates(bronze_sales: DataFrame) -> DataFrame:
-    """Per store, whether its slashed dates are likely day-first or month-first.
-
-    Cleaning reads a date day-first whenever it can. At a month-first store, that books the
-    ``ambiguous_revenue`` into the wrong month.
-    """
-    texts = bronze_sales.where(F.col("store_id").isNotNull() & F.col("order_date").contains("/"))
-    readings = texts.selectExpr(
-        "store_id",
-        "revenue",
-        f"{date_in_format('order_date', 'dd/MM/yyyy')} AS day_first",
-        f"{date_in_format('order_date', 'MM/dd/yyyy')} AS month_first",
-    )
-    day_first, month_first = F.col("day_first"), F.col("month_first")
-    for_days = F.count_if(day_first.isNotNull() & month_first.isNull())
-    for_months = F.count_if(month_first.isNotNull() & day_first.isNull())
-    verdict = F.when(for_days > for_months, "day_first").when(for_days < for_months, "month_first")
-    stores = readings.groupBy("store_id").agg(
-        for_days.alias("day_first_only"),
-        for_months.alias("month_first_only"),
-        F.count_if(day_first != month_first).alias("ambiguous"),
-        F.count_if(day_first == month_first).alias("same_both_ways"),
-        money.total(F.when(day_first != month_first, F.col("revenue"))).alias("ambiguous_revenue"),
-        verdict.otherwise("undecided").alias("likely_order"),
-    )
-    return stores.where("day_first_only + month_first_only + ambiguous + same_both_ways > 0")

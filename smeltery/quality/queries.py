@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.entities import CUSTOMERS, ENTITIES, PRODUCTS, SALES, STORES
 from smeltery.functions.columns import data_fields
 from smeltery.inputs import open_inputs
-from smeltery.quality import files, keys, loads, profiles
+from smeltery.quality import amounts, dates, files, keys, loads, profiles
 from smeltery.sources.lake import Lake
 
 _PARENTS_OF_SALES = (CUSTOMERS, PRODUCTS, STORES)
@@ -51,12 +51,18 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the spellings found in each bronze date column."""
-    return profiles.date_formats(_bronze_tables(spark, data_dir))
+    return dates.date_formats(_bronze_tables(spark, data_dir))
 
 
 def ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stores that write the month before the day."""
-    return profiles.ambiguous_dates(open_inputs(spark, data_dir).bronze(SALES))
+    return dates.ambiguous_dates(open_inputs(spark, data_dir).bronze(SALES))
+
+
+def month_first_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the months of month-first stores would change if their dates were read as meant."""
+    inputs = open_inputs(spark, data_dir)
+    return dates.month_first_restatement(inputs.bronze(SALES), inputs.key_formats(SALES))
 
 
 def key_violation_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +120,15 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_after_days: int = 14)
 
 def revenue_outliers(spark: SparkSession, data_dir: str, factor: float = 8) -> DataFrame:
     """Flag the sales far above their product's usual amount, such as misplaced decimal points."""
-    return loads.revenue_outliers(open_inputs(spark, data_dir).silver(SALES), factor)
+    return amounts.revenue_outliers(open_inputs(spark, data_dir).silver(SALES), factor)
+
+
+def revenue_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each store's sales whose revenue disagrees with their price, by the likely fault."""
+    return amounts.revenue_mismatches(open_inputs(spark, data_dir).silver(SALES))
+
+
+def order_correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each month is overstated by orders that were later corrected."""
+    inputs = open_inputs(spark, data_dir)
+    return amounts.correction_effects(inputs.silver(SALES), inputs.current(SALES))

@@ -13,6 +13,10 @@ Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column takes longer than many small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs add no session artifacts, and without isolation generated code compiles much faster.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,7 +27,7 @@ SESSION_SETTINGS = {
 CONCURRENT_ACTIONS = 8
 
 
-def build_session(name: str = "smeltery", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and all sizing are left to ``spark-submit``."""
     options = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()

@@ -23,7 +23,7 @@ from smeltery.sources.storage import literal_path
 
 
 class CsvFiles:
-    """CSV files, or folders of them. Use it in a ``with`` block, which keeps the headers at hand."""
+    """CSV files, or folders of them. A ``with`` block keeps their headers at hand."""
 
     def __init__(self, spark: SparkSession, locations: Sequence[str]):
         self._spark = spark

@@ -94,9 +94,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.text(literal_path(folder), recursiveFileLookup=True)
     split = ["_metadata.file_path AS uri", "_metadata.file_block_start AS start"]
     lines = materialize(scan.selectExpr(*split, "monotonically_increasing_id() AS place", "value"))
-    splits = lines.groupBy("uri", "start").agg(F.count("*").alias("n"), F.max("place").alias("last"))
+    splits = lines.groupBy("uri", "start").agg(F.expr("count(*) AS n"), F.expr("max(place) AS end"))
     last_line_no = F.sum("n").over(Window.partitionBy("uri").orderBy("start"))
-    shifts = materialize(splits.select("uri", "start", (last_line_no - F.col("last")).alias("shift")))
+    shift = (last_line_no - F.col("end")).alias("shift")
+    shifts = materialize(splits.select("uri", "start", shift))
     return lines.join(shifts, ["uri", "start"]).select(
         file_path_of_uri(F.col("uri")).alias("file_path"),
         (F.col("place") + F.col("shift")).alias("line_no"),

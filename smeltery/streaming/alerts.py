@@ -101,9 +101,7 @@ def failure_alerts_job(
     failed = run_events.where(F.col("status").isin(*FAILURE_STATUSES)).select(
         *RUN, F.coalesce("end_time", "start_time").alias("at"), F.lit(True).alias("is_failure")
     )
-    raised = errors.select(
-        "run_id", F.col("ts_utc").alias("at"), "stage", "error_type", F.lit(False).alias("is_failure")
-    )
+    raised = errors.selectExpr("run_id", "ts_utc AS at", "stage", "error_type", "false is_failure")
     # Kept as a number, because Parquet statistics do not cover Spark's default timestamp type.
     events = failed.unionByName(raised, True).withColumn("at", F.unix_micros("at"))
 

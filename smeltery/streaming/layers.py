@@ -60,7 +60,7 @@ def silver_sales_job(lake: Lake, bronze: DataFrame, formats: KeyFormats) -> Stre
 
 
 def customers_job(lake: Lake, bronze: DataFrame, formats: KeyFormats) -> StreamJob:
-    """Keep each customer's newest usable row. The table is the only state, and merges can repeat."""
+    """Keep each customer's newest usable row. The table is the only state; merges can repeat."""
     customers = usable_rows(bronze, formats)
     target = KeyedTable(lake.table("silver", "live_customers"), [CUSTOMERS.key])
     newest = partial(current_rows, keys=target.keys)
@@ -90,7 +90,7 @@ def loyalty_job(
     small however much the buyer orders.
     """
     dates = F.explode(F.array(F.lit(None), "order_date")).alias("order_date")
-    sightings = first_sightings(usable_rows(bronze, formats).select("customer_id", "order_id", dates))
+    orders = usable_rows(bronze, formats).select("customer_id", "order_id", dates)
     table = lake.table("gold", "live_loyalty_tiers").create(_STANDINGS_SCHEMA)
     target = KeyedTable(table, [CUSTOMERS.key])
 
@@ -107,7 +107,7 @@ def loyalty_job(
             facts = facts.unionByName(known.withColumn("order_count", counted))
         batch.once(table, partial(target.upsert, _standings(facts, tiers)))
 
-    return StreamJob(sightings, handle, lambda: target.read().drop("earliest_orders"))
+    return StreamJob(first_sightings(orders), handle, lambda: target.read().drop("earliest_orders"))
 
 
 def _standings(facts: DataFrame, tiers: Tiers) -> DataFrame:

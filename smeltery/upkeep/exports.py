@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.entities import FILE_PATH, LOAD_TIME, Entity
-from smeltery.functions.keys import keys_are_valid
+from smeltery.functions.columns import quoted
+from smeltery.functions.keys import KeyFormats, keys_are_valid
 from smeltery.operators.cleaning import parse_dates, usable_rows
 from smeltery.operators.merge import full_sync
 from smeltery.operators.versions import current_rows
@@ -16,14 +17,24 @@ from smeltery.sources.csv_files import CsvFiles
 from smeltery.sources.table import Table
 
 
-def snapshot(bronze: DataFrame, entity: Entity) -> DataFrame:
+def in_newest_load(bronze: DataFrame) -> Column:
+    """Whether a row belongs to the newest export."""
+    return F.col(LOAD_TIME) == bronze.agg(F.max(LOAD_TIME)).first()[0]
+
+
+def snapshot(bronze: DataFrame, key: str, formats: KeyFormats) -> DataFrame:
     """The current usable row of each key, without audit columns."""
-    return current_rows(usable_rows(bronze, entity.key_formats), [entity.key]).drop(LOAD_TIME)
+    keyed = usable_rows(bronze, formats).dropna(subset=quoted(key))
+    return current_rows(keyed, [key]).drop(LOAD_TIME)
 
 
-def sync_with_export(table: Table, bronze_export: DataFrame, entity: Entity) -> DataFrame:
-    """Make a table of one row per key equal to an export. Returns each key's row and ``action``."""
-    actions = full_sync(table, snapshot(bronze_export, entity), [entity.key])
+def sync_with_export(table: Table, export: DataFrame, key: str, formats: KeyFormats) -> DataFrame:
+    """Make a table of one row per key equal to the bronze rows of one export.
+
+    Returns each key's ``action`` with its new row, or with its old one if it was deleted.
+    """
+    source = snapshot(export, key, formats)
+    actions = full_sync(table.create(source.schema), source, [key])
     return actions.select(F.coalesce("new", "old").alias("row"), "action").select("row.*", "action")
 
 

@@ -12,7 +12,7 @@ from smeltery.config.specs import TableSpec
 from smeltery.entities import CUSTOMERS, LOAD_TIME, SALES
 from smeltery.functions import money
 from smeltery.functions.columns import select_as
-from smeltery.inputs import Extract
+from smeltery.inputs import Extract, open_inputs
 from smeltery.operators import versions
 from smeltery.operators.cleaning import clean
 from smeltery.plans.queries import TRIAL_LOAD_TIME
@@ -37,7 +37,7 @@ def sales_upsert(
 def monthly_metrics_incremental(
     spark: SparkSession, data_dir: str, new_from: str = "2024-10-01 00:00:00"
 ) -> DataFrame:
-    """Refresh the monthly report with the loads from ``new_from`` on, and show what they changed."""
+    """Refresh the monthly report with the loads from ``new_from`` on, and show their effect."""
     bronze = Extract(spark, data_dir).bronze(SALES)
     refresh = sales.MonthlyRefresh.within(Lake.scratch(spark), SALES.key_formats)
     refresh.run(bronze.where(F.col(LOAD_TIME) < new_from))
@@ -68,10 +68,10 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the customer table equal to the newest export, and return what happened to each key."""
     bronze = Extract(spark, data_dir).bronze(CUSTOMERS)
-    in_newest_load = F.col(LOAD_TIME) == bronze.agg(F.max(LOAD_TIME)).first()[0]
-    table = Lake.scratch(spark).table("silver", "customer_snapshot")
-    table.overwrite(exports.snapshot(bronze.where(~in_newest_load), CUSTOMERS))
-    return exports.sync_with_export(table, bronze.where(in_newest_load), CUSTOMERS)
+    newest, key, formats = exports.in_newest_load(bronze), CUSTOMERS.key, CUSTOMERS.key_formats
+    table = Lake.scratch(spark).table("silver", "customers_snapshot")
+    table.overwrite(exports.snapshot(bronze.where(~newest), key, formats))
+    return exports.sync_with_export(table, bronze.where(newest), key, formats)
 
 
 def silver_overwrite_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +87,13 @@ def silver_overwrite_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the inserts, updates and deletes between successive customer exports."""
-    extract = Extract(spark, data_dir)
-    feed = versions.change_feed(extract.usable(CUSTOMERS), extract.bronze(CUSTOMERS), CUSTOMERS.key)
+    inputs = open_inputs(spark, data_dir)
+    feed = versions.change_feed(inputs.usable(CUSTOMERS), inputs.bronze(CUSTOMERS), CUSTOMERS.key)
     return Lake.scratch(spark).publish("silver", "customer_changes", feed)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each customer's cities and segments with the times when they applied."""
-    loads = Extract(spark, data_dir).usable(CUSTOMERS)
+    loads = open_inputs(spark, data_dir).usable(CUSTOMERS)
     rows = versions.history(loads, CUSTOMERS.key, ["city", "segment"])
     return Lake.scratch(spark).publish("silver", "customer_history", rows)

@@ -91,7 +91,7 @@ class MonthlyRefresh:
         return added
 
     def _add_unseen_sales(self, bronze: DataFrame) -> int:
-        """Silver is partitioned by month, and only the new rows' months are searched for repeats."""
+        """Silver is partitioned by month. Only the new rows' months are searched for repeats."""
         silver = self.silver
         recent, progress = _loads_since(bronze, silver)
         marks = {**progress, "refresh": silver.mark("refresh", 0) + 1}
