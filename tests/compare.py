@@ -22,6 +22,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return _rows(run_sql(sql, data_dir))
+
+
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _sort_key(value: object) -> tuple:
     if value is None:
         return (0,)
@@ -31,8 +39,7 @@ def _sort_key(value: object) -> tuple:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: tuple(map(_sort_key, row)))
+    return sorted(_rows(table), key=lambda row: tuple(map(_sort_key, row)))
 
 
 def _same(left: object, right: object) -> bool:
