@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.config.specs import TableSpec, spec_named
 from smeltery.entities import DEFAULT_SOURCE, SALES
 from smeltery.errors import ConfigError, JobFailed
-from smeltery.inputs import SOURCE_SETTING
+from smeltery.inputs import SOURCE_SETTING, LakeInputs, save_extract
 from smeltery.metrics.customers import BASE_YEAR
 from smeltery.plans.all_layers import run_all_layers
 from smeltery.plans.bronze import load_bronze
@@ -72,7 +72,7 @@ def prepare(lake: Lake, options: Options) -> None:
 
 def bronze(lake: Lake, options: Options) -> None:
     """Append the newly landed CSV files to the bronze tables."""
-    load_bronze(lake, _specs(lake, options), options.env, options.load_time)
+    load_bronze(lake, _specs(lake, options), options.env, options.load_time, options.types)
 
 
 def silver(lake: Lake, options: Options) -> None:
@@ -87,9 +87,16 @@ def gold(lake: Lake, options: Options) -> None:
 
 def run_all(lake: Lake, options: Options) -> None:
     """Run prepare, bronze, silver and gold in turn."""
-    folder = options.config or lake.config_folder
-    settings = {name: getattr(options, name) for name in ("load_time", "resume", "base_year")}
-    run_all_layers(lake, folder, options.source, options.env, **settings)
+    run_all_layers(
+        lake,
+        options.config or lake.config_folder,
+        options.source,
+        options.env,
+        load_time=options.load_time,
+        types=options.types,
+        resume=options.resume,
+        base_year=options.base_year,
+    )
 
 
 def refresh(lake: Lake, options: Options) -> None:
@@ -167,6 +174,15 @@ def query(lake: Lake, options: Options) -> None:
         result.show(options.rows, truncate=False)
 
 
+def extract(lake: Lake, options: Options) -> None:
+    """Copy the lake's inputs and logs into an extract, on which any job can be tried out."""
+    save_extract(LakeInputs(lake, options.source), options.folder)
+
+
+def _column_types(text: str) -> dict[str, str]:
+    return dict(pair.strip().split("=") for pair in text.lower().split(","))
+
+
 _ARGUMENTS = {
     "root": {"help": "the lake's root folder"},
     "--env": {"default": "dev", "help": "the environment named in the logs"},
@@ -175,6 +191,7 @@ _ARGUMENTS = {
     "--schema-prefix": {"default": "", "help": "put before the schema names in the catalog"},
     "--config": {"help": "the folder of YAML files (default: ROOT/conf)"},
     "--load-time": {"help": "as 'YYYY-MM-DD hh:mm:ss' (default: now, in UTC)"},
+    "--types": {"type": _column_types, "help": "of new columns, as 'revenue=double,zip=string'"},
     "--resume": {"action": "store_true", "help": "pass over silver tables that are up to date"},
     "--base-year": {"type": int, "default": BASE_YEAR, "help": "the year customers lapse from"},
     "--every": {"help": "the time between batches, such as '1 minute'"},
@@ -183,16 +200,17 @@ _ARGUMENTS = {
     "--out": {"help": "a new folder for the whole result, as Parquet"},
     "--publish": {"help": "the table, as SCHEMA.NAME, to replace by the result"},
     "table": {"help": "a stored table as SCHEMA.NAME, or a configured one by its name"},
+    "folder": {"help": "a folder that holds no extract yet"},
     "job": {"choices": list(LIVE_JOBS)},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
 }
 _COMMON = ("root", "--env", "--source", "--catalog", "--schema-prefix")
 _COMMANDS = {
     prepare: ("--config",),
-    bronze: ("--load-time",),
+    bronze: ("--load-time", "--types"),
     silver: ("--resume",),
     gold: ("--base-year",),
-    run_all: ("--config", "--load-time", "--resume", "--base-year"),
+    run_all: ("--config", "--load-time", "--types", "--resume", "--base-year"),
     refresh: (),
     merge_orders: (),
     sync_export: ("table",),
@@ -202,6 +220,7 @@ _COMMANDS = {
     superseded: ("table",),
     show: ("table", "--rows"),
     query: ("name", "--rows", "--out", "--publish"),
+    extract: ("folder",),
 }
 
 

@@ -11,10 +11,12 @@ from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from smeltery.config.documents import ENTRY_SCHEMA
 from smeltery.config.specs import TableSpec, spec_named
 from smeltery.entities import DEFAULT_SOURCE, ENTITIES, Entity
+from smeltery.functions.columns import select_as
 from smeltery.functions.keys import KeyFormats
 from smeltery.operators.cleaning import accepted_rows, drop_repeats, parse_dates
 from smeltery.operators.versions import current_rows
@@ -85,7 +87,8 @@ class Extract(Inputs):
         self.folder = folder
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(literal_path(self._path(name)))
+        reader = self.spark.read.schema(EXTRACT_SCHEMAS[name])
+        return reader.parquet(literal_path(_dataset(self.folder, name)))
 
     def run_log(self) -> DataFrame:
         return runlog.to_run_log(self.table("run_log"))
@@ -99,10 +102,7 @@ class Extract(Inputs):
 
     def share(self, name: str, target: Table) -> None:
         """Start a stored table as one of the extract's tables, without copying it."""
-        target.adopt(self._path(name), EXTRACT_SCHEMAS[name])
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        target.adopt(_dataset(self.folder, name), EXTRACT_SCHEMAS[name])
 
 
 class LakeInputs(Inputs):
@@ -151,3 +151,18 @@ def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     if config_table(lake).exists():
         return LakeInputs(lake, spark.conf.get(SOURCE_SETTING, DEFAULT_SOURCE))
     return Extract(spark, data_dir)
+
+
+def save_extract(inputs: Inputs, folder: str) -> None:
+    """Write the tables as a new extract."""
+    tables = {entity.bronze_name: inputs.bronze(entity) for entity in ENTITIES}
+    # A flat JSON object is a Python literal too.
+    tables["run_log"] = inputs.run_log().withColumnRenamed("info_json", "additional_info")
+    for name, schema in EXTRACT_SCHEMAS.items():
+        rows = tables[name] if name in tables else inputs.table(name)
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        select_as(rows, types).write.parquet(_dataset(folder, name))
+
+
+def _dataset(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"

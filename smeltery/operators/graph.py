@@ -65,6 +65,8 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _contract_within_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each chunk of links by links from its nodes to the least id that they reach in it."""
+
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
             codes, ids = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
@@ -78,4 +80,5 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
             below = root != np.arange(len(ids))
             yield pd.DataFrame({"node": ids[below], "root": ids[root[below]]})
 
-    return edges.mapInPandas(contract, edges.schema)
+    # Sorted, so that a task which is run again forms the same chunks and gives the same links.
+    return edges.sortWithinPartitions("root", "node").mapInPandas(contract, edges.schema)

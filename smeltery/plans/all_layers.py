@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from smeltery.metrics.customers import BASE_YEAR
 from smeltery.plans.bronze import load_bronze
 from smeltery.plans.environment import configured_tables, prepare_environment
@@ -17,6 +19,7 @@ def run_all_layers(
     environment: str,
     *,
     load_time: str | None = None,
+    types: Mapping[str, str] | None = None,
     resume: bool = False,
     base_year: int = BASE_YEAR,
 ) -> None:
@@ -27,6 +30,6 @@ def run_all_layers(
     """
     prepare_environment(lake, config_folder, environment)
     specs = configured_tables(lake, source)
-    load_bronze(lake, specs, environment, load_time)
+    load_bronze(lake, specs, environment, load_time, types)
     refine_silver(lake, specs, environment, resume=resume)
     publish_gold(lake, specs, environment, base_year)

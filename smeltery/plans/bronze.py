@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -31,30 +31,33 @@ _LEDGER_SCHEMA = """file_path string, location string, modified_at timestamp, by
     batch bigint, load_time string"""
 
 
-def append_files(table: Table, locations: Sequence[str], load_time: str, batch: int) -> int:
-    """Append every data line of the files to a bronze table, and return the number of rows.
+def read_for_bronze(
+    table: Table, files: CsvFiles, load_time: str, declared: Mapping[str, str]
+) -> DataFrame:
+    """Every data line of the files as a row for a bronze table, with its audit columns.
 
-    Known columns keep their type. A new column gets the narrowest type that fits its values, but
-    dates stay text, since the next file may spell them differently. A column that the table did
-    not start with is optional: its absence from other files must not make their rows incomplete.
+    Stored columns keep their type. A new column has its ``declared`` type, or else the narrowest
+    that fits its values; but dates stay text, since the next file may spell them differently.
+
+    The columns that most files of the first load have are required. Any other is optional: its
+    absence from some files must not make their rows incomplete.
     """
     stored = [field for field in table.version().schema if field.name not in AUDIT_COLUMNS]
     known = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    with CsvFiles(table.spark, locations) as files:
-        new = {name: count for name, count in files.columns().items() if name not in known}
-        inferred = {
-            name: "string" if is_date_name(name) and kind == "date" else kind
-            for name, kind in files.infer_types(list(new)).items()
-        }
-        optional = {name: bool(known) or 2 * count <= len(locations) for name, count in new.items()}
-        rows = files.read({**known, **inferred}).select(
-            *map(quoted, known),
-            *[F.col(quoted(name)).alias(name, metadata={OPTIONAL: optional[name]}) for name in new],
-            file_name(FILE_PATH).alias(FILE_NAME),
-            FILE_PATH,
-            F.lit(load_time).alias(LOAD_TIME),
-        )
-        return table.append(rows, {"batch": batch})
+    new = {name: count for name, count in files.columns().items() if name not in known}
+    new_types = {
+        name: "string" if is_date_name(name) and kind == "date" else kind
+        for name, kind in files.infer_types(list(new), declared).items()
+    }
+    most = max(new.values(), default=0)
+    optional = {name: bool(known) or 2 * count <= most for name, count in new.items()}
+    return files.read({**known, **new_types}).select(
+        *map(quoted, known),
+        *[F.col(quoted(name)).alias(name, metadata={OPTIONAL: optional[name]}) for name in new],
+        file_name(FILE_PATH).alias(FILE_NAME),
+        FILE_PATH,
+        F.lit(load_time).alias(LOAD_TIME),
+    )
 
 
 @dataclass(frozen=True)
@@ -74,11 +77,18 @@ class BronzeLoader:
     table names exactly the files to read again.
     """
 
-    def __init__(self, lake: Lake, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH):
+    def __init__(
+        self,
+        lake: Lake,
+        spec: TableSpec,
+        types: Mapping[str, str] | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
+    ):
         self.table = spec.bronze(lake).create(ddl(AUDIT_COLUMNS))
         ledger_name = f"files_{spec.bronze_schema}_{spec.bronze_table}"
         self.ledger = lake.table("log", ledger_name).create(_LEDGER_SCHEMA)
         self._file_name = spec.file_name
+        self._types = types or {}
         self._files_per_batch = files_per_batch
 
     def load(self, landed: DataFrame, load_time: str | None = None) -> Loaded:
@@ -92,11 +102,15 @@ class BronzeLoader:
                 entries = self._enter_batch(own_files, moment.strftime(LOAD_TIME_FORMAT))
                 more = len(entries) == self._files_per_batch
             if entries:
-                locations = [entry.location for entry in entries]
-                rows += append_files(self.table, locations, entries[0].load_time, entries[0].batch)
+                rows += self._append(entries)
                 paths.update(entry.file_path for entry in entries)
         return Loaded(len(paths), rows, self.table.version().schema.names[len(columns_before) :])
 
+    def _append(self, entries: Sequence[Row]) -> int:
+        with CsvFiles(self.table.spark, [entry.location for entry in entries]) as files:
+            rows = read_for_bronze(self.table, files, entries[0].load_time, self._types)
+            return self.table.append(rows, {"batch": entries[0].batch})
+
     def _unfinished_batch(self) -> list[Row]:
         batch = self.ledger.mark("batch", 0)
         if batch <= self.table.mark("batch", 0):
@@ -119,11 +133,16 @@ class BronzeLoader:
 
 
 def load_bronze(
-    lake: Lake, specs: Sequence[TableSpec], environment: str, load_time: str | None = None
+    lake: Lake,
+    specs: Sequence[TableSpec],
+    environment: str,
+    load_time: str | None = None,
+    types: Mapping[str, str] | None = None,
 ) -> dict[str, Loaded]:
     """Load the new files of every table that has a bronze target, from the lake's raw-file folder.
 
     A table takes the files called ``<its name>.csv`` at any depth. ``load_time`` defaults to now.
+    ``types`` declares the types of new columns, which are otherwise inferred.
     """
     log = RunLog(lake, "raw_to_bronze", environment)
     with log.stage("list_files", folder=lake.raw_folder):
@@ -134,7 +153,8 @@ def load_bronze(
         for spec in specs:
             if spec.has_bronze and spec.bronze_name.lower() == target:
                 with log.stage(f"loading_{spec.name}", table=spec.name):
-                    loaded = outcomes[spec.name] = BronzeLoader(lake, spec).load(landed, load_time)
+                    loaded = BronzeLoader(lake, spec, types).load(landed, load_time)
+                outcomes[spec.name] = loaded
                 info = {"table": spec.name, "bronze_table": spec.bronze_name, "files": loaded.files}
                 log.log_run(SUCCESS, loaded.rows, info)
 

@@ -124,14 +124,14 @@ def bronze_sales_append(
 ) -> DataFrame:
     """Append the landed sales files to bronze sales, and return all old and new rows.
 
-    Of the columns that files may add, ``extra_columns`` are shown, as text.
+    Of the columns that files may add, ``extra_columns`` are loaded as text and returned.
     """
     extract, lake, spec = Extract(spark, data_dir), Lake.scratch(spark), TableSpec.default(SALES)
     seed_bronze(lake, extract, [spec])
     restore_csv_files(extract.landed_lines(spec.file_name), lake.raw_folder)
-    BronzeLoader(lake, spec).load(list_files(spark, lake.raw_folder), load_time)
-    shown = {**SALES.columns, **dict.fromkeys(extra_columns, "string"), **AUDIT_COLUMNS}
-    return select_as(spec.bronze(lake).read(), shown)
+    texts = dict.fromkeys(extra_columns, "string")
+    BronzeLoader(lake, spec, texts).load(list_files(spark, lake.raw_folder), load_time)
+    return select_as(spec.bronze(lake).read(), {**SALES.columns, **texts, **AUDIT_COLUMNS})
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:

@@ -44,13 +44,16 @@ class CsvFiles:
         ordered = sorted(found.collect(), key=lambda row: (row.at, row.name))
         return {row.name: row.files for row in ordered if row.name not in AUDIT_COLUMNS}
 
-    def infer_types(self, names: Sequence[str]) -> dict[str, str]:
-        """For each named column, the narrowest type that fits all of its values."""
-        if not names:
-            return {}
-        fits = [f"bit_and({csv_text.fitting_types(quoted(name))})" for name in names]
-        types = self._texts(names).selectExpr(*map(csv_text.narrowest_type, fits)).first()
-        return dict(zip(names, types))
+    def infer_types(
+        self, names: Sequence[str], declared: Mapping[str, str] | None = None
+    ) -> dict[str, str]:
+        """For each named column its declared type, or else the narrowest that fits its values."""
+        types = dict(declared or {})
+        if unknown := [name for name in names if name not in types]:
+            fits = [f"bit_and({csv_text.fitting_types(quoted(name))})" for name in unknown]
+            found = self._texts(unknown).selectExpr(*map(csv_text.narrowest_type, fits)).first()
+            types.update(zip(unknown, found))
+        return {name: types[name] for name in names}
 
     def read(self, types: Mapping[str, str], *, complete_only: bool = False) -> DataFrame:
         """One row per data line, with the given columns and ``ctrl_filepath``.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,16 +37,20 @@ def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.unset(name)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
+def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """For each batch its distinct keys, with ``aggregates`` over all batches so far and ``_new``.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. As an aggregation, copies
-    collapse before the shuffle. A row is new if all its sightings bear the same batch time, which
+    ``dropDuplicates`` would shuffle every copy of a key to one task. As an aggregation, copies
+    collapse before the shuffle. A key is new if all its sightings bear the same batch time, which
     Spark records and so repeats when it runs a batch again.
     """
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*map(quoted, stream.columns))
-    sightings = seen.agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return sightings.where("_new").drop("_new")
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*map(quoted, keys))
+    return seen.agg(*aggregates, F.expr("min(_batch) = max(_batch) AS _new"))
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives."""
+    return sightings(stream, stream.columns).where("_new").drop("_new")
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ from smeltery.session import concurrently
 from smeltery.sources.files import watch_files
 from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.lake import Lake
-from smeltery.streaming.job import Batch, StreamJob, first_sightings
+from smeltery.streaming.job import Batch, StreamJob, first_sightings, sightings
 from smeltery.upkeep.sales import add_to_monthly_metrics
 
 _STANDINGS_SCHEMA = """customer_id string, order_count bigint, tier string, silver_since date,
@@ -85,46 +85,38 @@ def loyalty_job(
 ) -> StreamJob:
     """Keep each buyer's order count, tier, and the dates on which Silver and Gold were reached.
 
-    Every order passes once without a date, which counts it, and once with each date that it is
-    seen with. A buyer's row remembers only its earliest orders, as many as Gold takes, so it stays
-    small however much the buyer orders.
+    The stream tracks each order's earliest date. A buyer's row remembers only its earliest orders,
+    as many as Gold takes, so it stays small however much the buyer orders.
     """
-    dates = F.explode(F.array(F.lit(None), "order_date")).alias("order_date")
-    orders = usable_rows(bronze, formats).select("customer_id", "order_id", dates)
+    earliest_date = F.min("order_date").alias("order_date")
+    orders = sightings(usable_rows(bronze, formats), ["customer_id", "order_id"], earliest_date)
     table = lake.table("gold", "live_loyalty_tiers").create(_STANDINGS_SCHEMA)
     target = KeyedTable(table, [CUSTOMERS.key])
 
     def handle(batch: Batch) -> None:
-        dated = F.col("order_date").isNotNull()
-        facts = batch.rows.withColumns(
-            {"order_id": F.when(dated, F.col("order_id")), "order_count": (~dated).cast("bigint")}
-        )
+        counts = batch.rows.selectExpr("customer_id", "bigint(_new) AS order_count")
+        dates = batch.rows.select("customer_id", "order_date", "order_id").dropna()
         if not target.is_empty():
             stored = target.read(among=batch.rows)
-            earliest = F.inline(F.array_prepend("earliest_orders", F.lit(None)))
-            known = stored.select("customer_id", earliest, "order_count")
-            counted = F.when(~dated, F.col("order_count"))
-            facts = facts.unionByName(known.withColumn("order_count", counted))
-        batch.once(table, partial(target.upsert, _standings(facts, tiers)))
+            counts = counts.union(stored.select("customer_id", "order_count"))
+            dates = dates.union(stored.select("customer_id", F.inline("earliest_orders")))
+        batch.once(table, partial(target.upsert, _standings(counts, dates, tiers)))
 
-    return StreamJob(first_sightings(orders), handle, lambda: target.read().drop("earliest_orders"))
+    return StreamJob(orders, handle, lambda: target.read().drop("earliest_orders"))
 
 
-def _standings(facts: DataFrame, tiers: Tiers) -> DataFrame:
-    """One row per buyer, from dated orders and from undated rows that carry an ``order_count``."""
-    total = F.sum("order_count")
-    orders = facts.groupBy("customer_id", "order_id").agg(
-        F.min("order_date").alias("order_date"), total.alias("order_count")
-    )
-    # Spark applies this limit in every task before the shuffle. The undated row sorts first.
+def _standings(counts: DataFrame, dates: DataFrame, tiers: Tiers) -> DataFrame:
+    """One row per buyer, from partial order counts and the dates that orders were seen with."""
+    orders = dates.groupBy("customer_id", "order_id").agg(F.min("order_date").alias("order_date"))
+    # Spark applies this limit in every task before the shuffle.
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date", "order_id"))
-    leading = orders.withColumn("place", place).where(F.col("place") <= tiers.gold + 1)
-    order = F.when(F.col("order_id").isNotNull(), F.struct("order_date", "order_id"))
-    earliest = F.sort_array(F.collect_list(order))
-    return leading.groupBy("customer_id").agg(
-        total.alias("order_count"),
-        tiers.of(total).alias("tier"),
+    leading = orders.withColumn("place", place).where(F.col("place") <= tiers.gold)
+    earliest = F.sort_array(F.collect_list(F.struct("order_date", "order_id")))
+    milestones = leading.groupBy("customer_id").agg(
         F.get(earliest, tiers.silver - 1)["order_date"].alias("silver_since"),
         F.get(earliest, tiers.gold - 1)["order_date"].alias("gold_since"),
         earliest.alias("earliest_orders"),
     )
+    totals = counts.groupBy("customer_id").agg(F.sum("order_count").alias("order_count"))
+    tiered = totals.withColumn("tier", tiers.of(F.col("order_count")))
+    return tiered.join(milestones, "customer_id", "left")

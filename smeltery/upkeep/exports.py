@@ -52,9 +52,7 @@ def replace_from_files(
     """
     declared = {**entity.columns, **(types or {})}
     with CsvFiles(table.spark, locations) as files:
-        names = list(files.columns())
-        known = {**declared, **files.infer_types([name for name in names if name not in declared])}
-        wanted = {name: known[name] for name in [*entity.columns, *names]}
+        wanted = files.infer_types([*entity.columns, *files.columns()], declared)
         rows = parse_dates(files.read(wanted, complete_only=True).drop(FILE_PATH))
         valid = rows.where(keys_are_valid(entity.key_formats)).distinct()
         return table.overwrite(valid.withColumn(LOAD_TIME, F.lit(load_time)), keep_columns=True)

@@ -35,7 +35,7 @@ MONTHS = [(2023, 12, 10.0, None, None), (2024, 1, 15.0, 10.0, 50.0)]
 def root(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("lake")
     write_files(folder, FILES)
-    assert main(["run-all", str(folder)]) == 0
+    assert main(["run-all", str(folder), "--types", "store_id=bigint"]) == 0
     return str(folder)
 
 
@@ -46,6 +46,7 @@ def stored(spark, root):
 
 def test_one_command_fills_every_layer(stored):
     assert stored("bronze.bronze_sales").count() == 5
+    assert ("store_id", "bigint") in stored("bronze.bronze_sales").dtypes
     assert values(stored("silver.silver_sales"), "channel") == [None, "web"]
     assert values(stored("quarantine.retail_sales"), "order_id") == ["ORD00000003"]
     assert tuples(stored("gold.monthly_metrics")) == MONTHS
@@ -94,6 +95,13 @@ def test_replaying_the_quarantine_moves_repaired_rows_to_silver(root, stored):
         main(["silver", root])
 
 
+def test_a_trial_on_an_extract_gives_what_the_lake_holds(spark, root, tmp_path):
+    folder, out = str(tmp_path / "extract"), str(tmp_path / "out")
+    assert main(["extract", root, folder]) == 0
+    assert main(["query", folder, "raw_to_gold", "--out", out]) == 0
+    assert tuples(spark.read.parquet(out)) == MONTHS
+
+
 def test_tables_and_reports_can_be_printed(root, capsys):
     assert main(["show", root, "gold.store_metrics"]) == 0
     assert "Quay" in capsys.readouterr().out

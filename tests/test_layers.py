@@ -37,6 +37,12 @@ def test_bronze_takes_each_file_once_and_grows_with_new_columns(lake, tmp_path):
     ]
 
 
+def test_a_declared_type_takes_the_place_of_inference(lake, tmp_path):
+    write_files(tmp_path, {"raw/sales.csv": "coupon,quantity\n007,007"})
+    load_bronze(lake, [SALES_SPEC], "dev", types={"coupon": "string", "absent": "int"})
+    assert tuples(SALES_SPEC.bronze(lake).read().drop(*AUDIT_COLUMNS)) == [("007", 7)]
+
+
 def test_a_file_replaced_in_place_is_loaded_again(lake, tmp_path):
     for text in ("id\n1", "id\n22"):
         write_files(tmp_path, {"raw/sales.csv": text})
