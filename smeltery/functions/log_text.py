@@ -81,16 +81,16 @@ def _unescape(piece: Column) -> Column:
 
 
 def json_text(details: Column, key: str) -> Column:
-    """The value under a key of a flat JSON object if it is text, else null."""
-    token = _json_token(details, key)
-    return F.when(token.startswith('"'), F.get_json_object(token, "$"))
+    """The value under a key of a JSON object if it is text, else null."""
+    return _json_value(details, key, "STRING")
 
 
 def json_integer(details: Column, key: str) -> Column:
-    """The value under a key of a flat JSON object if it is a 64-bit integer, else null."""
-    return F.regexp_substr(_json_token(details, key), F.lit(r"\A-?[0-9]+")).try_cast("bigint")
+    """The value under a key of a JSON object if it is a 64-bit integer, else null."""
+    return _json_value(details, key, "BIGINT")
 
 
-def _json_token(details: Column, key: str) -> Column:
-    """The value as it is written, because Spark's JSON readers blur ``5`` and ``"5"``."""
-    return F.regexp_extract(details, rf'(?s)\A.*[{{,] ?"\Q{key}\E": ?({_VALUE})', 1)
+def _json_value(details: Column, key: str, data_type: str) -> Column:
+    """Read as a variant, because Spark's other JSON functions blur ``5`` and ``"5"``."""
+    value = F.try_variant_get(F.try_parse_json(details), f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(value) == data_type, value.try_cast(data_type))

@@ -1,8 +1,10 @@
 """The command line, from CSV files on disk to reports. The files are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
-from smeltery.cli import main
+from smeltery.cli import all_queries, main
 from smeltery.sources.keyed import read_current
 from smeltery.sources.lake import Lake
 from tests.awkward import RETAIL_CONFIG
@@ -113,3 +115,8 @@ def test_a_failure_gives_a_message_and_an_exit_status(spark, tmp_path, capsys):
     write_files(tmp_path, {"conf/bad.yml": "tables: []"})
     assert main(["run-all", str(tmp_path)]) == 1
     assert "bad.yml: no_source" in capsys.readouterr().err
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}`" not in listed] == []
