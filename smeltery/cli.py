@@ -50,7 +50,9 @@ def all_queries() -> dict[str, Query]:
 
 
 def _specs(lake: Lake, options: Options) -> list[TableSpec]:
-    return configured_tables(lake, options.source)
+    if not (specs := configured_tables(lake, options.source)):
+        raise ConfigError(f"No table is configured for the source {options.source}")
+    return specs
 
 
 def _stored(lake: Lake, qualified_name: str) -> Table:
@@ -58,7 +60,7 @@ def _stored(lake: Lake, qualified_name: str) -> Table:
     return lake.table(schema, name)
 
 
-def _logged(lake: Lake, options: Options, table: str, work: Callable[[], int]) -> None:
+def _logged(lake: Lake, options: Options, table: str, work: Callable[[], int | None]) -> None:
     log = RunLog(lake, options.command.replace("-", "_"), options.env)
     with log.stage(f"processing_{table}", table=table):
         rows = work()
@@ -140,15 +142,14 @@ def stream(lake: Lake, options: Options) -> None:
     """Run a streaming job until it has caught up, or with --every until it is stopped."""
     job = LIVE_JOBS[options.job](lake, _specs(lake, options))
     checkpoint = f"{lake.root}/checkpoints/{options.source}_{options.job}"
-    if options.every:
-        job.start(checkpoint, processingTime=options.every).awaitTermination()
-    else:
-        job.catch_up(checkpoint)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    _logged(lake, options, options.job, lambda: job.start(checkpoint, **trigger).awaitTermination())
 
 
 def compact(lake: Lake, options: Options) -> None:
     """Rewrite a table's small files as few large ones."""
-    _stored(lake, options.table).compact(options.target_mb * MEGABYTE)
+    table = _stored(lake, options.table)
+    _logged(lake, options, options.table, lambda: table.compact(options.target_mb * MEGABYTE))
 
 
 def superseded(lake: Lake, options: Options) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.columns import all_of, quoted
+from smeltery.functions.columns import all_of, quoted, row_of
 from smeltery.sources.scratch import materialize
 
 
@@ -24,12 +24,21 @@ def lookup(
     """Join facts, which may be huge and skewed, to a derived table with one row per key.
 
     A dimension known to be small is broadcast, and the facts do not move. Any other is first
-    written out. Spark then broadcasts it if its true size allows. If not, both sides are plain
-    shuffles, which is the only shape in which adaptive execution splits a hot key among tasks: it
-    does not when one side ends in an aggregation.
+    written out, and is then broadcast if its true size allows.
+
+    If not, adaptive execution splits each hot key among tasks. It refuses to when a side ends in an
+    aggregation, or when a later step could reuse the join's partitioning. The written dimension
+    rules out the first, and joining on a packed copy of the key rules out the second.
     """
-    side = F.broadcast(dimension) if fits_broadcast(dimension) else materialize(dimension)
-    return facts.join(side, list(keys), how)
+    if not fits_broadcast(dimension):
+        dimension = materialize(dimension)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+
+    key_columns, packed = list(map(quoted, keys)), F.expr(row_of(keys))
+    side = dimension.dropna(subset=key_columns).withColumn("_key", packed).drop(*keys)
+    joined = facts.withColumn("_key", packed).join(side, "_key", how)
+    return joined.select(*key_columns, *map(quoted, joined.drop("_key", *keys).columns))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.instants import micros, time_slot
@@ -65,14 +65,19 @@ def error_bursts_job(
     return StreamJob(first_sightings(errors.select(*RUN, "stage", "ts_utc")), handle, bursts.read)
 
 
+def _slots_reached(instant: Column | str, lookback: timedelta) -> Column:
+    """A row for each time ``slot`` in which a failure can have the instant in its lookback."""
+    slot = time_slot(instant, lookback)
+    return F.explode(F.array(slot, slot + 1)).alias("slot")
+
+
 def explain_failures(failures: DataFrame, errors: DataFrame, lookback: timedelta) -> DataFrame:
     """Each failure with the errors of its run from the ``lookback`` before it, or else with nulls.
 
     The join also matches on a time slot, so a run with a great many events is compared only where
     times are close.
     """
-    slot = time_slot("error_at", lookback)
-    causes = errors.withColumn("slot", F.explode(F.array(slot, slot + 1))).alias("cause")
+    causes = errors.select("*", _slots_reached("error_at", lookback)).alias("cause")
     lead = F.unix_micros("failed_at") - F.unix_micros("error_at")
     explains = [
         F.col("failure.run_id") == F.col("cause.run_id"),
@@ -112,9 +117,13 @@ def failure_alerts_job(
         batch.once(evidence, partial(evidence.append, batch.rows))
         at, reach = F.col("at"), micros(lookback)
         nearby = evidence.read().where(at.between(first - reach, last + reach))
-        nearby = nearby.join(batch.rows.select("run_id").distinct(), "run_id", "semi")
         instant = F.timestamp_micros(at)
-        failures = nearby.where(F.col("is_failure") & (at >= first))
+        touched = batch.rows.select("run_id", _slots_reached(instant, lookback)).distinct()
+        failures = (
+            nearby.where(F.col("is_failure") & (at >= first))
+            .withColumn("slot", time_slot(instant, lookback))
+            .join(touched, ["run_id", "slot"], "semi")
+        )
         causes = nearby.where(~F.col("is_failure"))
         restated = explain_failures(
             failures.select(*RUN, instant.alias("failed_at")),

@@ -1,5 +1,6 @@
 """The command line, from CSV files on disk to reports. The files are made up for the tests."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -111,6 +112,34 @@ def test_tables_and_reports_can_be_printed(root, capsys):
     assert "|0.4 " in capsys.readouterr().out
 
 
+def test_a_source_may_have_other_names_and_columns(spark, tmp_path):
+    def table(name, key):
+        return {
+            "name": name,
+            "bronze_target_schema": "bronze",
+            "bronze_table_name": name.title(),
+            "silver_target_schema": "refined",
+            "silver_table_name": f"Good_{name.title()}",
+            "transformation_function": f"transform_{name}",
+            "primary_key_column": key,
+        }
+
+    keys = {"sales": "order_id", "customers": "customer_id", "stores": "store_id"}
+    tables = [table(name, key) for name, key in keys.items()]
+    files = {
+        "conf/web.json": json.dumps({"source": {"web": {"tables": tables}}}),
+        "raw/sales.csv": "order_id,Order_Date,store_id,customer_id,revenue\n1,2023-05-06,S1,7,2",
+        "raw/customers.csv": "customer_id,age\n7,31",
+        "raw/stores.csv": "store_id,city\nS1,Northby",
+    }
+    write_files(tmp_path, files)
+    catalog = ["--catalog", "spark_catalog", "--schema-prefix", "web_"]
+    assert main(["run-all", str(tmp_path), "--source", "web", *catalog]) == 0
+    assert spark.table("web_refined.Good_Sales").count() == 1
+    assert tuples(spark.table("web_gold.store_metrics")) == [("S1", None, 2.0, 1, 2.0, 1)]
+    assert main(["silver", str(tmp_path), "--source", "retail"]) == 1
+
+
 def test_a_failure_gives_a_message_and_an_exit_status(spark, tmp_path, capsys):
     write_files(tmp_path, {"conf/bad.yml": "tables: []"})
     assert main(["run-all", str(tmp_path)]) == 1

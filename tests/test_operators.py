@@ -52,7 +52,7 @@ def test_sliced_trailing_sums_equal_one_window(readings, slice_width):
 def test_a_lookup_broadcasts_only_what_is_known_to_be_small(spark, configure, capsys, threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     facts = frame(spark, "id int", [(1,), (1,), (2,), (None,)])
-    found = lookup(facts, frame(spark, "id int, name string", [(1, "one")]), ["id"])
+    found = lookup(facts, frame(spark, "id int, name string", [(1, "one"), (None, "?")]), ["id"])
     assert tuples(found) == [(None, None), (1, "one"), (1, "one"), (2, None)]
     found.explain()
     assert ("Broadcast" in capsys.readouterr().out) == (threshold != "-1")

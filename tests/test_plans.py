@@ -10,6 +10,7 @@ from smeltery.metrics import revenue
 from smeltery.metrics.queries import top_products_per_store
 from smeltery.monitoring.queries import job_daily_health
 from smeltery.operators.cleaning import clean
+from smeltery.operators.joins import lookup
 from smeltery.quality.queries import ambiguous_dates
 from smeltery.sources.csv_files import CsvFiles
 from tests.samples import write_files
@@ -48,6 +49,17 @@ def test_a_top_list_is_narrowed_before_its_shuffle(spark, sample_extract, plan_o
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_a_hot_key_is_split_when_the_dimension_is_not_broadcast(spark, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    facts = spark.range(100_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 0) AS key", "id")
+    totals = lookup(facts, facts.groupBy("key").count(), ["key"]).groupBy("key", "count").max("id")
+    assert len(totals.collect()) == 33_334
+    assert "SortMergeJoin(skew=true)" in plan_of(totals)
+
+
 def test_csv_lines_are_not_shuffled(spark, tmp_path, plan_of):
     with CsvFiles(spark, write_files(tmp_path, {"t.csv": "a\n1"})) as files:
         plan = plan_of(files.read(dict.fromkeys(files.columns(), "int")))
