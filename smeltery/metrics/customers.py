@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions import money
-from smeltery.metrics.revenue import dated
+from smeltery.metrics.revenue import dated, in_years, tally
+from smeltery.operators.joins import lookup
 from smeltery.operators.ordered import running_total, value_at, value_band
 from smeltery.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ def lapsed_customers(
     sales: DataFrame, customers: DataFrame, base_year: int = BASE_YEAR
 ) -> DataFrame:
     """Customers with a sale in the base year and none in the next, with that year's figures."""
-    in_both_years = dated(sales).where(F.col("year").between(base_year, base_year + 1))
+    in_both_years = sales.where(in_years(base_year, base_year + 1))
     # Whoever bought last in the base year has no other sales among these.
     totals = orders_and_spend(in_both_years, "customer_id")
     lapsed = totals.where(F.year("last_order_date") == base_year)
@@ -78,6 +79,27 @@ def loyalty_metrics(sales: DataFrame, customers: DataFrame, tiers: Tiers = TIERS
     )
 
 
+def person_loyalty(sales: DataFrame, clusters: DataFrame, tiers: Tiers = TIERS) -> DataFrame:
+    """:func:`loyalty_metrics` for people who have several accounts, with those taken together.
+
+    ``clusters`` gives each account's ``master_id`` and ``cluster_size``. ``best_account_tier`` is
+    the highest tier that any one of a person's accounts reaches alone.
+    """
+    linked = clusters.where(F.col("cluster_size") > 1)
+    orders = lookup(sales, linked, ["customer_id"], "inner").groupBy(*linked.columns, "order_id")
+    orders = materialize(orders.agg(*tally()))
+    accounts = orders.groupBy("master_id", "customer_id").count()
+    best = accounts.groupBy("master_id").agg(tiers.of(F.max("count")).alias("best_account_tier"))
+    order_count = F.count_distinct("order_id")
+    people = orders.groupBy("master_id").agg(
+        F.max("cluster_size").alias("account_count"),
+        order_count.alias("order_count"),
+        money.amount(F.sum("units")).alias("total_spend"),
+        tiers.of(order_count).alias("tier"),
+    )
+    return people.join(best, "master_id")
+
+
 def tier_migration(sales: DataFrame, tiers: Tiers = TIERS) -> DataFrame:
     """How many customers move from each tier to each other between consecutive years with sales."""
     year = F.col("year")

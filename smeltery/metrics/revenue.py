@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("order_date").isNotNull()).withColumns(periods)
 
 
+def in_years(first: int, last: int) -> Column:
+    """Whether a sale is dated in those years. Unlike a test of its year, this reaches the scan."""
+    return F.col("order_date").between(date(first, 1, 1), date(last, 12, 31))
+
+
 def tally() -> list[Column]:
     """Aggregates that can be added up further: ``sale_count``, and the revenue in ``units``."""
     return [F.count("*").alias("sale_count"), F.sum(money.units("revenue")).alias("units")]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -12,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.metrics.customers import BASE_YEAR, buyer_profiles
-from smeltery.metrics.revenue import dated
+from smeltery.metrics.revenue import dated, in_years
 from smeltery.sources.scratch import materialize
 
 SEED = 7
@@ -42,8 +40,8 @@ def lapse_probabilities(sales: DataFrame, year: int = BASE_YEAR) -> DataFrame:
     A logistic regression learns from the buyers of the year before, so no sale after ``year`` bears
     on a probability. Without both outcomes to learn from, everyone gets the smoothed lapse rate.
     """
-    in_view = F.col("order_date").between(date(year - 1, 1, 1), date(year + 1, 12, 31))
-    buyers = materialize(_buyer_years(dated(sales).where(in_view)).where(F.col("year") <= year))
+    in_view = dated(sales.where(in_years(year - 1, year + 1)))
+    buyers = materialize(_buyer_years(in_view).where(F.col("year") <= year))
     behaviour = _logs("days_since_last", "shopping_days", "recent_shopping_days")
     past = buyers.where(F.col("year") < year)
 

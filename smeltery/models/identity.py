@@ -53,6 +53,7 @@ def _comparison_keys() -> dict[str, list[Column]]:
         return F.nullif(F.regexp_replace(F.lower(text), r"\P{L}", ""), F.lit(""))
 
     def spellings(name: Column) -> list[Column]:
+        """Names are similar if they differ only in vowels, accents and doubled letters."""
         consonants = F.regexp_replace(letters(name), r"[aeiouyÀ-ɏ]", "")
         return [F.regexp_replace(consonants, r"(.)\1+", "$1"), letters(name)]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.entities import CUSTOMERS, SALES
 from smeltery.inputs import open_inputs
-from smeltery.metrics.customers import BASE_YEAR
+from smeltery.metrics.customers import BASE_YEAR, person_loyalty
 from smeltery.models import buyers, demand, error_causes, identity, recommendations
 
 # Models are trained on the sales before this day, and can be judged by those from it on.
@@ -51,6 +51,13 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(open_inputs(spark, data_dir).accepted(CUSTOMERS))
 
 
+def linked_account_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the loyalty tier that people have earned across their linked accounts."""
+    inputs = open_inputs(spark, data_dir)
+    clusters = identity.identity_clusters(inputs.accepted(CUSTOMERS))
+    return person_loyalty(inputs.silver(SALES), clusters)
+
+
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that are probably one person, by learnt weights of their likenesses."""
     return identity.probable_duplicates(open_inputs(spark, data_dir).current(CUSTOMERS))

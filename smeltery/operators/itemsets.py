@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.session import shuffle_partitions
 from smeltery.sources.scratch import materialize
 
 # A basket with more items than this is not left to a single task.
@@ -43,7 +44,7 @@ class Baskets:
         expanded = self._rows.where(~F.col("id").isin(list(masks)))
         tails = _tails(expanded.where(F.col("width") <= WIDE_BASKET))
         if self._widest > WIDE_BASKET:
-            tasks = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            tasks = shuffle_partitions(self._rows.sparkSession)
             wide_tails = _tails(expanded.where(F.col("width") > WIDE_BASKET))
             tails = tails.union(wide_tails.repartition(tasks, "id", "item"))
         found = tails.select(F.col("item").alias("a"), F.explode("items").alias("b"), "copies")

@@ -17,7 +17,7 @@ from smeltery.functions.columns import OPTIONAL, quoted
 from smeltery.functions.dates import is_date_name
 from smeltery.plans.runlog import SUCCESS, RunLog
 from smeltery.session import concurrently
-from smeltery.sources.csv_files import CsvFiles
+from smeltery.sources.csv_files import CsvFiles, open_csv_files
 from smeltery.sources.files import file_name, list_files
 from smeltery.sources.lake import Lake
 from smeltery.sources.table import Table
@@ -107,7 +107,7 @@ class BronzeLoader:
         return Loaded(len(paths), rows, self.table.version().schema.names[len(columns_before) :])
 
     def _append(self, entries: Sequence[Row]) -> int:
-        with CsvFiles(self.table.spark, [entry.location for entry in entries]) as files:
+        with open_csv_files(self.table.spark, [entry.location for entry in entries]) as files:
             rows = read_for_bronze(self.table, files, entries[0].load_time, self._types)
             return self.table.append(rows, {"batch": entries[0].batch})
 

@@ -1,10 +1,11 @@
-"""Audits of the sales loads: reloads, lost rows and delays."""
+"""Audits of the sales loads: reloads, lost rows, delays and drift."""
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.entities import FILE_PATH, LOAD_TIME
@@ -13,7 +14,9 @@ from smeltery.functions.columns import data_fields, quoted
 from smeltery.functions.keys import KeyFormats, keys_are_valid
 from smeltery.metrics.revenue import dated, tally
 from smeltery.operators.cleaning import drop_repeats, is_complete, standardise
-from smeltery.operators.ordered import running_total, value_at
+from smeltery.operators.joins import lookup
+from smeltery.operators.ordered import running_total, value_at, value_band
+from smeltery.sources.scratch import materialize
 
 
 def reloads(bronze_sales: DataFrame) -> DataFrame:
@@ -84,3 +87,35 @@ def arrival_delays(first_arrivals: DataFrame, late_after_days: int = 14) -> Data
         value_at("delay", Fraction(95, 100)).alias("p95_delay"),
         F.max(delay).alias("max_delay"),
     )
+
+
+def revenue_drift(bronze_sales: DataFrame, significance: float = 0.001) -> DataFrame:
+    """Per load, how far its revenues are from being spread like those of all other loads.
+
+    That exposes a feed in the wrong currency or unit, whose single rows all look plausible.
+    ``distance`` is the Kolmogorov-Smirnov statistic, taken over narrow bands of value so that a
+    load's window has one row per band. ``drifted`` says that chance does not explain it.
+    """
+    amounts = bronze_sales.dropna(subset="revenue")
+    cells = materialize(amounts.groupBy(LOAD_TIME, value_band("revenue").alias("band")).count())
+    bands = cells.groupBy("band").agg(F.sum("count").alias("count"))
+    overall = running_total(bands, [], ["band"], "count", slice_by=None)
+    overall = overall.toDF("band", "all_count", "all_running", "all_total")
+    own = running_total(cells, [LOAD_TIME], ["band"], "count", slice_by=None)
+
+    size, others = F.col("total"), F.col("all_total") - F.col("total")
+
+    def gap(own_rows: Column, all_rows: Column) -> Column:
+        return F.abs(own_rows / size - F.try_divide(all_rows - own_rows, others))
+
+    # The gap is widest just before or just after a band in which the load has rows.
+    after = gap(F.col("running"), F.col("all_running"))
+    before = gap(F.col("running") - F.col("count"), F.col("all_running") - F.col("all_count"))
+    loads = lookup(own, overall, ["band"], "inner").groupBy(LOAD_TIME, "total", "all_total")
+    by_chance = F.sqrt(math.log(2 / significance) / 2 * (1 / size + F.try_divide(F.lit(1), others)))
+    return loads.agg(F.max(F.greatest(before, after)).alias("distance")).select(
+        LOAD_TIME,
+        size.alias("row_count"),
+        "distance",
+        F.coalesce(F.col("distance") > by_chance, F.lit(False)).alias("drifted"),
+    )

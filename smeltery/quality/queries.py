@@ -118,6 +118,11 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_after_days: int = 14)
     return loads.arrival_delays(first_arrivals, late_after_days)
 
 
+def load_revenue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the sales loads whose amounts are spread unlike those of all the others."""
+    return loads.revenue_drift(open_inputs(spark, data_dir).bronze(SALES))
+
+
 def revenue_outliers(spark: SparkSession, data_dir: str, factor: float = 8) -> DataFrame:
     """Flag the sales far above their product's usual amount, such as misplaced decimal points."""
     return amounts.revenue_outliers(open_inputs(spark, data_dir).silver(SALES), factor)

@@ -8,8 +8,9 @@ the positions, one short row per file, are small enough to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,27 +20,47 @@ from smeltery.functions import csv_text
 from smeltery.functions.columns import literal, quoted
 from smeltery.operators.joins import lookup
 from smeltery.sources.files import file_path_of_uri
+from smeltery.sources.scratch import staged
 from smeltery.sources.storage import literal_path
 
 
-class CsvFiles:
-    """CSV files, or folders of them. A ``with`` block keeps their headers at hand."""
+@contextmanager
+def open_csv_files(spark: SparkSession, locations: Sequence[str]) -> Iterator[CsvFiles]:
+    """Find the headers of CSV files, or folders of them, and keep those for the ``with`` block."""
+    paths = [literal_path(location) for location in locations]
+    with staged(_headers(spark, paths)) as headers:
+        yield CsvFiles(headers, _data_lines(spark, paths))
+
 
-    def __init__(self, spark: SparkSession, locations: Sequence[str]):
-        self._spark = spark
-        self._paths = [literal_path(location) for location in locations]
-        self._headers = self._find_headers()
+def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The column ``names`` of each file. One without a name is called by its position."""
+    lines = (
+        spark.read.text(paths, recursiveFileLookup=True)
+        .where(r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x00-\x20]'")
+        .selectExpr("_metadata.file_path AS uri", "monotonically_increasing_id() AS at", "value")
+    )
+    headers = lines.groupBy("uri").agg(F.min_by("value", "at").alias("header"))
+    named = "(name, at) -> if(name = '', '_c' || at, name)"
+    names = f"transform({csv_text.header_names('header')}, {named})"
+    return headers.selectExpr("uri", f"{names} AS names")
 
-    def __enter__(self) -> CsvFiles:
-        self._headers.persist()
-        return self
 
-    def __exit__(self, *failure) -> None:
-        self._headers.unpersist()
+def _data_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All lines but the headers: with a line feed as separator, each is a single field."""
+    reader = spark.read.options(sep="\n", quote="", header=True, recursiveFileLookup=True)
+    return reader.csv(paths, "line string").selectExpr("_metadata.file_path AS uri", "line")
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """Some files' ``headers`` and their other ``lines``, both with the file's ``uri``."""
+
+    headers: DataFrame
+    lines: DataFrame
 
     def columns(self) -> dict[str, int]:
         """The lower-cased column names in header order, each with the number of files having it."""
-        names = self._headers.select(F.posexplode(F.array_distinct("names")).alias("at", "name"))
+        names = self.headers.select(F.posexplode(F.array_distinct("names")).alias("at", "name"))
         found = names.groupBy("name").agg(F.avg("at").alias("at"), F.count("*").alias("files"))
         ordered = sorted(found.collect(), key=lambda row: (row.at, row.name))
         return {row.name: row.files for row in ordered if row.name not in AUDIT_COLUMNS}
@@ -68,31 +89,12 @@ class CsvFiles:
         ]
         return self._texts(list(types), complete_only).selectExpr(*values, FILE_PATH)
 
-    def _find_headers(self) -> DataFrame:
-        """The column ``names`` of each file. One without a name is called by its position."""
-        lines = (
-            self._spark.read.text(self._paths, recursiveFileLookup=True)
-            .where(r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x00-\x20]'")
-            .selectExpr("_metadata.file_path AS uri", "monotonically_increasing_id() AS at", "*")
-        )
-        headers = lines.groupBy("uri").agg(F.min_by("value", "at").alias("header"))
-        named = "(name, at) -> if(name = '', '_c' || at, name)"
-        names = f"transform({csv_text.header_names('header')}, {named})"
-        return headers.selectExpr("uri", f"{names} AS names")
-
-    @cached_property
-    def _data_lines(self) -> DataFrame:
-        """All lines but the headers: with a line feed as separator, each is a single field."""
-        reader = self._spark.read.options(sep="\n", quote="", header=True, recursiveFileLookup=True)
-        lines = reader.csv(self._paths, "line string")
-        return lines.selectExpr("_metadata.file_path AS uri", "line")
-
     def _texts(self, names: Sequence[str], complete_only: bool = False) -> DataFrame:
         positions = [f"int(array_position(names, {literal(name)})) - 1" for name in names]
-        layouts = self._headers.selectExpr(
+        layouts = self.headers.selectExpr(
             "uri", f"array({', '.join(positions)}) AS positions", "size(names) AS width"
         ).withColumn(FILE_PATH, file_path_of_uri(F.col("uri")))
-        lines = lookup(self._data_lines, layouts, ["uri"], "inner")
+        lines = lookup(self.lines, layouts, ["uri"], "inner")
         split = lines.selectExpr("*", f"{csv_text.split_fields('line')} AS fields")
         if complete_only:
             has_gap = F.arrays_overlap(F.slice("fields", 1, "width"), F.lit(["", '""']))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.csv_text import is_blank
+from smeltery.session import shuffle_partitions
 from smeltery.sources.scratch import materialize
 from smeltery.sources.storage import literal_path
 
@@ -127,10 +128,9 @@ def restore_csv_files(lines: DataFrame, new_folder: str, *subfolders: str) -> No
         F.collect_set("part").alias("part"),
     )
     repeated_headers = headers.withColumn("part", F.explode(F.array_remove("part", part)))
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         lines.unionByName(repeated_headers)
-        .repartition(tasks, *file, "part")
+        .repartition(shuffle_partitions(lines.sparkSession), *file, "part")
         .sortWithinPartitions(*file, "part", "line_no")
         .drop("line_no")
         .write.partitionBy(*file, "part")

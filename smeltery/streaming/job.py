@@ -14,7 +14,7 @@ from smeltery.functions.columns import quoted
 from smeltery.sources.scratch import staged
 from smeltery.sources.table import Marks, Table
 
-# State is never dropped, so it belongs on the executors' disks rather than in their heaps.
+# Defaults. State is never dropped, so it belongs on the executors' disks, not in their heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,16 +25,19 @@ STATE_SETTINGS = {
 
 
 @contextmanager
-def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those that it starts with."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a ``with`` block. A streaming query keeps those that it starts with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -77,16 +80,25 @@ class StreamJob:
     handle: Callable[[Batch], object]
     result: Callable[[], DataFrame]
 
-    def start(self, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
-        """Start the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+    def start(
+        self, checkpoint: str, partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Start the job. ``trigger`` is as for ``DataStreamWriter.trigger``.
+
+        The first start fixes the number of state ``partitions``, by default as for any shuffle.
+        """
+        spark = self.stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.trigger(**trigger) if trigger else writer
-        with _unless_chosen(self.stream.sparkSession, STATE_SETTINGS):
+        with _applied(spark, settings):
             return writer.start(checkpointLocation=checkpoint)
 
-    def catch_up(self, checkpoint: str) -> None:
+    def catch_up(self, checkpoint: str, partitions: int | None = None) -> None:
         """Handle everything that has arrived since the checkpoint, then stop."""
-        self.start(checkpoint, availableNow=True).awaitTermination()
+        self.start(checkpoint, partitions, availableNow=True).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # Written once, so that stateful operators run once. Read back through the ordinary

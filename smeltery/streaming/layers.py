@@ -32,15 +32,16 @@ def _each_once(rows: DataFrame) -> DataFrame:
     return first_sightings(rows.select([quoted(field.name) for field in required_fields(rows)]))
 
 
-def bronze_job(lake: Lake, spec: TableSpec, folder: str) -> StreamJob:
+def bronze_job(lake: Lake, spec: TableSpec, folder: str, load_time: str | None = None) -> StreamJob:
     """Append a table's CSV files to bronze as they land under a folder.
 
     The stream only announces files. They are read by the batch loader and entered in its ledger,
-    so batch and streaming loads can take turns without loading anything twice.
+    so batch and streaming loads can take turns without loading anything twice. ``load_time``
+    defaults to the time of each batch.
     """
     loader = BronzeLoader(lake, spec)
     arrivals = watch_files(lake.spark, folder, FILES_PER_BATCH)
-    return StreamJob(arrivals, lambda batch: loader.load(batch.rows), loader.table.read)
+    return StreamJob(arrivals, lambda batch: loader.load(batch.rows, load_time), loader.table.read)
 
 
 def silver_sales_job(lake: Lake, bronze: DataFrame, formats: KeyFormats) -> StreamJob:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.config.specs import TableSpec
 from smeltery.entities import AUDIT_COLUMNS, CUSTOMERS, LOAD_TIME, SALES, Entity
 from smeltery.inputs import Extract
+from smeltery.plans.queries import TRIAL_LOAD_TIME
 from smeltery.sources.lake import Lake
 from smeltery.streaming import alerts, layers
 from smeltery.streaming.job import StreamJob
@@ -26,7 +27,7 @@ def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = CsvFeed(Extract(spark, data_dir).landed_lines(SALES.file_name))
     lake, spec = Lake.scratch(spark), TableSpec.default(SALES)
     spec.bronze(lake).create(SALES.bronze_schema)
-    stored = replay(layers.bronze_job(lake, spec, feed.inbox), feed)
+    stored = replay(layers.bronze_job(lake, spec, feed.inbox, TRIAL_LOAD_TIME), feed)
     return stored.select(*SALES.columns, *AUDIT_COLUMNS)
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.session import shuffle_partitions
 from smeltery.sources.files import restore_csv_files
 from smeltery.sources.scratch import scratch_folder
 from smeltery.sources.storage import Storage, literal_path
 from smeltery.streaming.job import StreamJob
 
 DELIVERIES = 3
+# Every state partition costs a few files per batch, so a small replay gets fewer of them.
+MIN_ROWS_PER_PARTITION = 10_000
 
 
 class Feed:
@@ -20,13 +23,13 @@ class Feed:
         """Rows that agree in the column ``together`` arrive in the same delivery."""
         folder = scratch_folder(rows.sparkSession, "feed")
         self.inbox, self._waiting = f"{folder}/inbox", f"{folder}/waiting"
-        self._rows = rows
+        self.rows = rows
         self._storage = Storage(rows.sparkSession, folder)
         self._storage.make_folder(self.inbox)
         self._write(rows.withColumn("delivery", F.pmod(F.xxhash64(together), F.lit(DELIVERIES))))
 
     def stream(self) -> DataFrame:
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
+        reader = self.rows.sparkSession.readStream.schema(self.rows.schema)
         return reader.parquet(literal_path(self.inbox), recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
@@ -50,9 +53,12 @@ class CsvFeed(Feed):
 
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """A job's result after every delivery. It stops after each, and resumes from its checkpoint."""
-    checkpoint = scratch_folder(job.stream.sparkSession, "checkpoint")
+    spark = job.stream.sparkSession
+    checkpoint = scratch_folder(spark, "checkpoint")
+    worthwhile = 1 + sum(feed.rows.count() for feed in feeds) // MIN_ROWS_PER_PARTITION
+    partitions = min(worthwhile, shuffle_partitions(spark))
     for number in range(DELIVERIES):
         for feed in feeds:
             feed.deliver(number)
-        job.catch_up(checkpoint)
+        job.catch_up(checkpoint, partitions)
     return job.result()

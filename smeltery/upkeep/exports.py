@@ -13,7 +13,7 @@ from smeltery.functions.keys import KeyFormats, keys_are_valid
 from smeltery.operators.cleaning import parse_dates, usable_rows
 from smeltery.operators.merge import full_sync
 from smeltery.operators.versions import current_rows
-from smeltery.sources.csv_files import CsvFiles
+from smeltery.sources.csv_files import open_csv_files
 from smeltery.sources.table import Table
 
 
@@ -51,7 +51,7 @@ def replace_from_files(
     table and hold null. New ones take their type from ``types``, or else from their values.
     """
     declared = {**entity.columns, **(types or {})}
-    with CsvFiles(table.spark, locations) as files:
+    with open_csv_files(table.spark, locations) as files:
         wanted = files.infer_types([*entity.columns, *files.columns()], declared)
         rows = parse_dates(files.read(wanted, complete_only=True).drop(FILE_PATH))
         valid = rows.where(keys_are_valid(entity.key_formats)).distinct()

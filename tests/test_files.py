@@ -7,14 +7,14 @@ from random import Random
 from smeltery.entities import FILE_PATH
 from smeltery.functions import csv_text
 from smeltery.sources import files
-from smeltery.sources.csv_files import CsvFiles
+from smeltery.sources.csv_files import open_csv_files
 from tests.samples import evaluate, frame, tuples, write_files
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     texts = {"in put/[1]+%.csv": '\ufeffA,"b"\r\n1," x,y"\r\n\r\n2.5\r\n', "b.csv": "b,c,a\nz,,3,4"}
     first, second = write_files(tmp_path, texts)
-    with CsvFiles(spark, [first, second]) as batch:
+    with open_csv_files(spark, [first, second]) as batch:
         assert batch.columns() == {"a": 2, "b": 2, "c": 1}
         rows = tuples(batch.read({"a": "int", "b": "string"}))
     assert rows == [(None, None, first), (1, " x,y", first), (3, "z", second)]
@@ -26,7 +26,7 @@ def test_a_file_split_among_tasks_reads_back_as_it_was_written(spark, tmp_path,
     draw, text = Random(1), io.StringIO()
     rows = [(number, "".join(draw.choices('ab ,"\\#é', k=8))) for number in range(1000)]
     csv.writer(text).writerows([("id", "note"), *rows])
-    with CsvFiles(spark, write_files(tmp_path, {"t.csv": text.getvalue()})) as batch:
+    with open_csv_files(spark, write_files(tmp_path, {"t.csv": text.getvalue()})) as batch:
         assert tuples(batch.read({"id": "int", "note": "string"}), "id", "note") == rows
     lines = tuples(files.read_lines(spark, str(tmp_path)), "line_no", "line_text")
     assert lines == list(enumerate(text.getvalue().splitlines(), start=1))
@@ -49,7 +49,7 @@ def test_a_column_gets_the_narrowest_type_that_fits_all_values(spark, tmp_path):
     types, *rows = zip(*samples)
     names = [f"c{index}" for index in range(len(types))]
     text = "\n".join(map(",".join, [names, *rows]))
-    with CsvFiles(spark, write_files(tmp_path, {"t.csv": text})) as batch:
+    with open_csv_files(spark, write_files(tmp_path, {"t.csv": text})) as batch:
         assert batch.infer_types(names) == dict(zip(names, types))
 
 
@@ -68,7 +68,7 @@ def test_a_long_archived_file_is_restored_in_parts_under_its_own_path(spark, tmp
     archive = frame(spark, "file_path string, line_no bigint, line_text string", lines)
     files.restore_csv_files(archive, folder)
     assert tuples(files.list_files(spark, folder), "file_path") == [(path,)] * 4
-    with CsvFiles(spark, [folder]) as batch:
+    with open_csv_files(spark, [folder]) as batch:
         assert tuples(batch.read({"id": "int"}), "id", FILE_PATH) == [(n, path) for n in range(35)]
 
 

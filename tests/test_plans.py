@@ -12,7 +12,7 @@ from smeltery.monitoring.queries import job_daily_health
 from smeltery.operators.cleaning import clean
 from smeltery.operators.joins import lookup
 from smeltery.quality.queries import ambiguous_dates
-from smeltery.sources.csv_files import CsvFiles
+from smeltery.sources.csv_files import open_csv_files
 from tests.samples import write_files
 
 
@@ -61,6 +61,6 @@ def test_a_hot_key_is_split_when_the_dimension_is_not_broadcast(spark, configure
 
 
 def test_csv_lines_are_not_shuffled(spark, tmp_path, plan_of):
-    with CsvFiles(spark, write_files(tmp_path, {"t.csv": "a\n1"})) as files:
+    with open_csv_files(spark, write_files(tmp_path, {"t.csv": "a\n1"})) as files:
         plan = plan_of(files.read(dict.fromkeys(files.columns(), "int")))
     assert "Exchange" not in plan.split("BroadcastExchange")[0]
