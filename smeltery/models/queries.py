@@ -12,7 +12,7 @@ from smeltery.inputs import open_inputs
 from smeltery.metrics.customers import BASE_YEAR, person_loyalty
 from smeltery.models import buyers, demand, error_causes, identity, recommendations
 
-# Models are trained on the sales before this day, and can be judged by those from it on.
+# Models are trained on the sales before this day, and can be tested on those from it on.
 TRAINING_ENDS = date(2024, 7, 1)
 
 

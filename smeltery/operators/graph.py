@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import lookup
 from smeltery.sources.scratch import materialize
 
-# Arrow batches that a task contracts together: about a million links by default.
+# Arrow batches that a task collapses together: about a million links by default.
 BATCHES_PER_CHUNK = 100
 
 
@@ -22,12 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014), which shorten a chain of any length
-    in few passes and never add links. In between, each task contracts the links that it holds.
+    in few passes and never add links. In between, each task collapses the links that it holds.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = links.select(*ends).where(F.col("node") != F.col("root"))
     while True:
-        edges = materialize(_contract_within_tasks(edges.distinct()).distinct())
+        edges = materialize(_collapse_within_tasks(edges.distinct()).distinct())
         if _only_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
@@ -64,10 +64,10 @@ def _only_stars(edges: DataFrame) -> bool:
     return counts.where("roots > 0 AND links > 1").isEmpty()
 
 
-def _contract_within_tasks(edges: DataFrame) -> DataFrame:
+def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace each chunk of links by links from its nodes to the least id that they reach in it."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
             codes, ids = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
             ends, root = codes.reshape(-1, 2), np.arange(len(ids))
@@ -81,4 +81,4 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
             yield pd.DataFrame({"node": ids[below], "root": ids[root[below]]})
 
     # Sorted, so that a task which is run again forms the same chunks and gives the same links.
-    return edges.sortWithinPartitions("root", "node").mapInPandas(contract, edges.schema)
+    return edges.sortWithinPartitions("root", "node").mapInPandas(collapse, edges.schema)

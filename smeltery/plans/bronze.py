@@ -20,7 +20,7 @@ from smeltery.session import concurrently
 from smeltery.sources.csv_files import CsvFiles, open_csv_files
 from smeltery.sources.files import file_name, list_files
 from smeltery.sources.lake import Lake
-from smeltery.sources.table import Table
+from smeltery.sources.table import Table, Version
 
 LOAD_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 FILES_PER_BATCH = 20_000
@@ -74,7 +74,7 @@ class BronzeLoader:
 
     Files are taken in numbered batches. A batch is first entered in a ledger, and its rows are then
     published together with its number. After a stop at any point, a ledger that is ahead of the
-    table names exactly the files to read again.
+    table names exactly the files to read again. Of two loaders at once, the slower one fails.
     """
 
     def __init__(
@@ -98,28 +98,27 @@ class BronzeLoader:
         columns_before = self.table.version().schema.names
         paths, rows, more = set(), 0, True
         while more:
-            if not (entries := self._unfinished_batch()):
-                entries = self._enter_batch(own_files, moment.strftime(LOAD_TIME_FORMAT))
+            table, ledger = self.table.version(), self.ledger.version()
+            if _last_batch(ledger) > _last_batch(table):
+                unfinished = F.col("batch") == _last_batch(ledger)
+                entries = self.ledger.read(ledger).where(unfinished).collect()
+            else:
+                entries = self._enter_batch(own_files, moment.strftime(LOAD_TIME_FORMAT), ledger)
                 more = len(entries) == self._files_per_batch
             if entries:
-                rows += self._append(entries)
+                rows += self._append(entries, table)
                 paths.update(entry.file_path for entry in entries)
         return Loaded(len(paths), rows, self.table.version().schema.names[len(columns_before) :])
 
-    def _append(self, entries: Sequence[Row]) -> int:
+    def _append(self, entries: Sequence[Row], table: Version) -> int:
         with open_csv_files(self.table.spark, [entry.location for entry in entries]) as files:
             rows = read_for_bronze(self.table, files, entries[0].load_time, self._types)
-            return self.table.append(rows, {"batch": entries[0].batch})
+            return self.table.append(rows, {"batch": entries[0].batch}, based_on=table)
 
-    def _unfinished_batch(self) -> list[Row]:
-        batch = self.ledger.mark("batch", 0)
-        if batch <= self.table.mark("batch", 0):
-            return []
-        return self.ledger.read().where(F.col("batch") == batch).collect()
-
-    def _enter_batch(self, landed: DataFrame, load_time: str) -> list[Row]:
-        batch = self.ledger.mark("batch", 0) + 1
-        unseen = landed.join(self.ledger.read(), _FILE_IDENTITY, "anti") if batch > 1 else landed
+    def _enter_batch(self, landed: DataFrame, load_time: str, ledger: Version) -> list[Row]:
+        batch = _last_batch(ledger) + 1
+        seen = self.ledger.read(ledger)
+        unseen = landed.join(seen, _FILE_IDENTITY, "anti") if batch > 1 else landed
         chosen: pa.Table = (
             unseen.orderBy("modified_at", "location")
             .limit(self._files_per_batch)
@@ -128,10 +127,14 @@ class BronzeLoader:
         )
         if chosen.num_rows:
             entries = self.ledger.spark.createDataFrame(chosen).coalesce(1)
-            self.ledger.append(entries, {"batch": batch})
+            self.ledger.append(entries, {"batch": batch}, based_on=ledger)
         return [Row(**entry) for entry in chosen.to_pylist()]
 
 
+def _last_batch(version: Version) -> int:
+    return version.marks.get("batch", 0)
+
+
 def load_bronze(
     lake: Lake,
     specs: Sequence[TableSpec],

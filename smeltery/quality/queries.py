@@ -45,7 +45,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of each bronze column, to judge candidate keys."""
+    """Estimate the distinct values of each bronze column, to assess candidate keys."""
     return profiles.column_cardinality(_bronze_tables(spark, data_dir))
 
 

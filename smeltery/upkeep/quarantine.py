@@ -20,8 +20,8 @@ def replay(quarantine: Table, silver: Table, formats: KeyFormats) -> DataFrame:
     ``already_present``. Silver is written first, so a stop midway loses nothing, and a second
     replay finds those rows present.
     """
-    version = quarantine.version()
-    held = quarantine.read(version)
+    held_version, silver_version = quarantine.version(), silver.version()
+    held = quarantine.read(held_version)
     repairs = {name: repair_key(quoted(name)) for name in tested(formats)}
     curable = F.expr(all_of(matches_wholly(key, formats[name]) for name, key in repairs.items()))
     repaired = held.where(curable).drop(FAILED_COLUMNS)
@@ -30,13 +30,14 @@ def replay(quarantine: Table, silver: Table, formats: KeyFormats) -> DataFrame:
 
     with staged(drop_repeats(repaired, count_as="source_rows")) as recovered:
         # Silver is the large side. It is filtered by the recovered rows, not joined to them whole.
-        stored = silver.read().select(*map(quoted, identity))
+        stored = silver.read(silver_version).select(*map(quoted, identity))
         present = join_null_safe(stored, recovered.select(stored.columns), identity, "semi")
         present = present.distinct().withColumn("outcome", F.lit("already_present"))
-        judged = join_null_safe(recovered, present, identity, "left")
-        outcomes = materialize(judged.fillna({"outcome": "inserted"}))
+        compared = join_null_safe(recovered, present, identity, "left")
+        outcomes = materialize(compared.fillna({"outcome": "inserted"}))
 
     if not outcomes.isEmpty():
-        silver.append(outcomes.where(F.col("outcome") == "inserted").drop("source_rows", "outcome"))
-        quarantine.overwrite(held.where(~curable), based_on=version)
+        inserted = outcomes.where(F.col("outcome") == "inserted").drop("source_rows", "outcome")
+        silver.append(inserted, based_on=silver_version)
+        quarantine.overwrite(held.where(~curable), based_on=held_version)
     return outcomes.select(*map(quoted, identity), "source_rows", "outcome")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,19 +92,21 @@ class MonthlyRefresh:
 
     def _add_unseen_sales(self, bronze: DataFrame) -> int:
         """Silver is partitioned by month. Only the new rows' months are searched for repeats."""
-        silver = self.silver
+        silver, version = self.silver, self.silver.version()
         recent, progress = _loads_since(bronze, silver)
-        marks = {**progress, "refresh": silver.mark("refresh", 0) + 1}
+        marks = {**progress, "refresh": version.marks.get("refresh", 0) + 1}
         audit = {
             REFRESH: F.lit(marks["refresh"]),
             ORDER_MONTH: F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated")),
         }
         arrivals = drop_repeats(usable_rows(recent, self.formats), "first").withColumns(audit)
-        if not silver.version().folders:
-            return silver.create(arrivals.schema, partition_by=ORDER_MONTH).append(arrivals, marks)
+        if not version.folders:
+            by_month = replace(version, partition_by=ORDER_MONTH)
+            return silver.append(arrivals, marks, based_on=by_month)
 
         with staged(arrivals) as rows:
             months = [month for (month,) in rows.select(ORDER_MONTH).distinct().collect()]
             identity = [field.name for field in required_fields(rows)]
-            stored = silver.read().where(F.col(ORDER_MONTH).isin(months)).select(*identity)
-            return silver.append(join_null_safe(rows, stored, identity, "anti"), marks)
+            stored = silver.read(version).where(F.col(ORDER_MONTH).isin(months)).select(*identity)
+            unseen = join_null_safe(rows, stored, identity, "anti")
+            return silver.append(unseen, marks, based_on=version)

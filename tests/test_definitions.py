@@ -21,18 +21,23 @@ NAMED_OTHERWISE = {
     "stream_failure_alerts": "failure_alerts",
 }
 DEFINED = {name: name for name in QUERIES if is_defined(name)} | NAMED_OTHERWISE
+LAYER_JOBS = [name for name in DEFINED if QUERIES[name].__module__ == "smeltery.plans.queries"]
 
 
-@pytest.mark.parametrize("extract", ["awkward_extract", "sample_extract"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, request, name, extract):
-    folder = request.getfixturevalue(extract)
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(definition(DEFINED[name]), folder))
+def assert_equals_definition(spark, name, extract):
+    expected = run_sql(definition(DEFINED[name]), extract)
+    assert expected.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, extract), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_awkward_extract_gives_every_definition_rows_to_compare(awkward_extract, name):
-    assert run_sql(definition(DEFINED[name]), awkward_extract).num_rows > 0
+def test_a_query_equals_its_definition_on_awkward_rows(spark, awkward_extract, name):
+    assert_equals_definition(spark, name, awkward_extract)
+
+
+@pytest.mark.parametrize("name", LAYER_JOBS)
+def test_a_layer_job_equals_its_definition_on_the_sample(spark, sample_extract, name):
+    assert_equals_definition(spark, name, sample_extract)
 
 
 def test_streamed_files_equal_a_batch_load_but_for_the_load_time(spark, awkward_extract):

@@ -6,12 +6,13 @@ import pytest
 
 from smeltery.config.specs import TableSpec
 from smeltery.entities import AUDIT_COLUMNS, CUSTOMERS, LOAD_TIME, SALES, STORES
-from smeltery.errors import JobFailed, JobRefused
+from smeltery.errors import JobFailed, JobRefused, WriteConflict
 from smeltery.operators.cleaning import clean
 from smeltery.plans.bronze import BronzeLoader, Loaded, load_bronze
 from smeltery.plans.gold import publish_gold
 from smeltery.plans.runlog import error_log_table, run_log_table
 from smeltery.plans.silver import refine_silver
+from smeltery.sources.csv_files import open_csv_files
 from smeltery.sources.files import list_files
 from tests.samples import MONDAY, TUESDAY, bronze_sales, frame, sale, tuples, values, write_files
 from tests.stops import Stop, stop_before_publication
@@ -61,6 +62,21 @@ def test_a_load_stopped_at_any_point_ends_with_each_row_once(spark, lake, tmp_pa
     assert values(SALES_SPEC.bronze(lake).read(), "id") == [0, 0, 1, 1, 2, 2, 3]
 
 
+def test_a_loader_that_is_overtaken_appends_nothing(spark, lake, tmp_path, monkeypatch):
+    write_files(tmp_path, {"raw/sales.csv": "id\n1"})
+    landed = list_files(spark, lake.raw_folder)
+
+    def open_after_a_rival_has_loaded(*arguments):
+        monkeypatch.undo()
+        BronzeLoader(lake, SALES_SPEC).load(landed)
+        return open_csv_files(*arguments)
+
+    monkeypatch.setattr("smeltery.plans.bronze.open_csv_files", open_after_a_rival_has_loaded)
+    with pytest.raises(WriteConflict):
+        BronzeLoader(lake, SALES_SPEC).load(landed)
+    assert values(SALES_SPEC.bronze(lake).read(), "id") == [1]
+
+
 @pytest.fixture
 def loaded_lake(spark, lake):
     SALES_SPEC.bronze(lake).append(bronze_sales(spark, sale(1), sale(1), sale(2, product_id="?")))

@@ -1,4 +1,4 @@
-"""Models are judged on data that they have not seen, against simple rules of thumb."""
+"""Models are tested on data that they have not seen, against simple rules of thumb."""
 
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
