@@ -14,8 +14,10 @@ from smeltery.functions.columns import quoted
 from smeltery.sources.scratch import staged
 from smeltery.sources.table import Marks, Table
 
-# Defaults. State is never dropped, so it belongs on the executors' disks, not in their heaps.
-STATE_SETTINGS = {
+STREAM_DEFAULTS = {
+    # A restarted query can then reuse the code that was generated for it before.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # State is never dropped, so it belongs on the executors' disks, not in their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -88,7 +90,7 @@ class StreamJob:
         The first start fixes the number of state ``partitions``, by default as for any shuffle.
         """
         spark = self.stream.sparkSession
-        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        settings = {name: spark.conf.get(name, value) for name, value in STREAM_DEFAULTS.items()}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._on_batch)
