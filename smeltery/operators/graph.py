@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import islice
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -11,26 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, staged
+from smeltery.workers import ship_library
 
-# Arrow batches that a task collapses together: about a million links by default.
-BATCHES_PER_CHUNK = 100
+LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For two columns of linked ids, each ``node`` with its ``root``: the least id it reaches.
 
-    Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond" (2014), which shorten a chain of any length
-    in few passes and never add links. In between, each task collapses the links that it holds.
+    Roots themselves get no row. In each pass, tasks collapse about ``links_per_task`` links each.
+    The large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), then join what different tasks found. They shorten a chain of any length in few
+    passes and never add links. Only the links of the latest pass are kept in scratch space.
     """
+    ship_library(links.sparkSession)
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
-    edges = links.select(*ends).where(F.col("node") != F.col("root"))
-    while True:
-        edges = materialize(_collapse_within_tasks(edges.distinct()).distinct())
-        if _only_stars(edges):
-            return edges
-        edges = _small_star(materialize(_large_star(edges)))
+    with ExitStack() as latest:
+        edges = latest.enter_context(staged(links.select(*ends).where("node != root").distinct()))
+        while (tasks := math.ceil(edges.count() / links_per_task)) > 1:
+            with latest.pop_all() as earlier:
+                neighbours = edges.repartitionByRange(tasks, "root", "node")
+                edges = earlier.enter_context(staged(_collapse_within_tasks(neighbours).distinct()))
+                if _only_stars(edges):
+                    return materialize(edges)
+                edges = earlier.enter_context(staged(_large_star(edges)))
+                edges = latest.enter_context(staged(_small_star(edges).distinct()))
+        return materialize(_collapse_within_tasks(edges.coalesce(1)))
 
 
 def cluster_members(members: DataFrame, key: str, links: DataFrame) -> DataFrame:
@@ -42,6 +50,20 @@ def cluster_members(members: DataFrame, key: str, links: DataFrame) -> DataFrame
     return sized.select(*members.columns, "master_id", "cluster_size")
 
 
+def collapse_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace links held in memory by one from each id to the least id that it reaches."""
+    codes, ids = pd.factorize(np.concatenate([left, right]), sort=True)
+    ends, root = codes.reshape(2, -1), np.arange(len(ids))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    below = root != np.arange(len(ids))
+    return ids[below], ids[root[below]]
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
@@ -65,20 +87,9 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace each chunk of links by links from its nodes to the least id that they reach in it."""
-
     def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
-            codes, ids = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
-            ends, root = codes.reshape(-1, 2), np.arange(len(ids))
-            while len(ends):
-                np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-                while (root != root[root]).any():
-                    root = root[root]
-                ends = root[ends]
-                ends = ends[ends[:, 0] != ends[:, 1]]
-            below = root != np.arange(len(ids))
-            yield pd.DataFrame({"node": ids[below], "root": ids[root[below]]})
-
-    # Sorted, so that a task which is run again forms the same chunks and gives the same links.
-    return edges.sortWithinPartitions("root", "node").mapInPandas(collapse, edges.schema)
+        if held := list(batches):
+            node, root = collapse_links(*pd.concat(held).to_numpy().T)
+            yield pd.DataFrame({"node": node, "root": root})
+
+    return edges.mapInPandas(collapse, edges.schema)

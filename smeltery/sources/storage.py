@@ -68,12 +68,12 @@ class Storage:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, path: str, text: str) -> bool:
+    def create_file(self, path: str, content: bytes) -> bool:
         """Make a file appear whole. Returns False, and changes nothing, if it already exists."""
         target = self._path(path)
         draft = self._path(target.getParent(), f".{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         if not self._files.exists(target) and self._files.rename(draft, target):
             return True
         self._files.delete(draft, False)

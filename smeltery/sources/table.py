@@ -214,7 +214,7 @@ class Table:
     def _try_publish(self, version: Version) -> bool:
         state = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
         with _publishing:
-            published = self._storage.create_text(self._pointer(version.number), state)
+            published = self._storage.create_file(self._pointer(version.number), state.encode())
             if published and self._on_publish:
                 self._on_publish(self)
         return published

@@ -14,12 +14,12 @@ class Stop(RuntimeError):
 @contextmanager
 def stop_before_publication(number):
     """Let that many writes take effect. Later ones leave their files but are never published."""
-    publish, attempts = Storage.create_text, count()
+    publish, attempts = Storage.create_file, count()
 
     def publish_or_stop(storage, path, text):
         if next(attempts) >= number:
             raise Stop(path)
         return publish(storage, path, text)
 
-    with patch.object(Storage, "create_text", publish_or_stop):
+    with patch.object(Storage, "create_file", publish_or_stop):
         yield

@@ -63,9 +63,8 @@ def test_null_keys_can_be_made_to_match(spark):
     assert tuples(join_null_safe(left, right, ["id"], "anti")) == [(1,)]
 
 
-def test_components_span_tasks_that_each_see_few_links(spark, configure, monkeypatch):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
-    monkeypatch.setattr(graph, "BATCHES_PER_CHUNK", 1)
+@pytest.mark.parametrize("links_per_task", [20, graph.LINKS_PER_TASK])
+def test_components_do_not_depend_on_how_many_links_a_task_sees(spark, links_per_task):
     draw = Random(1)
     ids = draw.sample(range(1000), 400)
     links = list(zip(ids[:149], ids[1:150])) + [(ids[150], other) for other in ids[150:250]]
@@ -76,7 +75,8 @@ def test_components_span_tasks_that_each_see_few_links(spark, configure, monkeyp
         united = members[left] | members[right]
         members.update(dict.fromkeys(united, united))
     expected = sorted((node, min(group)) for node, group in members.items() if node > min(group))
-    assert tuples(graph.connected_components(frame(spark, "a int, b int", links))) == expected
+    roots = graph.connected_components(frame(spark, "a int, b int", links), links_per_task)
+    assert tuples(roots) == expected
 
 
 @pytest.mark.parametrize(("wide_from", "min_count"), [(64, 3), (4, 4), (4, 2)])
