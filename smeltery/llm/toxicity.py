@@ -1,8 +1,9 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). Features are the hashed
-n-grams that occur in a text, taken within words and including the words' edges. The ratios are
-counted over all labelled texts, and a logistic regression then weighs the scaled features.
+n-grams of a text, taken within words and including the words' edges. An n-gram counts once more for
+each doubling of its frequency. The ratios are counted over all labelled texts, and a logistic
+regression then weighs the scaled features.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import GOLDEN, MIXERS, chunk_slices, chunks, list_array, strings
 from smeltery.llm.frames import text_or_empty
 from smeltery.llm.logistic import fit_logistic, sigmoid
-from smeltery.llm.words import folded_characters
+from smeltery.llm.words import Words, folded_characters, shingles
 from smeltery.session import releasing_shuffles
 from smeltery.sources.scratch import staged
 from smeltery.workers import ship_library
@@ -29,11 +30,13 @@ BUCKETS = 1 << BUCKET_BITS
 
 # Imagined texts, shared between the classes like all n-grams, that smooth each n-gram's counts.
 SMOOTHING = 2.0
+# Labelled texts are near copies if they agree in the min-hash of their runs of so many words.
+FAMILY_WORDS = 12
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a text are ``bias`` plus the ``weights`` of those ``buckets`` that it has."""
+    """The log odds of a text are ``bias`` plus the ``weights`` of its n-grams' ``buckets``."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -50,12 +53,14 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from rows with ``text`` and ``toxic``, which is 0 or 1.
 
-    N-grams are counted in all rows. The model keeps at most ``max_features`` of them: those that
-    tell the classes apart most surely, with a G statistic of ``min_evidence`` or more. The chance
-    differences of all the others would drown a few insults in a long text.
+    Copies and near copies with the same label count as one row, or the model would learn their
+    wording by heart. N-grams are counted in all these rows. The model keeps at most
+    ``max_features`` of them: those that tell the classes apart most surely, with a G statistic of
+    ``min_evidence`` or more. The chance differences of all the others would drown a few insults in
+    a long text.
 
     The regression, with its L2 ``penalty``, is fitted on a repeatable sample of about
-    ``max_fit_rows`` distinct rows, or on all if there are no more.
+    ``max_fit_rows`` rows, or on all if there are no more.
 
     Rows with a null label are ignored, and a null text is an empty one. With one class or no rows,
     the model gives every text the smoothed share of toxic rows.
@@ -63,8 +68,12 @@ def train_toxicity(
     spark = labelled.sparkSession
     ship_library(spark)
     label = F.col("toxic").cast("boolean")
-    rows = labelled.where(label.isNotNull()).select(text_or_empty().alias("text"), label)
-    with releasing_shuffles(spark), staged(rows) as rows:
+    usable = labelled.where(label.isNotNull()).select(text_or_empty().alias("text"), label)
+    with (
+        releasing_shuffles(spark),
+        staged(usable.withColumn("family", F.arrow_udf(_families, "bigint")("text"))) as related,
+        staged(related.groupBy("family", "toxic").agg(F.min("text").alias("text"))) as rows,
+    ):
         total, toxic = rows.agg(F.count("*"), F.count_if("toxic")).first()
         if toxic in (0, total):
             odds = (toxic + 1) / (total - toxic + 1)
@@ -107,10 +116,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _families(texts: pa.Array) -> pa.Array:
+    """For each text a min-hash, which two texts share as often as they share runs of words."""
+    least = []
+    for part in chunk_slices(texts):
+        words = Words.of(strings(texts[part]), keep_punctuation=False)
+        for own in np.split(words.hashes, words.first[1:-1]):
+            least.append(shingles(own, min(FAMILY_WORDS, len(own))).min())
+    return pa.array(np.array(least, np.uint64).view(np.int64))
+
+
 def _occurrences(
     texts: Sequence[str], numbers: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a text's position and a bucket of its n-grams, in order.
+    """Pairs of a text's position and a bucket of its n-grams, in order, as often as they count.
 
     With ``numbers``, only the buckets of features count, and are given by their feature's number.
     """
@@ -132,7 +151,9 @@ def _occurrences(
                 at, bucket = at[known], bucket[known]
             found.append(owner[at] | bucket)
     pairs = np.sort(np.concatenate(found))
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1) != 0)
+    _, doublings = np.frexp(np.diff(firsts, append=len(pairs)))
+    pairs = np.repeat(pairs[firsts], doublings)
     return pairs >> BUCKET_BITS, pairs & (BUCKETS - 1)
 
 
@@ -143,7 +164,7 @@ def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's toxic and clean texts have each bucket."""
+    """How often each bucket counts in a task's clean and toxic texts."""
     counts = np.zeros((BUCKETS, 2), np.int32)
     for chunk in chunks(batches):
         text, bucket = _occurrences(strings(chunk["text"]))
@@ -173,7 +194,7 @@ def _log_count_ratios(
 
 
 def _feature_lists(sample: DataFrame, buckets: np.ndarray) -> pa.Table:
-    """``toxic`` and ``features`` of the distinct rows of a sample, in the order of ``draw``."""
+    """``toxic`` and ``features`` of the rows of a sample, in the order of ``draw``."""
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _feature_numbers(buckets)
@@ -183,4 +204,4 @@ def _feature_lists(sample: DataFrame, buckets: np.ndarray) -> pa.Table:
             yield chunk.select(["draw", "toxic"]).append_column("features", lists)
 
     listed = sample.mapInArrow(list_features, "draw bigint, toxic boolean, features array<int>")
-    return listed.distinct().toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+    return listed.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
