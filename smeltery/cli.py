@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery import inputs
 from smeltery.config.specs import TableSpec, spec_named
 from smeltery.entities import DEFAULT_SOURCE, SALES
 from smeltery.errors import ConfigError, JobFailed
-from smeltery.inputs import SOURCE_SETTING, LakeInputs, save_extract
 from smeltery.metrics.customers import BASE_YEAR
 from smeltery.plans.all_layers import run_all_layers
 from smeltery.plans.bronze import load_bronze
@@ -22,12 +22,12 @@ from smeltery.plans.environment import configured_tables, prepare_environment
 from smeltery.plans.gold import publish_gold
 from smeltery.plans.runlog import SUCCESS, RunLog
 from smeltery.plans.silver import refine_silver
-from smeltery.session import build_session
-from smeltery.sources.keyed import KeyedTable, read_current
+from smeltery.plans.transformations import TRANSFORMATIONS, Cleaner, load_transformations
+from smeltery.session import applied, build_session
 from smeltery.sources.lake import Lake
 from smeltery.sources.table import TARGET_FILE_BYTES, Table
 from smeltery.streaming.live import LIVE_JOBS
-from smeltery.upkeep import exports, quarantine, sales
+from smeltery.upkeep import erasure, exports, quarantine, rollback, sales
 
 QUERY_PACKAGES = "plans config upkeep quality metrics monitoring streaming models".split()
 MEGABYTE = 1024**2
@@ -61,65 +61,90 @@ def _stored(lake: Lake, qualified_name: str) -> Table:
 
 
 def _logged(lake: Lake, options: Options, table: str, work: Callable[[], int | None]) -> None:
-    log = RunLog(lake, options.command.replace("-", "_"), options.env)
+    log = RunLog(lake, options.command.replace("-", "_"), options.env, options.run_id)
     with log.stage(f"processing_{table}", table=table):
         rows = work()
     log.log_run(SUCCESS, rows, {"table": table})
 
 
+def _sales_cleaner(lake: Lake, options: Options) -> Cleaner:
+    return Cleaner.of(spec_named(_specs(lake, options), SALES.name), options.transformations)
+
+
+def _given(options: Options, *names: str) -> dict[str, object]:
+    """The run id and some more options, as keyword arguments of the same names."""
+    return {name: getattr(options, name) for name in ("run_id", *names)}
+
+
 def prepare(lake: Lake, options: Options) -> None:
     """Create the layers and load the configuration files."""
-    prepare_environment(lake, options.config or lake.config_folder, options.env)
+    prepare_environment(lake, options.config or lake.config_folder, options.env, **_given(options))
 
 
 def bronze(lake: Lake, options: Options) -> None:
     """Append the newly landed CSV files to the bronze tables."""
-    load_bronze(lake, _specs(lake, options), options.env, options.load_time, options.types)
+    settings = _given(options, "load_time", "types")
+    load_bronze(lake, _specs(lake, options), options.env, folder=options.raw_folder, **settings)
 
 
 def silver(lake: Lake, options: Options) -> None:
     """Clean every configured table, and replace its silver and quarantine tables."""
-    refine_silver(lake, _specs(lake, options), options.env, resume=options.resume)
+    settings = _given(options, "resume", "transformations")
+    refine_silver(lake, _specs(lake, options), options.env, **settings)
 
 
 def gold(lake: Lake, options: Options) -> None:
     """Replace the four gold tables."""
-    publish_gold(lake, _specs(lake, options), options.env, options.base_year)
+    publish_gold(lake, _specs(lake, options), options.env, **_given(options, "base_year"))
 
 
 def run_all(lake: Lake, options: Options) -> None:
     """Run prepare, bronze, silver and gold in turn."""
-    run_all_layers(
-        lake,
-        options.config or lake.config_folder,
-        options.source,
-        options.env,
-        load_time=options.load_time,
-        types=options.types,
-        resume=options.resume,
-        base_year=options.base_year,
-    )
+    names = "raw_folder", "load_time", "types", "resume", "transformations", "base_year"
+    folder = options.config or lake.config_folder
+    run_all_layers(lake, folder, options.source, options.env, **_given(options, *names))
 
 
 def refresh(lake: Lake, options: Options) -> None:
     """Update gold.monthly_metrics from the new sales loads alone."""
-    spec = spec_named(_specs(lake, options), SALES.name)
-    refresher = sales.MonthlyRefresh.within(lake, spec.key_formats)
-    _logged(lake, options, spec.name, lambda: refresher.run(spec.bronze(lake).read()))
+
+    def work() -> int:
+        cleaner = _sales_cleaner(lake, options)
+        return sales.MonthlyRefresh.within(lake, cleaner).run(cleaner.spec.bronze(lake).read())
+
+    _logged(lake, options, SALES.name, work)
 
 
 def merge_orders(lake: Lake, options: Options) -> None:
     """Merge the new sales loads into silver.orders, which keeps one row per order."""
-    spec = spec_named(_specs(lake, options), SALES.name)
-    orders = KeyedTable(lake.table("silver", "orders"), [SALES.key])
-    loads = spec.bronze(lake).read()
-    _logged(lake, options, spec.name, lambda: sales.merge_orders(orders, loads, spec.key_formats))
+
+    def work() -> int:
+        cleaner, orders = _sales_cleaner(lake, options), sales.orders_table(lake)
+        return sales.merge_orders(orders, cleaner.spec.bronze(lake).read(), cleaner)
+
+    _logged(lake, options, SALES.name, work)
+
+
+def withdraw(lake: Lake, options: Options) -> None:
+    """Delete a configured table's loads of a period from bronze, and correct the later layers."""
+    loads = options.table, options.start, options.end
+    settings = _given(options, "transformations", "base_year")
+    rollback.withdraw_loads(lake, _specs(lake, options), *loads, options.env, **settings)
+
+
+def erase(lake: Lake, options: Options) -> None:
+    """Forget the customers in config.erasure_requests; print the old folders that still hold them."""
+    specs, requests = _specs(lake, options), inputs.erasure_requests(lake).read()
+    settings = _given(options, "base_year")
+    for folder in erasure.erase_customers(lake, specs, requests, options.env, **settings):
+        print(folder)
 
 
 def sync_export(lake: Lake, options: Options) -> None:
     """Make silver.<table>_snapshot equal to a configured table's newest full export."""
     spec = spec_named(_specs(lake, options), options.table)
-    target, loads = lake.table("silver", f"{spec.name}_snapshot"), spec.bronze(lake).read()
+    target = lake.table("silver", f"{spec.name}_snapshot")
+    loads = spec.mark_optional(spec.bronze(lake).read())
 
     def sync() -> int:
         if spec.primary_key is None:
@@ -140,10 +165,14 @@ def replay_quarantine(lake: Lake, options: Options) -> None:
 
 def stream(lake: Lake, options: Options) -> None:
     """Run a streaming job until it has caught up, or with --every until it is stopped."""
-    job = LIVE_JOBS[options.job](lake, _specs(lake, options))
     checkpoint = f"{lake.root}/checkpoints/{options.source}_{options.job}"
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    _logged(lake, options, options.job, lambda: job.start(checkpoint, **trigger).awaitTermination())
+
+    def work() -> None:
+        job = LIVE_JOBS[options.job](lake, _specs(lake, options), options.transformations)
+        job.start(checkpoint, **trigger).awaitTermination()
+
+    _logged(lake, options, options.job, work)
 
 
 def compact(lake: Lake, options: Options) -> None:
@@ -160,13 +189,18 @@ def superseded(lake: Lake, options: Options) -> None:
 
 def show(lake: Lake, options: Options) -> None:
     """Print the first rows of a table."""
-    read_current(_stored(lake, options.table)).show(options.rows, truncate=False)
+    _stored(lake, options.table).read().show(options.rows, truncate=False)
 
 
 def query(lake: Lake, options: Options) -> None:
     """Run a query on a lake or an extract, and print its first rows or save them all."""
-    lake.spark.conf.set(SOURCE_SETTING, options.source)
-    result = all_queries()[options.name](lake.spark, lake.root)
+    settings = {
+        inputs.SOURCE_SETTING: options.source,
+        inputs.CATALOG_SETTING: options.catalog or "",
+        inputs.PREFIX_SETTING: options.schema_prefix,
+    }
+    with applied(lake.spark, settings):
+        result = all_queries()[options.name](lake.spark, lake.root)
     if options.publish:
         _stored(lake, options.publish).overwrite(result)
     elif options.out:
@@ -177,7 +211,7 @@ def query(lake: Lake, options: Options) -> None:
 
 def extract(lake: Lake, options: Options) -> None:
     """Copy the lake's inputs and logs into an extract, on which any job can be tried out."""
-    save_extract(LakeInputs(lake, options.source), options.folder)
+    inputs.save_extract(inputs.LakeInputs(lake, options.source), options.folder)
 
 
 def _column_types(text: str) -> dict[str, str]:
@@ -188,9 +222,16 @@ _ARGUMENTS = {
     "root": {"help": "the lake's root folder"},
     "--env": {"default": "dev", "help": "the environment named in the logs"},
     "--source": {"default": DEFAULT_SOURCE, "help": "the configured source to work on"},
-    "--catalog": {"help": "keep the tables visible to SQL in this catalog"},
+    "--catalog": {"help": "keep the tables in this catalog, not in folders under the root"},
+    "--run-id": {"help": "the id under which to log (default: a fresh one)"},
     "--schema-prefix": {"default": "", "help": "put before the schema names in the catalog"},
     "--config": {"help": "the folder of YAML files (default: ROOT/conf)"},
+    "--raw-folder": {"help": "where to look for new files (default: ROOT/raw)"},
+    "--transformations": {
+        "type": load_transformations,
+        "default": TRANSFORMATIONS,
+        "help": "a module or .py file with transformations of your own",
+    },
     "--load-time": {"help": "as 'YYYY-MM-DD hh:mm:ss' (default: now, in UTC)"},
     "--types": {"type": _column_types, "help": "of new columns, as 'revenue=double,zip=string'"},
     "--resume": {"action": "store_true", "help": "pass over silver tables that are up to date"},
@@ -201,22 +242,27 @@ _ARGUMENTS = {
     "--out": {"help": "a new folder for the whole result, as Parquet"},
     "--publish": {"help": "the table, as SCHEMA.NAME, to replace by the result"},
     "table": {"help": "a stored table as SCHEMA.NAME, or a configured one by its name"},
+    "start": {"help": "the first load time, or day, to withdraw"},
+    "end": {"help": "the first load time, or day, to keep again"},
     "folder": {"help": "a folder that holds no extract yet"},
     "job": {"choices": list(LIVE_JOBS)},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
 }
-_COMMON = ("root", "--env", "--source", "--catalog", "--schema-prefix")
+_COMMON = ("root", "--env", "--source", "--catalog", "--schema-prefix", "--run-id")
+_LOADING = ("--raw-folder", "--load-time", "--types")
 _COMMANDS = {
     prepare: ("--config",),
-    bronze: ("--load-time", "--types"),
-    silver: ("--resume",),
+    bronze: _LOADING,
+    silver: ("--resume", "--transformations"),
     gold: ("--base-year",),
-    run_all: ("--config", "--load-time", "--types", "--resume", "--base-year"),
-    refresh: (),
-    merge_orders: (),
+    run_all: ("--config", *_LOADING, "--resume", "--transformations", "--base-year"),
+    refresh: ("--transformations",),
+    merge_orders: ("--transformations",),
+    withdraw: ("table", "start", "end", "--transformations", "--base-year"),
+    erase: ("--base-year",),
     sync_export: ("table",),
     replay_quarantine: ("table",),
-    stream: ("job", "--every"),
+    stream: ("job", "--every", "--transformations"),
     compact: ("table", "--target-mb"),
     superseded: ("table",),
     show: ("table", "--rows"),

@@ -47,9 +47,17 @@ def _outliner() -> Callable[[Column], Column]:
     if yaml is None:
         raise ImportError("Reading configuration files needs PyYAML")
 
+    def with_text_keys(value: object) -> object:
+        if isinstance(value, list):
+            return [with_text_keys(item) for item in value]
+        if not isinstance(value, dict):
+            return value
+        keys = (key if isinstance(key, str | int | float | None) else str(key) for key in value)
+        return dict(zip(keys, map(with_text_keys, value.values())))
+
     def as_text(value: object) -> str | None:
         if isinstance(value, (dict, list)):
-            return json.dumps(value, ensure_ascii=False, default=str)
+            return json.dumps(with_text_keys(value), ensure_ascii=False, default=str)
         return None if value is None else str(value)
 
     def verdict_on(sources: object) -> str:
@@ -65,18 +73,22 @@ def _outliner() -> Callable[[Column], Column]:
         return "ok"
 
     def settings_of(source: dict) -> list[dict[str, str | None]]:
-        tables = source.get("tables", [])
-        return [{str(key): as_text(value) for key, value in table.items()} for table in tables]
+        tables, known = source.get("tables", []), ("name", "table_name", *SETTINGS)
+        return [{key: as_text(table[key]) for key in known if key in table} for table in tables]
 
     def outline(text: str) -> tuple[str, list | None]:
         try:
             document = yaml.load(text, getattr(yaml, "CSafeLoader", yaml.SafeLoader))
-            sources = document.get("source") if isinstance(document, dict) else None
-            if (verdict := verdict_on(sources)) != "ok":
-                return verdict, None
-            return verdict, [(str(name), settings_of(source)) for name, source in sources.items()]
-        except (yaml.YAMLError, ValueError, TypeError, RecursionError):
+        except (yaml.YAMLError, ValueError, RecursionError):
             return "unreadable", None
+        sources = document.get("source") if isinstance(document, dict) else None
+        if (verdict := verdict_on(sources)) != "ok":
+            return verdict, None
+        try:
+            return verdict, [(str(name), settings_of(source)) for name, source in sources.items()]
+        except RecursionError:
+            # A setting that contains itself, through an alias, has no text.
+            return "bad_entry", None
 
     # Marked so that Spark does not copy the call into each filter that uses its result.
     return F.udf(outline, _OUTLINE, useArrow=True).asNondeterministic()

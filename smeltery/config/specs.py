@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.config.documents import SETTINGS
-from smeltery.entities import DEFAULT_SOURCE, Entity
+from smeltery.entities import DEFAULT_SOURCE, ENTITIES, Entity
 from smeltery.errors import ConfigError
-from smeltery.functions.columns import names_where
+from smeltery.functions.columns import OPTIONAL, data_fields, names_where, quoted
 from smeltery.functions.keys import KeyFormats
 from smeltery.sources.lake import Lake
 from smeltery.sources.table import Table
@@ -60,6 +60,25 @@ class TableSpec:
     def file_name(self) -> str:
         return f"{self.name.lower()}.csv"
 
+    @property
+    def columns(self) -> Mapping[str, str]:
+        """The given data columns with their types. Only the retail tables have any."""
+        known = [entity for entity in ENTITIES if entity.bronze_name == self.bronze_table]
+        known += [entity for entity in ENTITIES if entity.name == self.name.lower()]
+        return known[0].columns if known and self.source == DEFAULT_SOURCE else {}
+
+    def mark_optional(self, bronze: DataFrame) -> DataFrame:
+        """Mark the columns beyond the given ones, so that rows need not fill them.
+
+        In a table without given columns, all are required.
+        """
+        marked = {
+            field.name: F.col(quoted(field.name)).alias(field.name, metadata={OPTIONAL: True})
+            for field in data_fields(bronze)
+            if self.columns and field.name.lower() not in self.columns
+        }
+        return bronze.select([marked.get(name, quoted(name)) for name in bronze.columns])
+
     @property
     def has_bronze(self) -> bool:
         return self.bronze_schema is not None and self.bronze_table is not None

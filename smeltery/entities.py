@@ -12,6 +12,8 @@ FILE_NAME = "ctrl_filename"
 FILE_PATH = "ctrl_filepath"
 LOAD_TIME = "ctrl_timestamp"
 AUDIT_COLUMNS = {FILE_NAME: "string", FILE_PATH: "string", LOAD_TIME: "string"}
+# Bronze tables with inferred types also keep the text of values that do not print as written.
+SPELLINGS = "ctrl_spellings"
 
 # Default formats of the business keys. An order id starts with the digit zero, not the letter O.
 ORDER_ID = "0RD[0-9]{8}"

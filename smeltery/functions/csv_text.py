@@ -74,3 +74,13 @@ def narrowest_type(bits: Sql) -> Sql:
     """The name of the first type in a :func:`fitting_types` set, else ``string``."""
     cases = [f"WHEN ({bits} & {bit}) != 0 THEN '{name}'" for name, bit in _BITS.items()]
     return f"CASE {' '.join(cases)} ELSE 'string' END"
+
+
+def first_type(bits: int | None) -> str:
+    """:func:`narrowest_type` of a set that is known already."""
+    return next((name for name, bit in _BITS.items() if (bits or 0) & bit), "string")
+
+
+def common_types(bits: int | None, other: int | None) -> int | None:
+    """The types in both of two known sets, where None stands for a column without values."""
+    return other if bits is None else bits if other is None else bits & other

@@ -1,8 +1,7 @@
 """Exact sums of money.
 
 A sum of doubles depends on the order of its terms, and so on how Spark happened to partition the
-rows. Amounts are therefore added as whole ten-thousandths ("units") in 64-bit integers, which is
-exact up to about 900 trillion per total and cheaper than decimals. Only results are rounded.
+rows. Amounts are therefore added as decimals with ten places, and only results are rounded.
 """
 
 from __future__ import annotations
@@ -10,30 +9,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNITS_PER_WHOLE = 10_000
+# Leaves room in a 38-digit sum for ten thousand of the largest amounts.
+AMOUNT_TYPE = "decimal(34,10)"
 
 
-def units(value: Column | str) -> Column:
-    """An amount in units. Null and NaN count as zero."""
-    zero = F.lit(0.0)
-    return F.rint(F.coalesce(F.nanvl(value, zero), zero) * UNITS_PER_WHOLE).cast("bigint")
+def exact(value: Column | str) -> Column:
+    """An amount as a decimal. Null, NaN, infinity and anything from 1e24 on are none: zero."""
+    number = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(number.try_cast(AMOUNT_TYPE), F.lit(0).cast(AMOUNT_TYPE))
 
 
-def rounded(total_units: Column) -> Column:
-    """Units as a decimal amount, rounded half up to cents."""
-    return F.round(total_units.cast("decimal(19,0)") / UNITS_PER_WHOLE, 2)
+def rounded(exact_total: Column) -> Column:
+    """A decimal amount, rounded half up to cents."""
+    return F.round(exact_total, 2)
 
 
-def amount(total_units: Column) -> Column:
-    """Units as a double, rounded half up to cents. A sum over no rows gives zero."""
-    return F.coalesce(rounded(total_units).cast("double"), F.lit(0.0))
+def amount(exact_total: Column) -> Column:
+    """A decimal amount as a double, rounded half up to cents. A sum over no rows gives zero."""
+    return F.coalesce(rounded(exact_total).cast("double"), F.lit(0.0))
 
 
 def total(value: Column | str) -> Column:
     """Aggregate: the exact sum of the amounts, rounded half up to cents."""
-    return amount(F.sum(units(value)))
+    return amount(F.sum(exact(value)))
 
 
 def percent_change(current: Column, base: Column) -> Column:
     """The change from ``base`` to ``current`` in percent; null if the base is null or zero."""
     return F.try_divide((current - base) * 100, base)
+
+
+def rounded_percent_change(current: Column, base: Column) -> Column:
+    """:func:`percent_change` of two amounts in cents, rounded half up to two places.
+
+    Dividing wide decimals rounds at the sixth place already, so this divides with a remainder.
+    """
+    raised, divisor = F.abs(current - base) * 20_000 + F.abs(base), F.abs(base) * 2
+    hundredths = F.try_divide(raised - F.try_mod(raised, divisor), divisor).cast("double")
+    return hundredths / 100 * F.signum(current - base) * F.signum(base) + 0.0

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.config.documents import ENTRY_SCHEMA
 from smeltery.config.specs import TableSpec, spec_named
-from smeltery.entities import DEFAULT_SOURCE, ENTITIES, Entity
+from smeltery.entities import DEFAULT_SOURCE, ENTITIES, SPELLINGS, Entity
 from smeltery.functions.columns import select_as
 from smeltery.functions.keys import KeyFormats
 from smeltery.operators.cleaning import accepted_rows, drop_repeats, parse_dates
@@ -27,8 +27,10 @@ from smeltery.sources.lake import Lake
 from smeltery.sources.storage import literal_path
 from smeltery.sources.table import Table
 
-# Names the configured source whose tables are read from a lake.
+# These name the configured source that is read from a lake, and where in a catalog its tables are.
 SOURCE_SETTING = "spark.smeltery.source"
+CATALOG_SETTING = "spark.smeltery.catalog"
+PREFIX_SETTING = "spark.smeltery.schemaPrefix"
 
 _RUN = "run_id string, pipeline_name string, environment string, cluster_id string"
 EXTRACT_SCHEMAS = {
@@ -41,9 +43,15 @@ EXTRACT_SCHEMAS = {
     "error_events": f"""{_RUN}, ts_utc timestamp, stage string, error_type string,
         error_message string, record string, traceback string, cause_traceback string,
         context_traceback string, extra_ctx string""",
+    "erasure_requests": "customer_id string, requested_at timestamp",
 }
 
 
+def erasure_requests(lake: Lake) -> Table:
+    """The customers who have asked to be forgotten. The table is created if it is absent."""
+    return lake.table("config", "erasure_requests").create(EXTRACT_SCHEMAS["erasure_requests"])
+
+
 class Inputs(ABC):
     """Read-only access to the tables, under the names that they have in an extract."""
 
@@ -118,8 +126,9 @@ class LakeInputs(Inputs):
             "landing_lines": lambda: read_lines(lake.spark, lake.raw_folder),
             "config_files": lambda: read_documents(lake.spark, lake.config_folder),
             "config_entries": config_table(lake).read,
-            "run_log": lake.table(*runlog.RUN_LOG).read,
-            "error_events": lake.table(*runlog.ERROR_LOG).read,
+            "run_log": lambda: runlog.run_log_table(lake).read(),
+            "error_events": lambda: runlog.error_log_table(lake).read(),
+            "erasure_requests": lambda: erasure_requests(lake).read(),
         }
         return readers[name]()
 
@@ -127,7 +136,8 @@ class LakeInputs(Inputs):
         return self.table("run_log")
 
     def bronze(self, entity: Entity) -> DataFrame:
-        return self._spec(entity).bronze(self._lake).read()
+        spec = self._spec(entity)
+        return spec.mark_optional(spec.bronze(self._lake).read().drop(SPELLINGS))
 
     def key_formats(self, entity: Entity) -> KeyFormats:
         return self._spec(entity).key_formats
@@ -147,7 +157,8 @@ class LakeInputs(Inputs):
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The tables under a folder, which is the root of a lake or else an extract."""
-    lake = Lake(spark, data_dir)
+    catalog, prefix = (spark.conf.get(name, "") for name in (CATALOG_SETTING, PREFIX_SETTING))
+    lake = Lake(spark, data_dir, catalog, prefix)
     if config_table(lake).exists():
         return LakeInputs(lake, spark.conf.get(SOURCE_SETTING, DEFAULT_SOURCE))
     return Extract(spark, data_dir)

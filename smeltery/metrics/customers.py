@@ -43,10 +43,10 @@ TIERS = Tiers()
 
 
 def orders_and_spend(sales: DataFrame, *keys: str) -> DataFrame:
-    """Per key: ``order_count``, revenue in ``units``, and ``last_order_date``."""
+    """Per key: ``order_count``, ``exact_revenue`` and ``last_order_date``."""
     return sales.groupBy(*keys).agg(
         F.count_distinct("order_id").alias("order_count"),
-        F.sum(money.units("revenue")).alias("units"),
+        F.sum(money.exact("revenue")).alias("exact_revenue"),
         F.max("order_date").alias("last_order_date"),
     )
 
@@ -63,7 +63,7 @@ def lapsed_customers(
         "customer_id",
         "customer_name",
         F.col("order_count").alias("base_orders"),
-        money.amount(F.col("units")).alias("base_revenue"),
+        money.amount(F.col("exact_revenue")).alias("base_revenue"),
         "last_order_date",
     )
 
@@ -74,7 +74,7 @@ def loyalty_metrics(sales: DataFrame, customers: DataFrame, tiers: Tiers = TIERS
     return customers.join(orders_and_spend(sales, "customer_id"), "customer_id", "left").select(
         "customer_id",
         orders.alias("order_count"),
-        money.amount(F.col("units")).alias("total_spend"),
+        money.amount(F.col("exact_revenue")).alias("total_spend"),
         tiers.of(orders).alias("tier"),
     )
 
@@ -94,7 +94,7 @@ def person_loyalty(sales: DataFrame, clusters: DataFrame, tiers: Tiers = TIERS)
     people = orders.groupBy("master_id").agg(
         F.max("cluster_size").alias("account_count"),
         order_count.alias("order_count"),
-        money.amount(F.sum("units")).alias("total_spend"),
+        money.amount(F.sum("exact_revenue")).alias("total_spend"),
         tiers.of(order_count).alias("tier"),
     )
     return people.join(best, "master_id")
@@ -131,13 +131,13 @@ def tier_migration(sales: DataFrame, tiers: Tiers = TIERS) -> DataFrame:
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For the first-time buyers of each month, how many buy in each month from then on."""
     active = dated(sales).groupBy("customer_id", F.trunc("order_date", "month").alias("active"))
-    active = active.agg(F.sum(money.units("revenue")).alias("units"))
+    active = active.agg(F.sum(money.exact("revenue")).alias("exact_revenue"))
     members = active.withColumn(
         "cohort_month", F.min("active").over(Window.partitionBy("customer_id"))
     )
     months_since = F.months_between("active", "cohort_month").cast("int").alias("months_since")
     cells = members.groupBy("cohort_month", months_since).agg(
-        F.count("*").alias("active_customers"), money.amount(F.sum("units")).alias("revenue")
+        F.count("*").alias("active_customers"), money.amount(F.sum("exact_revenue")).alias("revenue")
     )
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return cells.select(
@@ -170,7 +170,7 @@ def buyer_profiles(sales: DataFrame) -> DataFrame:
         "customer_id",
         F.datediff(F.lit(latest), "last_order_date").alias("recency_days"),
         "order_count",
-        money.amount(F.col("units")).alias("total_spend"),
+        money.amount(F.col("exact_revenue")).alias("total_spend"),
     )
 
 

@@ -49,13 +49,14 @@ def abc_classes(sales: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -
     Products that net nothing or less earn no share.
     """
     totals = dated(sales).groupBy("year", "product_id").agg(*tally())
-    earners = materialize(totals).withColumn("earned", F.greatest("units", F.lit(0)))
-    ranked = running_total(earners, ["year"], ["units"], "earned", value_band("units"))
-    ahead = F.try_divide(F.col("total") - F.col("running"), F.col("total"))
+    earners = materialize(totals).withColumn("earned", F.greatest("exact_revenue", F.lit(0)))
+    bands = value_band("exact_revenue")
+    ranked = running_total(earners, ["year"], ["exact_revenue"], "earned", bands)
+    ahead = F.try_divide(F.col("total") - F.col("running"), F.col("total").cast("double"))
     return ranked.select(
         "year",
         "product_id",
-        money.amount(F.col("units")).alias("revenue"),
+        money.amount(F.col("exact_revenue")).alias("revenue"),
         ahead.alias("share_ahead"),
         F.when(ahead < a_share, "A").when(ahead < b_share, "B").otherwise("C").alias("abc_class"),
     )
@@ -69,8 +70,8 @@ def price_realisation(sales: DataFrame, product_loads: DataFrame) -> DataFrame:
     days = dated(sales).groupBy("product_id", "order_date")
     days = days.agg(*tally(), F.sum("quantity").alias("quantity"))
     priced = as_of(days, product_loads, "product_id", "order_date", ["list_price", "category"])
-    revenue = money.amount(F.sum("units"))
-    list_value = money.amount(F.sum(money.units("list_price") * F.col("quantity")))
+    revenue = money.amount(F.sum("exact_revenue"))
+    list_value = money.amount(F.sum(money.exact("list_price") * F.col("quantity")))
     months = dated(priced).fillna(UNKNOWN, "category").groupBy("year", "month", "category")
     return months.agg(
         F.sum("quantity").alias("quantity"),

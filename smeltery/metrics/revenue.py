@@ -30,8 +30,8 @@ def in_years(first: int, last: int) -> Column:
 
 
 def tally() -> list[Column]:
-    """Aggregates that can be added up further: ``sale_count``, and the revenue in ``units``."""
-    return [F.count("*").alias("sale_count"), F.sum(money.units("revenue")).alias("units")]
+    """Aggregates that can be added up further: ``sale_count``, and the ``exact_revenue``."""
+    return [F.count("*").alias("sale_count"), F.sum(money.exact("revenue")).alias("exact_revenue")]
 
 
 def monthly_totals(sales: DataFrame, *keys: str) -> DataFrame:
@@ -61,14 +61,14 @@ def with_growth(totals: DataFrame) -> DataFrame:
     A month is compared with the nearest earlier month that has sales. The window holds one row per
     month, so a single task is right for it.
     """
-    revenue = money.rounded(F.col("units"))
+    revenue = money.rounded(F.col("exact_revenue"))
     previous = F.lag(revenue).over(Window.orderBy("year", "month"))
     return totals.select(
         "year",
         "month",
         revenue.cast("double").alias("monthly_revenue"),
         previous.cast("double").alias("prev_month_revenue"),
-        F.round(money.percent_change(revenue, previous), 2).cast("double").alias("mom_growth_rate"),
+        money.rounded_percent_change(revenue, previous).alias("mom_growth_rate"),
     )
 
 
@@ -86,8 +86,8 @@ def restatements(first_arrivals: DataFrame) -> DataFrame:
         "month",
         LOAD_TIME,
         F.col("sale_count").alias("sales_added"),
-        money.amount(F.col("units")).alias("revenue_added"),
-        money.amount(F.sum("units").over(so_far)).alias("revenue_to_date"),
+        money.amount(F.col("exact_revenue")).alias("revenue_added"),
+        money.amount(F.sum("exact_revenue").over(so_far)).alias("revenue_to_date"),
     )
 
 
@@ -95,7 +95,7 @@ def _customer_summary() -> list[Column]:
     return [
         F.sum("sale_count").alias("sale_count"),
         F.count_distinct("customer_id").alias("customer_count"),
-        money.amount(F.sum("units")).alias("revenue"),
+        money.amount(F.sum("exact_revenue")).alias("revenue"),
     ]
 
 

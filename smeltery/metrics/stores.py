@@ -10,16 +10,16 @@ from smeltery.functions.dates import month_number
 from smeltery.metrics.customers import BASE_YEAR, orders_and_spend
 from smeltery.metrics.revenue import dated, tally
 from smeltery.operators.joins import lookup
-from smeltery.operators.ordered import running_total, value_band
 from smeltery.sources.scratch import materialize
 
 
 def store_metrics(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue, orders, average order value and revenue rank of every listed store.
 
-    A store without sales shows zeros. Stores with equal revenue share a rank.
+    A store without sales shows zeros. Stores with equal revenue share a rank. Ranking sees one row
+    per store, so a single task is right for it.
     """
-    revenue, orders = money.amount(F.col("units")), F.coalesce("order_count", F.lit(0))
+    revenue, orders = money.amount(F.col("exact_revenue")), F.coalesce("order_count", F.lit(0))
     totals = stores.join(orders_and_spend(sales, "store_id"), "store_id", "left").select(
         "store_id",
         "store_name",
@@ -27,10 +27,7 @@ def store_metrics(sales: DataFrame, stores: DataFrame) -> DataFrame:
         orders.alias("order_count"),
         F.coalesce(F.try_divide(revenue, orders), F.lit(0.0)).alias("avg_order_value"),
     )
-    counted = materialize(totals).withColumn("stores", F.lit(1))
-    ranked = running_total(counted, [], ["total_revenue"], "stores", value_band("total_revenue"))
-    rank = (F.col("total") - F.col("running") + 1).cast("int")
-    return ranked.select(*totals.columns, rank.alias("revenue_rank"))
+    return totals.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.desc("total_revenue"))))
 
 
 def monthly_growth(sales: DataFrame) -> DataFrame:
@@ -63,12 +60,12 @@ def daily_trend(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     days = grid.withColumn("listed", F.lit(True)).join(sold, ["store_id", "calendar_date"], "full")
 
     def revenue(frame: WindowSpec) -> Column:
-        return money.amount(F.sum("units").over(frame))
+        return money.amount(F.sum("exact_revenue").over(frame))
 
     by_day = Window.partitionBy("store_id").orderBy(F.unix_date("calendar_date"))
     this_year = by_day.partitionBy("store_id", F.year("calendar_date"))
     totals = {
-        "revenue": money.amount(F.col("units")),
+        "revenue": money.amount(F.col("exact_revenue")),
         "revenue_7d": revenue(by_day.rangeBetween(-6, 0)),
         "revenue_28d": revenue(by_day.rangeBetween(-27, 0)),
         "revenue_ytd": revenue(this_year),
@@ -96,8 +93,8 @@ def revenue_bridge(sales: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     year = F.col("year")
     buyers = dated(sales).where(year <= base_year + 1).groupBy("store_id", "customer_id")
     buyers = buyers.agg(
-        F.sum(F.when(year == base_year, money.units("revenue"))).alias("base"),
-        F.sum(F.when(year == base_year + 1, money.units("revenue"))).alias("next"),
+        F.sum(F.when(year == base_year, money.exact("revenue"))).alias("base"),
+        F.sum(F.when(year == base_year + 1, money.exact("revenue"))).alias("next"),
         F.min(year).alias("first_year"),
     )
     in_base, in_next = F.col("base").isNotNull(), F.col("next").isNotNull()

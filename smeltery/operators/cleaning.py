@@ -9,12 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType, TimestampType
 
-from smeltery.entities import FILE_NAME, FILE_PATH, LOAD_TIME
+from smeltery.entities import FILE_NAME, FILE_PATH, LOAD_TIME, SPELLINGS
 from smeltery.functions.columns import Sql, all_of, is_filled, quoted, required_fields, row_of
 from smeltery.functions.dates import DATE_FORMATS, is_date_name, parse_date
-from smeltery.functions.keys import KeyFormats, failed_columns, keys_are_valid
+from smeltery.functions.keys import (
+    KeyFormats,
+    failed_columns,
+    keys_are_valid,
+    matches_wholly,
+    repair_key,
+    tested,
+)
 
 FAILED_COLUMNS = "failed_columns"
+# The mark of a quarantine table whose mistyped keys have been repaired.
+REPLAYED = "replayed"
+
+_BRONZE_ONLY = FILE_NAME, FILE_PATH, SPELLINGS
 
 
 class Validated(NamedTuple):
@@ -75,21 +86,24 @@ def drop_repeats(
     identity = rows.columns if whole_row else [field.name for field in required_fields(rows)]
     carried = sorted(set(rows.columns) - set(identity), key=lambda name: (name != LOAD_TIME, name))
     pick = {"first": "min", "last": "max"}[keep]
-    values = {name: f"{pick}({row_of(carried)}).{quoted(name)}" for name in carried}
-    if carried == [LOAD_TIME]:
+    copies = "count(*) AS _copies"
+    groups = rows
+    if LOAD_TIME in carried:
         # A fixed-width buffer lets Spark aggregate by hashing; with text it would sort every row.
-        values[LOAD_TIME] = f"string({pick}(CAST({LOAD_TIME} AS timestamp_ntz)))"
-    groups = rows.groupBy(*map(quoted, identity)).agg(
-        *[_as(rows.schema[name], value) for name, value in values.items()],
-        F.expr("count(*) AS _copies"),
-    )
+        time = F.expr(f"string({pick}(CAST({LOAD_TIME} AS timestamp_ntz))) AS {LOAD_TIME}")
+        groups = rows.groupBy(*map(quoted, rows.drop(LOAD_TIME).columns)).agg(time, F.expr(copies))
+        copies = "sum(_copies) AS _copies"
+    if carried != [LOAD_TIME]:
+        variant = f"{pick}({row_of(carried)})"
+        chosen = [_as(rows.schema[name], f"{variant}.{quoted(name)}") for name in carried]
+        groups = groups.groupBy(*map(quoted, identity)).agg(*chosen, F.expr(copies))
     counts = [f"_copies AS {quoted(count_as)}"] if count_as else []
     return groups.selectExpr(*map(quoted, rows.columns), *counts)
 
 
 def standardise(bronze: DataFrame) -> DataFrame:
     """The rules that look at one row at a time: drop incomplete rows, then read the dates."""
-    return parse_dates(drop_incomplete(bronze.drop(FILE_NAME, FILE_PATH)))
+    return parse_dates(drop_incomplete(bronze.drop(*_BRONZE_ONLY)))
 
 
 def common_rules(bronze: DataFrame) -> DataFrame:
@@ -105,13 +119,38 @@ def validate_keys(rows: DataFrame, formats: KeyFormats) -> Validated:
 
 
 def clean(bronze: DataFrame, formats: KeyFormats) -> Validated:
-    """The standard transformation from bronze: the common rules, then the key test."""
+    """The common rules and then the key test, with each side as a plan of its own."""
     return validate_keys(common_rules(bronze), formats)
 
 
+def checked_rows(bronze: DataFrame, formats: KeyFormats) -> DataFrame:
+    """The standard transformation: both sides of :func:`clean`, told apart by ``failed_columns``."""
+    failed = F.nullif(F.expr(failed_columns(formats)), F.lit(""))
+    return common_rules(bronze).withColumn(FAILED_COLUMNS, failed)
+
+
+def split_checked(checked: DataFrame) -> Validated:
+    passes = F.col(FAILED_COLUMNS).isNull()
+    return Validated(checked.where(passes).drop(FAILED_COLUMNS), checked.where(~passes))
+
+
+def is_curable(formats: KeyFormats) -> Sql:
+    """Whether all keys are well formed once their typing slips are repaired."""
+    patterns = tested(formats).items()
+    return all_of(matches_wholly(repair_key(quoted(name)), form) for name, form in patterns)
+
+
+def with_repaired_keys(rows: DataFrame, formats: KeyFormats) -> DataFrame:
+    """Repair the keys of the rows that fail the key test and would then pass it."""
+    cured = f"NOT {keys_are_valid(formats)} AND {is_curable(formats)}"
+    texts = [name for name in tested(formats) if rows.schema[name].dataType == StringType()]
+    repairs = {name: f"if({cured}, {repair_key(quoted(name))}, {quoted(name)})" for name in texts}
+    return rows.withColumns({name: F.expr(repair) for name, repair in repairs.items()})
+
+
 def accepted_rows(bronze: DataFrame, formats: KeyFormats) -> DataFrame:
     """The complete rows with well-formed keys, every copy included, and dates still as text."""
-    return drop_incomplete(bronze.drop(FILE_NAME, FILE_PATH)).where(keys_are_valid(formats))
+    return drop_incomplete(bronze.drop(*_BRONZE_ONLY)).where(keys_are_valid(formats))
 
 
 def usable_rows(bronze: DataFrame, formats: KeyFormats) -> DataFrame:

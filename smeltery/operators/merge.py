@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from smeltery.errors import DuplicateKeys
 from smeltery.functions.columns import quoted, row_of
 from smeltery.sources.keyed import KeyedTable
-from smeltery.sources.scratch import materialize, staged
+from smeltery.sources.scratch import materialize
 from smeltery.sources.table import Marks, Table
 
-# A delivery with more rows than this share of a table rewrites all of it.
-REWRITE_FROM_SHARE = 0.2
-
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have more than one row, with their ``row_count``."""
@@ -68,12 +65,16 @@ def plan_full_sync(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 def full_sync(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update, insert and delete until the table equals the source, and return those actions.
 
-    All of them take effect or none does. If there is nothing to do, the table is not written.
+    All of them take effect or none does. If there is nothing to do, or the source is empty, the
+    table is not written.
     """
     version = table.version()
-    with staged(source) as fixed_source:
-        actions = materialize(plan_full_sync(table.read(version), fixed_source, keys))
-    if not actions.where(F.col("action") != "unchanged").isEmpty():
+    actions = materialize(compare_snapshots(table.read(version), source, keys))
+    kinds = {kind for (kind,) in actions.select("action").distinct().collect()}
+    if kinds <= {"delete"}:
+        return no_changes(table.read(version), keys)
+    require_unique(actions.where(F.col("action") != "delete"), keys)
+    if kinds != {"unchanged"}:
         survivors = actions.where(F.col("action") != "delete").select("new.*")
         table.overwrite(survivors, based_on=version)
     return actions
@@ -84,19 +85,13 @@ def merge_into(
     incoming: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
     marks: Marks | None = None,
-) -> int:
-    """Merge rows into a table of one row per key, and return the number of rows written.
+) -> None:
+    """Merge rows into a table of one row per key, rewriting only the partitions that they touch.
 
-    ``reduce`` turns any rows into one row per key with the same columns. A small delivery rewrites
-    only its own keys. A large one is cheaper to reduce together with the whole table.
+    ``reduce`` turns any rows into one row per key with the same columns.
     """
-    if target.is_empty():
-        return target.overwrite(reduce(incoming), marks)
 
     def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
         return reduce(stored.unionByName(new, allowMissingColumns=True))
 
-    if incoming.count() > REWRITE_FROM_SHARE * target.table.read().count():
-        return target.overwrite(merged(target.read(), incoming), marks)
-    with staged(incoming) as few:
-        return target.upsert(merged(target.read(among=few), few), marks)
+    target.create(reduce(incoming).schema).merge(incoming, merged, marks)

@@ -8,7 +8,9 @@ from smeltery.metrics.customers import BASE_YEAR
 from smeltery.plans.bronze import load_bronze
 from smeltery.plans.environment import configured_tables, prepare_environment
 from smeltery.plans.gold import publish_gold
+from smeltery.plans.runlog import new_run_id
 from smeltery.plans.silver import refine_silver
+from smeltery.plans.transformations import TRANSFORMATIONS, Transformations
 from smeltery.sources.lake import Lake
 
 
@@ -18,18 +20,25 @@ def run_all_layers(
     source: str,
     environment: str,
     *,
+    raw_folder: str | None = None,
     load_time: str | None = None,
     types: Mapping[str, str] | None = None,
     resume: bool = False,
+    transformations: Transformations = TRANSFORMATIONS,
     base_year: int = BASE_YEAR,
+    run_id: str | None = None,
 ) -> None:
     """Load the configuration, then take one source from its landed files to the gold tables.
 
-    The first job that fails raises ``JobFailed``, and later ones do not start. It is safe to run
-    again, since no file is loaded twice and every later table is replaced.
+    All four jobs log under one ``run_id``, a fresh one unless it is given. The first that fails
+    raises ``JobFailed``, and later ones do not start. It is safe to run again, since no file is
+    loaded twice and every later table is replaced.
     """
-    prepare_environment(lake, config_folder, environment)
+    run_id = run_id or new_run_id()
+    prepare_environment(lake, config_folder, environment, run_id=run_id)
     specs = configured_tables(lake, source)
-    load_bronze(lake, specs, environment, load_time, types)
-    refine_silver(lake, specs, environment, resume=resume)
-    publish_gold(lake, specs, environment, base_year)
+    load_bronze(lake, specs, environment, load_time, types, folder=raw_folder, run_id=run_id)
+    refine_silver(
+        lake, specs, environment, resume=resume, transformations=transformations, run_id=run_id
+    )
+    publish_gold(lake, specs, environment, base_year, run_id=run_id)

@@ -2,62 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.config.specs import TableSpec
-from smeltery.entities import AUDIT_COLUMNS, FILE_NAME, FILE_PATH, LOAD_TIME, ddl
-from smeltery.functions.columns import OPTIONAL, quoted
-from smeltery.functions.dates import is_date_name
+from smeltery.entities import AUDIT_COLUMNS, FILE_NAME, FILE_PATH, LOAD_TIME, SPELLINGS, ddl
+from smeltery.functions import csv_text
+from smeltery.functions.columns import literal, quoted
 from smeltery.plans.runlog import SUCCESS, RunLog
 from smeltery.session import concurrently
 from smeltery.sources.csv_files import CsvFiles, open_csv_files
 from smeltery.sources.files import file_name, list_files
 from smeltery.sources.lake import Lake
-from smeltery.sources.table import Table, Version
+from smeltery.sources.table import Version
 
 LOAD_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 FILES_PER_BATCH = 20_000
 
 # A file that is replaced in place is a new file.
 _FILE_IDENTITY = ["location", "modified_at", "bytes"]
-_LEDGER_SCHEMA = """file_path string, location string, modified_at timestamp, bytes bigint,
+_LEDGER_SCHEMA = """file_path string, location string, modified_at bigint, bytes bigint,
     batch bigint, load_time string"""
 
+Entry = Mapping[str, str | int]
 
-def read_for_bronze(
-    table: Table, files: CsvFiles, load_time: str, declared: Mapping[str, str]
-) -> DataFrame:
-    """Every data line of the files as a row for a bronze table, with its audit columns.
 
-    Stored columns keep their type. A new column has its ``declared`` type, or else the narrowest
-    that fits its values; but dates stay text, since the next file may spell them differently.
+def with_types(texts: DataFrame, types: Mapping[str, str], inferred: Collection[str]) -> DataFrame:
+    """Turn the columns of text that ``types`` names into values.
 
-    The columns that most files of the first load have are required. Any other is optional: its
-    absence from some files must not make their rows incomplete.
+    An ``inferred`` type may have to widen later, up to text. So where a value does not print as it
+    was written, such as ``007``, its text is kept in the JSON object ``ctrl_spellings``.
     """
-    stored = [field for field in table.version().schema if field.name not in AUDIT_COLUMNS]
-    known = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    new = {name: count for name, count in files.columns().items() if name not in known}
-    new_types = {
-        name: "string" if is_date_name(name) and kind == "date" else kind
-        for name, kind in files.infer_types(list(new), declared).items()
-    }
-    most = max(new.values(), default=0)
-    optional = {name: bool(known) or 2 * count <= most for name, count in new.items()}
-    return files.read({**known, **new_types}).select(
-        *map(quoted, known),
-        *[F.col(quoted(name)).alias(name, metadata={OPTIONAL: optional[name]}) for name in new],
-        file_name(FILE_PATH).alias(FILE_NAME),
-        FILE_PATH,
-        F.lit(load_time).alias(LOAD_TIME),
-    )
+    values = {name: csv_text.typed(quoted(name), kind) for name, kind in types.items()}
+    selection = [f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in texts.columns]
+    if inferred:
+        unusual = ", ".join(
+            f"{literal(name)}, if(string({values[name]}) != {quoted(name)}, {quoted(name)}, NULL)"
+            for name in sorted(inferred)
+        )
+        selection.append(f"nullif(to_json(named_struct({unusual})), '{{}}') AS {SPELLINGS}")
+    return texts.selectExpr(*selection)
+
+
+def as_written(stored: DataFrame, inferred: Collection[str]) -> DataFrame:
+    """Undo :func:`with_types` for the ``inferred`` columns."""
+    kept = F.from_json(SPELLINGS, "map<string, string>")
+    texts = {name: F.coalesce(kept[name], F.col(quoted(name)).cast("string")) for name in inferred}
+    return stored.withColumns(texts).drop(SPELLINGS)
 
 
 @dataclass(frozen=True)
@@ -75,6 +74,11 @@ class BronzeLoader:
     Files are taken in numbered batches. A batch is first entered in a ledger, and its rows are then
     published together with its number. After a stop at any point, a ledger that is ahead of the
     table names exactly the files to read again. Of two loaders at once, the slower one fails.
+
+    A column has the type that the table was made with, that ``types`` declares, or that the retail
+    model gives it; values that do not fit are null. Any other column has the narrowest type that
+    fits all its values so far, and is widened when a later file needs that. So no such value is
+    lost, and the table is the same however the files are ordered and batched.
     """
 
     def __init__(
@@ -88,47 +92,73 @@ class BronzeLoader:
         ledger_name = f"files_{spec.bronze_schema}_{spec.bronze_table}"
         self.ledger = lake.table("log", ledger_name).create(_LEDGER_SCHEMA)
         self._file_name = spec.file_name
-        self._types = types or {}
+        self._declared = {**spec.columns, **(types or {})}
         self._files_per_batch = files_per_batch
+        self._marks_follow_rows = bool(lake.catalog)
 
     def load(self, landed: DataFrame, load_time: str | None = None) -> Loaded:
         """Load the table's new files among ``landed``, a listing as ``list_files`` gives it."""
         moment = datetime.strptime(load_time, LOAD_TIME_FORMAT) if load_time else datetime.now(UTC)
-        own_files = landed.where(file_name("file_path") == self._file_name)
-        columns_before = self.table.version().schema.names
-        paths, rows, more = set(), 0, True
-        while more:
-            table, ledger = self.table.version(), self.ledger.version()
-            if _last_batch(ledger) > _last_batch(table):
-                unfinished = F.col("batch") == _last_batch(ledger)
-                entries = self.ledger.read(ledger).where(unfinished).collect()
-            else:
-                entries = self._enter_batch(own_files, moment.strftime(LOAD_TIME_FORMAT), ledger)
-                more = len(entries) == self._files_per_batch
-            if entries:
-                rows += self._append(entries, table)
-                paths.update(entry.file_path for entry in entries)
-        return Loaded(len(paths), rows, self.table.version().schema.names[len(columns_before) :])
-
-    def _append(self, entries: Sequence[Row], table: Version) -> int:
-        with open_csv_files(self.table.spark, [entry.location for entry in entries]) as files:
-            rows = read_for_bronze(self.table, files, entries[0].load_time, self._types)
-            return self.table.append(rows, {"batch": entries[0].batch}, based_on=table)
-
-    def _enter_batch(self, landed: DataFrame, load_time: str, ledger: Version) -> list[Row]:
-        batch = _last_batch(ledger) + 1
+        columns_before = {*self.table.version().schema.names, SPELLINGS}
+        paths, rows = set(), 0
+        for entries, base in self._batches(landed, moment.strftime(LOAD_TIME_FORMAT)):
+            locations = [entry["location"] for entry in entries]
+            with open_csv_files(self.table.spark, locations) as files:
+                rows += self._append(files, entries[0], base)
+            paths.update(entry["file_path"] for entry in entries)
+        added = [name for name in self.table.version().schema.names if name not in columns_before]
+        return Loaded(len(paths), rows, added)
+
+    def _batches(self, landed: DataFrame, load_time: str) -> Iterator[tuple[list[Entry], Version]]:
+        """The ledger entries of each batch to load, with the table's state before it."""
+        table, ledger = self.table.version(), self.ledger.version()
         seen = self.ledger.read(ledger)
-        unseen = landed.join(seen, _FILE_IDENTITY, "anti") if batch > 1 else landed
-        chosen: pa.Table = (
-            unseen.orderBy("modified_at", "location")
-            .limit(self._files_per_batch)
-            .withColumns({"batch": F.lit(batch).cast("bigint"), "load_time": F.lit(load_time)})
-            .toArrow()
-        )
-        if chosen.num_rows:
-            entries = self.ledger.spark.createDataFrame(chosen).coalesce(1)
-            self.ledger.append(entries, {"batch": batch}, based_on=ledger)
-        return [Row(**entry) for entry in chosen.to_pylist()]
+        if _last_batch(ledger) > _last_batch(table):
+            unfinished = seen.where(F.col("batch") == _last_batch(ledger))
+            if self._marks_follow_rows and self._has_rows_of(unfinished):
+                self.table.append(self.table.read().limit(0), {"batch": _last_batch(ledger)})
+            else:
+                yield unfinished.toArrow().to_pylist(), table
+
+        own = landed.where(file_name("file_path") == self._file_name)
+        unseen = own.join(seen, _FILE_IDENTITY, "anti") if _last_batch(ledger) else own
+        # The listing is compared with the ledger once, and then fetched a part at a time.
+        files = (row.asDict() for row in unseen.hint("rebalance").toLocalIterator())
+        while chosen := list(islice(files, self._files_per_batch)):
+            marks = {"batch": _last_batch(ledger) + 1}
+            entries = [{**file, **marks, "load_time": load_time} for file in chosen]
+            table = self.table.version()
+            listed = self.ledger.spark.createDataFrame(pa.Table.from_pylist(entries)).coalesce(1)
+            self.ledger.append(listed, marks, based_on=ledger)
+            ledger = self.ledger.version()
+            yield entries, table
+
+    def _has_rows_of(self, entries: DataFrame) -> bool:
+        stamps = entries.selectExpr(f"file_path AS {FILE_PATH}", f"load_time AS {LOAD_TIME}")
+        return not self.table.read().join(stamps, [FILE_PATH, LOAD_TIME], "semi").isEmpty()
+
+    def _append(self, files: CsvFiles, entry: Entry, base: Version) -> int:
+        stored = {
+            column.name.lower(): column.dataType.simpleString()
+            for column in base.schema
+            if column.name not in (*AUDIT_COLUMNS, SPELLINGS)
+        }
+        new = {name: self._declared.get(name) for name in files.columns() if name not in stored}
+        fitted = json.loads(base.marks.get("fitting_types", "{}"))
+        found = files.fitting_types([*fitted, *(name for name in new if not new[name])])
+        fits = {name: csv_text.common_types(fitted.get(name), found[name]) for name in found}
+        inferred = {name: csv_text.first_type(fits[name]) for name in fits}
+
+        if any(inferred[name] != stored[name] for name in fitted):
+            texts = as_written(self.table.read(base), fitted)
+            widened = with_types(texts, {name: inferred[name] for name in fitted}, fitted)
+            self.table.overwrite(widened, based_on=base)
+            base = self.table.version()
+        types = {**stored, **new, **inferred}
+        audit = {FILE_NAME: file_name(FILE_PATH), LOAD_TIME: F.lit(entry["load_time"])}
+        rows = with_types(files.texts(list(types)), types, inferred).withColumns(audit)
+        marks = {"batch": entry["batch"], "fitting_types": json.dumps(fits)}
+        return self.table.append(rows, marks, based_on=base)
 
 
 def _last_batch(version: Version) -> int:
@@ -141,15 +171,19 @@ def load_bronze(
     environment: str,
     load_time: str | None = None,
     types: Mapping[str, str] | None = None,
+    *,
+    folder: str | None = None,
+    run_id: str | None = None,
 ) -> dict[str, Loaded]:
-    """Load the new files of every table that has a bronze target, from the lake's raw-file folder.
+    """Load the new files of every table that has a bronze target.
 
-    A table takes the files called ``<its name>.csv`` at any depth. ``load_time`` defaults to now.
-    ``types`` declares the types of new columns, which are otherwise inferred.
+    A table takes the files called ``<its name>.csv`` at any depth of ``folder``. That is the lake's
+    raw-file folder by default; name the subfolder of recent files to spare listing all history.
+    ``load_time`` defaults to now. ``types`` declares the types of new columns.
     """
-    log = RunLog(lake, "raw_to_bronze", environment)
-    with log.stage("list_files", folder=lake.raw_folder):
-        landed = list_files(lake.spark, lake.raw_folder)
+    log, folder = RunLog(lake, "raw_to_bronze", environment, run_id), folder or lake.raw_folder
+    with log.stage("list_files", folder=folder):
+        landed = list_files(lake.spark, folder)
     outcomes: dict[str, Loaded] = {}
 
     def load_target(target: str) -> None:

@@ -24,13 +24,15 @@ def configured_tables(lake: Lake, source: str) -> list[TableSpec]:
     return load_specs(config_table(lake).read(), source)
 
 
-def prepare_environment(lake: Lake, config_folder: str, environment: str) -> None:
+def prepare_environment(
+    lake: Lake, config_folder: str, environment: str, *, run_id: str | None = None
+) -> None:
     """Create the layers, then make the configuration table equal to the files under a folder.
 
     A misshapen file or a setting stated twice fails the job, and files without any setting are
     ignored. In both cases the table stays as it was.
     """
-    log = RunLog(lake, "environment_prep", environment)
+    log = RunLog(lake, "environment_prep", environment, run_id)
     with log.stage("create_layers"):
         lake.create_layers()
         error_log_table(lake)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from smeltery.operators.versions import current_rows
 from smeltery.plans.runlog import SUCCESS, RunLog
 from smeltery.session import concurrently
 from smeltery.sources.lake import Lake
+from smeltery.sources.table import Table
 
 
 def publish_gold(
@@ -23,26 +24,35 @@ def publish_gold(
     environment: str,
     base_year: int = customers.BASE_YEAR,
     tiers: customers.Tiers = customers.TIERS,
+    *,
+    only: Collection[str] | None = None,
+    resume: bool = False,
+    run_id: str | None = None,
 ) -> None:
     """Replace the gold tables from the stored silver sales, customers and stores.
 
-    Each table is replaced all or nothing, and its row count is logged.
+    Each table is replaced all or nothing, and its row count is logged. ``only`` names the tables to
+    replace. With ``resume``, those that were built from the present silver tables are passed over.
     """
-    log = RunLog(lake, "silver_to_gold", environment)
+    log = RunLog(lake, "silver_to_gold", environment, run_id)
 
-    def silver(entity: Entity) -> DataFrame:
-        return spec_named(specs, entity.name).silver(lake).read()
+    def silver(entity: Entity) -> Table:
+        return spec_named(specs, entity.name).silver(lake)
 
     def listed(entity: Entity, name_column: str) -> DataFrame:
         """One row per key. Not every source has names for its customers and stores."""
-        rows = current_rows(silver(entity), [entity.key])
+        rows = current_rows(silver(entity).read(), [entity.key])
         return select_as(rows, {**dict(rows.dtypes), name_column: "string"})
 
-    def publish(name: str, metric: Callable[[], DataFrame]) -> None:
-        log.log_run(SUCCESS, lake.table("gold", name).overwrite(metric()), {"table": name})
+    def publish(name: str, metric: Callable[[], DataFrame], origin: str) -> None:
+        table = lake.table("gold", name)
+        if not (resume and table.mark("built_from") == origin):
+            log.log_run(SUCCESS, table.overwrite(metric(), {"built_from": origin}), {"table": name})
 
     with log.stage("gold_tables"):
-        sales = silver(SALES)
+        versions = [silver(entity).version().number for entity in (SALES, CUSTOMERS, STORES)]
+        origin = f"versions {versions} for {base_year} and {tiers}"
+        sales = silver(SALES).read()
         accounts, shops = listed(CUSTOMERS, "customer_name"), listed(STORES, "store_name")
         metrics = {
             "monthly_metrics": partial(revenue.monthly_metrics, sales),
@@ -50,4 +60,5 @@ def publish_gold(
             "store_metrics": partial(stores.store_metrics, sales, shops),
             "loyalty_metrics": partial(customers.loyalty_metrics, sales, accounts, tiers),
         }
-        concurrently(lake.spark, [partial(publish, *metric) for metric in metrics.items()])
+        writes = [partial(publish, name, metrics[name], origin) for name in only or metrics]
+        concurrently(lake.spark, writes)

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import suppress
+from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from smeltery.config import documents
 from smeltery.config.specs import TableSpec, load_specs
@@ -27,7 +29,7 @@ from smeltery.entities import (
 )
 from smeltery.errors import JobRefused
 from smeltery.functions import money
-from smeltery.functions.columns import select_as
+from smeltery.functions.columns import data_fields, quoted, select_as
 from smeltery.functions.log_text import json_integer
 from smeltery.inputs import Extract, open_inputs
 from smeltery.metrics import customers, revenue, stores
@@ -42,6 +44,7 @@ from smeltery.session import concurrently
 from smeltery.sources.files import list_files, restore_csv_files, restore_documents
 from smeltery.sources.lake import Lake
 from smeltery.sources.local import local_rows
+from smeltery.streaming.replay import DELIVERIES, CsvFeed
 
 ENVIRONMENT = "dev"
 # A fixed load time makes a trial run repeatable.
@@ -57,7 +60,7 @@ CONTROL_COLUMNS = {
 
 
 def seed_bronze(lake: Lake, extract: Extract, specs: Iterable[TableSpec]) -> None:
-    """Start each bronze target as the extract's table of that name, without copying it."""
+    """Start each bronze target as the extract's table of that name."""
     available = {entity.bronze_name for entity in ENTITIES}
     for spec in specs:
         if spec.has_bronze and spec.bronze_table in available and not spec.bronze(lake).exists():
@@ -166,9 +169,10 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged.join(controls, "table_name")
 
 
-def raw_to_gold(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Run every layer and return the monthly report, which is empty if a layer is misconfigured."""
-    extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
+def _run_all_layers(
+    lake: Lake, extract: Extract, source: str, environment: str, run_id: str | None = None
+) -> bool:
+    """Fill a lake from the extract and run every layer. False if one is misconfigured."""
     extract.share("config_entries", config_table(lake))
     config_files = extract.table("config_files")
 
@@ -178,14 +182,83 @@ def raw_to_gold(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE
 
     restore_config = partial(restore_documents, config_files, lake.config_folder)
     restore_files = partial(restore_csv_files, extract.table("landing_lines"), lake.raw_folder)
-    concurrently(spark, [seed, restore_config, restore_files])
+    concurrently(lake.spark, [seed, restore_config, restore_files])
     try:
-        run_all_layers(lake, lake.config_folder, source, ENVIRONMENT, load_time=TRIAL_LOAD_TIME)
+        run_all_layers(
+            lake, lake.config_folder, source, environment, load_time=TRIAL_LOAD_TIME, run_id=run_id
+        )
     except JobRefused:
+        return False
+    return True
+
+
+def raw_to_gold(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Run every layer and return the monthly report, which is empty if a layer is misconfigured."""
+    lake = Lake.scratch(spark)
+    if not _run_all_layers(lake, Extract(spark, data_dir), source, ENVIRONMENT):
         return local_rows(spark, [], revenue.MONTHLY_METRICS_SCHEMA)
     return lake.table("gold", "monthly_metrics").read()
 
 
+def catalog_layers_run(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = DEFAULT_SOURCE,
+    run_id: str = "nightly-0042",
+    environment: str = "uat",
+) -> DataFrame:
+    """Run every layer on catalog tables; return each table's row count beside its run-log row.
+
+    The schemas get a prefix of their own, so that a trial never touches real tables.
+    """
+    lake, tables = Lake.scratch(spark, catalog="spark_catalog"), []
+    if _run_all_layers(lake, Extract(spark, data_dir), source, environment, run_id):
+        for spec in configured_tables(lake, source):
+            tables.append(("bronze", spec.bronze_table, spec.name, spec.bronze_schema))
+            tables.append(("silver", spec.silver_table, spec.name, spec.silver_schema))
+        tables += [("gold", name, name, "gold") for name in CONTROL_COLUMNS]
+
+    def describe(layer: str, name: str, logged_as: str, schema: str) -> dict[str, object]:
+        rows = spark.table(f"{quoted(lake.schema_prefix + schema)}.{quoted(name)}").count()
+        return {"layer": layer, "table_name": name, "logged_as": logged_as, "row_count": rows}
+
+    counts = concurrently(spark, [partial(describe, *table) for table in tables])
+    schema = "layer string, table_name string, logged_as string, row_count bigint"
+    log = runlog.run_log_table(lake).read()
+    steps = log.selectExpr(
+        "substring_index(pipeline_name, '_to_', -1) AS layer",
+        "table_name AS logged_as",
+        *("run_id", "environment", "status", "records_processed"),
+    )
+    return local_rows(spark, counts, schema).join(steps, ["layer", "logged_as"]).drop("logged_as")
+
+
+def bronze_type_widening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files in several runs as a new source; return what each column came to be."""
+    lake = Lake.scratch(spark)
+    specs = [replace(TableSpec.default(entity), source="new_source") for entity in ENTITIES]
+    feed = CsvFeed(Extract(spark, data_dir).landed_lines(*[spec.file_name for spec in specs]))
+    for delivery in range(DELIVERIES):
+        feed.deliver(delivery)
+        load_bronze(lake, specs, ENVIRONMENT, TRIAL_LOAD_TIME, folder=feed.inbox)
+
+    def figures(field: StructField) -> Column:
+        value = F.col(quoted(field.name))
+        number = F.nanvl(value.cast("double"), F.lit(None))
+        total = F.sum(number) if isinstance(field.dataType, NumericType) else F.lit(None)
+        described = F.lit(field.name), F.lit(field.dataType.simpleString())
+        return F.struct(*described, F.count(value), F.count_if(value.isNull()), total.cast("double"))
+
+    schema = """table_name string, column_name string, stored_type string, value_count bigint,
+        null_count bigint, value_sum double"""
+    columns = local_rows(spark, [], schema)
+    for spec in specs:
+        if fields := data_fields(stored := spec.bronze(lake).read()):
+            summary = stored.agg(F.array(*map(figures, fields)).alias("columns"))
+            columns = columns.union(summary.select(F.lit(spec.name), F.inline("columns")))
+    return columns
+
+
 def _refined(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     lake, spec = Lake.scratch(spark), TableSpec.default(entity)
     seed_bronze(lake, Extract(spark, data_dir), [spec])

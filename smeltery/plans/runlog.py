@@ -18,15 +18,13 @@ from smeltery.errors import ConfigError, JobFailed, JobRefused
 from smeltery.functions import log_text
 from smeltery.sources.lake import Lake
 from smeltery.sources.local import local_rows
-from smeltery.sources.table import Table
+from smeltery.sources.logs import Log
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 # Older logs spell a failure in both ways.
 FAILURE_STATUSES = (FAILED, "FAILURE")
 
-RUN_LOG = ("log", "run_log")
-ERROR_LOG = ("log", "error_log")
 CLUSTER_ID_SETTING = "spark.smeltery.clusterId"
 
 _RUN = dict.fromkeys(("run_id", "pipeline_name", "environment", "cluster_id"), "string")
@@ -49,14 +47,18 @@ ERROR_LOG_COLUMNS = {
 }
 
 
-def run_log_table(lake: Lake) -> Table:
+def run_log_table(lake: Lake) -> Log:
     """The run log, created if it is absent."""
-    return lake.table(*RUN_LOG).create(ddl(RUN_LOG_COLUMNS))
+    return lake.log("run_log", ddl(RUN_LOG_COLUMNS))
 
 
-def error_log_table(lake: Lake) -> Table:
+def error_log_table(lake: Lake) -> Log:
     """The error log, created if it is absent."""
-    return lake.table(*ERROR_LOG).create(ddl(ERROR_LOG_COLUMNS))
+    return lake.log("error_log", ddl(ERROR_LOG_COLUMNS))
+
+
+def new_run_id() -> str:
+    return str(uuid.uuid4())
 
 
 def to_run_log(events: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ class RunLog:
     """Writes the events and errors of one run of one job to the lake's logs."""
 
     def __init__(self, lake: Lake, pipeline_name: str, environment: str, run_id: str | None = None):
-        self.run_id = run_id or str(uuid.uuid4())
+        self.run_id = run_id or new_run_id()
         self._lake = lake
         self._run = {
             "run_id": self.run_id,

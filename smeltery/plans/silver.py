@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from smeltery.config.specs import TableSpec
-from smeltery.entities import ENTITIES
 from smeltery.errors import ConfigError
-from smeltery.functions.keys import KeyFormats
-from smeltery.operators.cleaning import Validated, clean
+from smeltery.operators.cleaning import FAILED_COLUMNS, REPLAYED, with_repaired_keys
 from smeltery.plans.runlog import SUCCESS, RunLog
+from smeltery.plans.transformations import TRANSFORMATIONS, Cleaner, Transformations
 from smeltery.session import concurrently
 from smeltery.sources.lake import Lake
-
-Transformation = Callable[[DataFrame, KeyFormats], Validated]
-
-# What ``transformation_function`` may name. Pass a larger mapping to add rules of your own.
-TRANSFORMATIONS: Mapping[str, Transformation] = {
-    f"transform_{entity.name}": clean for entity in ENTITIES
-}
+from smeltery.sources.storage import Storage
+from smeltery.sources.table import Marks
 
 
 def refine_silver(
@@ -30,28 +25,27 @@ def refine_silver(
     environment: str,
     *,
     resume: bool = False,
-    transformations: Mapping[str, Transformation] = TRANSFORMATIONS,
+    transformations: Transformations = TRANSFORMATIONS,
+    run_id: str | None = None,
 ) -> None:
     """Replace the silver and quarantine table of each spec in turn, and log the row counts.
 
     The job stops at the first table that fails. With ``resume`` it passes over tables that were
-    already built from their present bronze rows and settings.
+    already built from their present bronze rows and settings. Once a table's quarantine has been
+    replayed, its mistyped keys are repaired here too, so that the replay is not undone.
     """
-    log = RunLog(lake, "bronze_to_silver", environment)
+    log = RunLog(lake, "bronze_to_silver", environment, run_id)
     for spec in specs:
         with log.stage(f"processing_{spec.name}", table=spec.name):
-            counts = _refine(lake, spec, transformations, resume)
+            counts = refine_table(lake, Cleaner.of(spec, transformations), resume)
         if counts:
             names = {"bronze_table": spec.bronze_name, "silver_table": spec.silver_name}
             log.log_run(SUCCESS, counts["records_after"], {"table": spec.name, **names, **counts})
 
 
-def _refine(
-    lake: Lake, spec: TableSpec, transformations: Mapping[str, Transformation], resume: bool
-) -> dict[str, int] | None:
-    if spec.transformation not in transformations:
-        known = ", ".join(sorted(transformations))
-        raise ConfigError(f"Unknown transformation {spec.transformation!r}; known are {known}")
+def refine_table(lake: Lake, cleaner: Cleaner, resume: bool = False) -> dict[str, int] | None:
+    """Rebuild one silver table and its quarantine. Returns the counts, or None if passed over."""
+    spec = cleaner.spec
     source, silver, quarantine = spec.bronze(lake), spec.silver(lake), spec.quarantine(lake)
     version = source.version()
     if not version.number:
@@ -62,16 +56,29 @@ def _refine(
 
     bronze = source.read(version)
     _check_key_formats(bronze, spec)
-    valid, rejected = transformations[spec.transformation](bronze, spec.key_formats)
-    before, after, quarantined = concurrently(
-        lake.spark,
-        [
-            bronze.count,
-            lambda: silver.overwrite(valid, {"built_from": origin}, keep_columns=True),
-            lambda: quarantine.overwrite(rejected, {"built_from": origin}),
-        ],
+    given = with_repaired_keys(bronze, spec.key_formats) if quarantine.mark(REPLAYED) else bronze
+    checked = cleaner.checked(given)
+    # The count reads only the files' footers. Observed in the scan, it would count retries twice.
+    before, (after, rejected) = concurrently(
+        lake.spark, [bronze.count, lambda: _store(lake, spec, checked, {"built_from": origin})]
     )
-    return {"records_before": before, "records_after": after, "records_rejected": quarantined}
+    return {"records_before": before, "records_after": after, "records_rejected": rejected}
+
+
+def _store(lake: Lake, spec: TableSpec, checked: DataFrame, marks: Marks) -> tuple[int, int]:
+    """Write both sides in one pass, give each table its side, and return their sizes."""
+    written = Observation()
+    flagged = checked.withColumn("_valid", F.col(FAILED_COLUMNS).isNull())
+    sizes = F.expr("count_if(_valid) AS valid"), F.expr("count_if(NOT _valid) AS rejected")
+    with lake.staging_folder() as folder:
+        flagged.observe(written, *sizes).write.parquet(f"{folder}/rows", partitionBy="_valid")
+        valid, rejected = sides = [f"{folder}/rows/_valid={flag}" for flag in ("true", "false")]
+        for side in sides:
+            Storage(lake.spark, folder).make_folder(side)
+        columns = checked.drop(FAILED_COLUMNS).schema
+        spec.silver(lake).overwrite_from(valid, columns, marks, keep_columns=True)
+        spec.quarantine(lake).overwrite_from(rejected, checked.schema, marks)
+    return written.get["valid"], written.get["rejected"]
 
 
 def _check_key_formats(bronze: DataFrame, spec: TableSpec) -> None:

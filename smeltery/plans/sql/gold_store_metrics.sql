@@ -1,7 +1,7 @@
 -- uses: silver_sales, current_stores
 WITH totals AS (
     SELECT store_id, store_name,
-           CAST(coalesce(round(sum(CAST(revenue AS DECIMAL(24, 4))), 2), 0) AS DOUBLE)
+           CAST(coalesce(round(sum(CAST(revenue AS DECIMAL(30, 10))), 2), 0) AS DOUBLE)
                AS total_revenue,
            count(DISTINCT order_id) AS order_count
     FROM current_stores LEFT JOIN silver_sales USING (store_id)

@@ -11,7 +11,7 @@ WITH sales AS (
 ),
 months AS (
     SELECT CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month,
-           round(sum(CAST(revenue AS DECIMAL(24, 4))), 2) AS total
+           round(sum(CAST(revenue AS DECIMAL(30, 10))), 2) AS total
     FROM sales
     GROUP BY ALL
 )

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.entities import FILE_PATH, LOAD_TIME
+from smeltery.entities import FILE_NAME, FILE_PATH, LOAD_TIME
 from smeltery.functions import money
 from smeltery.functions.columns import data_fields, quoted
 from smeltery.functions.keys import KeyFormats, keys_are_valid
@@ -31,7 +31,7 @@ def reloads(bronze_sales: DataFrame) -> DataFrame:
     data_rows = whole_rows.groupBy(FILE_PATH, *data).agg(
         F.sum("copies").alias("copies"), F.count("*").alias("variants")
     )
-    surplus = money.units("revenue") * (F.col("copies") - 1)
+    surplus = money.exact("revenue") * (F.col("copies") - 1)
     counts = data_rows.groupBy(FILE_PATH).agg(
         F.sum("copies").alias("row_count"),
         F.sum("variants").alias("distinct_rows"),
@@ -64,11 +64,11 @@ def reconciliation(bronze_sales: DataFrame, formats: KeyFormats) -> DataFrame:
     )
     arrivals = drop_repeats(standardise(bronze_sales), keep="first")
     firsts = arrivals.groupBy(LOAD_TIME, fate.alias("fate")).agg(*tally())
-    count, units = F.col("sale_count"), F.col("units")
-    moved = F.stack(F.lit(2), "fate", count, units, F.lit("repeat"), -count, -units)
+    count, exact = F.col("sale_count"), F.col("exact_revenue")
+    moved = F.stack(F.lit(2), "fate", count, exact, F.lit("repeat"), -count, -exact)
 
     fates = loaded.union(firsts.select(LOAD_TIME, moved)).groupBy(LOAD_TIME, "fate")
-    totals = fates.agg(F.sum(count).alias("row_count"), money.amount(F.sum(units)).alias("revenue"))
+    totals = fates.agg(F.sum(count).alias("row_count"), money.amount(F.sum(exact)).alias("revenue"))
     return totals.where(F.col("row_count") > 0)
 
 
@@ -89,14 +89,18 @@ def arrival_delays(first_arrivals: DataFrame, late_after_days: int = 14) -> Data
     )
 
 
-def revenue_drift(bronze_sales: DataFrame, significance: float = 0.001) -> DataFrame:
+def revenue_drift(
+    bronze_sales: DataFrame, significance: float = 0.001, min_distance: float = 0.2
+) -> DataFrame:
     """Per load, how far its revenues are from being spread like those of all other loads.
 
     That exposes a feed in the wrong currency or unit, whose single rows all look plausible.
     ``distance`` is the Kolmogorov-Smirnov statistic, taken over narrow bands of value so that a
-    load's window has one row per band. ``drifted`` says that chance does not explain it.
+    load's window has one row per band. ``drifted`` says that chance does not explain it, and that
+    it reaches ``min_distance``: in large loads, even a change of season is beyond chance. A row that
+    is repeated within its load counts once.
     """
-    amounts = bronze_sales.dropna(subset="revenue")
+    amounts = bronze_sales.dropna(subset="revenue").drop(FILE_NAME, FILE_PATH).distinct()
     cells = materialize(amounts.groupBy(LOAD_TIME, value_band("revenue").alias("band")).count())
     bands = cells.groupBy("band").agg(F.sum("count").alias("count"))
     overall = running_total(bands, [], ["band"], "count", slice_by=None)

@@ -1,5 +1,5 @@
 WITH readings AS (
-    SELECT store_id, CAST(if(isnan(revenue), NULL, revenue) AS DECIMAL(24, 4)) AS amount,
+    SELECT store_id, CAST(if(isnan(revenue), NULL, revenue) AS DECIMAL(30, 10)) AS amount,
            try_strptime(order_date, '%d/%m/%Y') AS day_first,
            try_strptime(order_date, '%m/%d/%Y') AS month_first
     FROM bronze_sales

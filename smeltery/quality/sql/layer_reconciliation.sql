@@ -17,6 +17,6 @@ WITH fates AS (
        OR (isnan(unit_price) OR isnan(discount) OR isnan(revenue)) IS NOT FALSE
 )
 SELECT ctrl_timestamp, fate, count(*) AS row_count,
-       CAST(round(coalesce(sum(CAST(revenue AS DECIMAL(24, 4))), 0), 2) AS DOUBLE) AS revenue
+       CAST(round(coalesce(sum(CAST(revenue AS DECIMAL(30, 10))), 0), 2) AS DOUBLE) AS revenue
 FROM fates
 GROUP BY ALL

@@ -12,7 +12,7 @@ WITH affected AS (
       AND NOT isnan(unit_price) AND NOT isnan(discount) AND NOT isnan(revenue)
 ),
 both_ways AS (
-    SELECT *, CAST(revenue AS DECIMAL(24, 4)) AS amount
+    SELECT *, CAST(revenue AS DECIMAL(30, 10)) AS amount
     FROM (SELECT sale, store_id, revenue, date_as_read AS date, false AS meant FROM affected
           UNION SELECT sale, store_id, revenue, date_as_meant, true FROM affected)
 )

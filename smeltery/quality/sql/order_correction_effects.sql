@@ -1,6 +1,6 @@
 -- uses: silver_sales
 WITH versions AS (
-    SELECT order_date, CAST(revenue AS DECIMAL(24, 4)) AS amount,
+    SELECT order_date, CAST(revenue AS DECIMAL(30, 10)) AS amount,
            row_number() OVER (
                PARTITION BY order_id
                ORDER BY ctrl_timestamp DESC, order_date DESC NULLS LAST, customer_id DESC,

@@ -1,5 +1,5 @@
 WITH amounts AS (
-    SELECT *, coalesce(CAST(if(isnan(revenue), NULL, revenue) AS DECIMAL(24, 4)), 0) AS amount
+    SELECT *, coalesce(CAST(if(isnan(revenue), NULL, revenue) AS DECIMAL(30, 10)), 0) AS amount
     FROM bronze_sales
 ),
 loads AS (

@@ -10,8 +10,8 @@ SELECT store_id,
                        abs(revenue / 1000 - expected)) <= 0.01 THEN 'decimal_point'
             ELSE 'other' END AS fault,
        count(*) AS sale_count,
-       CAST(round(sum(CAST(revenue AS DECIMAL(24, 4))), 2) AS DOUBLE) AS recorded_revenue,
-       CAST(round(sum(CAST(expected AS DECIMAL(24, 4))), 2) AS DOUBLE) AS expected_revenue
+       CAST(round(sum(CAST(revenue AS DECIMAL(30, 10))), 2) AS DOUBLE) AS recorded_revenue,
+       CAST(round(sum(CAST(expected AS DECIMAL(30, 10))), 2) AS DOUBLE) AS expected_revenue
 FROM priced
 WHERE abs(revenue - expected) > 0.01
 GROUP BY ALL

@@ -1,9 +1,9 @@
 """Reading many CSV files at once, each by its own header.
 
-Spark's CSV reader maps fields by position, so it mixes up files whose headers differ. Here one
-pass finds each file's header, and a second splits the data lines and picks their fields by the
-positions in that header. Both passes split large files among tasks. No line is shuffled as long as
-the positions, one short row per file, are small enough to broadcast.
+Spark's CSV reader maps fields by position, so it mixes up files whose headers differ. Here the
+files are read once, as lines, with large ones split among tasks. Each file's header is found, and
+the fields of its other lines are picked by the positions in that header. No line is shuffled as
+long as the positions, one short row per file, are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -15,86 +15,77 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.entities import AUDIT_COLUMNS, FILE_PATH
+from smeltery.entities import AUDIT_COLUMNS, FILE_PATH, SPELLINGS
 from smeltery.functions import csv_text
 from smeltery.functions.columns import literal, quoted
 from smeltery.operators.joins import lookup
-from smeltery.sources.files import file_path_of_uri
+from smeltery.sources.files import file_path_of_uri, scan_lines
 from smeltery.sources.scratch import staged
-from smeltery.sources.storage import literal_path
 
 
 @contextmanager
 def open_csv_files(spark: SparkSession, locations: Sequence[str]) -> Iterator[CsvFiles]:
-    """Find the headers of CSV files, or folders of them, and keep those for the ``with`` block."""
-    paths = [literal_path(location) for location in locations]
-    with staged(_headers(spark, paths)) as headers:
-        yield CsvFiles(headers, _data_lines(spark, paths))
-
-
-def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The column ``names`` of each file. One without a name is called by its position."""
-    lines = (
-        spark.read.text(paths, recursiveFileLookup=True)
-        .where(r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x00-\x20]'")
-        .selectExpr("_metadata.file_path AS uri", "monotonically_increasing_id() AS at", "value")
-    )
-    headers = lines.groupBy("uri").agg(F.min_by("value", "at").alias("header"))
-    named = "(name, at) -> if(name = '', '_c' || at, name)"
-    names = f"transform({csv_text.header_names('header')}, {named})"
-    return headers.selectExpr("uri", f"{names} AS names")
+    """Read CSV files, or folders of them, and keep their lines for the ``with`` block."""
+    filled = scan_lines(spark, locations).where(f"NOT {csv_text.is_blank('line')}")
+    with staged(filled) as lines, staged(_headers(lines)) as headers:
+        yield CsvFiles(headers, lines)
 
 
-def _data_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """All lines but the headers: with a line feed as separator, each is a single field."""
-    reader = spark.read.options(sep="\n", quote="", header=True, recursiveFileLookup=True)
-    return reader.csv(paths, "line string").selectExpr("_metadata.file_path AS uri", "line")
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's ``header_place`` and column ``names``. A nameless one is called by position."""
+    firsts = lines.where("start = 0").groupBy("uri")
+    headers = firsts.agg(F.expr("min(place) AS header_place"), F.expr("min_by(line, place) header"))
+    named = "(name, at) -> if(name = '', '_c' || at, name)"
+    names = f"transform({csv_text.header_names('header')}, {named})"
+    return headers.selectExpr("uri", "header_place", f"{names} AS names")
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Some files' ``headers`` and their other ``lines``, both with the file's ``uri``."""
+    """Some files' ``headers`` and all their ``lines`` but blank ones, with the file's ``uri``."""
 
     headers: DataFrame
     lines: DataFrame
 
-    def columns(self) -> dict[str, int]:
-        """The lower-cased column names in header order, each with the number of files having it."""
+    def columns(self) -> list[str]:
+        """The lower-cased column names, in header order."""
         names = self.headers.select(F.posexplode(F.array_distinct("names")).alias("at", "name"))
-        found = names.groupBy("name").agg(F.avg("at").alias("at"), F.count("*").alias("files"))
+        found = names.groupBy("name").agg(F.avg("at").alias("at"))
         ordered = sorted(found.collect(), key=lambda row: (row.at, row.name))
-        return {row.name: row.files for row in ordered if row.name not in AUDIT_COLUMNS}
+        return [row.name for row in ordered if row.name not in (*AUDIT_COLUMNS, SPELLINGS)]
+
+    def fitting_types(self, names: Sequence[str]) -> dict[str, int | None]:
+        """For each column, the set of types that fit all its values; None if it has no value."""
+        fits = [f"bit_and({csv_text.fitting_types(quoted(name))})" for name in names]
+        return dict(zip(names, self.texts(names).selectExpr(*fits).first())) if names else {}
 
     def infer_types(
         self, names: Sequence[str], declared: Mapping[str, str] | None = None
     ) -> dict[str, str]:
         """For each named column its declared type, or else the narrowest that fits its values."""
-        types = dict(declared or {})
-        if unknown := [name for name in names if name not in types]:
-            fits = [f"bit_and({csv_text.fitting_types(quoted(name))})" for name in unknown]
-            found = self._texts(unknown).selectExpr(*map(csv_text.narrowest_type, fits)).first()
-            types.update(zip(unknown, found))
-        return {name: types[name] for name in names}
+        declared = declared or {}
+        fits = self.fitting_types([name for name in names if name not in declared])
+        return {name: declared.get(name) or csv_text.first_type(fits[name]) for name in names}
 
     def read(self, types: Mapping[str, str], *, complete_only: bool = False) -> DataFrame:
-        """One row per data line, with the given columns and ``ctrl_filepath``.
-
-        A field that is empty, missing or not of its column's type is null. Surplus fields are
-        dropped, blank lines are skipped, and nothing is trimmed. With ``complete_only``, a line
-        must fill every column of its own file.
-        """
+        """The :meth:`texts` as values. One that is empty or not of its column's type is null."""
         values = [
             f"{csv_text.typed(quoted(name), kind)} AS {quoted(name)}"
             for name, kind in types.items()
         ]
-        return self._texts(list(types), complete_only).selectExpr(*values, FILE_PATH)
+        return self.texts(list(types), complete_only).selectExpr(*values, FILE_PATH)
 
-    def _texts(self, names: Sequence[str], complete_only: bool = False) -> DataFrame:
+    def texts(self, names: Sequence[str], complete_only: bool = False) -> DataFrame:
+        """One row per data line, with the text of the given columns and ``ctrl_filepath``.
+
+        A missing field is null. Surplus fields are dropped, blank lines are skipped, and nothing is
+        trimmed. With ``complete_only``, a line must fill every column of its own file.
+        """
         positions = [f"int(array_position(names, {literal(name)})) - 1" for name in names]
         layouts = self.headers.selectExpr(
-            "uri", f"array({', '.join(positions)}) AS positions", "size(names) AS width"
+            "uri", "header_place", f"array({', '.join(positions)}) positions", "size(names) width"
         ).withColumn(FILE_PATH, file_path_of_uri(F.col("uri")))
-        lines = lookup(self.lines, layouts, ["uri"], "inner")
+        lines = lookup(self.lines, layouts, ["uri"], "inner").where("place != header_place")
         split = lines.selectExpr("*", f"{csv_text.split_fields('line')} AS fields")
         if complete_only:
             has_gap = F.arrays_overlap(F.slice("fields", 1, "width"), F.lit(["", '""']))

@@ -1,12 +1,14 @@
 """Folders of text files: listing them, reading them whole, and restoring them from archives.
 
-An archive is a table of file contents. Restoring one writes each file as a folder
-``file_path=<escaped path>`` of parts, so that many tasks can share a large file. All readers here
-report such a file under its original path.
+An archive is a table of file contents. Restoring one writes each file as a folder of parts, so that
+many tasks can share a large file. The names of the folders above it spell out the file's original
+path, piece by piece, and all readers here report it under that path.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from smeltery.sources.scratch import materialize
 from smeltery.sources.storage import literal_path
 
 LINES_PER_PART = 500_000
+# So many characters of a path fit the 255 bytes of a folder name, however they are escaped.
+PATH_PIECE_LENGTH = 56
 
 
 def file_name(path: Column | str) -> Column:
@@ -28,9 +32,17 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _path_pieces(archive: DataFrame) -> dict[str, Column]:
+    """``file_path`` as partition columns. A leading sign keeps an empty piece from being null."""
+    longest = archive.agg(F.max(F.length("file_path"))).first()[0] or 1
+    starts = range(1, longest + 1, PATH_PIECE_LENGTH)
+    pieces = [F.substring("file_path", start, PATH_PIECE_LENGTH) for start in starts]
+    return {f"path_piece{n}": F.concat(F.lit("~"), piece) for n, piece in enumerate(pieces)}
+
+
 def _archived_path(location: Column) -> Column:
-    escaped = F.regexp_substr(location, F.lit("(?<=/file_path=)[^/]+(?=/)"))
-    return _percent_decoded(escaped)
+    pieces = F.regexp_extract_all(location, F.lit("/path_piece[0-9]+=~([^/]*)"))
+    return F.when(location.contains("/path_piece0=~"), _percent_decoded(F.array_join(pieces, "")))
 
 
 def _file_path(location: Column) -> Column:
@@ -50,7 +62,7 @@ def _describe(scan: DataFrame) -> DataFrame:
     return scan.select(
         _file_path(F.col("path")).alias("file_path"),
         F.col("path").alias("location"),
-        F.col("modificationTime").alias("modified_at"),
+        F.unix_millis("modificationTime").alias("modified_at"),
         F.col("length").alias("bytes"),
     )
 
@@ -86,15 +98,28 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return texts.groupBy("file_path").agg(F.max("file_text").alias("file_text"))
 
 
+def scan_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """Each ``line`` of some files or folders, with the ``uri`` and ``start`` of its split.
+
+    Only a line feed ends a line, with the carriage return before it if there is one. ``place`` is
+    unique and rises by one within a split; it holds only once the rows are written.
+    """
+    paths = [literal_path(location) for location in locations]
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS start",
+        "monotonically_increasing_id() AS place",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    )
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of every line of every file under a folder.
 
     Large files are split among tasks. A line's number is its place in its split plus the lengths
     of the splits before.
     """
-    scan = spark.read.text(literal_path(folder), recursiveFileLookup=True)
-    split = ["_metadata.file_path AS uri", "_metadata.file_block_start AS start"]
-    lines = materialize(scan.selectExpr(*split, "monotonically_increasing_id() AS place", "value"))
+    lines = materialize(scan_lines(spark, [folder]))
     splits = lines.groupBy("uri", "start").agg(F.expr("count(*) AS n"), F.expr("max(place) AS end"))
     last_line_no = F.sum("n").over(Window.partitionBy("uri").orderBy("start"))
     shift = (last_line_no - F.col("end")).alias("shift")
@@ -102,15 +127,16 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(shifts, ["uri", "start"]).select(
         file_path_of_uri(F.col("uri")).alias("file_path"),
         (F.col("place") + F.col("shift")).alias("line_no"),
-        F.col("value").alias("line_text"),
+        F.col("line").alias("line_text"),
     )
 
 
 def restore_documents(documents: DataFrame, new_folder: str) -> None:
     """Write an archive of ``file_path`` and ``file_text`` back to files."""
     tasks = documents.sparkSession.sparkContext.defaultParallelism
-    spread = documents.select("file_path", "file_text").repartition(tasks, "file_path")
-    spread.write.partitionBy("file_path").text(new_folder)
+    pieces = _path_pieces(documents)
+    spread = documents.withColumns(pieces).select(*pieces, "file_text").repartition(tasks, *pieces)
+    spread.write.partitionBy(*pieces).text(new_folder)
 
 
 def restore_csv_files(lines: DataFrame, new_folder: str, *subfolders: str) -> None:
@@ -119,10 +145,11 @@ def restore_csv_files(lines: DataFrame, new_folder: str, *subfolders: str) -> No
     Every part of a long file repeats its header. Files are grouped into a subfolder for each
     value of the columns named in ``subfolders``.
     """
-    file = [*subfolders, "file_path"]
-    part = F.floor(F.col("line_no") / LINES_PER_PART)
-    lines = lines.where(f"NOT {is_blank('line_text')}").withColumn("part", part)
-    headers = lines.groupBy(*file).agg(
+    pieces = _path_pieces(lines)
+    file, part = [*subfolders, *pieces], F.floor(F.col("line_no") / LINES_PER_PART)
+    lines = lines.withColumns({**pieces, "part": part}).drop("file_path")
+    filled = lines.where(f"NOT {is_blank('line_text')}")
+    headers = filled.groupBy(*file).agg(
         F.min("line_no").alias("line_no"),
         F.min_by("line_text", "line_no").alias("line_text"),
         F.collect_set("part").alias("part"),
@@ -134,5 +161,5 @@ def restore_csv_files(lines: DataFrame, new_folder: str, *subfolders: str) -> No
         .sortWithinPartitions(*file, "part", "line_no")
         .drop("line_no")
         .write.partitionBy(*file, "part")
-        .text(new_folder)
+        .text(new_folder, lineSep="\r\n")
     )

@@ -1,73 +1,78 @@
-"""Tables changed by upserts, each of which writes only the keys that it changes."""
+"""Tables changed by upserts, each of which rewrites only the partitions that it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from smeltery.functions.columns import quoted
-from smeltery.sources.table import Marks, Table, Version
+from smeltery.sources.scratch import staged
+from smeltery.sources.table import Marks, Table, as_struct
 
-REVISION = "_revision"
-UPSERTS_PER_REWRITE = 32
+PARTITION = "ctrl_partition"
+MAX_KEY_PARTITIONS = 4096
+
+
+def key_range(key: str, digits: int) -> Column:
+    """A partition for keys that differ only in their last ``digits``, as those of one load do."""
+    number = F.regexp_replace(F.col(key).cast("string"), "[^0-9]", "")
+    leading = F.ltrim(F.left(number, F.length(number) - digits), F.lit("0"))
+    return F.pmod(F.xxhash64(leading), F.lit(MAX_KEY_PARTITIONS))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An upsert appends its rows with a higher ``_revision``, and readers take each key's highest.
+    """A table whose rows lie in the ``partition`` that follows from their keys.
 
-    Now and then the table is rewritten without its outdated rows. A key may have several rows,
-    which are replaced together. Keys are never null.
+    The partition is a non-null integer with few enough values to list. Keys are never null.
     """
 
     table: Table
     keys: Sequence[str]
-
-    def is_empty(self) -> bool:
-        return not self.table.version().folders
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of the keys that occur in ``among``."""
-        version, keys = self.table.version(), list(self.keys)
-        rows = self.table.read(version)
-        if among is not None:
-            rows = rows.join(among.select(keys).distinct(), keys, "semi")
-        upserts = version.written_after(version.marks.get("rewritten", 0))
-        if upserts.folders:
-            newest = self.table.read(upserts).groupBy(keys).agg(F.max(REVISION).alias("_newest"))
-            rows = rows.join(newest, keys, "left").where(f"_newest IS NULL OR _newest = {REVISION}")
-        return rows.selectExpr([quoted(name) for name in version.schema.names if name != REVISION])
-
-    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Replace the rows of the given keys, adding keys that are new. Returns the row count."""
-        version = self.table.version()
-        if not version.folders:
-            return self.overwrite(rows, marks)
-        count = self.table.append(_stamped(rows, version), marks, based_on=version)
-        if version.number - version.marks["rewritten"] >= UPSERTS_PER_REWRITE:
-            self.overwrite(self.read())
-        return count
-
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Replace all rows, after which reading needs no join. Returns the row count."""
-        version = self.table.version()
-        marks = {**(marks or {}), "rewritten": version.number + 1, "keys": ",".join(self.keys)}
-        return self.table.overwrite(_stamped(rows, version), marks, based_on=version)
-
-
-def keys_of(version: Version) -> list[str]:
-    """The keys of a table that takes upserts, and none for any other."""
-    return version.marks["keys"].split(",") if "keys" in version.marks else []
-
-
-def read_current(table: Table) -> DataFrame:
-    """The current rows of a table, whether or not it takes upserts."""
-    keys = keys_of(table.version())
-    return KeyedTable(table, keys).read() if keys else table.read()
-
-
-def _stamped(rows: DataFrame, base: Version) -> DataFrame:
-    return rows.selectExpr("*", f"bigint({base.number + 1}) AS {REVISION}")
+    partition: Column
+
+    def create(self, schema: StructType | str) -> KeyedTable:
+        """Create the table, empty, unless it exists."""
+        columns = [*as_struct(schema), StructField(PARTITION, IntegerType())]
+        self.table.create(StructType(columns), PARTITION)
+        return self
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, self.partition.cast("int"))
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        return [value for (value,) in self.placed(rows).select(PARTITION).distinct().collect()]
+
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those of some partitions."""
+        rows = self.table.read()
+        if partitions is not None:
+            rows = rows.where(F.col(PARTITION).isin(list(partitions)))
+        return rows.drop(PARTITION)
+
+    def merge(
+        self,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        marks: Marks | None = None,
+    ) -> None:
+        """Replace the partitions of ``incoming`` by ``combine`` of their rows and the new ones.
+
+        ``incoming`` is read twice.
+        """
+        base, touched = self.table.version(), self.partitions_of(incoming)
+        rows = self.placed(combine(self.read(touched), incoming))
+        self.table.replace_partitions(rows, touched, marks, base)
+
+    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Replace all rows of the given keys, adding keys that are new."""
+
+        def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
+            keys = new.select(*self.keys).distinct()
+            return stored.join(keys, list(self.keys), "anti").unionByName(new)
+
+        with staged(rows) as fixed:
+            self.merge(fixed, replace_keys, marks)

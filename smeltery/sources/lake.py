@@ -1,28 +1,29 @@
-"""A lake: the layer schemas, their tables and the raw-file folder under one root."""
+"""A lake: the layer schemas, their tables and the raw-file folder."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from functools import partial
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.errors import ConfigError
 from smeltery.functions.columns import literal, quoted
+from smeltery.sources.catalog import CatalogTable
+from smeltery.sources.logs import CatalogLog, FolderLog, Log
 from smeltery.sources.scratch import scratch_folder
 from smeltery.sources.storage import Storage
-from smeltery.sources.table import Table
-from smeltery.sources.views import view_query
+from smeltery.sources.table import FolderTable, Table
 
 LAYERS = ("bronze", "silver", "gold", "log", "quarantine", "config")
 
 
 class Lake:
-    """Tables are stored at ``root/<schema>/<table>``.
+    """Tables are folders at ``root/<schema>/<table>``, or else tables of a ``catalog``.
 
-    With a ``catalog``, each is also kept visible to SQL as ``catalog.<prefix><schema>.<table>``.
-    The prefix lets several environments share one catalog.
+    Those are called ``catalog.<prefix><schema>.<table>``, and may exist beforehand. The prefix lets
+    several environments share one catalog. Schemas that are missing are created under the root.
     """
 
     def __init__(
@@ -33,6 +34,7 @@ class Lake:
         self.root = self._storage.absolute(root)
         self.catalog = catalog
         self.schema_prefix = schema_prefix
+        self._known_schemas: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, catalog: str | None = None) -> Lake:
@@ -53,13 +55,22 @@ class Lake:
         """Create the six schemas and the raw-file folder, where they are absent."""
         self._storage.make_folder(self.raw_folder)
         for schema in LAYERS:
-            self._create_schema(schema)
+            self._storage.make_folder(f"{self.root}/{schema}")
+            if self.catalog:
+                self._catalog_schema(schema)
 
     def table(self, schema: str, name: str) -> Table:
         """The table of that name, which need not exist yet. Names ignore case, as in SQL."""
         schema, name = _folder_name(schema), _folder_name(name)
-        on_publish = partial(self._register, schema, name) if self.catalog else None
-        return Table(self.spark, f"{self.root}/{schema}/{name}", on_publish)
+        if self.catalog:
+            return CatalogTable(self.spark, self._catalog_schema(schema), name)
+        return FolderTable(self.spark, f"{self.root}/{schema}/{name}")
+
+    def log(self, name: str, columns: str) -> Log:
+        """The log of that name, created if it is absent."""
+        if self.catalog:
+            return CatalogLog(CatalogTable(self.spark, self._catalog_schema("log"), name), columns)
+        return FolderLog(self.spark, f"{self.root}/log/{name}", columns)
 
     def publish(self, schema: str, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table with the rows, and return them as stored."""
@@ -67,20 +78,17 @@ class Lake:
         table.overwrite(rows)
         return table.read()
 
-    def _catalog_schema(self, schema: str) -> str:
-        return f"{quoted(self.catalog)}.{quoted(self.schema_prefix + schema)}"
+    def staging_folder(self) -> AbstractContextManager[str]:
+        """A new folder for the length of a ``with`` block, from which tables can take files."""
+        return self._storage.folder_for_block("staging")
 
-    def _create_schema(self, schema: str) -> None:
-        folder = f"{self.root}/{schema}"
-        self._storage.make_folder(folder)
-        if self.catalog:
-            name = self._catalog_schema(schema)
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(folder)}")
-
-    def _register(self, schema: str, name: str, table: Table) -> None:
-        self._create_schema(schema)
-        view = f"{self._catalog_schema(schema)}.{quoted(name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {view_query(table)}")
+    def _catalog_schema(self, schema: str) -> str:
+        name = f"{quoted(self.catalog)}.{quoted(self.schema_prefix + schema)}"
+        if name not in self._known_schemas:
+            folder = literal(f"{self.root}/{schema}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {folder}")
+            self._known_schemas.add(name)
+        return name
 
 
 def _folder_name(name: str) -> str:

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
@@ -20,5 +21,10 @@ def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, again without a Python worker."""
+    return spark.read.schema(schema).parquet()
+
+
 def _as_text(value: object) -> str:
     return value.isoformat() if isinstance(value, datetime) else str(value)

@@ -55,8 +55,8 @@ class Storage:
             self._files.delete(self._path(folder), True)
 
     def names(self, folder: str) -> list[str]:
-        """The names of a folder's children, sorted."""
-        children = self._files.listStatus(self._path(folder))
+        """The names of a folder's children, sorted. A folder that is absent has none."""
+        children = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(child.getPath().getName() for child in children)
 
     def usage(self, folder: str) -> tuple[int, int]:
@@ -83,6 +83,7 @@ class Storage:
 
     def move(self, source: str, target: str) -> None:
         """Give a folder a name that is not yet taken."""
+        self._files.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 

@@ -1,12 +1,14 @@
-"""Parquet tables whose writes are all or nothing.
+"""Stored tables, and the kind that is Parquet folders with all-or-nothing writes.
 
 Spark cannot safely overwrite a Parquet folder that it is reading, and a failed append leaves
 half its rows behind. So every write is a plain ``DataFrame.write.parquet`` to a folder of its own,
 and takes effect only when a small pointer file lists it::
 
-    sales/write=0000000001-5f0c2a9e/part-*.parquet
-    sales/write=0000000002-b41d77c3/part-*.parquet
+    sales/written/0000000001-5f0c2a9e/part-*.parquet
+    sales/appended/0000000002-b41d77c3/part-*.parquet
     sales/_versions/0000000002.json
+
+A folder is moved under ``appended`` only once it is published, so that streams can read from there.
 """
 
 from __future__ import annotations
@@ -15,72 +17,136 @@ import json
 import math
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from smeltery.errors import WriteConflict
-from smeltery.functions.columns import Sql, quoted
+from smeltery.functions.columns import quoted
 from smeltery.sources.storage import Storage, literal_path
 
 TARGET_FILE_BYTES = 128 * 1024**2
-APPENDS_PER_COMPACTION = 50
+FILES_PER_MICRO_BATCH = 1000
 
 # Named notes of a job's progress, such as the last load handled. They change with the rows.
 Marks = Mapping[str, int | str]
-Folders = Mapping[str, int]
 
 _publishing = threading.Lock()
 
 
-def _folder_prefix(number: int) -> str:
-    return f"write={number:010}"
-
-
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``folders`` gives the number of columns each one holds."""
+    """One published state of a table. ``partition_by`` names a column of non-null integers."""
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
-    folders: Folders = field(default_factory=dict)
+    folders: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
     partition_by: str | None = None
 
-    def followed_by(self, schema: StructType, folders: Folders, marks: Marks | None) -> Version:
+    def followed_by(
+        self, schema: StructType, folders: Sequence[str], marks: Marks | None
+    ) -> Version:
         marks = {**self.marks, **(marks or {})}
         return Version(self.number + 1, schema, folders, marks, self.partition_by)
 
-    def part(self, folders: Iterable[str]) -> Version:
-        return replace(self, folders={folder: self.folders[folder] for folder in folders})
 
-    def written_after(self, number: int) -> Version:
-        """The part of this state that was written after the version with that number."""
-        return self.part(folder for folder in self.folders if folder > _folder_prefix(number + 1))
-
-
-class Table:
-    """A table stored under ``path``. ``on_publish`` is told of every new version.
+class Table(ABC):
+    """What the jobs need of a stored table.
 
     Where the rows of a write are computed from the table itself, pass the version that was read as
     ``based_on``. The write then raises :class:`WriteConflict` if the table has changed since.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, on_publish: Callable[[Table], None] | None = None
-    ):
+    spark: SparkSession
+
+    @abstractmethod
+    def version(self) -> Version:
+        """The newest state. Its number is 0 if the table does not exist."""
+
+    def exists(self) -> bool:
+        return self.version().number > 0
+
+    def mark(self, name: str, default: int | str | None = None) -> int | str | None:
+        return self.version().marks.get(name, default)
+
+    @abstractmethod
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The table's rows as of now, or as of a ``version`` that was just looked up."""
+
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """The rows that are appended to the table, as a stream."""
+
+    @abstractmethod
+    def create(self, schema: StructType | str, partition_by: str | None = None) -> Table:
+        """Create the table, empty, unless it exists."""
+
+    @abstractmethod
+    def adopt(self, parquet_path: str, schema: str) -> Table:
+        """Create the table from existing Parquet files, which are not changed."""
+
+    @abstractmethod
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, *, based_on: Version | None = None
+    ) -> int:
+        """Add rows and return their number. New columns are added; missing ones hold null."""
+
+    @abstractmethod
+    def overwrite(
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        *,
+        keep_columns: bool = False,
+        based_on: Version | None = None,
+    ) -> int:
+        """Replace all rows and return their number.
+
+        With ``keep_columns``, stored columns that ``rows`` lacks stay and hold null.
+        """
+
+    def overwrite_from(
+        self, folder: str, schema: StructType, marks: Marks, *, keep_columns: bool = False
+    ) -> None:
+        """Replace all rows by those of a Parquet folder that the caller wrote and gives up."""
+        rows = self.spark.read.schema(schema).parquet(literal_path(folder))
+        self.overwrite(rows, marks, keep_columns=keep_columns)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[int], marks: Marks | None, based_on: Version
+    ) -> None:
+        """Replace the rows of some partitions by ``rows``, all of which must belong to those."""
+        kept = self.read(based_on).where(~F.col(based_on.partition_by).isin(list(partitions)))
+        self.overwrite(kept.unionByName(rows, allowMissingColumns=True), marks, based_on=based_on)
+
+    @abstractmethod
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite small files as files of about ``target_bytes``."""
+
+    def file_count(self) -> int:
+        return len(self.read().inputFiles())
+
+    def superseded(self) -> list[str]:
+        """Folders of replaced and failed writes, for the owner's retention job to remove."""
+        return []
+
+
+class FolderTable(Table):
+    """A table under ``path``. Later writes do not change what was read from it before."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._storage = Storage(spark, path)
-        self._on_publish = on_publish
         self._seen = Version()
 
     def version(self) -> Version:
-        """The newest published state. Its number is 0 if the table does not exist."""
         # Numbers are consecutive, so the last is found in a few probes and without a listing.
         number, step = self._seen.number, 1
         while step:
@@ -90,66 +156,42 @@ class Table:
                 step //= 2
         if number > self._seen.number:
             state = json.loads(self._storage.read_text(self._pointer(number)))
-            self._seen = Version(**{**state, "schema": StructType.fromJson(state["schema"])})
+            self._settle(Version(**{**state, "schema": StructType.fromJson(state["schema"])}))
         return self._seen
 
-    def exists(self) -> bool:
-        return self.version().number > 0
-
-    def mark(self, name: str, default: int | str | None = None) -> int | str | None:
-        return self.version().marks.get(name, default)
-
     def read(self, version: Version | None = None) -> DataFrame:
-        """The table's rows as of now, or as of ``version``. Later writes do not change them."""
         version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"There is no table at {self.path}")
         reader = self.spark.read.schema(version.schema)
-        paths = [literal_path(self.location(folder)) for folder in version.folders]
-        if version.partition_by:
-            rows = reader.option("basePath", self.path).parquet(*paths)
-            return rows.selectExpr(*map(quoted, version.schema.names))
-        return reader.parquet(*paths)
-
-    def stream(self, files_per_batch: int = 1000) -> DataFrame:
-        """All rows written to the table, as a stream. A retry or compaction repeats some."""
-        return (
-            self.spark.readStream.schema(self.read().schema)
-            .options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
-            .parquet(f"{literal_path(self.path)}/write=*")
-        )
+        return reader.parquet(*(literal_path(self._location(name)) for name in version.folders))
+
+    def stream(self) -> DataFrame:
+        self._storage.make_folder(folder := f"{self.path}/appended")
+        reader = self.spark.readStream.schema(self.read().schema)
+        reader = reader.option("maxFilesPerTrigger", FILES_PER_MICRO_BATCH)
+        return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
     def create(self, schema: StructType | str, partition_by: str | None = None) -> Table:
-        """Create the table, empty, unless it exists."""
         if not self.exists():
-            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             with suppress(WriteConflict):
-                self._publish(Version(1, columns, partition_by=partition_by))
+                self._publish(Version(1, as_struct(schema), partition_by=partition_by))
         return self
 
-    def adopt(self, parquet_path: str, schema: str | None = None) -> Table:
-        """Create the table from existing Parquet files, which are neither copied nor changed."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        columns = reader.parquet(literal_path(parquet_path)).schema
-        self._publish(Version(1, columns, {parquet_path: len(columns)}))
+    def adopt(self, parquet_path: str, schema: str) -> Table:
+        location = Storage(self.spark, parquet_path).absolute(parquet_path)
+        self._publish(Version(1, as_struct(schema), [location]))
         return self
 
     def append(
         self, rows: DataFrame, marks: Marks | None = None, *, based_on: Version | None = None
     ) -> int:
-        """Add rows and return their number. New columns are added; missing ones hold null."""
         base = based_on or self.version()
-        rows = rows.selectExpr(*_conform(rows.schema, base.schema, allow_new_types=False))
+        rows = conformed(rows, base.schema, allow_new_types=False)
+        written, count = self._write(rows, base)
+        added = [name.replace("written/", "appended/", 1) for name in written]
         schema = StructType(base.schema.fields + rows.schema.fields[len(base.schema) :])
-        added, count = self._write(rows, base)
-        while not self._try_publish(base.followed_by(schema, {**base.folders, **added}, marks)):
-            # Plain appends, such as those of several jobs to one log, can land in any order.
-            base = self.version()
-            if marks or based_on or base.schema.simpleString() != schema.simpleString():
-                raise WriteConflict(self.path)
-        if (base.number + 1) % APPENDS_PER_COMPACTION == 0:
-            with suppress(WriteConflict):
-                self.compact()
+        self._publish(base.followed_by(schema, [*base.folders, *added], marks))
         return count
 
     def overwrite(
@@ -160,79 +202,126 @@ class Table:
         keep_columns: bool = False,
         based_on: Version | None = None,
     ) -> int:
-        """Replace all rows and return their number.
-
-        With ``keep_columns``, stored columns that ``rows`` lacks stay and hold null.
-        """
         base = based_on or self.version()
         if keep_columns:
-            rows = rows.selectExpr(*_conform(rows.schema, base.schema, allow_new_types=True))
-        added, count = self._write(rows, base)
-        self._publish(base.followed_by(rows.schema, added, marks))
+            rows = conformed(rows, base.schema, allow_new_types=True)
+        written, count = self._write(rows, base)
+        self._publish(base.followed_by(rows.schema, written, marks))
         return count
 
+    def overwrite_from(
+        self, folder: str, schema: StructType, marks: Marks, *, keep_columns: bool = False
+    ) -> None:
+        base = self.version()
+        self._storage.move(folder, self._location(name := self._new_name(base)))
+        schema = _united(base.schema, schema) if keep_columns else schema
+        self._publish(base.followed_by(schema, [name], marks))
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[int], marks: Marks | None, based_on: Version
+    ) -> None:
+        rows = conformed(rows, based_on.schema, allow_new_types=False)
+        replaced = {f"_in={partition}" for partition in partitions}
+        kept = [name for name in based_on.folders if name.rpartition("/")[2] not in replaced]
+        written, _ = self._write(rows, based_on)
+        self._publish(based_on.followed_by(rows.schema, [*kept, *written], marks))
+
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite folders of small files as files of about ``target_bytes``; leave the others."""
         base = self.version()
-        usage = {name: self._storage.usage(self.location(name)) for name in base.folders}
+        usage = {name: self._storage.usage(self._location(name)) for name in base.folders}
         small = [name for name, (files, size) in usage.items() if size < files * target_bytes / 2]
         wanted = max(1, math.ceil(sum(usage[name][1] for name in small) / target_bytes))
         if wanted < sum(usage[name][0] for name in small):
-            added, _ = self._write(self.read(base.part(small)).coalesce(wanted), base)
-            kept = base.part(name for name in base.folders if name not in small)
-            self._publish(base.followed_by(base.schema, {**kept.folders, **added}, None))
-
-    def file_count(self) -> int:
-        return sum(self._storage.usage(self.location(name))[0] for name in self.version().folders)
+            written, _ = self._write(self.read(replace(base, folders=small)).coalesce(wanted), base)
+            kept = [name for name in base.folders if name not in small]
+            self._publish(base.followed_by(base.schema, [*kept, *written], None))
 
     def superseded(self) -> list[str]:
-        """Folders of replaced and failed writes, for the owner's retention job to remove."""
         current = self.version()
-        first, in_flight = _folder_prefix(1), _folder_prefix(current.number + 1)
-        names = self._storage.names(self.path) if current.number else []
-        ended = [name for name in names if first < name < in_flight]
-        return [self.location(name) for name in ended if name not in current.folders]
-
-    def location(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith("write=") else folder
+        in_use = {name.partition("/_in=")[0] for name in current.folders}
+        ended = [
+            f"{kind}/{name}"
+            for kind in ("appended", "written")
+            for name in self._storage.names(f"{self.path}/{kind}")
+            if name < f"{current.number + 1:010}"
+        ]
+        return [self._location(name) for name in ended if name not in in_use]
+
+    def _location(self, name: str) -> str:
+        """Adopted folders are known by their full address, and all others from the table's."""
+        return name if ":" in name else f"{self.path}/{name}"
 
     def _pointer(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010}.json"
 
-    def _write(self, rows: DataFrame, base: Version) -> tuple[Folders, int]:
-        """Write an unpublished folder. Returns it, unless it is empty, and its row count."""
-        folder = f"{_folder_prefix(base.number + 1)}-{uuid.uuid4().hex[:8]}"
-        if base.partition_by:
-            rows = rows.hint("rebalance", base.partition_by)
-        # Counted in the final stage, where Spark takes each task once however often it is retried.
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS rows"))
-        counted.write.parquet(self.location(folder), partitionBy=base.partition_by)
-        count = written.get["rows"]
-        return ({folder: len(rows.columns)} if count else {}), count
-
-    def _try_publish(self, version: Version) -> bool:
+    def _new_name(self, base: Version) -> str:
+        return f"written/{base.number + 1:010}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, rows: DataFrame, base: Version) -> tuple[list[str], int]:
+        """Write unpublished folders, one per partition. Returns them and the row count."""
+        name = self._new_name(base)
+        if not base.partition_by:
+            rows, written = counted(rows)
+            rows.write.parquet(self._location(name))
+            return [name] if written.get["rows"] else [], written.get["rows"]
+        # The files keep the column too, so that a scan skips other partitions by their statistics.
+        placed = rows.withColumn("_in", F.col(base.partition_by))
+        rows, written = counted(placed.hint("rebalance", "_in"))
+        rows.write.parquet(self._location(name), partitionBy="_in")
+        parts = [part for part in self._storage.names(self._location(name)) if "=" in part]
+        return [f"{name}/{part}" for part in parts], written.get["rows"]
+
+    def _publish(self, version: Version) -> None:
         state = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
         with _publishing:
-            published = self._storage.create_file(self._pointer(version.number), state.encode())
-            if published and self._on_publish:
-                self._on_publish(self)
-        return published
+            if not self._storage.create_file(self._pointer(version.number), state.encode()):
+                raise WriteConflict(self.path)
+        self._settle(version)
 
-    def _publish(self, version: Version) -> None:
-        if not self._try_publish(version):
-            raise WriteConflict(self.path)
+    def _settle(self, version: Version) -> None:
+        """Put a published append in its place, also if its writer stopped before doing so."""
+        newest = version.folders[-1].partition("/_in=")[0] if version.folders else ""
+        if newest.startswith("appended/"):
+            waiting = self._location(newest.replace("appended/", "written/", 1))
+            with _publishing:
+                if self._storage.exists(waiting):
+                    self._storage.move(waiting, self._location(newest))
+        self._seen = version
 
 
-def _conform(incoming: StructType, stored: StructType, allow_new_types: bool) -> list[Sql]:
-    """Select expressions for the stored columns, in their order, followed by the new ones."""
-    unmatched = {column.name.lower(): column for column in incoming}
-    selection = []
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows to write, and what holds their number as ``rows`` once they are written.
+
+    They are counted in the final stage, where Spark takes each task once however often it is run.
+    """
+    written = Observation()
+    return rows.observe(written, F.expr("count(*) AS rows")), written
+
+
+def conformed(rows: DataFrame, stored: StructType, *, allow_new_types: bool) -> DataFrame:
+    """The rows with the stored columns, in their order, followed by the new ones."""
+    given = {column.name.lower(): column for column in rows.schema}
     for column in stored:
-        stored_type = column.dataType.simpleString()
-        given = unmatched.pop(column.name.lower(), None)
-        if given and given.dataType.simpleString() != stored_type and not allow_new_types:
-            raise TypeError(f"Cannot append {given.simpleString()} to {column.simpleString()}")
-        value = quoted(given.name) if given else f"CAST(NULL AS {stored_type})"
-        selection.append(f"{value} AS {quoted(column.name)}")
-    return selection + [quoted(column.name) for column in unmatched.values()]
+        other = given.get(column.name.lower(), column)
+        if other.dataType.simpleString() != column.dataType.simpleString() and not allow_new_types:
+            raise TypeError(f"Cannot append {other.simpleString()} to {column.simpleString()}")
+
+    def value(column: StructField) -> str:
+        if column.name.lower() in given:
+            return quoted(given[column.name.lower()].name)
+        return f"CAST(NULL AS {column.dataType.simpleString()})"
+
+    columns = _united(stored, rows.schema)
+    return rows.selectExpr([f"{value(column)} AS {quoted(column.name)}" for column in columns])
+
+
+def _united(stored: StructType, incoming: StructType) -> StructType:
+    """The stored columns, with their incoming type if they have one, followed by the new ones."""
+    unmatched = {column.name.lower(): column for column in incoming}
+    matched = [(column.name, unmatched.pop(column.name.lower(), column)) for column in stored]
+    known = [StructField(name, like.dataType, metadata=like.metadata) for name, like in matched]
+    return StructType([*known, *unmatched.values()])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 from functools import partial
 
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 from smeltery.functions.instants import micros, time_slot
 from smeltery.monitoring.runs import JOB, RUN
 from smeltery.plans.runlog import FAILURE_STATUSES
-from smeltery.sources.keyed import KeyedTable
+from smeltery.sources.keyed import PARTITION, KeyedTable
 from smeltery.sources.lake import Lake
+from smeltery.sources.table import Marks
 from smeltery.streaming.job import Batch, StreamJob, first_sightings
 
+# The stretch of time that one partition of the stored alerts covers.
+PARTITION_SPAN = timedelta(days=7)
+
 _BURST_SCHEMA = """pipeline_name string, environment string, burst_start timestamp,
     burst_end timestamp, error_count bigint"""
 _ALERT_SCHEMA = """run_id string, pipeline_name string, environment string, failed_at timestamp,
@@ -42,29 +47,49 @@ def error_bursts_job(
 ) -> StreamJob:
     """Keep the bursts of each job: ``min_errors`` or more errors with at most ``gap`` between two.
 
-    A second table also keeps the smaller episodes, which a late error may yet unite. Errors within
-    one slot of the gap's length always belong together and are combined first, so a job's window
-    has two rows per slot at most, however many errors it raises.
+    A second table also keeps the smaller episodes, which a late error may yet unite. Both are
+    partitioned by the week in which an episode ends, and a batch restates only the weeks that its
+    errors reach. Errors within one slot of the gap's length always belong together and are combined
+    first, so a job's window has two rows per slot of those weeks at most.
     """
-    episodes = KeyedTable(lake.table("log", "live_error_episodes").create(_BURST_SCHEMA), JOB)
-    bursts = KeyedTable(lake.table("log", "live_error_bursts").create(_BURST_SCHEMA), JOB)
+    episodes, bursts = (
+        KeyedTable(lake.table("log", name), JOB, time_slot("burst_end", PARTITION_SPAN))
+        for name in ("live_error_episodes", "live_error_bursts")
+    )
+    episodes.create(_BURST_SCHEMA)
+    bursts.create(_BURST_SCHEMA)
 
-    def handle(batch: Batch) -> None:
-        slots = batch.rows.groupBy(*JOB, time_slot("ts_utc", gap).alias("slot"))
+    def add_errors(errors: DataFrame, marks: Marks) -> None:
+        base, slots = episodes.table.version(), errors.groupBy(*JOB, time_slot("ts_utc", gap))
         spans = slots.agg(
             F.min("ts_utc").alias("burst_start"),
             F.max("ts_utc").alias("burst_end"),
             F.count("*").alias("error_count"),
-        ).drop("slot")
-        if not episodes.is_empty():
-            spans = spans.unionByName(episodes.read(among=batch.rows))
-        batch.once(episodes.table, partial(episodes.upsert, join_episodes(spans, gap)))
-        large = episodes.read(among=batch.rows).where(F.col("error_count") >= min_errors)
-        batch.once(bursts.table, partial(bursts.upsert, large))
+        ).select(episodes.read().columns)
+        reached = spans.select(_weeks(gap)).distinct()
+        # An episode that began in one of these weeks may end in a later one.
+        met = episodes.table.read(base).select(PARTITION, _weeks(timedelta(0))).distinct()
+        touched = reached.union(met.join(reached, "week").select(PARTITION)).distinct()
+        weeks = [week for (week,) in touched.collect()]
+        restated = episodes.placed(join_episodes(spans.union(episodes.read(weeks)), gap))
+        episodes.table.replace_partitions(restated, weeks, {**marks, "weeks": str(weeks)}, base)
+
+    def handle(batch: Batch) -> None:
+        batch.once(episodes.table, partial(add_errors, batch.rows))
+        weeks = json.loads(episodes.table.mark("weeks"))
+        large = bursts.placed(episodes.read(weeks).where(F.col("error_count") >= min_errors))
+        bursts.table.replace_partitions(large, weeks, None, bursts.table.version())
 
     return StreamJob(first_sightings(errors.select(*RUN, "stage", "ts_utc")), handle, bursts.read)
 
 
+def _weeks(margin: timedelta) -> Column:
+    """A row for each ``week`` that a span of errors, widened by the margin, has a part in."""
+    start, end = F.col("burst_start") - F.lit(margin), F.col("burst_end") + F.lit(margin)
+    weeks = F.sequence(time_slot(start, PARTITION_SPAN), time_slot(end, PARTITION_SPAN))
+    return F.explode(weeks).alias("week")
+
+
 def _slots_reached(instant: Column | str, lookback: timedelta) -> Column:
     """A row for each time ``slot`` in which a failure can have the instant in its lookback."""
     slot = time_slot(instant, lookback)
@@ -101,8 +126,8 @@ def failure_alerts_job(
     that it touches.
     """
     evidence = lake.table("log", "live_alert_evidence")
-    table = lake.table("log", "live_failure_alerts").create(_ALERT_SCHEMA)
-    alerts = KeyedTable(table, [*RUN, "failed_at"])
+    table, week = lake.table("log", "live_failure_alerts"), time_slot("failed_at", PARTITION_SPAN)
+    alerts = KeyedTable(table, [*RUN, "failed_at"], week).create(_ALERT_SCHEMA)
     failed = run_events.where(F.col("status").isin(*FAILURE_STATUSES)).select(
         *RUN, F.coalesce("end_time", "start_time").alias("at"), F.lit(True).alias("is_failure")
     )

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.columns import quoted
+from smeltery.session import applied
 from smeltery.sources.scratch import staged
 from smeltery.sources.table import Marks, Table
 
@@ -26,36 +26,15 @@ STREAM_DEFAULTS = {
 }
 
 
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a ``with`` block. A streaming query keeps those that it starts with."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """For each batch its distinct keys, with ``aggregates`` over all batches so far and ``_new``.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
 
-    ``dropDuplicates`` would shuffle every copy of a key to one task. As an aggregation, copies
-    collapse before the shuffle. A key is new if all its sightings bear the same batch time, which
+    ``dropDuplicates`` would shuffle every copy of a row to one task. As an aggregation, copies
+    collapse before the shuffle. A row is new if all its sightings bear the same batch time, which
     Spark records and so repeats when it runs a batch again.
     """
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*map(quoted, keys))
-    return seen.agg(*aggregates, F.expr("min(_batch) = max(_batch) AS _new"))
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives."""
-    return sightings(stream, stream.columns).where("_new").drop("_new")
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*map(quoted, stream.columns))
+    return seen.agg(F.expr("min(_batch) = max(_batch) AS _new")).where("_new").drop("_new")
 
 
 @dataclass(frozen=True)
@@ -95,7 +74,8 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.trigger(**trigger) if trigger else writer
-        with _applied(spark, settings):
+        # A streaming query keeps the settings that it starts with.
+        with applied(spark, settings):
             return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, checkpoint: str, partitions: int | None = None) -> None:

@@ -1,4 +1,8 @@
-"""Keeping bronze, silver and gold tables current from streams."""
+"""Keeping bronze, silver and gold tables current from streams.
+
+Each batch of bronze rows is cleaned by the table's configured transformation, and then merged into
+the partitions that it touches. The tables are thus the jobs' only state.
+"""
 
 from __future__ import annotations
 
@@ -8,28 +12,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.config.specs import TableSpec
-from smeltery.entities import CUSTOMERS
-from smeltery.functions.columns import quoted, required_fields
-from smeltery.functions.keys import KeyFormats
+from smeltery.entities import CUSTOMERS, LOAD_TIME, SALES
 from smeltery.metrics.customers import TIERS, Tiers
 from smeltery.metrics.revenue import MONTHLY_METRICS_SCHEMA
-from smeltery.operators.cleaning import standardise, usable_rows, validate_keys
+from smeltery.operators.cleaning import split_checked
 from smeltery.operators.merge import merge_into
 from smeltery.operators.versions import current_rows
 from smeltery.plans.bronze import FILES_PER_BATCH, BronzeLoader
+from smeltery.plans.transformations import Cleaner
 from smeltery.session import concurrently
 from smeltery.sources.files import watch_files
-from smeltery.sources.keyed import KeyedTable
+from smeltery.sources.keyed import KeyedTable, key_range
 from smeltery.sources.lake import Lake
-from smeltery.streaming.job import Batch, StreamJob, first_sightings, sightings
-from smeltery.upkeep.sales import add_to_monthly_metrics
+from smeltery.sources.local import no_rows
+from smeltery.sources.scratch import staged
+from smeltery.streaming.job import Batch, StreamJob
+from smeltery.upkeep.sales import (
+    ORDER_RANGE_DIGITS,
+    MonthlyRefresh,
+    add_unseen_sales,
+    by_order_range,
+)
+
+# Customers whose ids differ only in so many last digits share a partition.
+CUSTOMER_RANGE_DIGITS = 4
 
 _STANDINGS_SCHEMA = """customer_id string, order_count bigint, tier string, silver_since date,
     gold_since date, earliest_orders array<struct<order_date: date, order_id: string>>"""
 
 
-def _each_once(rows: DataFrame) -> DataFrame:
-    return first_sightings(rows.select([quoted(field.name) for field in required_fields(rows)]))
+def _by_customer(lake: Lake, schema: str, name: str) -> KeyedTable:
+    ranges = key_range(CUSTOMERS.key, CUSTOMER_RANGE_DIGITS)
+    return KeyedTable(lake.table(schema, name), [CUSTOMERS.key], ranges)
 
 
 def bronze_job(lake: Lake, spec: TableSpec, folder: str, load_time: str | None = None) -> StreamJob:
@@ -44,66 +58,69 @@ def bronze_job(lake: Lake, spec: TableSpec, folder: str, load_time: str | None =
     return StreamJob(arrivals, lambda batch: loader.load(batch.rows, load_time), loader.table.read)
 
 
-def silver_sales_job(lake: Lake, bronze: DataFrame, formats: KeyFormats) -> StreamJob:
+def silver_sales_job(lake: Lake, bronze: DataFrame, cleaner: Cleaner) -> StreamJob:
     """Append each distinct complete sale to silver, or to quarantine if a key is malformed."""
-    sales = _each_once(standardise(bronze))
-    tables = [
-        lake.table(schema, "live_sales").create(side.schema)
-        for schema, side in zip(("silver", "quarantine"), validate_keys(sales, formats))
+    shapes = split_checked(cleaner.checked(no_rows(lake.spark, bronze.schema)).drop(LOAD_TIME))
+    targets = [
+        by_order_range(lake.table(schema, "live_sales")).create(side.schema)
+        for schema, side in zip(("silver", "quarantine"), shapes)
     ]
 
     def handle(batch: Batch) -> None:
-        sides = zip(tables, validate_keys(batch.rows, formats))
-        appends = [partial(batch.once, table, partial(table.append, rows)) for table, rows in sides]
-        concurrently(lake.spark, appends)
+        with staged(cleaner.checked(batch.rows).drop(LOAD_TIME)) as checked:
+            sides = zip(targets, split_checked(checked))
+            concurrently(lake.spark, [partial(add_unseen_sales, *side) for side in sides])
 
-    return StreamJob(sales, handle, tables[0].read)
+    return StreamJob(bronze, handle, targets[0].read)
 
 
-def customers_job(lake: Lake, bronze: DataFrame, formats: KeyFormats) -> StreamJob:
-    """Keep each customer's newest usable row. The table is the only state; merges can repeat."""
-    customers = usable_rows(bronze, formats)
-    target = KeyedTable(lake.table("silver", "live_customers"), [CUSTOMERS.key])
+def customers_job(lake: Lake, bronze: DataFrame, cleaner: Cleaner) -> StreamJob:
+    """Keep each customer's newest usable row."""
+    target = _by_customer(lake, "silver", "live_customers")
     newest = partial(current_rows, keys=target.keys)
-    target.table.create(newest(customers).schema)
-    return StreamJob(customers, lambda batch: merge_into(target, batch.rows, newest), target.read)
+    target.create(newest(cleaner.usable(no_rows(lake.spark, bronze.schema))).schema)
 
+    def handle(batch: Batch) -> None:
+        merge_into(target, cleaner.usable(batch.rows), newest)
 
-def monthly_metrics_job(lake: Lake, bronze: DataFrame, formats: KeyFormats) -> StreamJob:
-    """Add new sales to the monthly totals, and restate the report, earlier months included."""
-    sales = usable_rows(bronze, formats).where(F.col("order_date").isNotNull())
-    totals = lake.table("gold", "live_monthly_totals")
-    report = lake.table("gold", "live_monthly_metrics").create(MONTHLY_METRICS_SCHEMA)
+    return StreamJob(bronze, handle, target.read)
 
-    def handle(batch: Batch) -> None:
-        add_to_monthly_metrics(totals, report, batch.rows, batch.number)
 
-    return StreamJob(_each_once(sales).select("order_date", "revenue"), handle, report.read)
+def monthly_metrics_job(lake: Lake, bronze: DataFrame, cleaner: Cleaner) -> StreamJob:
+    """Add new sales to the monthly totals, and restate the report, earlier months included."""
+    refresh = MonthlyRefresh.within(lake, cleaner, prefix="live_")
+    report = refresh.report.create(MONTHLY_METRICS_SCHEMA)
+    return StreamJob(bronze, lambda batch: refresh.add(batch.rows), report.read)
 
 
-def loyalty_job(
-    lake: Lake, bronze: DataFrame, formats: KeyFormats, tiers: Tiers = TIERS
-) -> StreamJob:
+def loyalty_job(lake: Lake, bronze: DataFrame, cleaner: Cleaner, tiers: Tiers = TIERS) -> StreamJob:
     """Keep each buyer's order count, tier, and the dates on which Silver and Gold were reached.
 
-    The stream tracks each order's earliest date. A buyer's row remembers only its earliest orders,
-    as many as Gold takes, so it stays small however much the buyer orders.
+    A second table has each order's earliest date and first batch. A buyer's row remembers only its
+    earliest orders, as many as Gold takes, so it stays small however much the buyer orders.
     """
-    earliest_date = F.min("order_date").alias("order_date")
-    orders = sightings(usable_rows(bronze, formats), ["customer_id", "order_id"], earliest_date)
-    table = lake.table("gold", "live_loyalty_tiers").create(_STANDINGS_SCHEMA)
-    target = KeyedTable(table, [CUSTOMERS.key])
+    order = [CUSTOMERS.key, SALES.key]
+    orders = by_order_range(lake.table("silver", "live_order_dates"))
+    target = _by_customer(lake, "gold", "live_loyalty_tiers").create(_STANDINGS_SCHEMA)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        least = [F.min(name).alias(name) for name in ("order_date", "first_batch")]
+        return rows.groupBy(order).agg(*least)
 
     def handle(batch: Batch) -> None:
-        counts = batch.rows.selectExpr("customer_id", "bigint(_new) AS order_count")
-        dates = batch.rows.select("customer_id", "order_date", "order_id").dropna()
-        if not target.is_empty():
-            stored = target.read(among=batch.rows)
-            counts = counts.union(stored.select("customer_id", "order_count"))
-            dates = dates.union(stored.select("customer_id", F.inline("earliest_orders")))
-        batch.once(table, partial(target.upsert, _standings(counts, dates, tiers)))
-
-    return StreamJob(orders, handle, lambda: target.read().drop("earliest_orders"))
+        sales = cleaner.usable(batch.rows).withColumn("first_batch", F.lit(batch.number))
+        with staged(earliest(sales)) as seen:
+            merge_into(orders, seen, earliest)
+            new = orders.read().where(F.col("first_batch") == batch.number)
+            buyers = seen.select(CUSTOMERS.key).distinct()
+            stored = target.read(target.partitions_of(seen)).join(buyers, CUSTOMERS.key, "semi")
+            counts = stored.select(CUSTOMERS.key, "order_count")
+            counts = counts.union(new.select(CUSTOMERS.key, F.lit(1)))
+            dates = seen.select(CUSTOMERS.key, "order_date", SALES.key).dropna()
+            dates = dates.union(stored.select(CUSTOMERS.key, F.inline("earliest_orders")))
+            batch.once(target.table, partial(target.upsert, _standings(counts, dates, tiers)))
+
+    return StreamJob(bronze, handle, lambda: target.read().drop("earliest_orders"))
 
 
 def _standings(counts: DataFrame, dates: DataFrame, tiers: Tiers) -> DataFrame:

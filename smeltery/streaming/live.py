@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from smeltery.config.specs import TableSpec, spec_named
 from smeltery.entities import CUSTOMERS, SALES
 from smeltery.plans.runlog import error_log_table, run_log_table
+from smeltery.plans.transformations import Cleaner, Transformations
 from smeltery.sources.lake import Lake
 from smeltery.streaming import alerts, layers
 from smeltery.streaming.job import StreamJob
@@ -17,23 +18,23 @@ from smeltery.streaming.job import StreamJob
 Specs = Sequence[TableSpec]
 
 
-def _bronze_sales(lake: Lake, specs: Specs) -> StreamJob:
+def _bronze_sales(lake: Lake, specs: Specs, _: Transformations) -> StreamJob:
     return layers.bronze_job(lake, spec_named(specs, SALES.name), lake.raw_folder)
 
 
-def _from_bronze(name: str, job: Callable[..., StreamJob]) -> Callable[[Lake, Specs], StreamJob]:
-    def connect(lake: Lake, specs: Specs) -> StreamJob:
+def _from_bronze(name: str, job: Callable[..., StreamJob]) -> Callable[..., StreamJob]:
+    def connect(lake: Lake, specs: Specs, transformations: Transformations) -> StreamJob:
         spec = spec_named(specs, name)
-        return job(lake, spec.bronze(lake).stream(), spec.key_formats)
+        return job(lake, spec.bronze(lake).stream(), Cleaner.of(spec, transformations))
 
     return connect
 
 
-def _error_bursts(lake: Lake, _: Specs) -> StreamJob:
+def _error_bursts(lake: Lake, *_: object) -> StreamJob:
     return alerts.error_bursts_job(lake, error_log_table(lake).stream())
 
 
-def _failure_alerts(lake: Lake, _: Specs) -> StreamJob:
+def _failure_alerts(lake: Lake, *_: object) -> StreamJob:
     logs = run_log_table(lake).stream(), error_log_table(lake).stream()
     return alerts.failure_alerts_job(lake, *logs)
 

@@ -11,6 +11,7 @@ from smeltery.config.specs import TableSpec
 from smeltery.entities import AUDIT_COLUMNS, CUSTOMERS, LOAD_TIME, SALES, Entity
 from smeltery.inputs import Extract
 from smeltery.plans.queries import TRIAL_LOAD_TIME
+from smeltery.plans.transformations import Cleaner
 from smeltery.sources.lake import Lake
 from smeltery.streaming import alerts, layers
 from smeltery.streaming.job import StreamJob
@@ -19,7 +20,8 @@ from smeltery.streaming.replay import CsvFeed, Feed, replay
 
 def _replay_loads(extract: Extract, entity: Entity, job: Callable[..., StreamJob]) -> DataFrame:
     feed = Feed(extract.bronze(entity), together=LOAD_TIME)
-    return replay(job(Lake.scratch(extract.spark), feed.stream(), entity.key_formats), feed)
+    cleaner = Cleaner.of(TableSpec.default(entity))
+    return replay(job(Lake.scratch(extract.spark), feed.stream(), cleaner), feed)
 
 
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.columns import all_of, quoted, required_fields
-from smeltery.functions.keys import KeyFormats, matches_wholly, repair_key, tested
-from smeltery.operators.cleaning import FAILED_COLUMNS, drop_repeats
+from smeltery.functions.columns import quoted, required_fields
+from smeltery.functions.keys import KeyFormats
+from smeltery.operators.cleaning import (
+    FAILED_COLUMNS,
+    REPLAYED,
+    drop_repeats,
+    is_curable,
+    with_repaired_keys,
+)
 from smeltery.operators.joins import join_null_safe
 from smeltery.sources.scratch import materialize, staged
 from smeltery.sources.table import Table
@@ -18,14 +24,12 @@ def replay(quarantine: Table, silver: Table, formats: KeyFormats) -> DataFrame:
 
     Returns each recovered row with its ``source_rows`` and its ``outcome``: ``inserted`` or
     ``already_present``. Silver is written first, so a stop midway loses nothing, and a second
-    replay finds those rows present.
+    replay finds those rows present. From then on, the silver job makes the same repairs.
     """
     held_version, silver_version = quarantine.version(), silver.version()
     held = quarantine.read(held_version)
-    repairs = {name: repair_key(quoted(name)) for name in tested(formats)}
-    curable = F.expr(all_of(matches_wholly(key, formats[name]) for name, key in repairs.items()))
-    repaired = held.where(curable).drop(FAILED_COLUMNS)
-    repaired = repaired.withColumns({name: F.expr(key) for name, key in repairs.items()})
+    curable = F.expr(is_curable(formats))
+    repaired = with_repaired_keys(held.where(curable).drop(FAILED_COLUMNS), formats)
     identity = [field.name for field in required_fields(repaired)]
 
     with staged(drop_repeats(repaired, count_as="source_rows")) as recovered:
@@ -39,5 +43,5 @@ def replay(quarantine: Table, silver: Table, formats: KeyFormats) -> DataFrame:
     if not outcomes.isEmpty():
         inserted = outcomes.where(F.col("outcome") == "inserted").drop("source_rows", "outcome")
         silver.append(inserted, based_on=silver_version)
-        quarantine.overwrite(held.where(~curable), based_on=held_version)
+        quarantine.overwrite(held.where(~curable), {REPLAYED: 1}, based_on=held_version)
     return outcomes.select(*map(quoted, identity), "source_rows", "outcome")

@@ -5,43 +5,57 @@ Those that update a stored table first build it from the extract's earlier loads
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.config.specs import TableSpec
-from smeltery.entities import CUSTOMERS, LOAD_TIME, SALES
+from smeltery.entities import CUSTOMERS, LOAD_TIME, SALES, STORES
 from smeltery.functions import money
 from smeltery.functions.columns import select_as
 from smeltery.inputs import Extract, open_inputs
+from smeltery.metrics.revenue import dated
 from smeltery.operators import versions
 from smeltery.operators.cleaning import clean
-from smeltery.plans.queries import TRIAL_LOAD_TIME
+from smeltery.plans.gold import publish_gold
+from smeltery.plans.queries import CONTROL_COLUMNS, ENVIRONMENT, TRIAL_LOAD_TIME, seed_bronze
+from smeltery.plans.silver import refine_silver, refine_table
+from smeltery.plans.transformations import Cleaner, load_transformations
 from smeltery.session import concurrently
 from smeltery.sources.files import restore_csv_files
-from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.lake import Lake
-from smeltery.upkeep import exports, quarantine, sales
+from smeltery.streaming.layers import silver_sales_job
+from smeltery.streaming.replay import Feed, replay
+from smeltery.upkeep import erasure, exports, quarantine, rollback, sales
 
+MERGED_FROM = "2024-07-01 00:00:00"
+REFRESHED_FROM = "2024-10-01 00:00:00"
 
-def sales_upsert(
-    spark: SparkSession, data_dir: str, new_from: str = "2024-07-01 00:00:00"
-) -> DataFrame:
+
+def _merged_orders(lake: Lake, bronze: DataFrame, cleaner: Cleaner, new_from: str) -> DataFrame:
+    orders = sales.orders_table(lake)
+    sales.merge_orders(orders, bronze.where(F.col(LOAD_TIME) < new_from), cleaner)
+    sales.merge_orders(orders, bronze, cleaner)
+    return orders.read()
+
+
+def sales_upsert(spark: SparkSession, data_dir: str, new_from: str = MERGED_FROM) -> DataFrame:
     """Merge the loads from ``new_from`` on into a table of one row per order, and return it."""
-    bronze = Extract(spark, data_dir).bronze(SALES)
-    orders = KeyedTable(Lake.scratch(spark).table("silver", "orders"), [SALES.key])
-    sales.merge_orders(orders, bronze.where(F.col(LOAD_TIME) < new_from), SALES.key_formats)
-    sales.merge_orders(orders, bronze, SALES.key_formats)
-    return orders.read().withColumnRenamed(LOAD_TIME, "last_loaded")
+    bronze, cleaner = Extract(spark, data_dir).bronze(SALES), Cleaner.of(TableSpec.default(SALES))
+    orders = _merged_orders(Lake.scratch(spark), bronze, cleaner, new_from)
+    return orders.withColumnRenamed(LOAD_TIME, "last_loaded")
 
 
 def monthly_metrics_incremental(
-    spark: SparkSession, data_dir: str, new_from: str = "2024-10-01 00:00:00"
+    spark: SparkSession, data_dir: str, new_from: str = REFRESHED_FROM
 ) -> DataFrame:
     """Refresh the monthly report with the loads from ``new_from`` on, and show their effect."""
     bronze = Extract(spark, data_dir).bronze(SALES)
-    refresh = sales.MonthlyRefresh.within(Lake.scratch(spark), SALES.key_formats)
+    refresh = sales.MonthlyRefresh.within(Lake.scratch(spark), Cleaner.of(TableSpec.default(SALES)))
     refresh.run(bronze.where(F.col(LOAD_TIME) < new_from))
-    before = refresh.totals.read().toDF("year", "month", "sales_before", "units_before")
+    before = refresh.totals.read().toDF("year", "month", "sales_before", "exact_before")
     refresh.run(bronze)
 
     month, refreshed = ["year", "month"], refresh.report.read()
@@ -50,7 +64,7 @@ def monthly_metrics_incremental(
         .join(before, month, "left")
         .select(
             *refreshed.columns,
-            money.rounded(F.col("units_before")).cast("double").alias("revenue_before"),
+            money.rounded(F.col("exact_before")).cast("double").alias("revenue_before"),
             (F.col("sale_count") - F.zeroifnull("sales_before")).alias("sales_added"),
         )
     )
@@ -97,3 +111,96 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = open_inputs(spark, data_dir).usable(CUSTOMERS)
     rows = versions.history(loads, CUSTOMERS.key, ["city", "segment"])
     return Lake.scratch(spark).publish("silver", "customer_history", rows)
+
+
+def _refined_lake(lake: Lake, extract: Extract) -> list[TableSpec]:
+    """Store the bronze, silver and quarantine tables that gold is made from."""
+    specs = [TableSpec.default(entity) for entity in (SALES, CUSTOMERS, STORES)]
+    seed_bronze(lake, extract, specs)
+    concurrently(lake.spark, [partial(refine_table, lake, Cleaner.of(spec)) for spec in specs])
+    return specs
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, anonymous: str = erasure.ANONYMOUS_ACCOUNT
+) -> DataFrame:
+    """Erase the customers who asked for it; return the rows and revenue left per table and id."""
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark, catalog="spark_catalog")
+    specs, requests = _refined_lake(lake, extract), extract.table("erasure_requests")
+    publish_gold(lake, specs, ENVIRONMENT, only=erasure.CUSTOMER_METRICS)
+    erasure.erase_customers(lake, specs, requests, ENVIRONMENT, anonymous=anonymous)
+
+    tables = {f"gold_{name}": lake.table("gold", name) for name in erasure.CUSTOMER_METRICS}
+    for spec in map(TableSpec.default, (SALES, CUSTOMERS)):
+        layers = {"bronze": spec.bronze, "silver": spec.silver, "quarantine": spec.quarantine}
+        tables |= {f"{layer}_{spec.name}": table(lake) for layer, table in layers.items()}
+
+    def remains(name: str) -> DataFrame:
+        rows = tables[name].read()
+        amounts = {"revenue", *CONTROL_COLUMNS.values()}.intersection(rows.columns)
+        return rows.groupBy(F.lit(name).alias("table_name"), "customer_id").agg(
+            F.count("*").alias("row_count"),
+            money.total(amounts.pop() if amounts else F.lit(0)).alias("revenue"),
+        )
+
+    return reduce(DataFrame.union, map(remains, tables))
+
+
+def load_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-03-01 00:00:00",
+    end: str = "2024-06-01 00:00:00",
+) -> DataFrame:
+    """Withdraw the sales loads of a period; return each month's losses and corrected metrics."""
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    specs, report = _refined_lake(lake, extract), lake.table("gold", "monthly_metrics")
+    publish_gold(lake, specs, ENVIRONMENT)
+    before = report.read().selectExpr("year", "month", "monthly_revenue AS revenue_before")
+    rollback.withdraw_loads(lake, specs, SALES.name, start, end, ENVIRONMENT)
+
+    withdrawn = rollback.loaded_between(start, end)
+    copies = extract.usable(SALES).groupBy(*SALES.columns)
+    fates = copies.agg(F.every(withdrawn).alias("gone"), F.some(withdrawn).alias("hit"))
+    month = ["year", "month"]
+    losses = dated(fates).groupBy(month).agg(
+        F.count_if("gone").alias("sales_removed"),
+        F.count_if(F.col("hit") & ~F.col("gone")).alias("sales_kept"),
+    )
+    return losses.join(before, month).join(report.read(), month, "left")
+
+
+def user_transformation_run(
+    spark: SparkSession,
+    data_dir: str,
+    module: str = "smeltery.examples.paid_sales",
+    name: str = "transform_paid_sales",
+) -> DataFrame:
+    """Clean sales by a module's transformation in each of four jobs; return their monthly totals."""
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    spec, own = replace(TableSpec.default(SALES), transformation=name), load_transformations(module)
+    seed_bronze(lake, extract, [spec])
+    refine_silver(lake, [spec], ENVIRONMENT, transformations=own)
+    bronze, cleaner = spec.bronze(lake).read(), Cleaner.of(spec, own)
+
+    def refreshed() -> DataFrame:
+        refresh = sales.MonthlyRefresh.within(lake, cleaner)
+        refresh.run(bronze.where(F.col(LOAD_TIME) < REFRESHED_FROM))
+        refresh.run(bronze)
+        return refresh.silver.read()
+
+    feed = Feed(bronze, together=LOAD_TIME)
+    routes = {
+        "batch": spec.silver(lake).read(),
+        "stream": replay(silver_sales_job(lake, feed.stream(), cleaner), feed),
+    }
+    merged = partial(_merged_orders, lake, bronze, cleaner, MERGED_FROM)
+    routes["refresh"], routes["upsert"] = concurrently(spark, [refreshed, merged])
+
+    def totals(route: str) -> DataFrame:
+        month = F.year("order_date").alias("year"), F.month("order_date").alias("month")
+        sums = [money.total(amount).alias(amount) for amount in ("revenue", "gross_amount")]
+        months = routes[route].groupBy(F.lit(route).alias("route"), *month)
+        return months.agg(F.count("*").alias("sale_count"), *sums)
+
+    return reduce(DataFrame.union, map(totals, routes))

@@ -2,67 +2,80 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.entities import LOAD_TIME
-from smeltery.functions.columns import required_fields
-from smeltery.functions.keys import KeyFormats
+from smeltery.entities import LOAD_TIME, SALES
+from smeltery.functions.columns import quoted, required_fields
 from smeltery.metrics.revenue import monthly_totals, with_growth
-from smeltery.operators.cleaning import drop_repeats, usable_rows
 from smeltery.operators.joins import join_null_safe
 from smeltery.operators.merge import merge_into
 from smeltery.operators.versions import current_rows
-from smeltery.sources.keyed import KeyedTable
+from smeltery.plans.transformations import Cleaner
+from smeltery.sources.keyed import KeyedTable, key_range
 from smeltery.sources.lake import Lake
 from smeltery.sources.scratch import staged
 from smeltery.sources.table import Marks, Table
 
-# Audit columns of the incremental silver table: its partition, and the refresh that added a row.
-ORDER_MONTH = "ctrl_order_month"
-REFRESH = "ctrl_refresh"
+# The audit column of an incremental silver table that numbers the step which added a row.
+STEP = "ctrl_step"
+# Orders whose ids differ only in so many last digits share a partition.
+ORDER_RANGE_DIGITS = 5
 
 
-def _loads_since(bronze: DataFrame, table: Table) -> tuple[DataFrame, Marks]:
-    """The bronze rows that a table has yet to see, and the mark to publish with them.
+def _unhandled_loads(bronze: DataFrame, table: Table) -> tuple[DataFrame, int, Marks]:
+    """The bronze rows that a table has yet to see, their number, and the mark to publish.
 
-    The last load is read again, as more of its files may have been appended since.
+    The mark counts the rows handled of each day's loads. A day whose count has changed is read
+    again, so a load is noticed whatever time it is stamped with.
     """
-    handled = table.mark("last_load", "")
-    recent = bronze.where(F.col(LOAD_TIME) >= handled)
-    return recent, {"last_load": recent.agg(F.max(LOAD_TIME)).first()[0] or handled}
+    handled = json.loads(table.mark("rows_per_load_day", "{}"))
+    day = F.left(LOAD_TIME, F.lit(len("yyyy-MM-dd")))
+    loaded = dict(bronze.groupBy(day).count().collect())
+    changed = {name: rows for name, rows in loaded.items() if handled.get(name) != rows}
+    # The plain comparison lets the scan skip older files.
+    recent = bronze.where((F.col(LOAD_TIME) >= min(changed, default="")) & day.isin(list(changed)))
+    return recent, sum(changed.values()), {"rows_per_load_day": json.dumps(handled | loaded)}
 
 
-def merge_orders(orders: KeyedTable, bronze: DataFrame, formats: KeyFormats) -> int:
+def by_order_range(table: Table) -> KeyedTable:
+    """A table of sales, partitioned by ranges of order number."""
+    return KeyedTable(table, [SALES.key], key_range(SALES.key, ORDER_RANGE_DIGITS))
+
+
+def orders_table(lake: Lake) -> KeyedTable:
+    return by_order_range(lake.table("silver", "orders"))
+
+
+def merge_orders(orders: KeyedTable, bronze: DataFrame, cleaner: Cleaner) -> int:
     """Merge the new loads into a table of one row per order, so that corrections replace originals.
 
     The table keeps each order's ``first_loaded`` time beside that of its newest load. Merging a
-    load twice changes nothing. Returns the number of orders written.
+    load twice changes nothing. Returns the number of bronze rows taken in.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
         return current_rows(rows, orders.keys, first_loaded=F.min("first_loaded"))
 
-    recent, marks = _loads_since(bronze, orders.table)
-    incoming = usable_rows(recent, formats).withColumn("first_loaded", F.col(LOAD_TIME))
-    return merge_into(orders, incoming, newest, marks)
+    recent, count, marks = _unhandled_loads(bronze, orders.table)
+    incoming = cleaner.usable(recent).withColumn("first_loaded", F.col(LOAD_TIME))
+    merge_into(orders, incoming, newest, marks)
+    return count
 
 
-def add_to_monthly_metrics(totals: Table, report: Table, new_sales: DataFrame, step: int) -> None:
-    """Add sales to the exact monthly ``totals``, and restate the ``report`` from those.
+def add_unseen_sales(target: KeyedTable, sales: DataFrame, marks: Marks | None = None) -> int:
+    """Append those of some distinct sales that the table lacks, and return their number.
 
-    Steps are numbered upwards, and one that the totals already include is not added again.
+    Only the partitions of the new sales are searched for repeats. ``sales`` is read twice.
     """
-    version = totals.version()
-    if step > version.marks.get("step", -1):
-        months = monthly_totals(new_sales)
-        if version.number:
-            sums = [F.sum(name).alias(name) for name in ("sale_count", "units")]
-            months = months.union(totals.read(version)).groupBy("year", "month").agg(*sums)
-        totals.overwrite(months, {"step": step}, based_on=version)
-    report.overwrite(with_growth(totals.read()))
+    base = target.create(sales.schema).table.version()
+    identity = [field.name for field in required_fields(sales)]
+    stored = target.read(target.partitions_of(sales)).select(*map(quoted, identity))
+    unseen = join_null_safe(sales, stored, identity, "anti")
+    return target.table.append(target.placed(unseen), marks, based_on=base)
 
 
 @dataclass(frozen=True)
@@ -72,41 +85,36 @@ class MonthlyRefresh:
     ``silver`` and ``totals`` each record their own progress, so a stop between them loses nothing.
     """
 
-    silver: Table
+    silver: KeyedTable
     totals: Table
     report: Table
-    formats: KeyFormats
+    cleaner: Cleaner
 
     @classmethod
-    def within(cls, lake: Lake, formats: KeyFormats) -> MonthlyRefresh:
-        totals, report = lake.table("gold", "monthly_totals"), lake.table("gold", "monthly_metrics")
-        return cls(lake.table("silver", "sales_by_month"), totals, report, formats)
+    def within(cls, lake: Lake, cleaner: Cleaner, prefix: str = "") -> MonthlyRefresh:
+        return cls(
+            by_order_range(lake.table("silver", f"{prefix}counted_sales")),
+            lake.table("gold", f"{prefix}monthly_totals"),
+            lake.table("gold", f"{prefix}monthly_metrics"),
+            cleaner,
+        )
 
     def run(self, bronze: DataFrame) -> int:
         """Take in the loads since the last run, and return the number of sales that they added."""
-        added = self._add_unseen_sales(bronze)
-        version = self.silver.version()
-        uncounted = self.silver.read(version).where(F.col(REFRESH) > self.totals.mark("step", 0))
-        add_to_monthly_metrics(self.totals, self.report, uncounted, version.marks["refresh"])
+        recent, _, marks = _unhandled_loads(bronze, self.silver.table)
+        return self.add(recent, marks)
+
+    def add(self, delivery: DataFrame, marks: Marks | None = None) -> int:
+        """Take in some bronze rows, and return the number of sales that they added."""
+        step = self.silver.table.mark("step", 0) + 1
+        with staged(self.cleaner.valid(delivery).withColumn(STEP, F.lit(step))) as sales:
+            added = add_unseen_sales(self.silver, sales, {**(marks or {}), "step": step})
+
+        base = self.totals.version()
+        months = monthly_totals(self.silver.read().where(F.col(STEP) > base.marks.get("step", 0)))
+        if base.number:
+            sums = [F.sum(name).alias(name) for name in ("sale_count", "exact_revenue")]
+            months = months.union(self.totals.read(base)).groupBy("year", "month").agg(*sums)
+        self.totals.overwrite(months, {"step": step}, based_on=base)
+        self.report.overwrite(with_growth(self.totals.read()))
         return added
-
-    def _add_unseen_sales(self, bronze: DataFrame) -> int:
-        """Silver is partitioned by month. Only the new rows' months are searched for repeats."""
-        silver, version = self.silver, self.silver.version()
-        recent, progress = _loads_since(bronze, silver)
-        marks = {**progress, "refresh": version.marks.get("refresh", 0) + 1}
-        audit = {
-            REFRESH: F.lit(marks["refresh"]),
-            ORDER_MONTH: F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated")),
-        }
-        arrivals = drop_repeats(usable_rows(recent, self.formats), "first").withColumns(audit)
-        if not version.folders:
-            by_month = replace(version, partition_by=ORDER_MONTH)
-            return silver.append(arrivals, marks, based_on=by_month)
-
-        with staged(arrivals) as rows:
-            months = [month for (month,) in rows.select(ORDER_MONTH).distinct().collect()]
-            identity = [field.name for field in required_fields(rows)]
-            stored = silver.read(version).where(F.col(ORDER_MONTH).isin(months)).select(*identity)
-            unseen = join_null_safe(rows, stored, identity, "anti")
-            return silver.append(unseen, marks, based_on=version)

@@ -216,4 +216,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "config_entries": _config_entries(),
         "run_log": events,
         "error_events": errors,
+        "erasure_requests": [
+            (typed, datetime(2024, 12, 1, tzinfo=UTC))
+            for typed in ("C000001", "C000001", " cOOOOo3\n", "C000000", "C999999", "C1", "", None)
+        ],
     }

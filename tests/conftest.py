@@ -50,14 +50,20 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path))
 
 
+def given_extract(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample extracts")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_extract():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_extract("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_extract():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_extract("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,15 +1,16 @@
 """The command line, from CSV files on disk to reports. The files are made up for the tests."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
 
 from smeltery.cli import all_queries, main
-from smeltery.sources.keyed import read_current
+from smeltery.examples import paid_sales
 from smeltery.sources.lake import Lake
 from tests.awkward import RETAIL_CONFIG
-from tests.samples import tuples, values, write_files
+from tests.samples import bronze_sales, sale, tuples, values, write_files
 
 SALES_HEADER = (
     "order_id,order_date,customer_id,product_id,store_id,quantity,unit_price,discount,revenue,"
@@ -44,7 +45,7 @@ def root(spark, tmp_path_factory):
 
 @pytest.fixture
 def stored(spark, root):
-    return lambda name: read_current(Lake(spark, root).table(*name.split(".")))
+    return lambda name: Lake(spark, root).table(*name.split(".")).read()
 
 
 def test_one_command_fills_every_layer(stored):
@@ -89,13 +90,31 @@ def test_a_command_leaves_its_table(root, stored, command, table, rows):
     assert stored(table).count() == rows
 
 
-def test_replaying_the_quarantine_moves_repaired_rows_to_silver(root, stored):
-    assert main(["replay-quarantine", root, "sales"]) == 0
-    try:
-        assert "0RD00000003" in values(stored("silver.silver_sales"), "order_id")
-        assert stored("quarantine.retail_sales").isEmpty()
-    finally:
-        main(["silver", root])
+def test_replayed_rows_stay_in_silver_when_it_is_rebuilt(spark, root, tmp_path):
+    copy = str(shutil.copytree(root, tmp_path / "lake"))
+    for command in (["replay-quarantine", copy, "sales"], ["silver", copy]):
+        assert main(command) == 0
+        lake = Lake(spark, copy)
+        assert "0RD00000003" in values(lake.table("silver", "silver_sales").read(), "order_id")
+        assert lake.table("quarantine", "retail_sales").read().isEmpty()
+
+
+def test_a_catalog_table_is_cleaned_by_your_own_module_under_one_run_id(spark, tmp_path):
+    config = FILES["conf/retail.yml"].replace(": transform_sales", ": transform_paid_sales")
+    write_files(tmp_path, {**FILES, "conf/retail.yml": config})
+    spark.sql("CREATE SCHEMA own_bronze")
+    earlier = bronze_sales(spark, sale(8, quantity=4), sale(9, quantity=-1))
+    earlier.write.saveAsTable("own_bronze.bronze_sales")
+    where = [str(tmp_path), "--catalog", "spark_catalog", "--schema-prefix", "own_"]
+    assert main(["run-all", *where, "--run-id", "r7", "--transformations", paid_sales.__file__]) == 0
+    assert values(spark.table("own_silver.silver_sales"), "gross_amount") == [10.0, 15.0, 40.0]
+    assert values(spark.table("own_gold.monthly_metrics"), "monthly_revenue") == [10.0, 10.0, 15.0]
+    steps = set(tuples(spark.table("own_log.run_log"), "run_id", "pipeline_name"))
+    assert len(steps) == 4 and {run_id for run_id, _ in steps} == {"r7"}
+
+    assert main(["merge-orders", *where]) == 1
+    failures = spark.table("own_log.run_log").where("status = 'FAILED'")
+    assert values(failures, "pipeline_name") == ["merge_orders"]
 
 
 def test_a_trial_on_an_extract_gives_what_the_lake_holds(spark, root, tmp_path):

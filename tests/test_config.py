@@ -34,6 +34,8 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
         "source: {a: {tables: [1]}, b: {tables: null}}": ("bad_tables", None, None),
         "source: {a: {tables: [{}, t]}}": ("bad_entry", None, None),
         "source: {}": ("ok", 0, 0),
+        "source: {a: {tables: [{changelog: {2024-01-01: added}}]}}": ("ok", 1, 1),
+        "source: {a: {tables: [{foreign_key_columns: [{2024-01-01: x}]}]}}": ("ok", 1, 1),
         "source: {a: {}, b: {tables: [{name: t}, {name: t}, {}]}}": ("ok", 2, 3),
     }
     checked = documents.check_files(frame(spark, FILES, [(text, text) for text in expected]))

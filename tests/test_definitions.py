@@ -13,6 +13,7 @@ NAMED_OTHERWISE = {
     "bronze_to_silver": "silver_job_outcomes",
     "silver_to_gold": "gold_control_totals",
     "raw_to_gold": "monthly_metrics_after_load",
+    "user_transformation_run": "paid_sales_by_route",
     "stream_silver_sales": "distinct_sales",
     "stream_monthly_metrics": "gold_monthly_metrics",
     "stream_customer_upsert": "current_customers",

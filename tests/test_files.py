@@ -15,7 +15,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     texts = {"in put/[1]+%.csv": '\ufeffA,"b"\r\n1," x,y"\r\n\r\n2.5\r\n', "b.csv": "b,c,a\nz,,3,4"}
     first, second = write_files(tmp_path, texts)
     with open_csv_files(spark, [first, second]) as batch:
-        assert batch.columns() == {"a": 2, "b": 2, "c": 1}
+        assert batch.columns() == ["b", "a", "c"]
         rows = tuples(batch.read({"a": "int", "b": "string"}))
     assert rows == [(None, None, first), (1, " x,y", first), (3, "z", second)]
 
@@ -63,7 +63,7 @@ def test_fields_end_at_commas_after_an_even_number_of_quotes(spark):
 
 def test_a_long_archived_file_is_restored_in_parts_under_its_own_path(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "LINES_PER_PART", 10)
-    path, folder = "/landing/a=b c+d/sales.csv", str(tmp_path / "raw")
+    path, folder = "/landing/a=b c+d/%2F" + "é/:" * 130 + "/sales.csv", str(tmp_path / "raw")
     lines = [(path, number, text) for number, text in enumerate(["id", *map(str, range(35))], 1)]
     archive = frame(spark, "file_path string, line_no bigint, line_text string", lines)
     files.restore_csv_files(archive, folder)
@@ -77,3 +77,9 @@ def test_restored_documents_equal_their_archive(spark, tmp_path):
     folder = str(tmp_path / "conf")
     files.restore_documents(frame(spark, "file_path string, file_text string", texts), folder)
     assert tuples(files.read_documents(spark, folder)) == texts
+
+
+def test_every_line_that_is_not_blank_is_one_row(spark, tmp_path):
+    texts = {"t.csv": "  \na\n\t\n \nx\ry\na\n", "blank.csv": "\n \n"}
+    with open_csv_files(spark, write_files(tmp_path, texts)) as batch:
+        assert tuples(batch.read({"a": "string"}), "a") == [("\t",), ("a",), ("x\ry",)]

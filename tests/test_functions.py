@@ -95,6 +95,19 @@ def test_half_cents_go_away_from_zero_and_missing_amounts_add_nothing(spark):
     assert tuples(totals) == [(1, 1.01), (2, -1.01), (3, 0.0), (4, 0.0)]
 
 
+def test_amounts_are_rounded_once_and_dirty_ones_stop_nothing(spark):
+    expected = {1.00496: 1.0, 4.0e15: 4.0e15, float("inf"): 0.0, -1e300: 0.0}
+    rows = frame(spark, "amount double", [(amount,) for amount in expected])
+    assert dict(rows.groupBy("amount").agg(money.total("amount")).collect()) == expected
+
+
+def test_growth_is_rounded_half_up_once(spark):
+    expected = {"200.01 200": 0.01, "-200.01 -200": 0.01, "200009999.99 2e8": 0.0, "5 0": None}
+    expected |= {"199.99 200": -0.01, "1 -3": -133.33}
+    current, base = (F.split("text", " ")[at].cast("decimal(31,2)") for at in range(2))
+    assert evaluate(spark, money.rounded_percent_change(current, base), list(expected)) == expected
+
+
 def test_instants_ignore_the_session_time_zone(spark, configure):
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
     start = datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC)

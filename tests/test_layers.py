@@ -1,19 +1,21 @@
 """The bronze, silver and gold jobs, undisturbed and after failures."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
 from smeltery.config.specs import TableSpec
-from smeltery.entities import AUDIT_COLUMNS, CUSTOMERS, LOAD_TIME, SALES, STORES
+from smeltery.entities import AUDIT_COLUMNS, CUSTOMERS, LOAD_TIME, SALES, SPELLINGS, STORES
 from smeltery.errors import JobFailed, JobRefused, WriteConflict
-from smeltery.operators.cleaning import clean
+from smeltery.operators.cleaning import checked_rows, clean
 from smeltery.plans.bronze import BronzeLoader, Loaded, load_bronze
 from smeltery.plans.gold import publish_gold
 from smeltery.plans.runlog import error_log_table, run_log_table
 from smeltery.plans.silver import refine_silver
 from smeltery.sources.csv_files import open_csv_files
 from smeltery.sources.files import list_files
+from smeltery.sources.lake import Lake
 from tests.samples import MONDAY, TUESDAY, bronze_sales, frame, sale, tuples, values, write_files
 from tests.stops import Stop, stop_before_publication
 
@@ -31,17 +33,58 @@ def test_bronze_takes_each_file_once_and_grows_with_new_columns(lake, tmp_path):
     assert load_bronze(lake, [SALES_SPEC], "dev") == {"sales": Loaded(0, 0, [])}
 
     stored = SALES_SPEC.bronze(lake).read()
-    assert stored.columns == [*AUDIT_COLUMNS, "id", "due_date", "tip"]
-    assert tuples(stored) == [
-        ("sales.csv", first, MONDAY, 1, "2024-01-02", None),
-        ("sales.csv", second, TUESDAY, None, "02/01/2024", 0.5),
+    assert stored.drop(SPELLINGS).columns == [*AUDIT_COLUMNS, "id", "due_date", "tip"]
+    assert tuples(stored.drop(SPELLINGS)) == [
+        ("sales.csv", first, MONDAY, "1", "2024-01-02", None),
+        ("sales.csv", second, TUESDAY, "x", "02/01/2024", 0.5),
     ]
 
 
+@pytest.mark.parametrize("runs", [["a", "b", "c"], ["c", "ab"], ["abc"]], ids="-".join)
+def test_no_value_is_lost_however_files_are_ordered_and_batched(spark, lake, tmp_path, runs):
+    texts = {
+        "a": "amount,code,seen,late\n10,007,2024-01-02,",
+        "b": "amount,code,seen,late\n12.5,1.50,2024-01-03 04:05:06,",
+        "c": "amount,code,late\n3000000000,x,TRUE",
+    }
+    for run in runs:
+        write_files(tmp_path, {f"raw/{name}/sales.csv": texts[name] for name in run})
+        BronzeLoader(lake, SALES_SPEC).load(list_files(spark, lake.raw_folder))
+    stored = SALES_SPEC.bronze(lake).read().select("amount", "code", "seen", "late")
+    assert [kind for _, kind in stored.dtypes] == ["double", "string", "timestamp", "boolean"]
+    assert tuples(stored.withColumn("seen", stored.seen.cast("string"))) == [
+        (10.0, "007", "2024-01-02 00:00:00", None),
+        (12.5, "1.50", "2024-01-03 04:05:06", None),
+        (3e9, "x", None, True),
+    ]
+
+
+@pytest.mark.parametrize(("source", "files_per_batch"), [("retail", 1), ("retail", 3), ("web", 2)])
+def test_silver_does_not_depend_on_the_batch_size(spark, lake, tmp_path, source, files_per_batch):
+    texts = ["store_id\n1", "store_id,store_name\n2,x\n2,y", "store_id,store_name\n3,x\n3,y"]
+    write_files(tmp_path, {f"raw/{n}/stores.csv": text for n, text in enumerate(texts)})
+    spec = replace(STORES_SPEC, source=source)
+    BronzeLoader(lake, spec, None, files_per_batch).load(list_files(spark, lake.raw_folder))
+    refine_silver(lake, [spec], "dev")
+    expected = [(2, "x"), (2, "y"), (3, "x"), (3, "y")]
+    assert tuples(spec.silver(lake).read(), "store_id", "store_name") == expected
+
+
 def test_a_declared_type_takes_the_place_of_inference(lake, tmp_path):
-    write_files(tmp_path, {"raw/sales.csv": "coupon,quantity\n007,007"})
+    write_files(tmp_path, {"raw/sales.csv": "coupon,quantity,revenue\n007,007,10"})
     load_bronze(lake, [SALES_SPEC], "dev", types={"coupon": "string", "absent": "int"})
-    assert tuples(SALES_SPEC.bronze(lake).read().drop(*AUDIT_COLUMNS)) == [("007", 7)]
+    stored = SALES_SPEC.bronze(lake).read().drop(*AUDIT_COLUMNS)
+    assert tuples(stored) == [("007", 7, 10.0)] and ("revenue", "double") in stored.dtypes
+
+
+def test_a_catalog_load_stopped_before_its_mark_is_not_repeated(spark, tmp_path):
+    write_files(tmp_path, {"sales.csv": "order_id\n1"})
+    lake, landed = Lake.scratch(spark, "spark_catalog"), list_files(spark, str(tmp_path))
+    doomed = BronzeLoader(lake, SALES_SPEC)
+    with patch.object(doomed.table, "_record", side_effect=Stop), pytest.raises(Stop):
+        doomed.load(landed)
+    BronzeLoader(lake, SALES_SPEC).load(landed)
+    assert values(SALES_SPEC.bronze(lake).read(), "order_id") == ["1"]
 
 
 def test_a_file_replaced_in_place_is_loaded_again(lake, tmp_path):
@@ -136,6 +179,21 @@ def test_a_transformation_of_your_own_is_chosen_by_name(loaded_lake):
     assert values(spec.silver(loaded_lake).read(), "store_id") == [2]
 
 
+def test_silver_and_quarantine_come_from_one_pass_over_bronze(spark, loaded_lake):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def watched(bronze, formats):
+        return checked_rows(bronze.mapInArrow(watch, bronze.schema), formats)
+
+    refine_silver(loaded_lake, [SALES_SPEC], "dev", transformations={"transform_sales": watched})
+    assert seen.value == 3
+
+
 def test_gold_holds_the_four_metrics(spark, lake):
     sales = [
         sale(1, order_date="2023-11-05", customer_id="C000002", revenue=4.0),

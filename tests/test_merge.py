@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.errors import DuplicateKeys
 from smeltery.operators.merge import full_sync, merge_into
 from smeltery.operators.versions import as_of, change_feed, current_rows, history
-from smeltery.sources import keyed
-from smeltery.sources.keyed import KeyedTable, read_current
+from smeltery.sources.keyed import KeyedTable, key_range
+from smeltery.sources.lake import Lake
 from tests.samples import MONDAY, TUESDAY, WEDNESDAY, frame, tuples, values
 
 PAIRS = "id int, value string"
@@ -45,28 +45,30 @@ def test_a_source_with_a_repeated_key_is_refused(spark, table):
     assert tuples(table.read()) == STORED
 
 
-def test_upserts_replace_all_rows_of_a_key_across_rewrites(spark, lake, monkeypatch):
-    monkeypatch.setattr(keyed, "UPSERTS_PER_REWRITE", 2)
-    target, expected = KeyedTable(lake.table("silver", "t"), ["id"]), []
+@pytest.mark.parametrize("catalog", [None, "spark_catalog"])
+def test_upserts_replace_all_rows_of_a_key(spark, catalog):
+    table, expected = Lake.scratch(spark, catalog).table("silver", "t"), []
+    target = KeyedTable(table, ["id"], F.col("id") % 2).create(PAIRS)
     for rows in ([], [(1, "a"), (1, "b"), (2, "c")], [(1, "d")], [], [(3, "e")], [(2, "f")]):
         target.upsert(frame(spark, PAIRS, rows))
         expected = sorted([row for row in expected if row[0] not in dict(rows)] + rows)
         assert tuples(target.read()) == expected
-    assert "a" not in values(target.table.read(), "value")
-    target.table.compact()
-    assert tuples(read_current(target.table)) == expected
+    table.compact()
+    assert tuples(table.read(), "id", "value") == expected
 
 
-@pytest.mark.parametrize(("delivered", "written"), [(2, 2), (60, 101)])
-def test_a_merge_rewrites_the_table_only_for_a_large_delivery(spark, lake, delivered, written):
+def test_a_small_delivery_leaves_the_files_of_other_partitions_alone(spark, lake):
     def greatest(rows):
         return rows.groupBy("id").agg(F.max("value").alias("value"))
 
-    target = KeyedTable(lake.table("silver", "t"), ["id"])
+    target = KeyedTable(lake.table("silver", "t"), ["id"], key_range("id", digits=1))
     old = spark.range(100).selectExpr("id", "1 AS value")
-    new = spark.range(101 - delivered, 101).selectExpr("id", "int(id % 2 * 2) AS value")
+    new = spark.range(98, 101).selectExpr("id", "int(id % 2 * 2) AS value")
     merge_into(target, old, greatest)
-    assert merge_into(target, new, greatest) == written
+    before = set(target.read().inputFiles())
+    merge_into(target, new, greatest)
+    after = set(target.read().inputFiles())
+    assert (len(before & after), len(after - before)) == (9, 2)
     assert tuples(target.read()) == tuples(greatest(old.union(new)))
 
 

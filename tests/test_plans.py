@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from smeltery.config.specs import TableSpec
 from smeltery.entities import SALES
 from smeltery.inputs import Extract
 from smeltery.metrics import revenue
@@ -11,9 +12,10 @@ from smeltery.metrics.queries import top_products_per_store
 from smeltery.monitoring.queries import job_daily_health
 from smeltery.operators.cleaning import clean
 from smeltery.operators.joins import lookup
+from smeltery.plans.transformations import Cleaner
 from smeltery.quality.queries import ambiguous_dates
 from smeltery.sources.csv_files import open_csv_files
-from tests.samples import write_files
+from tests.samples import bronze_sales, sale, write_files
 
 
 @pytest.fixture
@@ -32,6 +34,12 @@ def test_cleaning_shuffles_once_and_only_after_all_filters(spark, sample_extract
         assert "HashAggregate" in below and "PushedFilters: [IsNotNull" in below
 
 
+def test_copies_are_hashed_away_before_the_shuffle_despite_a_new_column(spark, plan_of):
+    bronze = bronze_sales(spark, sale()).selectExpr("*", "receipt_ref || '!' AS channel")
+    first_stage = plan_of(Cleaner.of(TableSpec.default(SALES)).checked(bronze)).split("Exchange")[-1]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
 def test_a_filter_on_the_date_does_not_parse_it_again(spark, sample_extract, plan_of):
     plan = plan_of(revenue.monthly_metrics(Extract(spark, sample_extract).silver(SALES)))
     assert plan.count("MMMM dd, yyyy") == 1

@@ -18,6 +18,18 @@ def test_only_the_load_in_cents_has_drifted(spark):
     assert verdicts == [(MONDAY, False), (TUESDAY, False), (WEDNESDAY, True)]
 
 
+def test_neither_repeats_nor_size_make_a_slight_difference_a_drift(spark):
+    draw = Random(2)
+    sizes = [(MONDAY, 6000, 1), (TUESDAY, 6000, 1.25), (WEDNESDAY, 4, 1)]
+    rows = [
+        sale(revenue=draw.lognormvariate(2, 1) * factor, ctrl_timestamp=load)
+        for load, size, factor in sizes
+        for _ in range(size)
+    ]
+    drift = loads.revenue_drift(bronze_sales(spark, *rows, *rows[-4:] * 100))
+    assert tuples(drift.drop("distance")) == [(load, size, False) for load, size, _ in sizes]
+
+
 def test_a_single_load_has_nothing_to_drift_from(spark):
     assert tuples(loads.revenue_drift(bronze_sales(spark, sale()))) == [(MONDAY, 1, None, False)]
 

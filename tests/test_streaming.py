@@ -12,11 +12,13 @@ from smeltery.entities import SALES
 from smeltery.inputs import EXTRACT_SCHEMAS
 from smeltery.metrics.customers import Tiers
 from smeltery.plans.bronze import load_bronze
+from smeltery.plans.transformations import Cleaner
 from smeltery.streaming import alerts, layers
 from tests.samples import arrow_table, sale, tuples, values, write_files
 from tests.stops import stop_before_publication
 
 RUN = {"run_id": "r1", "pipeline_name": "load", "environment": "dev"}
+CLEANER = Cleaner.of(TableSpec.default(SALES))
 
 
 class Inbox:
@@ -59,7 +61,7 @@ def stop_midway_and_resume(job, checkpoint, publication):
 
 
 def test_silver_and_quarantine_get_each_sale_once(lake, sales, checkpoint):
-    job = layers.silver_sales_job(lake, sales.stream, SALES.key_formats)
+    job = layers.silver_sales_job(lake, sales.stream, CLEANER)
     sales.deliver(sale(1), sale(1), sale(2, product_id="?"))
     stop_midway_and_resume(job, checkpoint, publication=1)
     sales.deliver(sale(1, order_date="07/03/2024"), sale(2, product_id="?"), sale(3))
@@ -69,7 +71,7 @@ def test_silver_and_quarantine_get_each_sale_once(lake, sales, checkpoint):
 
 
 def test_a_late_sale_restates_the_growth_of_the_following_month(lake, sales, checkpoint):
-    job = layers.monthly_metrics_job(lake, sales.stream, SALES.key_formats)
+    job = layers.monthly_metrics_job(lake, sales.stream, CLEANER)
     sales.deliver(sale(1))
     job.catch_up(checkpoint)
     sales.deliver(sale(1), sale(2, order_date="2021-01-01", revenue=40.0))
@@ -78,7 +80,7 @@ def test_a_late_sale_restates_the_growth_of_the_following_month(lake, sales, che
 
 
 def test_an_earlier_date_of_a_known_order_moves_the_tier_dates(lake, sales, checkpoint):
-    job = layers.loyalty_job(lake, sales.stream, SALES.key_formats, Tiers(gold=3, silver=2))
+    job = layers.loyalty_job(lake, sales.stream, CLEANER, Tiers(gold=3, silver=2))
     sales.deliver(*[sale(day, order_date=f"2024-03-0{day}") for day in (2, 3, 4, 5)])
     job.catch_up(checkpoint)
     assert tuples(job.result()) == [("C000001", 4, "Gold", date(2024, 3, 3), date(2024, 3, 4))]
@@ -98,6 +100,18 @@ def test_a_late_error_unites_two_episodes(lake, errors, checkpoint):
     assert (burst["burst_start"], burst["burst_end"], burst["error_count"]) == (at(0), at(12), 5)
 
 
+def test_a_burst_grows_into_the_next_week_and_other_weeks_are_left_alone(lake, errors, checkpoint):
+    job, new_week = alerts.error_bursts_job(lake, errors.stream), 6 * 24 * 60
+    errors.deliver(*map(error, [*range(-50_000, -49_997), *range(new_week - 6, new_week - 3)]))
+    job.catch_up(checkpoint)
+    before = set(job.result().inputFiles())
+    for minute in (new_week + 1, new_week - 11):
+        errors.deliver(error(minute))
+        job.catch_up(checkpoint)
+    assert values(job.result(), "error_count") == [3, 5]
+    assert len(before.intersection(job.result().inputFiles())) == 1
+
+
 def test_late_errors_amend_an_unexplained_failure(spark, lake, errors, checkpoint, tmp_path):
     runs = Inbox(spark, tmp_path, "run_log")
     job = alerts.failure_alerts_job(lake, runs.stream, errors.stream)

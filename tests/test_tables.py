@@ -1,36 +1,50 @@
-"""Stored tables, their views in the catalog, and scratch space."""
+"""Stored tables in folders and in the catalog, logs, and scratch space."""
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
 from smeltery.errors import ConfigError, WriteConflict
 from smeltery.session import concurrently
-from smeltery.sources import table as table_module
-from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.lake import LAYERS, Lake
 from smeltery.sources.scratch import materialize, staged
+from smeltery.sources.storage import Storage
 from tests.samples import frame, tuples, values
+from tests.stops import Stop, stop_before_publication
 
 
-def test_append_adds_new_columns_and_fills_missing_ones(spark, lake):
-    table = lake.table("bronze", "t")
+@pytest.fixture(params=[None, "spark_catalog"])
+def any_lake(request, spark):
+    return Lake.scratch(spark, request.param)
+
+
+def streamed(source, tmp_path):
+    seen = []
+    writer = source.stream().writeStream.foreachBatch(lambda rows, _: seen.extend(tuples(rows)))
+    checkpoint = str(tmp_path / "checkpoint")
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    return seen
+
+
+def test_append_adds_new_columns_and_fills_missing_ones(spark, any_lake):
+    table = any_lake.table("bronze", "t")
     table.append(frame(spark, "a int, b string", [(1, "x")]))
     assert table.append(frame(spark, "c double, A int", [(0.5, 2), (1.5, 3)])) == 2
-    stored = lake.table("bronze", "t").read()
+    stored = any_lake.table("bronze", "t").read()
     assert stored.columns == ["a", "b", "c"]
     assert tuples(stored) == [(1, "x", None), (2, None, 0.5), (3, None, 1.5)]
 
 
-def test_append_refuses_another_type(spark, lake):
+def test_append_refuses_another_type(spark, any_lake):
     with pytest.raises(TypeError, match="a:string"):
-        lake.table("bronze", "t").create("a int").append(frame(spark, "a string", [("x",)]))
+        any_lake.table("bronze", "t").create("a int").append(frame(spark, "a string", [("x",)]))
 
 
-def test_overwrite_replaces_rows_and_keeps_old_columns_on_request(spark, lake):
-    table = lake.table("silver", "t")
+def test_overwrite_replaces_rows_and_keeps_old_columns_on_request(spark, any_lake):
+    table = any_lake.table("silver", "t")
     table.overwrite(frame(spark, "a int, b string", [(1, "x")]))
     table.overwrite(frame(spark, "c int, a string", [(3, "two")]), keep_columns=True)
     assert tuples(table.read()) == [("two", None, 3)]
@@ -39,8 +53,8 @@ def test_overwrite_replaces_rows_and_keeps_old_columns_on_request(spark, lake):
 
 
 @pytest.mark.parametrize("write", ["append", "overwrite"])
-def test_a_write_that_fails_midway_changes_nothing(spark, lake, write):
-    table = lake.table("silver", "t")
+def test_a_write_that_fails_midway_changes_nothing(spark, any_lake, write):
+    table = any_lake.table("silver", "t")
     table.overwrite(spark.range(2), {"step": 1})
     doomed = spark.range(100).selectExpr("if(id = 99, raise_error('staged'), id) AS id")
     with pytest.raises(PySparkException):
@@ -49,19 +63,39 @@ def test_a_write_that_fails_midway_changes_nothing(spark, lake, write):
 
 
 @pytest.mark.parametrize("write", ["append", "overwrite"])
-def test_a_write_based_on_an_outdated_version_is_refused(spark, lake, write):
-    table = lake.table("silver", "t").create("id bigint")
+def test_a_write_based_on_an_outdated_version_is_refused(spark, any_lake, write):
+    table = any_lake.table("silver", "t").create("id bigint")
     outdated = table.version()
-    lake.table("silver", "t").append(spark.range(1))
+    any_lake.table("silver", "t").append(spark.range(1))
     with pytest.raises(WriteConflict):
         getattr(table, write)(spark.range(5, 6), based_on=outdated)
     assert values(table.read(), "id") == [0]
 
 
-def test_simultaneous_appends_all_land(spark, lake):
-    appends = [partial(lake.table("log", "t").append, spark.range(n, n + 1)) for n in range(8)]
-    concurrently(spark, appends)
-    assert values(lake.table("log", "t").read(), "id") == list(range(8))
+def test_simultaneous_appends_to_a_log_all_land(spark, any_lake):
+    logs = [any_lake.log("t", "id bigint") for _ in range(8)]
+    concurrently(spark, [partial(log.append, spark.range(n, n + 1)) for n, log in enumerate(logs)])
+    assert values(logs[0].read(), "id") == list(range(8))
+
+
+def test_a_failed_append_to_a_log_is_seen_by_nobody(spark, lake, tmp_path):
+    log = lake.log("t", "id bigint")
+    log.append(spark.range(1))
+    with patch.object(Storage, "move", side_effect=Stop), pytest.raises(Stop):
+        log.append(spark.range(5, 6))
+    assert streamed(log, tmp_path) == tuples(log.read()) == [(0,)]
+
+
+def test_a_stream_sees_each_published_append_once_and_nothing_else(spark, lake, tmp_path):
+    table = lake.table("bronze", "t")
+    table.append(spark.range(2))
+    with stop_before_publication(0), pytest.raises(Stop):
+        table.append(spark.range(5, 6))
+    table.compact()
+    with patch.object(Storage, "move", side_effect=Stop), pytest.raises(Stop):
+        table.append(spark.range(2, 3))
+    reopened = lake.table("bronze", "t")
+    assert streamed(reopened, tmp_path) == tuples(reopened.read()) == [(0,), (1,), (2,)]
 
 
 def test_compaction_keeps_every_row_and_deletes_nothing(spark, lake):
@@ -85,14 +119,6 @@ def test_compaction_leaves_large_files_alone(spark, lake):
     assert (table.file_count(), table.read().count()) == (2, 100_004)
 
 
-def test_many_appends_compact_the_table(spark, lake, monkeypatch):
-    monkeypatch.setattr(table_module, "APPENDS_PER_COMPACTION", 3)
-    table = lake.table("bronze", "t")
-    for batch in range(3):
-        table.append(spark.range(1, numPartitions=1), {"batch": batch})
-    assert (table.file_count(), table.read().count(), table.mark("batch")) == (1, 3, 2)
-
-
 def test_reading_a_missing_table_fails(lake):
     with pytest.raises(FileNotFoundError):
         lake.table("gold", "absent").read()
@@ -104,24 +130,18 @@ def test_names_cannot_lead_out_of_the_lake(lake, name):
         lake.table("bronze", name)
 
 
-def test_the_catalog_shows_what_the_tables_hold(spark):
+def test_catalog_tables_are_ordinary_ones_and_may_exist_beforehand(spark):
     lake = Lake.scratch(spark, catalog="spark_catalog")
     lake.create_layers()
     assert all(spark.catalog.databaseExists(lake.schema_prefix + layer) for layer in LAYERS)
 
-    def in_catalog(name):
-        return tuples(spark.table(f"{lake.schema_prefix}silver.{name}"))
-
-    grown = lake.table("silver", "grown").create("a int, part string", partition_by="part")
-    assert in_catalog("grown") == []
-    grown.append(frame(spark, "a int, part string", [(1, "x")]))
-    grown.append(frame(spark, "b int, part string", [(2, "y")]))
-    assert in_catalog("grown") == [(None, "y", 2), (1, "x", None)]
-
-    keyed = KeyedTable(lake.table("silver", "keyed"), ["id"])
-    keyed.upsert(frame(spark, "id int, value string", [(1, "old"), (2, "old")]))
-    keyed.upsert(frame(spark, "id int, value string", [(2, "new")]))
-    assert in_catalog("keyed") == [(1, "old"), (2, "new")]
+    name, table = f"{lake.schema_prefix}silver.grown", lake.table("silver", "grown")
+    frame(spark, "a int, part string", [(1, "x")]).write.saveAsTable(name, partitionBy="part")
+    table.append(frame(spark, "b int, part string", [(2, "y")]), {"step": 1})
+    assert tuples(spark.table(name), "a", "part", "b") == [(None, "y", 2), (1, "x", None)]
+    table.compact()
+    assert (spark.table(name).count(), table.file_count(), table.mark("step")) == (2, 1, 1)
+    assert spark.catalog.getTable(name).tableType == "MANAGED"
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

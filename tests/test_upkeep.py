@@ -1,24 +1,33 @@
 """Incremental jobs can be repeated, and resumed after a stop, without changing their results."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from smeltery.entities import CUSTOMERS, LOAD_TIME, SALES
+from smeltery.config.specs import TableSpec
+from smeltery.entities import CUSTOMERS, LOAD_TIME, SALES, STORES
 from smeltery.operators.cleaning import clean
-from smeltery.sources.keyed import KeyedTable
+from smeltery.plans.gold import publish_gold
+from smeltery.plans.silver import refine_silver
+from smeltery.plans.transformations import Cleaner
+from smeltery.sources.lake import Lake
 from smeltery.upkeep import exports, quarantine
-from smeltery.upkeep.sales import MonthlyRefresh, merge_orders
+from smeltery.upkeep.erasure import erase_customers
+from smeltery.upkeep.rollback import withdraw_loads
+from smeltery.upkeep.sales import MonthlyRefresh, merge_orders, orders_table
 from tests.samples import MONDAY, TUESDAY, bronze_sales, frame, sale, tuples, values, write_files
 from tests.stops import Stop, stop_before_publication
 
 FORMATS = SALES.key_formats
+SPECS = [TableSpec.default(entity) for entity in (SALES, CUSTOMERS, STORES)]
+CLEANER = Cleaner.of(SPECS[0])
 
 
 def test_a_correction_replaces_its_order_once(spark, lake):
-    orders = KeyedTable(lake.table("silver", "orders"), [SALES.key])
-    merge_orders(orders, bronze_sales(spark, sale(1), sale(2)), FORMATS)
+    orders = orders_table(lake)
+    merge_orders(orders, bronze_sales(spark, sale(1), sale(2)), CLEANER)
     correction = sale(2, revenue=4.0, ctrl_timestamp=TUESDAY)
     for _ in range(2):
-        merge_orders(orders, bronze_sales(spark, sale(1), sale(2), correction), FORMATS)
+        merge_orders(orders, bronze_sales(spark, sale(1), sale(2), correction), CLEANER)
         assert tuples(orders.read(), "order_id", "revenue", "first_loaded", LOAD_TIME) == [
             ("0RD00000001", 10.0, MONDAY, MONDAY),
             ("0RD00000002", 4.0, MONDAY, TUESDAY),
@@ -30,11 +39,11 @@ def test_a_stopped_refresh_counts_late_and_resent_sales_once(spark, lake, public
     earlier = [sale(1), sale(2, order_date="2024-04-01"), sale(3, order_date="soon")]
     resent = [sale(1, order_date="07/03/2024"), sale(3, order_date="later"), sale(4)]
     bronze = bronze_sales(spark, *earlier, *[{**row, LOAD_TIME: TUESDAY} for row in resent])
-    assert MonthlyRefresh.within(lake, FORMATS).run(bronze_sales(spark, *earlier)) == 3
+    assert MonthlyRefresh.within(lake, CLEANER).run(bronze_sales(spark, *earlier)) == 3
     with stop_before_publication(publication), pytest.raises(Stop):
-        MonthlyRefresh.within(lake, FORMATS).run(bronze)
+        MonthlyRefresh.within(lake, CLEANER).run(bronze)
 
-    refresh = MonthlyRefresh.within(lake, FORMATS)
+    refresh = MonthlyRefresh.within(lake, CLEANER)
     refresh.run(bronze)
     assert refresh.run(bronze) == 0
     assert refresh.silver.read().count() == 4
@@ -64,3 +73,46 @@ def test_an_export_with_other_columns_replaces_all_rows(spark, lake, tmp_path):
     export = write_files(tmp_path, {"c.csv": "Points,customer_id\n5,C000002\n,C000003\n7,c4"})
     assert exports.replace_from_files(table, export, CUSTOMERS, MONDAY) == 1
     assert tuples(table.read(), "customer_id", "phone", "points") == [("C000002", None, 5)]
+
+
+def test_a_load_with_an_earlier_time_is_still_taken_in(spark, lake):
+    orders, refresh = orders_table(lake), MonthlyRefresh.within(lake, CLEANER)
+    loads = [sale(1, ctrl_timestamp=TUESDAY), sale(2, ctrl_timestamp=MONDAY)]
+    for bronze in (bronze_sales(spark, loads[0]), bronze_sales(spark, *loads)):
+        assert merge_orders(orders, bronze, CLEANER) == refresh.run(bronze) == 1
+    assert values(orders.read(), "order_id") == ["0RD00000001", "0RD00000002"]
+    assert values(refresh.report.read(), "monthly_revenue") == [20.0]
+
+
+def fill_layers(lake, *sales):
+    """The two customers are made up."""
+    people = [("C000001", "Ada", MONDAY), ("c000001", "Ada", MONDAY), ("C000002", "Bo", MONDAY)]
+    tables = [
+        bronze_sales(lake.spark, *sales),
+        frame(lake.spark, f"customer_id string, customer_name string, {LOAD_TIME} string", people),
+        frame(lake.spark, f"store_id bigint, {LOAD_TIME} string", [(1, MONDAY)]),
+    ]
+    for spec, rows in zip(SPECS, tables):
+        spec.bronze(lake).append(rows)
+    refine_silver(lake, SPECS, "dev")
+    publish_gold(lake, SPECS, "dev")
+
+
+def test_a_withdrawn_load_leaves_the_sales_that_others_delivered_too(lake):
+    fill_layers(lake, sale(1), sale(1, ctrl_timestamp=TUESDAY), sale(2, ctrl_timestamp=TUESDAY))
+    tables = SPECS[0].bronze(lake), SPECS[0].silver(lake), lake.table("gold", "monthly_metrics")
+    for _ in range(2):
+        withdraw_loads(lake, SPECS, "sales", TUESDAY, "2024-04-03", "dev")
+        assert [table.version().number for table in tables] == [2, 2, 2]
+    assert tuples(tables[1].read(), "order_id", LOAD_TIME) == [("0RD00000001", MONDAY)]
+    assert values(tables[2].read(), "monthly_revenue") == [10.0]
+
+
+def test_no_file_of_a_catalog_holds_an_erased_customer(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), "spark_catalog", "erasure_")
+    fill_layers(lake, sale(1, order_date="2023-01-01"), sale(2, customer_id="COOOOO1"))
+    requests = frame(spark, "customer_id string", [(" c000001",), (None,)])
+    assert erase_customers(lake, SPECS, requests, "dev") == []
+    assert values(SPECS[0].bronze(lake).read(), "customer_id") == ["C000000", "ERASED"]
+    stored = str([pq.read_table(file).to_pylist() for file in tmp_path.rglob("*.parquet")])
+    assert "'Bo'" in stored and "'Ada'" not in stored and "C000001" not in stored.upper()
