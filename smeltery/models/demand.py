@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 from statistics import fmean
@@ -14,29 +15,40 @@ from smeltery.functions import money
 from smeltery.functions.dates import month_number
 from smeltery.metrics.products import purchases
 from smeltery.metrics.revenue import dated
+from smeltery.operators.joins import lookup
+from smeltery.sources.local import local_rows
 from smeltery.sources.scratch import materialize
 
-HISTORY_MONTHS = 36
 HALF_LIFE_MONTHS = 12
-# Yearly growth is projected only within these bounds.
-GROWTH_BOUNDS = (0.8, 1.25)
+DECAY = 0.5 ** (1 / HALF_LIFE_MONTHS)
 
 
 def chain_forecast(history: Mapping[int, float], horizon: int) -> list[float]:
-    """The chain's revenue in each coming month, from that of the past ones, keyed by -1, -2, ...
+    """The chain's revenue in each coming month, from that of all past ones, keyed by -1, -2, ...
 
-    A month is expected to be like the same month of earlier years, grown as the last year grew.
+    A month is expected to be like the same month of earlier years, grown by the median growth of a
+    year. A past month weighs more the more recent it is and the more it sold, so that a few stray
+    sales in an otherwise empty month count for little.
     """
     history = {month: revenue for month, revenue in history.items() if revenue > 0}
-    compared = [month for month in range(-12, 0) if {month, month - 12} <= history.keys()]
-    ratios = sorted(history[month] / history[month - 12] for month in compared) or [1.0]
-    growth = min(max(ratios[len(ratios) // 2], GROWTH_BOUNDS[0]), GROWTH_BOUNDS[1])
-    typical = fmean(history.values() or [0.0])
+
+    def weights(months: Sequence[int]) -> list[float]:
+        latest = max(months, default=0)
+        return [history[month] * DECAY ** (latest - month) for month in months]
+
+    ratios = {past: history[past + 12] / history[past] for past in history if past + 12 in history}
+    rising = sorted(ratios, key=ratios.get)
+    reached = list(accumulate(weights(rising)))
+    growth = next((ratios[past] for past, up in zip(rising, reached) if 2 * up >= reached[-1]), 1.0)
+    # Growth is not carried across more years than it was seen in.
+    years_seen = 1 + len(ratios) / 12
 
     def expected(month: int) -> float:
-        earlier = sorted((past for past in history if (month - past) % 12 == 0), reverse=True)
-        alike = [history[past] * growth ** ((month - past) // 12) for past in earlier[:2]]
-        return fmean(alike or [typical])
+        if not (alike := [past for past in history if (month - past) % 12 == 0]):
+            return fmean(list(history.values()), weights(list(history))) if history else 0.0
+        years = [min((month - past) // 12, years_seen) for past in alike]
+        grown = [math.log(history[past]) + n * math.log(growth) for past, n in zip(alike, years)]
+        return math.exp(fmean(grown, weights(alike)))
 
     return [expected(month) for month in range(horizon)]
 
@@ -53,15 +65,18 @@ def store_forecast(sales: DataFrame, start: date, horizon: int = 6) -> DataFrame
     months = dated(sales).withColumn("offset", month_number(F.col("year"), F.col("month")) - first)
     months = months.groupBy("store_id", offset).agg(money.total("revenue").alias("revenue"))
     months = materialize(months)
-    remembered = offset.between(-HISTORY_MONTHS, -1)
-    chain = dict(months.where(remembered).groupBy(offset).agg(money.total("revenue")).collect())
-
-    decay = 0.5 ** (1 / HALF_LIFE_MONTHS)
-    ages = range(1, HISTORY_MONTHS + 1)
-    chain_since = F.lit(list(accumulate(chain.get(-age, 0.0) * decay**age for age in ages)))
-    own = F.sum(F.when(remembered, F.col("revenue") * F.pow(decay, -offset)))
-    share = F.try_divide(own, F.element_at(chain_since, F.least(-F.min(offset), F.lit(ages[-1]))))
-    stores = months.where(offset < 0).groupBy("store_id").agg(share.alias("share"))
+    past = months.where(offset < 0)
+    chain = dict(past.groupBy(offset).agg(money.total("revenue")).collect())
+
+    backwards = sorted(chain, reverse=True)
+    totals = accumulate(chain[month] * DECAY**-month for month in backwards)
+    since = [{"opened": month, "of_chain": total} for month, total in zip(backwards, totals)]
+    own = F.sum(F.col("revenue") * F.pow(DECAY, -offset)).alias("own")
+    stores = lookup(
+        past.groupBy("store_id").agg(own, F.min(offset).alias("opened")),
+        local_rows(sales.sparkSession, since, "opened int, of_chain double"),
+        ["opened"],
+    ).select("store_id", F.try_divide("own", "of_chain").alias("share"))
 
     coming = F.posexplode(F.lit(chain_forecast(chain, horizon))).alias("offset", "chain")
     month = F.add_months(F.lit(start), offset)

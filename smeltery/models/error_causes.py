@@ -2,86 +2,86 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions import log_text
-from smeltery.models.buyers import SEED
 from smeltery.monitoring.errors import distinct_errors, error_type
+from smeltery.operators.graph import connected_components
+from smeltery.operators.joins import lookup
+from smeltery.operators.ordered import running_total, value_band
 from smeltery.sources.scratch import materialize
 
-VOCABULARY_SIZE = 4096
 LABEL_TERMS = 8
-_TRACEBACKS = ("traceback", "cause_traceback", "context_traceback")
 
 
 def _terms() -> Column:
-    """The distinct words of an error's type, message and exception lines, and where it arose."""
+    """The distinct words of an error's innermost exception, whatever others were raised over it."""
     stack_lines = r"(?dm)^(?: .*|Traceback \(most recent call last\):)$"
-    raised = [F.regexp_replace(name, stack_lines, "") for name in _TRACEBACKS]
-    text = F.lower(F.concat_ws(" ", "error_type", "error_message", *raised))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
-    function = log_text.frame_parts(log_text.last_frame_line(F.col("traceback")))["function"]
-    return F.array_compact(F.array_append(words, F.concat(function, F.lit("()"))))
-
-
-def merge_similar(centres: np.ndarray, sizes: np.ndarray, similarity: float) -> list[list[int]]:
-    """Unite the closest centres until no two have that cosine. Largest groups come first."""
-    groups = [[index] for index in range(len(centres))]
-    while len(groups) > 1:
-        means = np.array([sizes[group] @ centres[group] for group in groups])
-        means /= np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-12)
-        cosines = np.triu(means @ means.T, 1)
-        if cosines.max() < similarity:
-            break
-        kept, absorbed = np.unravel_index(cosines.argmax(), cosines.shape)
-        groups[kept] += groups.pop(absorbed)
-    return sorted(groups, key=lambda group: -sizes[group].sum())
+    *chained, raised = (
+        F.regexp_replace(name, stack_lines, "")
+        for name in ("cause_traceback", "context_traceback", "traceback")
+    )
+    own = F.concat_ws(" ", "error_type", "error_message", raised)
+    innermost = F.coalesce(*(F.when(text.rlike(r"\p{L}"), text) for text in chained), own)
+    return F.array_distinct(F.regexp_extract_all(F.lower(innermost), F.lit(r"\b\p{L}+\b"), 0))
 
 
-def error_causes(errors: DataFrame, max_causes: int = 32, similarity: float = 0.6) -> DataFrame:
+def error_causes(errors: DataFrame, similarity: float = 0.5, rarity: float = 0.25) -> DataFrame:
     """Give each distinct error a ``cause_id``, from 1 for the most common, and its typical words.
 
-    Words that recur are the wording of a fault, while names and values come and go. So words weigh
-    more the more errors have them, and no masking rule is needed. K-means then cuts the errors into
-    more groups than there are causes, and groups with similar centres are united.
+    Words that recur are the wording of a fault, while names and values come and go. So an error's
+    *template* is its words without those that are rarer than ``rarity`` times its middle word, and
+    no masking rule is needed. Each template then joins the closest more common one that has a
+    Jaccard ``similarity`` of at least that much. All words count, and the data decide how many
+    causes there are.
     """
     shown = ["run_id", "pipeline_name", "environment", "ts_utc", "stage"]
-    worded = materialize(distinct_errors(errors, *shown, error_type(), _terms().alias("terms")))
-    spread = worded.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = dict(spread.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE))
-    if not vocabulary:
-        nothing_to_go_by = {"cause_id": F.lit(1), "cause_terms": F.lit("")}
-        return worded.drop("terms").withColumns(nothing_to_go_by)
+    worded = distinct_errors(errors, *shown, error_type(), _terms().alias("terms"))
+    worded = materialize(worded.withColumn("wording", F.xxhash64("terms")))
+    wordings = _with_templates(worded.groupBy("wording", "terms").count(), rarity)
+    templates = wordings.groupBy("template", "terms").agg(F.sum("count").alias("count"))
+    causes = _causes(materialize(templates), similarity)
+    found = lookup(wordings.select("wording", "template"), causes, ["template"]).drop("template")
+    return lookup(worded.drop("terms"), found, ["wording"]).drop("wording")
 
-    words, weights = list(vocabulary), np.sqrt(list(vocabulary.values()))
-    vectors = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(words, "terms", "present"),
-            ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    ).transform(worded)
-    wordings = materialize(vectors.groupBy("features").count())
-    model = KMeans(k=max_causes, seed=SEED, weightCol="count", tol=0.01).fit(wordings)
-    centres = np.array(model.clusterCenters())
-    sizes = np.zeros(len(centres))
-    for cluster, count in model.transform(wordings).groupBy("prediction").sum("count").collect():
-        sizes[cluster] = count
 
-    causes, labels = [0] * len(centres), [""] * len(centres)
-    for cause, group in enumerate(merge_similar(centres, sizes, similarity), start=1):
-        profile = sizes[group] @ centres[group]
-        leading = np.argsort(-profile, kind="stable")[:LABEL_TERMS]
-        label = " ".join(words[term] for term in leading if 2 * profile[term] > profile.max())
-        for cluster in group:
-            causes[cluster], labels[cluster] = cause, label
-    return model.transform(vectors).select(
-        *worded.drop("terms").columns,
-        F.get(F.lit(causes), "prediction").alias("cause_id"),
-        F.get(F.lit(labels), "prediction").alias("cause_terms"),
+def _with_templates(wordings: DataFrame, rarity: float) -> DataFrame:
+    """Cut each wording's ``terms`` down to those of its ``template``."""
+    words = wordings.select("wording", "count", F.posexplode_outer("terms").alias("at", "term"))
+    spread = words.groupBy("term").agg(F.sum("count").alias("errors"))
+    rated = lookup(words, spread, ["term"]).groupBy("wording", "count").agg(
+        F.sort_array(F.collect_list(F.struct("at", "term", "errors"))).alias("words"),
+        F.percentile_approx("errors", 0.5).alias("middle"),
+    )
+    lasting = F.filter("words", lambda word: word.errors >= rarity * F.col("middle"))["term"]
+    cut = rated.select("wording", "count", lasting.alias("terms"))
+    return materialize(cut.withColumn("template", F.xxhash64("terms")))
+
+
+def _causes(templates: DataFrame, similarity: float) -> DataFrame:
+    """Each ``template`` with its ``cause_id`` and ``cause_terms``.
+
+    A template is compared only with the most common one for each of its words, never with all.
+    """
+    ranked = F.struct("count", "template", "terms")
+    uses = templates.select("*", F.explode("terms").alias("term"))
+    leaders = uses.groupBy("term").agg(F.max(F.struct("count", "template")).template.alias("other"))
+    met = lookup(uses.select("template", "term"), leaders, ["term"]).drop("term").distinct()
+    others = templates.selectExpr("template AS other", "terms AS other_terms")
+    compared = lookup(met.where("template != other").join(templates, "template"), others, ["other"])
+    shared = F.array_size(F.array_intersect("terms", "other_terms"))
+    jaccard = shared / F.array_size(F.array_union("terms", "other_terms"))
+    close = compared.where(jaccard >= similarity).groupBy("template")
+    links = close.agg(F.max(F.struct(jaccard, "other")).other.alias("other"))
+
+    roots = connected_components(links).toDF("template", "cause")
+    members = templates.join(roots, "template", "left")
+    members = members.withColumn("cause", F.coalesce("cause", "template"))
+    causes = members.groupBy("cause").agg(
+        (-F.sum("count")).alias("order"),
+        F.array_join(F.slice(F.max(ranked).terms, 1, LABEL_TERMS), " ").alias("cause_terms"),
+        F.lit(1).alias("one"),
     )
+    numbered = running_total(causes, [], ["order", "cause"], "one", value_band("order"))
+    named = numbered.selectExpr("cause", "int(running) AS cause_id", "cause_terms")
+    return lookup(members.select("template", "cause"), named, ["cause"]).drop("cause")

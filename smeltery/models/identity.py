@@ -1,8 +1,7 @@
-"""Finding the accounts that belong to one person. No two accounts are ever compared as a pair."""
+"""Finding the accounts that belong to one person."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -16,8 +15,11 @@ from smeltery.sources.scratch import materialize
 MIN_PHONE_DIGITS = 7
 EM_STEPS = 200
 
-# How closely two accounts agree in each field: 0 is not at all, 1 its first key, 2 its second.
-Pattern = tuple[int, ...]
+# How closely two values agree. A missing value is at neither level, and counts for nothing.
+DIFFERENT, SIMILAR, EQUAL = LEVELS = range(3)
+FIELDS = "name", "city", "email", "phone"
+# Typos are looked for in values up to this length. Longer ones are no real names or addresses.
+MAX_TYPED_LENGTH = 254
 
 
 def email_key(email: Column) -> Column:
@@ -46,110 +48,140 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     return cluster_members(used.select("customer_id").distinct(), "customer_id", links)
 
 
-def _comparison_keys() -> dict[str, list[Column]]:
-    """For each field, the keys on which two accounts can agree, from loosest to strictest."""
+def _letters(text: str) -> Column:
+    return F.nullif(F.regexp_replace(F.lower(text), r"\P{L}", ""), F.lit(""))
 
-    def letters(text: Column) -> Column:
-        return F.nullif(F.regexp_replace(F.lower(text), r"\P{L}", ""), F.lit(""))
 
-    def spellings(name: Column) -> list[Column]:
-        """Names are similar if they differ only in vowels, accents and doubled letters."""
-        consonants = F.regexp_replace(letters(name), r"[aeiouyÀ-ɏ]", "")
-        return [F.regexp_replace(consonants, r"(.)\1+", "$1"), letters(name)]
+def _consonants(name: Column) -> Column:
+    """The same for names that differ only in vowels, accents and doubled letters."""
+    return F.regexp_replace(F.regexp_replace(name, r"[aeiouyÀ-ɏ]", ""), r"(.)\1+", "$1")
 
-    words = F.split(F.trim("customer_name"), r"\s+", 2)
-    return {
-        "given_name": spellings(F.get(words, 0)),
-        "family_name": spellings(F.get(words, 1)),
-        "city": [letters(F.col("city"))],
-        "email": [email_key(F.col("email"))],
-        "phone": [phone_key(F.col("phone"))],
-    }
 
+def _typo_keys(value: Column) -> Column:
+    """The value, and the value less each character. Two that are one typo apart share a key."""
+    length = F.when(F.length(value) <= MAX_TYPED_LENGTH, F.length(value)).otherwise(0)
 
-def _blocks(keyed: DataFrame, fields: Sequence[str], patterns: Sequence[Pattern]) -> DataFrame:
-    """Per account and pattern, the ``block`` of all who agree with it at least that closely."""
-    listed = F.from_json(F.lit(str([list(pattern) for pattern in patterns])), "array<array<int>>")
-    parts = [F.get(field, F.col("levels")[index]) for index, field in enumerate(fields)]
-    block = F.concat(*[piece for part in parts for piece in (part, F.lit("\x1f"))])
-    spread = keyed.select("*", F.posexplode(listed).alias("pattern", "levels"))
-    return spread.select("customer_id", "pattern", block.alias("block")).dropna()
+    def without(place: Column) -> Column:
+        return F.concat(F.left(value, place - 1), F.substr(value, place + 1))
 
+    return F.transform(F.sequence(F.lit(0), length), without)
 
-def match_probabilities(pairs: np.ndarray) -> np.ndarray:
-    """For each pattern, the chance that a pair showing it is one person.
 
-    ``pairs`` counts the pairs per pattern, with one axis per field. This is the model of Fellegi
-    and Sunter (1969), fitted by expectation-maximisation: fields agree independently, at one rate
-    among matches and at another among the rest.
-    """
+def _values(accounts: DataFrame) -> DataFrame:
+    """One row per account and filled ``field``, with its ``value`` and the account's ``city``."""
+    wide = accounts.select(
+        "customer_id",
+        _letters("customer_name").alias("name"),
+        _letters("city").alias("city"),
+        email_key(F.col("email")).alias("email"),
+        phone_key(F.col("phone")).alias("phone"),
+    )
+    values = wide.select("customer_id", "city", F.posexplode(F.array(*FIELDS)))
+    return values.toDF("customer_id", "city", "field", "value").dropna(subset="value")
 
-    def expected(counts: np.ndarray) -> np.ndarray:
-        fitted = np.full(counts.shape, counts.sum() + 0.5)
-        for axis in range(counts.ndim):
-            others = tuple(other for other in range(counts.ndim) if other != axis)
-            rates = counts.sum(others, keepdims=True) + 0.5
-            fitted *= rates / rates.sum()
-        return fitted
 
-    agreeing_fields = (np.indices(pairs.shape) > 0).sum(axis=0)
-    probability = (2 * agreeing_fields > pairs.ndim).astype(float)
-    for _ in range(EM_STEPS):
-        matches, others = expected(pairs * probability), expected(pairs * (1 - probability))
-        probability = matches / (matches + others)
-    return probability
+def _with_keys(values: DataFrame) -> DataFrame:
+    value, is_name = F.col("value"), F.col("field") == FIELDS.index("name")
+    keys = F.array_append(_typo_keys(value), F.when(is_name, _consonants(value)).otherwise(value))
+    spread = values.select("*", F.explode(F.array_distinct(keys)).alias("key"))
+    return spread.withColumn("key", F.xxhash64("field", "key"))
+
+
+def _candidates(values: DataFrame) -> DataFrame:
+    """Each account with the ``first`` of those that share a key with it, anywhere or in its city.
+
+    So there are a few pairs per account, however many accounts share a name or a placeholder.
+    """
+    keyed = _with_keys(values.where(F.col("field") != FIELDS.index("city")))
+    blocks = F.explode(F.array("key", F.xxhash64("key", "city"))).alias("block")
+    pairs = _sharing(keyed.select("customer_id", blocks), "block").drop("block")
+    return pairs.where("customer_id != first").distinct()
 
 
-def match_rules(at_least: np.ndarray, threshold: float) -> Mapping[Pattern, float]:
-    """The patterns that, like every closer one seen, make a match at least ``threshold`` likely.
+def _with_chances(values: DataFrame, accounts: int) -> DataFrame:
+    """Add the chances that a stranger's value is ``equal`` and ``similar`` to this one.
 
-    ``at_least`` counts the pairs that agree at least as closely as each pattern.
+    The two accounts of a pair are not counted. For values that no third account has, the chance is
+    the Good-Turing estimate from how many values two and three accounts have.
     """
-    exactly = at_least
-    for axis in range(at_least.ndim):
-        exactly = -np.diff(exactly, axis=axis, append=0)
-    probability = np.where(exactly > 0, match_probabilities(exactly.astype(float)), 1.0)
-    return {
-        pattern: float(probability[pattern])
-        for pattern in np.ndindex(exactly.shape)
-        if any(pattern)
-        and exactly[pattern]
-        and probability[tuple(slice(level, None) for level in pattern)].min() >= threshold
-    }
+    counts = materialize(values.groupBy("field", "value").count())
+    unseen = "(3 * count_if(count = 3) + 0.5) / (count_if(count = 2) + 1)"
+    floors = counts.groupBy("field").agg(F.expr(f"double(least({unseen}, 1)) AS unseen"))
+    keyed = _with_keys(counts)
+    crowds = keyed.groupBy("key").agg(F.sum("count").alias("crowd"), F.count("*").alias("values"))
+    beside = lookup(keyed, crowds.where("values > 1"), ["key"]).groupBy(*counts.columns)
+    nearby = lookup(beside.agg(F.expr("sum(crowd - count) AS near")), floors, ["field"])
+    chances = nearby.selectExpr(
+        "field",
+        "value",
+        f"(greatest(count - 2, 0) + unseen) / {accounts} AS equal",
+        f"(greatest(near + count - 2, 0) + unseen) / {accounts} AS similar",
+    )
+    return lookup(values.drop("city"), chances, ["field", "value"])
+
+
+def _compare(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Per pair the ``levels`` of its fields, and as ``surprise`` how unlikely strangers have them."""
+    packed = values.select("customer_id", "field", F.struct("value", "equal", "similar"))
+    own = pairs.join(packed.toDF("customer_id", "field", "a"), "customer_id")
+    both = lookup(own, packed.toDF("first", "field", "b"), ["first", "field"], "inner")
+    a, b = F.col("a.value"), F.col("b.value")
+    respelled = (F.col("field") == FIELDS.index("name")) & (_consonants(a) == _consonants(b))
+    similar = F.arrays_overlap(_typo_keys(a), _typo_keys(b)) | respelled
+    level = F.when(a == b, EQUAL).when(similar, SIMILAR).otherwise(DIFFERENT)
+    chance = F.array(F.lit(1.0), F.greatest("a.similar", "b.similar"), "a.equal")[F.col("level")]
+    levels = [F.max(F.when(F.col("field") == at, F.col("level"))) for at in range(len(FIELDS))]
+    return both.withColumn("level", level).groupBy("customer_id", "first").agg(
+        F.array(*levels).alias("levels"),
+        F.round(-F.sum(F.log(F.least(chance, F.lit(1.0)))), 1).alias("surprise"),
+    )
+
+
+def fit_matches(
+    levels: np.ndarray, surprise: np.ndarray, pairs: np.ndarray, all_pairs: float
+) -> tuple[float, np.ndarray]:
+    """The log odds that any two accounts match, and the log rate of each level among matches.
+
+    This is the model of Fellegi and Sunter (1969), fitted by expectation-maximisation to counts of
+    ``pairs``. ``levels`` marks, for each kind of pair and each field, the level that it shows.
+    """
+    matching = (levels[:, :, SIMILAR:].sum(axis=(1, 2)) > len(FIELDS) / 2).astype(float)
+    for _ in range(EM_STEPS):
+        seen = np.tensordot(matching * pairs, levels, 1) + 0.5
+        rates = np.log(seen / seen.sum(axis=1, keepdims=True))
+        prior = np.log((matching @ pairs + 0.5) / all_pairs)
+        matching = 1 / (1 + np.exp(-(prior + surprise + np.tensordot(levels, rates))))
+    return float(prior), rates
 
 
 def probable_duplicates(accounts: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Group accounts whose names, cities and contacts make it likely that they are one person.
 
-    How much each kind of agreement weighs is learnt from the accounts themselves, without labels.
-    The number of pairs that agree in some fields follows from the sizes of the groups that share
-    them, so the model sees all pairs although none is formed. Each account gets its cluster, and
-    the ``match_probability`` and fields (``matched_on``) of its strongest link, if it has one.
+    Values may be equal, one typo apart or different. Agreement weighs more the rarer the value is,
+    and how often true duplicates agree in each field is learnt from the accounts themselves,
+    without labels. One field alone never links two accounts. Each account gets its cluster, and the
+    ``match_probability`` and agreeing fields (``matched_on``) of its strongest link, if it has one.
     """
-    keys = _comparison_keys()
-    fields, shape = list(keys), [len(levels) + 1 for levels in keys.values()]
-    columns = [F.array(F.lit(""), *levels).alias(field) for field, levels in keys.items()]
-    keyed = materialize(accounts.select("customer_id", "customer_name", *columns))
-
-    every = _blocks(keyed, fields, list(np.ndindex(*shape)))
-    sizes = every.groupBy("pattern", F.xxhash64("block")).count()
-    ordered_pairs = sizes.groupBy("pattern").agg(F.sum(F.col("count") * (F.col("count") - 1)))
-    at_least = np.zeros(shape, dtype=np.int64)
-    for pattern, count in ordered_pairs.collect():
-        at_least.flat[pattern] = count // 2
-
-    rules = sorted(match_rules(at_least, threshold).items(), key=lambda rule: -rule[1])
-    blocks = _blocks(keyed, fields, [pattern for pattern, _ in rules])
-    shared = _sharing(blocks, "pattern", "block").groupBy("customer_id", "first")
-    links = materialize(shared.agg(F.min("pattern").alias("rule")))
-    strongest = links.groupBy("customer_id").agg(F.min("rule").alias("rule"))
-
-    members = keyed.select("customer_id", "customer_name").join(strongest, "customer_id", "left")
-    agreed = [",".join(np.compress(pattern, fields)) for pattern, _ in rules]
-    chances = [probability for _, probability in rules]
-    evidence = {
-        "match_probability": F.get(F.lit(chances).cast("array<double>"), "rule"),
-        "matched_on": F.get(F.lit(agreed).cast("array<string>"), "rule"),
-    }
+    accounts = materialize(accounts)
+    size, values = max(accounts.count(), 1), _values(accounts)
+    compared = materialize(_compare(_candidates(values), _with_chances(values, size)))
+    kinds = compared.groupBy("levels", "surprise").count().orderBy("levels", "surprise").collect()
+    shown = np.array([kind.levels for kind in kinds], float).reshape(-1, len(FIELDS), 1) == LEVELS
+    surprise, pairs = np.array([kind[1:] for kind in kinds]).reshape(-1, 2).T
+    prior, rates = fit_matches(shown, surprise, pairs, size**2 / 2)
+
+    levels = [F.col("levels")[at] for at in range(len(FIELDS))]
+    weights = [F.zeroifnull(F.get(F.lit(own), level)) for own, level in zip(rates.tolist(), levels)]
+    probability = 1 / (1 + F.exp(-sum(weights, F.col("surprise") + prior)))
+    agreeing = [F.when(level > DIFFERENT, field) for field, level in zip(FIELDS, levels)]
+    several = F.array_size(F.array_compact(F.array(*agreeing))) > 1
+    evidence = F.struct(
+        probability.alias("match_probability"), F.concat_ws(",", *agreeing).alias("matched_on")
+    )
+    links = compared.where(several & (probability >= threshold))
+    ends = links.withColumn("customer_id", F.explode(F.array("customer_id", "first")))
+    strongest = ends.groupBy("customer_id").agg(F.max(evidence).alias("link"))
+
+    members = accounts.select("customer_id", "customer_name")
     clusters = cluster_members(members, "customer_id", links.select("customer_id", "first"))
-    return clusters.withColumns(evidence).drop("rule")
+    return clusters.join(strongest, "customer_id", "left").select(*clusters.columns, "link.*")

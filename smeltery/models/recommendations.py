@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,20 +13,16 @@ from pyspark.sql import functions as F
 from smeltery.metrics.products import purchases
 from smeltery.models.buyers import SEED
 from smeltery.operators.joins import lookup
+from smeltery.operators.ordered import running_total, value_band
 from smeltery.sources.scratch import materialize
 
 RANK = 16
 REGULARISATION = 0.2
 SWEEPS = 6
 PAIRS_PER_BLOCK = 100_000
-# Products are scored in parts of about this many, whose factors (64 bytes each) are broadcast.
-PRODUCTS_PER_PART = 500_000
-SCORES_PER_STEP = 4_000_000
-
-
-def _number(key: str) -> Column:
-    """The digits of a well-formed id, since ALS wants integers."""
-    return F.regexp_extract(key, "[0-9]+", 0).cast("int")
+# A task scores so many buyers against so many products at a time.
+BUYERS_PER_PART = 1024
+PRODUCTS_PER_PART = 4096
 
 
 def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
@@ -37,61 +31,82 @@ def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
     Only whether a customer bought a product counts, so a catch-all account has at most one row per
     product and cannot dominate the model.
     """
-    pairs = purchases(sales).select("customer_id", "product_id").distinct()
-    numbers = {"user": _number("customer_id"), "item": _number("product_id"), "rating": F.lit(1.0)}
-    bought = materialize(pairs.withColumns(numbers))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
+    pairs = materialize(purchases(sales).select("customer_id", "product_id").distinct())
+    users, items = _numbered(pairs, "customer_id", "user"), _numbered(pairs, "product_id", "item")
+    bought = lookup(lookup(pairs, users, ["customer_id"]), items, ["product_id"])
+    best_first = Window.partitionBy("user").orderBy(F.desc("score"), "item")
     ranked = _candidates(bought, count).withColumn("position", F.row_number().over(best_first))
-    products = bought.select("item", "product_id").distinct()
-    offers = lookup(ranked.where(F.col("position") <= count), products, ["item"], "inner")
-    return offers.select("customer_id", "position", "product_id", "score")
+    offers = lookup(ranked.where(F.col("position") <= count), items, ["item"])
+    return lookup(offers, users, ["user"]).select("customer_id", "position", "product_id", "score")
+
+
+def _numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The distinct keys with numbers from 1, since ALS wants integers."""
+    keys = rows.select(key, F.xxhash64(key).alias("draw"), F.lit(1).alias("one")).distinct()
+    numbered = running_total(keys, [], ["draw", key], "one", F.shiftright("draw", 54))
+    return materialize(numbered.select(key, F.col("running").cast("int").alias(name)))
+
+
+def _norm() -> Column:
+    return F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
 
 
 def _candidates(bought: DataFrame, count: int) -> DataFrame:
-    """Each buyer's ``count`` best new items in each part of the catalogue, with their ``score``."""
-    size, catalogue = bought.agg(F.count("*"), F.count_distinct("item")).first()
-    if not size:
-        return bought.select("customer_id", "item", F.col("rating").alias("score"))
+    """Rows of ``user``, ``item`` and ``score`` that include each buyer's ``count`` best new items.
+
+    No score exceeds the product of the two factors' norms. So buyers are scored against the items
+    of the greatest norms first, and then only against those parts that could still do better.
+    """
+    ratings = bought.select("user", "item", F.lit(1.0).alias("rating"))
+    if not (size := ratings.count()):
+        return ratings.withColumnRenamed("rating", "score")
     # ALS exchanges data between every two blocks, so there are no more blocks than cores.
     cores = bought.sparkSession.sparkContext.defaultParallelism
     blocks = min(math.ceil(size / PAIRS_PER_BLOCK), cores)
     learner = ALS(rank=RANK, regParam=REGULARISATION, maxIter=SWEEPS, implicitPrefs=True)
-    model = learner.setSeed(SEED).setNumBlocks(blocks).fit(bought)
-
-    histories = bought.groupBy("user", "customer_id").agg(F.collect_list("item").alias("owned"))
-    buyers = histories.join(model.userFactors.toDF("user", "features"), "user")
-    parts = math.ceil(catalogue / PRODUCTS_PER_PART)
-    part_of = F.pmod(F.hash("id"), F.lit(parts))
-    factors = [model.itemFactors.where(part_of == part) for part in range(parts)]
-    return reduce(DataFrame.union, [_best_unbought(buyers, items, count) for items in factors])
-
-
-def _best_unbought(buyers: DataFrame, item_factors: DataFrame, count: int) -> DataFrame:
-    part = item_factors.toArrow()
-    factors = part["features"].combine_chunks().flatten().to_numpy().reshape(-1, RANK)
-    shared = buyers.sparkSession.sparkContext.broadcast((part["id"].to_numpy(), factors))
-
-    def best(customers: pd.DataFrame) -> pd.DataFrame:
-        items, factors = shared.value
-        scores = np.stack(customers["features"].to_numpy()) @ factors.T
+    model = learner.setSeed(SEED).setNumBlocks(blocks).fit(ratings)
+
+    items = model.itemFactors.withColumns({"order": -_norm(), "one": F.lit(1)})
+    items = running_total(items, [], ["order", "id"], "one", value_band(F.col("order") * 1e9))
+    part = F.expr(f"int((running - 1) div {PRODUCTS_PER_PART}) AS part")
+    items = materialize(items.select(part, "id", "features", (-F.col("order")).alias("norm")))
+    histories = ratings.groupBy("user").agg(F.collect_list("item").alias("owned"))
+    buyers = materialize(histories.join(model.userFactors.toDF("user", "features"), "user"))
+
+    leading = _best_unbought(buyers.withColumn("part", F.lit(0)), items, count)
+    norms = [norm for _, norm in sorted(items.groupBy("part").agg(F.max("norm")).collect())]
+    if len(norms) == 1:
+        return leading
+    leading = materialize(leading)
+    bars = leading.groupBy("user").agg(F.when(F.count("*") == count, F.min("score")).alias("bar"))
+    rated = buyers.withColumn("norm", _norm()).join(bars, "user", "left")
+    hopeless = F.filter(F.lit(norms[1:]), lambda norm: 1.001 * norm * F.col("norm") < F.col("bar"))
+    open_parts = F.array_remove(F.sequence(F.lit(0), len(norms) - 1 - F.array_size(hopeless)), 0)
+    further = rated.select(*buyers.columns, F.explode(open_parts).alias("part"))
+    return leading.union(_best_unbought(further, items, count))
+
+
+def _best_unbought(buyers: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """Each buyer's ``count`` best new items in the ``part`` of the catalogue that the row names."""
+
+    def best(customers: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
+        customers, products = customers.sort_values("user"), products.sort_values("id")
+        scores = np.stack(list(customers["features"])) @ np.stack(list(products["features"])).T
         owners = np.repeat(np.arange(len(customers)), customers["owned"].map(len))
-        owned = pd.Index(items).get_indexer(np.concatenate(customers["owned"].to_numpy()))
+        owned = pd.Index(products["id"]).get_indexer(np.concatenate(list(customers["owned"])))
         scores[owners[owned >= 0], owned[owned >= 0]] = -np.inf
-        top = np.argpartition(-scores, min(count, len(items)) - 1)[:, :count]
+        top = np.argpartition(-scores, min(count, len(products)) - 1)[:, :count]
         row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, top, 1)))
         return pd.DataFrame(
             {
-                "customer_id": customers["customer_id"].to_numpy()[row],
-                "item": items[top[row, place]],
+                "user": customers["user"].to_numpy()[row],
+                "item": products["id"].to_numpy()[top[row, place]],
                 "score": scores[row, top[row, place]],
             }
         )
 
-    step = max(1, SCORES_PER_STEP // max(1, part.num_rows))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                yield best(batch.iloc[start : start + step])
-
-    return buyers.mapInPandas(score, "customer_id string, item int, score double")
+    grouped = materialize(buyers.withColumn("group", F.expr(f"user div {BUYERS_PER_PART}")))
+    meetings = grouped.selectExpr("part AS wanted", "group AS by").distinct()
+    offered = items.join(meetings, F.col("part") == F.col("wanted")).groupBy("wanted", "by")
+    together = grouped.groupBy("part", "group").cogroup(offered)
+    return together.applyInPandas(best, "user int, item int, score double")

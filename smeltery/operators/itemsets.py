@@ -42,11 +42,7 @@ class Baskets:
         """
         masks = self._masks_of_widest(min(min_count - 1, _MASK_BITS))
         expanded = self._rows.where(~F.col("id").isin(list(masks)))
-        tails = _tails(expanded.where(F.col("width") <= WIDE_BASKET))
-        if self._widest > WIDE_BASKET:
-            tasks = shuffle_partitions(self._rows.sparkSession)
-            wide_tails = _tails(expanded.where(F.col("width") > WIDE_BASKET))
-            tails = tails.union(wide_tails.repartition(tasks, "id", "item"))
+        tails = self._spread_tails(expanded)
         found = tails.select(F.col("item").alias("a"), F.explode("items").alias("b"), "copies")
         pairs = found.groupBy("a", "b").agg(F.sum("copies").alias("count"))
 
@@ -67,7 +63,8 @@ class Baskets:
         """
         prefix, item = F.array("a").alias("prefix"), F.col("b").alias("item")
         levels = [materialize(self.pairs(min_count).select(prefix, item, "count"))]
-        starts = _tails(self._rows.where(F.col("width") > 2))
+        paired = levels[0].select(F.explode(F.array_append("prefix", F.col("item"))).alias("item"))
+        starts = self._spread_tails(self._reduced_to(paired.distinct()))
         open_ends = starts.select(F.array("item").alias("prefix"), "items", "copies")
         longer = F.array_append("prefix", F.col("item"))
         can_grow = F.array_size("items") > 1
@@ -78,13 +75,35 @@ class Baskets:
                 break
             known = lookup(open_ends.where(can_grow), followers, ["prefix"], "inner")
             promising = known.withColumn("items", F.array_intersect("items", "followers"))
-            grown = _tails(promising).groupBy(longer.alias("prefix"), "items")
+            promising = promising.drop("followers")
+            grown = self._spread_tails(promising).groupBy(longer.alias("prefix"), "items")
             open_ends = materialize(grown.agg(F.sum("copies").alias("copies")))
             counts = open_ends.withColumn("item", F.explode("items")).groupBy("prefix", "item")
             counts = counts.agg(F.sum("copies").alias("count"))
             levels.append(materialize(counts.where(F.col("count") >= min_count)))
         return reduce(DataFrame.union, levels).select(longer.alias("items"), "count")
 
+    def _reduced_to(self, items: DataFrame) -> DataFrame:
+        """The baskets that have more than two of these items, with only those."""
+        members = self._rows.where("width > 2").selectExpr("id", "copies", "explode(items) AS item")
+        kept = lookup(members, items, ["item"], "semi").groupBy("id", "copies")
+        return kept.agg(F.expr("sort_array(collect_list(item)) AS items")).where("size(items) > 2")
+
+    def _spread_tails(self, baskets: DataFrame) -> DataFrame:
+        """One row for each ``item`` but the last, with ``items`` cut down to those after it.
+
+        The positions of a wide basket are dealt among tasks before its tails are cut.
+        """
+        size = F.array_size("items")
+        firsts = F.explode(F.sequence(F.lit(0), size - 2, F.lit(WIDE_BASKET)))
+        parts = baskets.where(size > 1).withColumn("first", firsts)
+        if self._widest > WIDE_BASKET:
+            parts = parts.repartition(shuffle_partitions(parts.sparkSession), "items", "first")
+        own = F.posexplode(F.slice("items", F.col("first") + 1, WIDE_BASKET)).alias("at", "item")
+        later = F.slice("items", F.col("first") + F.col("at") + 2, size)
+        members = parts.select("*", own).where(F.col("first") + F.col("at") + 1 < size)
+        return members.withColumn("items", later)
+
     def _masks_of_widest(self, budget: int) -> dict[int, int]:
         """One bit for each copy of the widest baskets, up to ``budget`` bits in all."""
         if self._widest <= WIDE_BASKET or budget < 1:
@@ -96,11 +115,3 @@ class Baskets:
                 masks[basket] = ((1 << copies) - 1) << used
                 used += copies
         return masks
-
-
-def _tails(baskets: DataFrame) -> DataFrame:
-    """One row for each ``item`` but the last, with ``items`` cut down to those after it."""
-    size = F.array_size("items")
-    members = baskets.select("*", F.posexplode("items").alias("at", "item"))
-    later = F.slice("items", F.col("at") + 2, size)
-    return members.where(F.col("at") + 1 < size).withColumn("items", later)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,18 +10,13 @@ from pyspark.sql.types import StringType
 
 from smeltery.functions import money
 from smeltery.functions.columns import quoted
-from smeltery.functions.dates import (
-    DATE_FORMATS,
-    date_in_format,
-    is_date_name,
-    matching_format,
-    parse_date,
-)
+from smeltery.functions.dates import date_in_format, is_date_name, matching_format, parse_date
 from smeltery.functions.keys import KeyFormats
 from smeltery.metrics.revenue import compare_months, monthly_totals
-from smeltery.operators.cleaning import accepted_rows, drop_repeats, parse_dates
+from smeltery.operators.cleaning import accepted_rows, drop_repeats
 from smeltery.operators.joins import lookup
 from smeltery.quality.profiles import by_column, for_each_table
+from smeltery.sources.scratch import materialize
 
 DAY_FIRST = "dd/MM/yyyy"
 MONTH_FIRST = "MM/dd/yyyy"
@@ -84,8 +79,10 @@ def month_first_restatement(bronze_sales: DataFrame, formats: KeyFormats) -> Dat
     stores = ambiguous_dates(bronze_sales).where(F.col("likely_order") == "month_first")
     sales = accepted_rows(bronze_sales, formats)
     affected = lookup(sales, stores.select("store_id"), ["store_id"], "semi")
-
-    def months(date_formats: Sequence[str]) -> DataFrame:
-        return monthly_totals(drop_repeats(parse_dates(affected, date_formats)), "store_id")
-
-    return compare_months(months(DATE_FORMATS), months([MONTH_FIRST, *DATE_FORMATS]), "store_id")
+    reported = parse_date("order_date")
+    meant = f"coalesce({date_in_format('order_date', MONTH_FIRST)}, {reported})"
+    both = affected.selectExpr("*", f"posexplode(array({reported}, {meant})) AS (reading, day)")
+    readings = drop_repeats(both.withColumn("order_date", F.col("day")).drop("day"))
+    months = materialize(monthly_totals(readings, "reading", "store_id"))
+    sides = (months.where(F.col("reading") == reading).drop("reading") for reading in range(2))
+    return compare_months(*sides, "store_id")

@@ -80,6 +80,11 @@ def test_the_chain_forecast_repeats_the_season_with_growth():
     assert demand.chain_forecast({}, 2) == [0, 0]
 
 
+def test_every_past_season_bears_on_the_forecast_and_stray_sales_hardly():
+    assert demand.chain_forecast({-12: 100, -24: 100, -60: 400}, 1)[0] > 110
+    assert demand.chain_forecast({-12: 100, -24_000: 1}, 1) == pytest.approx([100])
+
+
 def test_segments_are_tighter_than_bands_of_order_count(spark, large_extract):
     rows = queries.customer_segments(spark, large_extract).toPandas()
     rows = rows.sort_values(["order_count", "customer_id"], ignore_index=True)
@@ -122,7 +127,7 @@ def test_recommendations_are_bought_more_often_than_best_sellers(spark, large_ex
 @pytest.mark.parametrize("products_per_part", [100, 1])
 def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark, monkeypatch, products_per_part):
     monkeypatch.setattr(recommendations, "PRODUCTS_PER_PART", products_per_part)
-    bought = {"C1": [1, 2, 3, 4, 5], "C2": [1, 2, 3, 4], "C3": [1]}
+    bought = {"B2": [1, 2, 3, 4, 5], "C2": [1, 2, 3, 4], "C3": [1]}
     rows = [(buyer, f"P{item}", 1) for buyer, items in bought.items() for item in items]
     purchases = frame(spark, "customer_id string, product_id string, quantity int", rows)
     offers = tuples(recommendations.recommend(purchases, count=3))
@@ -161,6 +166,50 @@ def test_fuzzy_matching_finds_planted_duplicates_and_ignores_placeholders(spark)
     assert len(correct) >= 0.9 * 80
 
 
+def test_twins_with_a_typo_in_every_field_are_found_and_namesakes_stay_apart(spark):
+    """All these people are made up."""
+    draw = Random(2)
+
+    def text(alphabet, length):
+        return "".join(draw.choices(alphabet, k=length))
+
+    def mistyped(value):
+        at = draw.randrange(5)
+        return value[:at] + ("0" if value.isdigit() else "x") + value[at + draw.randrange(2) :]
+
+    names, cities = [text("bcdfgaeio", 7) for _ in range(50)], [text("klmnaou", 8) for _ in range(30)]
+    people = [
+        (" ".join(draw.sample(names, 2)), f"{text('prstaei', 9)}@mail.example", text("123456789", 9))
+        for _ in range(800)
+    ]
+    people = [(*person, draw.choice(cities)) for person in people]
+    assert len({name for name, *_ in people}) < 720
+    people += [(*map(mistyped, person[:3]), person[3]) for person in people[:40]]
+    accounts = [(f"C{number:06}", *person, "family", "") for number, person in enumerate(people)]
+    found = identity.probable_duplicates(frame(spark, ddl(CUSTOMERS.columns), accounts))
+    linked = tuples(found.where("customer_id != master_id"), "master_id", "customer_id")
+    assert linked == [(f"C{number:06}", f"C{800 + number:06}") for number in range(40)]
+
+
+def test_many_causes_stay_apart_and_each_stays_whole_under_any_wrapper(spark):
+    """The errors are made up: fifty causes, with more than 5,000 words among them."""
+    draw, rows = Random(3), []
+
+    def words(count):
+        return " ".join("".join(draw.choices("abcdefghij", k=8)) for _ in range(count))
+
+    wrappers = [(kind, words(6)) for kind in ("ValueError", "KeyError", "RuntimeError")]
+    for cause in range(50):
+        wording = words(100)
+        for number, (kind, message) in enumerate(wrappers * 2):
+            root = f'Traceback (most recent call last):\n  File "a"\nOSError: {wording} {words(2)}'
+            run = f"r{number}", "load", "dev", None, datetime(2024, 11, 1, tzinfo=UTC), str(cause)
+            rows.append((*run, kind, message, None, None, *draw.sample([root, None], 2)))
+    found = error_causes.error_causes(frame(spark, EXTRACT_SCHEMAS["error_events"], rows))
+    assigned = set(tuples(found, "stage", "cause_id"))
+    assert sorted(cause_id for _, cause_id in assigned) == list(range(1, 51))
+
+
 def test_errors_are_grouped_by_wording_whatever_names_they_hold(spark):
     draw = Random(1)
     wordings = [
