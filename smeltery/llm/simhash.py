@@ -64,53 +64,66 @@ def simhash_groups(
     are read whole. Repeated rows stay repeated. A row with a null id joins its group but cannot
     name it, so it is kept only where the whole group has no id. No rows give no rows.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-
-    @F.arrow_udf("bigint")
-    def simhash(batch: pa.Array) -> pa.Array:
-        texts = (text for part in chunk_slices(batch) for text in byte_strings(batch[part]))
-        return pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())
-
-    with releasing_shuffles(spark):
-        prints = materialize(docs.select("doc_id", simhash(text_or_empty()).alias("bits")))
-        # Copies, however many, go on as one fingerprint.
-        distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("least")))
-        roots = connected_components(near_links(distinct, max_distance, bucket_rows))
-        placed = attach(distinct, "bits", roots).withColumn("root", F.coalesce("root", "bits"))
-        names = materialize(placed.groupBy("root").agg(F.min("least").alias("component_id")))
-    named = attach(attach(prints, "bits", roots), F.coalesce("root", "bits"), names)
-    return named.select(
+    return _grouped(docs, shingle_words, max_distance, bucket_rows).select(
         "doc_id",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         "component_id",
-        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+        "kept",
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 3, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of the ids that :func:`simhash_groups` keeps, with their own columns alone.
+    """Exactly one row of each of the :func:`simhash_groups`, with its own columns alone.
 
-    Of rows that are equal in both id and text, one stays.
+    It is the row with the least id. Should there be several, a hash of their texts decides.
     """
-    groups = simhash_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    name = unused_name(docs, "_kept")
-    kept = groups.where("kept").select(F.col("doc_id").alias(name))
-    ids = materialize(kept.groupBy(name).agg((F.count("*") > 1).alias("repeated")))
+    kept = _grouped(docs, shingle_words, max_distance, BUCKET_ROWS).where("kept")
+    name, row = unused_name(docs, "_kept"), F.struct("doc_id", F.xxhash64("text").alias("version"))
+    winners = kept.groupBy("root", "doc_id").agg(
+        F.struct("doc_id", F.min("version").alias("version")).alias(name),
+        (F.count("*") > 1).alias("repeated"),
+    )
+    winners = materialize(winners.select(name, "repeated"))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
-        return docs.join(chosen.select(name), F.col("doc_id").eqNullSafe(F.col(name)), "semi")
+        return docs.join(chosen.select(name), row == F.col(name), "semi")
 
-    single = rows_of(ids.where("NOT repeated"))
-    if ids.where("repeated").isEmpty():
+    single = rows_of(winners.where("NOT repeated"))
+    if winners.where("repeated").isEmpty():
         return single
-    alike = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    numbered = rows_of(ids.where("repeated")).withColumn(name, F.row_number().over(alike))
+    place = F.row_number().over(Window.partitionBy(row).orderBy("doc_id"))
+    numbered = rows_of(winners.where("repeated")).withColumn(name, place)
     return single.union(numbered.where(F.col(name) == 1).drop(name))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int) -> DataFrame:
+    """Per row its ``bits``, a hash of its text as ``version``, and its group's ``root`` bits."""
+    spark = docs.sparkSession
+    ship_library(spark)
+
+    @F.arrow_udf("bigint")
+    def simhash(batch: pa.Array) -> pa.Array:
+        texts = (text for part in chunk_slices(batch) for text in byte_strings(batch[part]))
+        return pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())
+
+    hashes = F.xxhash64("text").alias("version"), simhash(text_or_empty()).alias("bits")
+    with releasing_shuffles(spark):
+        prints = materialize(docs.select("doc_id", *hashes))
+        # Copies, however many, go on as one fingerprint.
+        distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("least")))
+        roots = connected_components(near_links(distinct, max_distance, bucket_rows))
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return attach(rows, "bits", roots).withColumn("root", F.coalesce("root", "bits"))
+
+        groups = placed(distinct).groupBy("root")
+        names = materialize(groups.agg(F.min("least").alias("component_id")))
+    named = attach(placed(prints), "root", names)
+    return named.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def near_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:

@@ -60,7 +60,7 @@ def test_sliding_similarity_equals_that_of_sets(pairs, length):
 
 
 @pytest.mark.parametrize("min_similarity", [0.8, 1.0])
-def test_no_exact_repeat_is_missed_whichever_document_holds_a_signature_first(spark, min_similarity):
+def test_no_exact_repeat_is_missed_whoever_holds_a_signature_first(spark, min_similarity):
     draw = Random(1)
     passages = [words(draw, 70) for _ in range(4)] + [words(draw, 7) * 10, ["same"] * 70]
     texts = []

@@ -44,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder))
         kept = docs.collect()
-        assert docs.columns == columns and {row[name] for row in kept for name in outputs} == {"own"}
+        assert docs.columns == columns
+        assert {row[name] for row in kept for name in outputs} == {"own"}
         assert_clashing_columns_survive(kept)
         ids.append(Counter(row.doc_id for row in kept))
     given, harmless, distinct, clean, mixed = ids

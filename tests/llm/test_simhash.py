@@ -46,7 +46,7 @@ def test_segments_two_bits_apart_share_a_codeword(spark):
     starts = [draw.getrandbits(23) for _ in range(40)]
     pairs = [(word, word ^ flip) for word in starts for flip in flips(23, 1) + flips(23, 2)]
     keys = [golay.nearby_indices(F.col(name)).alias(name) for name in ("a", "b")]
-    for row in frame(spark, "a bigint, b bigint", pairs).select(*keys).collect():
+    for row in frame(spark, "a bigint, b bigint", pairs).coalesce(1).select(*keys).collect():
         assert set(row.a) & set(row.b)
         assert len(set(row.a)) in (1, 6) and max(row.a) < 4096
 

@@ -64,7 +64,7 @@ def test_odd_texts_are_scored_whole(spark, model):
 
 
 @pytest.mark.parametrize(
-    ("rows", "score"), [([], 0.5), ([("a", 0)] * 3, 0.2), ([("", 0), (None, 1)], 0.5)]
+    ("rows", "score"), [([], 0.5), ([(a, 0) for a in "abcc"], 0.2), ([("", 0), (None, 1)], 0.5)]
 )
 def test_without_anything_to_learn_every_text_gets_the_base_rate(spark, rows, score):
     scored = score_toxicity(documents(spark, [(1, "any")]), train_toxicity(labelled(spark, rows)))

@@ -77,7 +77,7 @@ def test_posteriors_beat_raw_rates_and_their_bounds_are_beta_quantiles(spark):
         mean = draw.betavariate(2, 4)
         for host in range(10):
             truth[f"h{host}.d{domain}.com"] = draw.betavariate(20 * mean, 20 * (1 - mean))
-    counts = {host: (sum(draw.random() < rate for _ in range(8)), 8) for host, rate in truth.items()}
+    counts = {host: (sum(draw.random() < p for _ in range(8)), 8) for host, p in truth.items()}
     hosts = host_reputation(pages_at(spark, []), outcomes_of(spark, counts)).collect()
 
     raw_error = np.mean([(row.bad / row.labelled - truth[row.site]) ** 2 for row in hosts])
