@@ -133,7 +133,7 @@ def withdraw(lake: Lake, options: Options) -> None:
 
 
 def erase(lake: Lake, options: Options) -> None:
-    """Forget the customers in config.erasure_requests; print the old folders that still hold them."""
+    """Forget the customers in config.erasure_requests; print old folders that still hold them."""
     specs, requests = _specs(lake, options), inputs.erasure_requests(lake).read()
     settings = _given(options, "base_year")
     for folder in erasure.erase_customers(lake, specs, requests, options.env, **settings):

@@ -137,7 +137,8 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
     months_since = F.months_between("active", "cohort_month").cast("int").alias("months_since")
     cells = members.groupBy("cohort_month", months_since).agg(
-        F.count("*").alias("active_customers"), money.amount(F.sum("exact_revenue")).alias("revenue")
+        F.count("*").alias("active_customers"),
+        money.amount(F.sum("exact_revenue")).alias("revenue"),
     )
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return cells.select(

@@ -12,7 +12,8 @@ totals AS (
     SELECT year, month, coalesce(category, 'unknown') AS category,
            CAST(sum(quantity) AS BIGINT) AS quantity,
            CAST(round(sum(amount), 2) AS DOUBLE) AS revenue,
-           CAST(round(sum(quantity * CAST(coalesce(list_price, 0) AS DECIMAL(30, 10))), 2) AS DOUBLE)
+           CAST(round(sum(quantity * CAST(coalesce(list_price, 0) AS DECIMAL(30, 10))), 2)
+                AS DOUBLE)
                AS list_value
     FROM dated_sales AS sale
     ASOF LEFT JOIN prices ON prices.product_id = sale.product_id AND loaded_on <= order_date

@@ -121,7 +121,7 @@ def _with_chances(values: DataFrame, accounts: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Per pair the ``levels`` of its fields, and as ``surprise`` how unlikely strangers have them."""
+    """Per pair the ``levels`` of its fields, and their ``surprise`` if the two are strangers."""
     packed = values.select("customer_id", "field", F.struct("value", "equal", "similar"))
     own = pairs.join(packed.toDF("customer_id", "field", "a"), "customer_id")
     both = lookup(own, packed.toDF("first", "field", "b"), ["first", "field"], "inner")

@@ -124,7 +124,7 @@ def clean(bronze: DataFrame, formats: KeyFormats) -> Validated:
 
 
 def checked_rows(bronze: DataFrame, formats: KeyFormats) -> DataFrame:
-    """The standard transformation: both sides of :func:`clean`, told apart by ``failed_columns``."""
+    """The standard transformation: both sides of :func:`clean`, with ``failed_columns``."""
     failed = F.nullif(F.expr(failed_columns(formats)), F.lit(""))
     return common_rules(bronze).withColumn(FAILED_COLUMNS, failed)
 

@@ -247,7 +247,8 @@ def bronze_type_widening(spark: SparkSession, data_dir: str) -> DataFrame:
         number = F.nanvl(value.cast("double"), F.lit(None))
         total = F.sum(number) if isinstance(field.dataType, NumericType) else F.lit(None)
         described = F.lit(field.name), F.lit(field.dataType.simpleString())
-        return F.struct(*described, F.count(value), F.count_if(value.isNull()), total.cast("double"))
+        counts = F.count(value), F.count_if(value.isNull())
+        return F.struct(*described, *counts, total.cast("double"))
 
     schema = """table_name string, column_name string, stored_type string, value_count bigint,
         null_count bigint, value_sum double"""

@@ -4,7 +4,9 @@ WITH files AS (
     WHERE file_name IN ('sales.csv', 'customers.csv', 'products.csv', 'stores.csv', 'calendar.csv')
 ),
 headers AS (
-    SELECT table_name, file_path, [lower(name) FOR name IN fields] AS names FROM files WHERE is_header
+    SELECT table_name, file_path, [lower(name) FOR name IN fields] AS names
+    FROM files
+    WHERE is_header
 ),
 lines AS (
     SELECT table_name, names, fields FROM files JOIN headers USING (table_name, file_path)

@@ -97,8 +97,8 @@ def revenue_drift(
     That exposes a feed in the wrong currency or unit, whose single rows all look plausible.
     ``distance`` is the Kolmogorov-Smirnov statistic, taken over narrow bands of value so that a
     load's window has one row per band. ``drifted`` says that chance does not explain it, and that
-    it reaches ``min_distance``: in large loads, even a change of season is beyond chance. A row that
-    is repeated within its load counts once.
+    it reaches ``min_distance``: in large loads, even a change of season is beyond chance. A row
+    that is repeated within its load counts once.
     """
     amounts = bronze_sales.dropna(subset="revenue").drop(FILE_NAME, FILE_PATH).distinct()
     cells = materialize(amounts.groupBy(LOAD_TIME, value_band("revenue").alias("band")).count())
@@ -117,9 +117,10 @@ def revenue_drift(
     before = gap(F.col("running") - F.col("count"), F.col("all_running") - F.col("all_count"))
     loads = lookup(own, overall, ["band"], "inner").groupBy(LOAD_TIME, "total", "all_total")
     by_chance = F.sqrt(math.log(2 / significance) / 2 * (1 / size + F.try_divide(F.lit(1), others)))
+    drifted = (F.col("distance") > by_chance) & (F.col("distance") >= min_distance)
     return loads.agg(F.max(F.greatest(before, after)).alias("distance")).select(
         LOAD_TIME,
         size.alias("row_count"),
         "distance",
-        F.coalesce(F.col("distance") > by_chance, F.lit(False)).alias("drifted"),
+        F.coalesce(drifted, F.lit(False)).alias("drifted"),
     )

@@ -3,7 +3,8 @@
 WITH records AS (
     SELECT 'sales' AS name,
            [order_id, order_date, customer_id, product_id, store_id::VARCHAR, quantity::VARCHAR,
-            if(isnan(unit_price), NULL, unit_price)::VARCHAR, if(isnan(discount), NULL, discount)::VARCHAR,
+            if(isnan(unit_price), NULL, unit_price)::VARCHAR,
+            if(isnan(discount), NULL, discount)::VARCHAR,
             if(isnan(revenue), NULL, revenue)::VARCHAR, receipt_ref] AS texts
     FROM bronze_sales
     UNION ALL

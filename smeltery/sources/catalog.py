@@ -91,17 +91,26 @@ class CatalogTable(Table):
         keep_columns: bool = False,
         based_on: Version | None = None,
     ) -> int:
-        """The rows are written under another name first, so a failure leaves the table as it was."""
+        """The rows are written under another name first, so a failed write changes nothing."""
         base = self._unchanged_since(based_on)
         if keep_columns:
             rows = conformed(rows, base.schema, allow_new_types=True)
         rows, written = counted(rows)
-        target = f"{self._schema}.staged_{uuid.uuid4().hex}" if base.number else self.name
-        rows.write.saveAsTable(target, partitionBy=base.partition_by)
-        self._record(target, base, marks)
-        if base.number:
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self.spark.sql(f"ALTER TABLE {target} RENAME TO {self.name.partition('.')[2]}")
+        if not base.number:
+            rows.write.saveAsTable(self.name)
+            self._record(self.name, base, marks)
+            return written.get["rows"]
+
+        staged = f"{self._schema}.staged_{uuid.uuid4().hex}"
+        columns = self.spark.catalog.listColumns(self.name)
+        partitioning = [column.name for column in columns if column.isPartition]
+        rows.write.saveAsTable(staged, partitionBy=partitioning)
+        self._record(staged, base, marks)
+        self.spark.sql(f"DROP TABLE {self.name}")
+        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name.partition('.')[2]}")
+        if partitioning:
+            # Not every catalog moves the addresses of partitions along with their table.
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         return written.get["rows"]
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:

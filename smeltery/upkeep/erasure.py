@@ -30,7 +30,7 @@ CUSTOMER_METRICS = "lapsed_customers", "loyalty_metrics"
 def requested_ids(requests: DataFrame, anonymous: str = ANONYMOUS_ACCOUNT) -> DataFrame:
     """As ``_meant``, each id that is well formed once repaired and not the anonymous account."""
     meant = requests.selectExpr(f"{repair_key('customer_id')} AS _meant")
-    real = meant.where(F.expr(matches_wholly("_meant", CUSTOMER_ID)) & (F.col("_meant") != anonymous))
+    real = meant.where(matches_wholly("_meant", CUSTOMER_ID)).where(F.col("_meant") != anonymous)
     return real.distinct().withColumn("_erased", F.lit(True))
 
 

@@ -176,7 +176,7 @@ def user_transformation_run(
     module: str = "smeltery.examples.paid_sales",
     name: str = "transform_paid_sales",
 ) -> DataFrame:
-    """Clean sales by a module's transformation in each of four jobs; return their monthly totals."""
+    """Clean sales by a module's transformation in four jobs, and return their monthly totals."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
     spec, own = replace(TableSpec.default(SALES), transformation=name), load_transformations(module)
     seed_bronze(lake, extract, [spec])

@@ -21,7 +21,7 @@ from smeltery.sources.lake import Lake
 
 def loaded_between(start: str, end: str) -> Column:
     """Whether a row was loaded from ``start`` on and before ``end``: ISO dates or times."""
-    first, after = (datetime.fromisoformat(time).strftime(LOAD_TIME_FORMAT) for time in (start, end))
+    first, after = (datetime.fromisoformat(at).strftime(LOAD_TIME_FORMAT) for at in (start, end))
     return (F.col(LOAD_TIME) >= first) & (F.col(LOAD_TIME) < after)
 
 

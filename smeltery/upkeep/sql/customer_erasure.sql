@@ -40,7 +40,8 @@ buyers AS (
 remaining AS (
     SELECT table_name, customer_id, amount FROM kept
     UNION ALL
-    SELECT 'gold_lapsed_customers', customer_id, base FROM buyers WHERE base IS NOT NULL AND later = 0
+    SELECT 'gold_lapsed_customers', customer_id, base FROM buyers
+    WHERE base IS NOT NULL AND later = 0
     UNION ALL
     SELECT DISTINCT 'gold_loyalty_metrics', customer_id, spend
     FROM kept LEFT JOIN buyers USING (customer_id)

@@ -1,7 +1,8 @@
 -- uses: usable_sales
 WITH sales AS (
     SELECT * EXCLUDE (ctrl_timestamp), count(*) AS copies,
-           count(*) FILTER (ctrl_timestamp >= '2024-03-01' AND ctrl_timestamp < '2024-06-01') AS lost
+           count(*) FILTER (ctrl_timestamp >= '2024-03-01' AND ctrl_timestamp < '2024-06-01')
+               AS lost
     FROM usable_sales
     WHERE order_date IS NOT NULL
     GROUP BY ALL

@@ -106,7 +106,8 @@ def test_a_catalog_table_is_cleaned_by_your_own_module_under_one_run_id(spark, t
     earlier = bronze_sales(spark, sale(8, quantity=4), sale(9, quantity=-1))
     earlier.write.saveAsTable("own_bronze.bronze_sales")
     where = [str(tmp_path), "--catalog", "spark_catalog", "--schema-prefix", "own_"]
-    assert main(["run-all", *where, "--run-id", "r7", "--transformations", paid_sales.__file__]) == 0
+    own = ["--run-id", "r7", "--transformations", paid_sales.__file__]
+    assert main(["run-all", *where, *own]) == 0
     assert values(spark.table("own_silver.silver_sales"), "gross_amount") == [10.0, 15.0, 40.0]
     assert values(spark.table("own_gold.monthly_metrics"), "monthly_revenue") == [10.0, 10.0, 15.0]
     steps = set(tuples(spark.table("own_log.run_log"), "run_id", "pipeline_name"))

@@ -177,14 +177,15 @@ def test_twins_with_a_typo_in_every_field_are_found_and_namesakes_stay_apart(spa
         at = draw.randrange(5)
         return value[:at] + ("0" if value.isdigit() else "x") + value[at + draw.randrange(2) :]
 
-    names, cities = [text("bcdfgaeio", 7) for _ in range(50)], [text("klmnaou", 8) for _ in range(30)]
-    people = [
-        (" ".join(draw.sample(names, 2)), f"{text('prstaei', 9)}@mail.example", text("123456789", 9))
-        for _ in range(800)
-    ]
-    people = [(*person, draw.choice(cities)) for person in people]
+    def person():
+        contacts = f"{text('prstaei', 9)}@mail.example", text("123456789", 9)
+        return " ".join(draw.sample(names, 2)), *contacts, draw.choice(cities)
+
+    names = [text("bcdfgaeio", 7) for _ in range(50)]
+    cities = [text("klmnaou", 8) for _ in range(30)]
+    people = [person() for _ in range(800)]
     assert len({name for name, *_ in people}) < 720
-    people += [(*map(mistyped, person[:3]), person[3]) for person in people[:40]]
+    people += [(*map(mistyped, typed), city) for *typed, city in people[:40]]
     accounts = [(f"C{number:06}", *person, "family", "") for number, person in enumerate(people)]
     found = identity.probable_duplicates(frame(spark, ddl(CUSTOMERS.columns), accounts))
     linked = tuples(found.where("customer_id != master_id"), "master_id", "customer_id")

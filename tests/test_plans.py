@@ -36,7 +36,8 @@ def test_cleaning_shuffles_once_and_only_after_all_filters(spark, sample_extract
 
 def test_copies_are_hashed_away_before_the_shuffle_despite_a_new_column(spark, plan_of):
     bronze = bronze_sales(spark, sale()).selectExpr("*", "receipt_ref || '!' AS channel")
-    first_stage = plan_of(Cleaner.of(TableSpec.default(SALES)).checked(bronze)).split("Exchange")[-1]
+    checked = Cleaner.of(TableSpec.default(SALES)).checked(bronze)
+    first_stage = plan_of(checked).split("Exchange")[-1]
     assert "HashAggregate" in first_stage and "Sort" not in first_stage
 
 

@@ -139,8 +139,10 @@ def test_catalog_tables_are_ordinary_ones_and_may_exist_beforehand(spark):
     frame(spark, "a int, part string", [(1, "x")]).write.saveAsTable(name, partitionBy="part")
     table.append(frame(spark, "b int, part string", [(2, "y")]), {"step": 1})
     assert tuples(spark.table(name), "a", "part", "b") == [(None, "y", 2), (1, "x", None)]
+    table.append(table.read())
     table.compact()
-    assert (spark.table(name).count(), table.file_count(), table.mark("step")) == (2, 1, 1)
+    assert (spark.table(name).count(), table.file_count(), table.mark("step")) == (4, 2, 1)
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 2
     assert spark.catalog.getTable(name).tableType == "MANAGED"
 
 
