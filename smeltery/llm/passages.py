@@ -33,6 +33,10 @@ from smeltery.workers import ship_library
 
 # For verification, each word travels as a hash of this many bytes.
 _WORD_BYTES = 4
+# A long match is verified in pieces of about so many words. A long document is fetched in blocks,
+# which overlap so that any piece lies within one.
+PIECE_WORDS = 512
+BLOCK_WORDS = 4096
 
 _CELLS = "id bigint, signature bigint, start int, count int, to_anchor int, is_first boolean"
 _VERDICTS = """id bigint, version bigint, start int, end int, source_id bigint, similarity double,
@@ -92,7 +96,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     with releasing_shuffles(spark):
         with staged(texts.mapInArrow(partial(_cells, search), _CELLS)) as cells:
             candidates = materialize(_join_intervals(_matches(cells), search))
-        with staged(_word_hashes(texts, candidates)) as words:
+        with staged(_word_hashes(texts, candidates, search)) as words:
             pairs = _with_words(candidates, words, search)
             with staged(pairs.mapInArrow(partial(_verify, search), _VERDICTS)) as verdicts:
                 findings = materialize(_passages(verdicts))
@@ -167,26 +171,31 @@ def _islands(intervals: DataFrame, *group: str) -> DataFrame:
 def _join_intervals(matches: DataFrame, search: PassageSearch) -> DataFrame:
     """Candidate passages, each from its ``start`` up to its ``end`` in words."""
     alignment = "id", "source_id", "shift"
-    starts = matches.selectExpr(*alignment, "start", "start + count AS end")
-    joined = _islands(starts, *alignment).groupBy(*alignment, "island")
-    last_word = F.max("end") + search.min_words - 1
-    return joined.agg(F.min("start").alias("start"), last_word.alias("end")).drop("island")
+    piece = f"start div {PIECE_WORDS} AS piece"
+    starts = matches.selectExpr(*alignment, piece, "start", "start + count AS end")
+    joined = _islands(starts, *alignment, "piece").groupBy(*alignment, "piece", "island")
+    ends = F.min("start").alias("start"), (F.max("end") + search.min_words - 1).alias("end")
+    return joined.agg(*ends).drop("piece", "island")
 
 
-def _word_hashes(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``id``, ``version`` and hashed ``words`` of the documents on either side of a candidate."""
+def _word_hashes(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each ``block`` of hashed ``words`` of the documents on either side of a candidate."""
+    width = BLOCK_WORDS + PIECE_WORDS + 2 * (search.min_words + search.drift)
 
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words.of(strings(chunk["text"]), keep_punctuation=True)
-            short = (words.hashes >> np.uint64(32)).astype("<u4")
-            packed = [part.tobytes() for part in np.split(short, words.first[1:-1])]
-            yield chunk.select(["id", "version"]).append_column("words", pa.array(packed))
+            short = np.split((words.hashes >> np.uint64(32)).astype("<u4"), words.first[1:-1])
+            counts = np.diff(words.first) // BLOCK_WORDS + 1
+            text, block = np.repeat(np.arange(len(chunk)), counts), ranges(0 * counts, counts)
+            packed = [short[t][b * BLOCK_WORDS :][:width].tobytes() for t, b in zip(text, block)]
+            owners = chunk.select(["id", "version"]).take(text).columns
+            yield pa.record_batch([*owners, block, packed], ["id", "version", "block", "words"])
 
     involved = candidates.select(F.explode(F.array("id", "source_id")).alias("id")).distinct()
     needed = texts.join(materialize(involved), "id", "semi").distinct()
     versions = needed.select("*", _version(F.col("text")))
-    return versions.mapInArrow(hash_words, "id bigint, version bigint, words binary")
+    return versions.mapInArrow(hash_words, "id bigint, version bigint, block bigint, words binary")
 
 
 def _with_words(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
@@ -195,18 +204,22 @@ def _with_words(candidates: DataFrame, words: DataFrame, search: PassageSearch)
     ``source_offset`` is where those begin, counted from the candidate's start less the drift.
     """
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substring("words", start * _WORD_BYTES + 1, (end - start) * _WORD_BYTES)
+    def fetch(rows: DataFrame, blocks: DataFrame, start: Column, end: Column) -> DataFrame:
+        placed = rows.withColumn("block", F.floor(start / BLOCK_WORDS))
+        offset = start % BLOCK_WORDS * _WORD_BYTES
+        part = F.substring("words", offset + 1, (end - start) * _WORD_BYTES)
+        return placed.join(blocks, [blocks.columns[0], "block"]).withColumn("words", part)
 
     start, end, shift = F.col("start"), F.col("end"), F.col("shift")
     wanted = start + shift - search.drift
     available = F.greatest(wanted, F.lit(0))
-    sourced = candidates.join(words.selectExpr("id AS source_id", "words"), "source_id").select(
+    sources = words.selectExpr("id AS source_id", "block", "words")
+    sourced = fetch(candidates, sources, available, end + shift + search.drift).select(
         *candidates.columns,
-        between(available, end + shift + search.drift).alias("source_words"),
+        F.col("words").alias("source_words"),
         (available - wanted).alias("source_offset"),
     )
-    return sourced.join(words, "id").withColumn("words", between(start, end))
+    return fetch(sourced, words, start, end)
 
 
 def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -126,5 +126,14 @@ def test_odd_rows(spark):
     assert_clashing_columns_survive(trimmed.collect())
 
 
+def test_long_and_monotonous_copies_go_whole(spark):
+    draw = Random(4)
+    texts = [prose(draw, 20_000), "ha " * 20_000]
+    rows = [*enumerate(texts), (2, f"own words {texts[0]}"), (3, f"{texts[1]}end")]
+    trimmed = remove_repeated_passages(documents(spark, rows))
+    expected = [(0, texts[0], 0), (1, texts[1], 0), (2, "own words ", 20_000), (3, "end", 20_000)]
+    assert tuples(trimmed, "doc_id", "text", "removed_words") == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
