@@ -8,6 +8,7 @@ path, piece by piece, and all readers here report it under that path.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 from smeltery.functions.csv_text import is_blank
 from smeltery.session import shuffle_partitions
 from smeltery.sources.scratch import materialize
-from smeltery.sources.storage import literal_path
+from smeltery.sources.storage import Storage, literal_path
 
 LINES_PER_PART = 500_000
+# A folder with so many entries on one level is listed in this many steps.
+CROWDED_LEVEL = 5000
+LISTING_STEPS = 50
 # So many characters of a path fit the 255 bytes of a folder name, however they are escaped.
 PATH_PIECE_LENGTH = 56
 
@@ -54,8 +58,8 @@ def file_path_of_uri(uri: Column) -> Column:
     return _file_path(_percent_decoded(uri))
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
+def _scan(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.load(list(map(literal_path, paths)), "binaryFile", recursiveFileLookup=True)
 
 
 def _describe(scan: DataFrame) -> DataFrame:
@@ -68,8 +72,16 @@ def _describe(scan: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``location``, ``modified_at`` and ``bytes`` of the files under a folder."""
-    return _describe(_scan(spark, folder))
+    """``file_path``, ``location``, ``modified_at`` and ``bytes`` of the files under a folder.
+
+    Spark lists subfolders on its executors, but gathers what they find in one place. So a large
+    tree is listed a share of its subfolders at a time, and each share is written out.
+    """
+    parts = Storage(spark, folder).parts(folder, CROWDED_LEVEL)
+    if len(parts) <= 1:
+        return _describe(_scan(spark, folder))
+    shares = filter(None, (parts[step::LISTING_STEPS] for step in range(LISTING_STEPS)))
+    return reduce(DataFrame.union, (materialize(_describe(_scan(spark, *own))) for own in shares))
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

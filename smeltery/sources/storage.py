@@ -12,6 +12,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))")
+
 
 def literal_path(path: str) -> str:
     """A path for Spark's readers, which would otherwise expand wildcards in it."""
@@ -59,6 +61,22 @@ class Storage:
         children = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(child.getPath().getName() for child in children)
 
+    def parts(self, folder: str, at_least: int) -> list[str]:
+        """Paths that together hold the files under a folder, without listing all of those.
+
+        They are the entries of its first level with ``at_least`` so many, and any files above them;
+        or else the folder itself. Names that Spark's readers pass over are left out.
+        """
+        pattern, above = literal_path(folder), []
+        while entries := self._files.globStatus(self._path(pattern := f"{pattern}/*")):
+            above.append(entries)
+            if len(entries) >= at_least:
+                files = [entry for level in above[:-1] for entry in level if entry.isFile()]
+                paths = [entry.getPath().toString() for entry in [*files, *entries]]
+                inside = len(self.absolute(folder))
+                return [path for path in paths if not _HIDDEN.search(path, inside)]
+        return [folder]
+
     def usage(self, folder: str) -> tuple[int, int]:
         """The number of data files under a folder that Spark wrote, and their size in bytes."""
         summary = self._files.getContentSummary(self._path(folder))

@@ -27,12 +27,7 @@ from smeltery.sources.lake import Lake
 from smeltery.sources.local import no_rows
 from smeltery.sources.scratch import staged
 from smeltery.streaming.job import Batch, StreamJob
-from smeltery.upkeep.sales import (
-    ORDER_RANGE_DIGITS,
-    MonthlyRefresh,
-    add_unseen_sales,
-    by_order_range,
-)
+from smeltery.upkeep.sales import MonthlyRefresh, add_unseen_sales, by_order_range
 
 # Customers whose ids differ only in so many last digits share a partition.
 CUSTOMER_RANGE_DIGITS = 4

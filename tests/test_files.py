@@ -83,3 +83,14 @@ def test_every_line_that_is_not_blank_is_one_row(spark, tmp_path):
     texts = {"t.csv": "  \na\n\t\n \nx\ry\na\n", "blank.csv": "\n \n"}
     with open_csv_files(spark, write_files(tmp_path, texts)) as batch:
         assert tuples(batch.read({"a": "string"}), "a") == [("\t",), ("a",), ("x\ry",)]
+
+
+def test_a_crowded_folder_is_listed_in_steps_with_the_same_result(spark, tmp_path, monkeypatch):
+    names = ["top.csv", "a/1/x.csv", "a/[2]/x.csv", "a/x.csv", "b/1/deep/x.csv", "_work/1/x.csv"]
+    write_files(tmp_path, dict.fromkeys([*names, "b/.draft.csv"], "id"))
+    at_once = tuples(files.list_files(spark, str(tmp_path)))
+    monkeypatch.setattr(files, "CROWDED_LEVEL", 5)
+    monkeypatch.setattr(files, "LISTING_STEPS", 2)
+    in_steps = files.list_files(spark, str(tmp_path))
+    assert tuples(in_steps) == at_once and len(at_once) == 5
+    assert all(name.endswith(".parquet") for name in in_steps.inputFiles())
