@@ -16,10 +16,8 @@ one Parquet row per shard; it is written last, so a corpus that has it is comple
 from __future__ import annotations
 
 import struct
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,10 +25,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from smeltery.llm.arrays import boundaries, byte_strings, chunks, strings
+from smeltery.llm.arrays import boundaries, chunks
 from smeltery.llm.elias_fano import EliasFano
+from smeltery.llm.encoders import worker_encoder
 from smeltery.llm.frames import attach, identified_texts
 from smeltery.llm.vocabularies import broadcast_vocabulary
 from smeltery.operators.ordered import running_total
@@ -42,10 +40,6 @@ from smeltery.workers import ship_library
 MAGIC = b"SMTK"
 SHARD_BYTES = 16 * 1024**2
 
-# The words whose ids a worker remembers, and the longest of them: about 200 MB.
-CACHED_WORDS = 1_300_000
-CACHED_WORD_BYTES = 32
-
 _HEADER = struct.Struct("<4sIqqQ")
 # A shard's number is that of its task, followed by this many bits that count within the task.
 _SEQUENCE_BITS = 32
@@ -117,7 +111,7 @@ def write_token_shards(
     vocabulary = broadcast_vocabulary(spark, tokenizer_path)
 
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value, end_id, by_word)
+        encoder = worker_encoder(vocabulary.value, end_id, by_word)
         encoded = chain.from_iterable(
             zip(chunk["id"].to_pylist(), encoder.encode(chunk["text"])) for chunk in chunks(batches)
         )
@@ -173,50 +167,6 @@ def with_corpus_start(documents: DataFrame, folder: str) -> DataFrame:
     return attach(documents, "shard", starts).withColumn("start", F.col("start") + F.col("offset"))
 
 
-class _Encoder:
-    """Turns texts into the bytes of their ids."""
-
-    def __init__(self, definition: bytes, end_id: int, by_word: bool):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._code = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
-        self._end = array(self._code, [end_id]).tobytes()
-        self.width = len(self._end)
-        self._words: dict[bytes, bytes] | None = {} if by_word else None
-        probe = "One  two,\n3 four\t"
-        if by_word and self._encode([probe]) != [b"".join(self._encode(probe.split()))]:
-            raise ValueError("This tokenizer keeps white space, so it cannot encode by word")
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if (known := self._words) is None:
-            return [ids + self._end for ids in self._encode(strings(texts))]
-        split = [text.split() for text in byte_strings(texts)]
-        new = [word for word in set(chain.from_iterable(split)) if word not in known]
-        known.update(zip(new, self._encode([word.decode(errors="replace") for word in new])))
-        encoded = [b"".join(map(known.__getitem__, words)) + self._end for words in split]
-        self._forget([word for word in new if len(word) > CACHED_WORD_BYTES])
-        return encoded
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self._code, encoding.ids).tobytes() for encoding in encodings]
-
-    def _forget(self, long_words: list[bytes]) -> None:
-        for word in long_words:
-            del self._words[word]
-        # Common words turn up early, so the latest arrivals are the ones least missed.
-        if len(self._words) > CACHED_WORDS:
-            while len(self._words) > CACHED_WORDS * 3 // 4:
-                self._words.popitem()
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes, end_id: int, by_word: bool) -> _Encoder:
-    """One per worker process, so that later tasks find the words of earlier ones."""
-    return _Encoder(definition, end_id, by_word)
-
-
 def _fill_shards(
     documents: Iterator[tuple[int, bytes]], shard_bytes: int
 ) -> Iterator[list[tuple[int, bytes]]]:

@@ -28,6 +28,7 @@ ODD_TEXTS = [
     "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>",
     "It's  e\u0301 \u0301x ΟΔΟΣ Σ\u00a0İ\x1c3.14\u2003,,\x0b\x00 日本語😀 we 're",
     "ab" * 3000,
+    "McDonald, USA?! s. re; Über, naïve. x.y ...",
 ]
 
 
