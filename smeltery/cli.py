@@ -20,7 +20,7 @@ from smeltery.plans.all_layers import run_all_layers
 from smeltery.plans.bronze import load_bronze
 from smeltery.plans.environment import configured_tables, prepare_environment
 from smeltery.plans.gold import publish_gold
-from smeltery.plans.runlog import SUCCESS, RunLog
+from smeltery.plans.runlog import SUCCESS, RunLog, error_log_table, run_log_table
 from smeltery.plans.silver import refine_silver
 from smeltery.plans.transformations import TRANSFORMATIONS, Cleaner, load_transformations
 from smeltery.session import applied, build_session
@@ -189,7 +189,9 @@ def superseded(lake: Lake, options: Options) -> None:
 
 def show(lake: Lake, options: Options) -> None:
     """Print the first rows of a table."""
-    _stored(lake, options.table).read().show(options.rows, truncate=False)
+    logs = {"log.run_log": run_log_table, "log.error_log": error_log_table}
+    table = logs[options.table](lake) if options.table in logs else _stored(lake, options.table)
+    table.read().show(options.rows, truncate=False)
 
 
 def query(lake: Lake, options: Options) -> None:

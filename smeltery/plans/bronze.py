@@ -144,7 +144,7 @@ class BronzeLoader:
             if column.name not in (*AUDIT_COLUMNS, SPELLINGS)
         }
         new = {name: self._declared.get(name) for name in files.columns() if name not in stored}
-        fitted = json.loads(base.marks.get("fitting_types", "{}"))
+        fitted = inferred_columns(base)
         found = files.fitting_types([*fitted, *(name for name in new if not new[name])])
         fits = {name: csv_text.common_types(fitted.get(name), found[name]) for name in found}
         inferred = {name: csv_text.first_type(fits[name]) for name in fits}
@@ -161,6 +161,11 @@ class BronzeLoader:
         return self.table.append(rows, marks, based_on=base)
 
 
+def inferred_columns(version: Version) -> dict[str, int | None]:
+    """The columns of a bronze table whose type may yet change, each with the types that fit it."""
+    return json.loads(version.marks.get("fitting_types", "{}"))
+
+
 def _last_batch(version: Version) -> int:
     return version.marks.get("batch", 0)
 

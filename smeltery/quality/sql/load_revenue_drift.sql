@@ -1,7 +1,7 @@
 -- Compares each load with the others at every band, whether or not the load has rows there.
 WITH cells AS (
     SELECT ctrl_timestamp, sign(revenue) * floor(log2(abs(revenue) + 1) * 8) AS band, count(*) AS n
-    FROM bronze_sales
+    FROM (SELECT DISTINCT * EXCLUDE (ctrl_filename, ctrl_filepath) FROM bronze_sales)
     WHERE NOT isnan(revenue)
     GROUP BY ALL
 ),
@@ -19,6 +19,7 @@ cumulative AS (
 )
 SELECT ctrl_timestamp, CAST(own AS BIGINT) AS row_count,
        max(abs(own_so_far / own - others_so_far / others)) AS distance,
-       coalesce(distance > sqrt(ln(2 / 0.001) / 2 * (1 / own + 1 / others)), false) AS drifted
+       coalesce(distance > sqrt(ln(2 / 0.001) / 2 * (1 / own + 1 / others)) AND distance >= 0.2,
+                false) AS drifted
 FROM cumulative
 GROUP BY ctrl_timestamp, own, others

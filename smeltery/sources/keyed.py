@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -59,13 +59,13 @@ class KeyedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         marks: Marks | None = None,
     ) -> None:
-        """Replace the partitions of ``incoming`` by ``combine`` of their rows and the new ones.
-
-        ``incoming`` is read twice.
-        """
-        base, touched = self.table.version(), self.partitions_of(incoming)
-        rows = self.placed(combine(self.read(touched), incoming))
-        self.table.replace_partitions(rows, touched, marks, base)
+        """Replace the partitions of ``incoming`` by ``combine`` of their rows and the new ones."""
+        base, seen = self.table.version(), Observation()
+        partitions = F.collect_set(self.partition.cast("int")).alias("touched")
+        with staged(incoming.observe(seen, partitions)) as new:
+            touched = list(seen.get["touched"])
+            rows = self.placed(combine(self.read(touched), new))
+            self.table.replace_partitions(rows, touched, marks, base)
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace all rows of the given keys, adding keys that are new."""
@@ -74,5 +74,4 @@ class KeyedTable:
             keys = new.select(*self.keys).distinct()
             return stored.join(keys, list(self.keys), "anti").unionByName(new)
 
-        with staged(rows) as fixed:
-            self.merge(fixed, replace_keys, marks)
+        self.merge(rows, replace_keys, marks)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from smeltery.config.specs import TableSpec, spec_named
 from smeltery.entities import CUSTOMERS, SALES
+from smeltery.plans.bronze import inferred_columns
 from smeltery.plans.runlog import error_log_table, run_log_table
 from smeltery.plans.transformations import Cleaner, Transformations
 from smeltery.sources.lake import Lake
@@ -25,7 +26,10 @@ def _bronze_sales(lake: Lake, specs: Specs, _: Transformations) -> StreamJob:
 def _from_bronze(name: str, job: Callable[..., StreamJob]) -> Callable[..., StreamJob]:
     def connect(lake: Lake, specs: Specs, transformations: Transformations) -> StreamJob:
         spec = spec_named(specs, name)
-        return job(lake, spec.bronze(lake).stream(), Cleaner.of(spec, transformations))
+        bronze = spec.bronze(lake)
+        # Older files keep the type that a column had before it widened, so optional ones stay out.
+        unsettled = inferred_columns(bronze.version()) if spec.columns else ()
+        return job(lake, bronze.stream().drop(*unsettled), Cleaner.of(spec, transformations))
 
     return connect
 

@@ -88,7 +88,9 @@ def erase_customers(
             if changed := before.subtract(_control_totals(sales.silver(lake))).first():
                 raise ArithmeticError(f"Erasure has changed the totals {changed.asDict()}")
 
-    publish_gold(lake, specs, environment, base_year, only=CUSTOMER_METRICS, run_id=log.run_id)
+    publish_gold(
+        lake, specs, environment, base_year, only=CUSTOMER_METRICS, resume=True, run_id=log.run_id
+    )
     log.log_run(SUCCESS, sum(matches))
     tables = [*changes, *(lake.table("gold", name) for name in CUSTOMER_METRICS)]
     return [folder for table in tables for folder in table.superseded()]

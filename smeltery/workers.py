@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -14,6 +15,7 @@ from smeltery.sources.scratch import scratch_folder
 from smeltery.sources.storage import Storage
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -23,8 +25,13 @@ def ship_library(spark: SparkSession) -> None:
     package was itself imported from an archive, ``--py-files`` has sent it already.
     """
     package = Path(__file__).parent
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        if package.is_dir() and spark.sparkContext not in _supplied:
+            spark.sparkContext.addPyFile(_write_archive(spark, package))
+            _supplied.add(spark.sparkContext)
+
+
+def _write_archive(spark: SparkSession, package: Path) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
@@ -33,5 +40,4 @@ def ship_library(spark: SparkSession) -> None:
     storage = Storage(spark, folder)
     path = storage.absolute(f"{folder}/{package.name}-modules.zip")
     storage.create_file(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    return path

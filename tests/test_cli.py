@@ -69,6 +69,8 @@ def test_running_the_jobs_again_changes_nothing(root, stored):
     [
         ("merge-orders", "silver.orders", 2),
         ("sync-export customers", "silver.customers_snapshot", 2),
+        ("withdraw sales 2020-01-01 2020-02-01", "bronze.bronze_sales", 5),
+        ("erase", "silver.silver_customers", 2),
         ("compact bronze.bronze_sales", "bronze.bronze_sales", 5),
         ("stream bronze-sales", "bronze.bronze_sales", 5),
         ("stream silver-sales", "silver.live_sales", 2),
@@ -128,6 +130,8 @@ def test_a_trial_on_an_extract_gives_what_the_lake_holds(spark, root, tmp_path):
 def test_tables_and_reports_can_be_printed(root, capsys):
     assert main(["show", root, "gold.store_metrics"]) == 0
     assert "Quay" in capsys.readouterr().out
+    assert main(["show", root, "log.run_log", "--rows", "100"]) == 0
+    assert "silver_to_gold" in capsys.readouterr().out
     assert main(["query", root, "table_yield_trend"]) == 0
     assert "|0.4 " in capsys.readouterr().out
 
