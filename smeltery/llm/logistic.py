@@ -7,9 +7,10 @@ from collections.abc import Callable
 
 import numpy as np
 
+ROWS_PER_BLOCK = 500
 MAX_STEPS = 150
 REMEMBERED_STEPS = 10
-TOLERANCE = 1e-5
+TOLERANCE = 1e-7
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -23,18 +24,21 @@ def fit_logistic(
 
     Row ``i`` has the next ``counts[i]`` of ``features``, each with its value in ``scales``.
     """
-    features, filled = features.astype(np.intp), counts > 0
-    firsts = (np.cumsum(counts) - counts)[filled]
+    cuts = np.arange(ROWS_PER_BLOCK, len(labels), ROWS_PER_BLOCK)
+    parts = np.split(features, np.cumsum(counts)[cuts - 1])
+    blocks = list(zip(parts, np.split(counts, cuts), np.split(labels, cuts)))
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, log_odds = point[:-1], np.full(len(labels), point[-1])
-        if len(features):
-            log_odds[filled] += np.add.reduceat((weights * scales)[features], firsts)
-        errors = sigmoid(log_odds) - labels
-        slopes = np.bincount(features, np.repeat(errors, counts), len(scales)) * scales
-        loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum()
-        gradient = np.append(slopes + penalty * weights, errors.sum())
-        return loss + penalty / 2 * weights @ weights, gradient
+        weights, bias = point[:-1], point[-1]
+        loss, gradient = penalty / 2 * weights @ weights, np.append(penalty * weights, 0)
+        for present, sizes, wanted in blocks:
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            log_odds = bias + np.bincount(row, (weights * scales).take(present), len(sizes))
+            errors = sigmoid(log_odds) - wanted
+            loss += (np.logaddexp(0, log_odds) - wanted * log_odds).sum()
+            gradient[:-1] += np.bincount(present, errors[row], len(scales)) * scales
+            gradient[-1] += errors.sum()
+        return loss, gradient
 
     best = _minimise(loss_and_gradient, np.zeros(len(scales) + 1))
     return best[:-1], float(best[-1])

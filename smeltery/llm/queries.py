@@ -18,7 +18,7 @@ from smeltery.llm.passages import remove_repeated_passages
 from smeltery.llm.simhash import simhash_groups
 from smeltery.llm.token_counts import characters_within, count_prefix_tokens
 from smeltery.llm.token_shards import read_token_shards, with_corpus_start, write_token_shards
-from smeltery.llm.toxicity import score_toxicity, train_toxicity
+from smeltery.llm.toxicity import labelled_texts, score_toxicity, train_toxicity
 from smeltery.llm.url_reputation import UrlRule, filter_urls, mentions_any
 from smeltery.llm.vocabularies import vocabulary_path
 from smeltery.sources.scratch import scratch_folder
@@ -57,8 +57,7 @@ def is_held_out() -> Column:
 
 def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on the labelled documents that are not held out, and score all of them."""
-    known = labels.where(~is_held_out()).select("doc_id", "toxic")
-    training = docs.where(~is_held_out()).select("doc_id", "text").join(known, "doc_id")
+    training = labelled_texts(docs, labels.where(~is_held_out()))
     return score_toxicity(docs, train_toxicity(training), TOXICITY_THRESHOLD)
 
 

@@ -2,7 +2,7 @@
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). Features are the hashed
 n-grams of a text, taken within words and including the words' edges. An n-gram counts once more for
-each doubling of its frequency. The ratios are counted over all labelled texts, and a logistic
+each doubling of its frequency. The ratios are counted over all training texts, and a logistic
 regression then weighs the scaled features.
 """
 
@@ -43,6 +43,17 @@ class ToxicityModel:
     bias: float
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int = 1_000_000) -> DataFrame:
+    """``text`` and ``toxic`` of the documents that have a label, matched by ``doc_id``.
+
+    Of more than ``max_labels`` distinct labels, a repeatable sample of about so many is used. That
+    bound lets them be broadcast, so that the corpus is never shuffled to meet them.
+    """
+    known = labels.select("doc_id", "toxic").dropna().distinct()
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < max_labels
+    return docs.select("doc_id", "text").join(F.broadcast(known.where(drawn)), "doc_id")
+
+
 def train_toxicity(
     labelled: DataFrame,
     *,
@@ -65,6 +76,8 @@ def train_toxicity(
     Rows with a null label are ignored, and a null text is an empty one. With one class or no rows,
     the model gives every text the smoothed share of toxic rows.
     """
+    if not 0 < max_features < 1 << 15:
+        raise ValueError("A model has between 1 and 32,767 features")
     spark = labelled.sparkSession
     ship_library(spark)
     label = F.col("toxic").cast("boolean")
@@ -158,7 +171,7 @@ def _occurrences(
 
 
 def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
-    numbers = np.full(BUCKETS, -1, np.min_scalar_type(-len(buckets) - 1))
+    numbers = np.full(BUCKETS, -1, np.int16)
     numbers[buckets] = np.arange(len(buckets))
     return numbers
 
@@ -200,8 +213,8 @@ def _feature_lists(sample: DataFrame, buckets: np.ndarray) -> pa.Table:
         numbers = _feature_numbers(buckets)
         for chunk in chunks(batches):
             text, feature = _occurrences(strings(chunk["text"]), numbers)
-            lists = list_array(feature.astype(np.int32), np.bincount(text, minlength=len(chunk)))
+            lists = list_array(feature.astype(np.int16), np.bincount(text, minlength=len(chunk)))
             yield chunk.select(["draw", "toxic"]).append_column("features", lists)
 
-    listed = sample.mapInArrow(list_features, "draw bigint, toxic boolean, features array<int>")
+    listed = sample.mapInArrow(list_features, "draw bigint, toxic boolean, features array<short>")
     return listed.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])

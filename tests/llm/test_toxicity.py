@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from smeltery.llm.logistic import fit_logistic, sigmoid
-from smeltery.llm.toxicity import score_toxicity, train_toxicity
+from smeltery.llm.toxicity import labelled_texts, score_toxicity, train_toxicity
 from tests.llm.texts import (
     assert_clashing_columns_survive,
     documents,
@@ -52,6 +52,14 @@ def test_the_model_does_not_depend_on_partitioning(training, model):
     assert (again.buckets == model.buckets).all() and (again.weights == model.weights).all()
 
 
+def test_labels_are_sampled_only_beyond_their_bound(spark):
+    docs = documents(spark, [(number, "text") for number in (None, *range(1000))])
+    known = [(number, 0) for number in range(2000)]
+    labels = frame(spark, "doc_id bigint, toxic int", [*known, *known, (None, 1), (1, None)])
+    assert labelled_texts(docs, labels).count() == 1000
+    assert 70 < labelled_texts(docs, labels, max_labels=200).count() < 130
+
+
 def test_odd_texts_are_scored_whole(spark, model):
     long_text = prose(Random(3), 200_000)
     expected = {None: 0, "": 0, "?": 0, long_text: 0, f"{long_text} ZORVXBA, quibchmi wexhy!": 1}
@@ -73,9 +81,9 @@ def test_without_anything_to_learn_every_text_gets_the_base_rate(spark, rows, sc
 
 def test_the_regression_reaches_the_optimum_of_newtons_method():
     draw = np.random.default_rng(1)
-    present, scales = draw.random((500, 6)) < 0.3, draw.normal(size=6)
-    dense = np.column_stack([present * scales, np.ones(500)])
-    labels = draw.random(500) < sigmoid(dense @ draw.normal(size=7))
+    present, scales = draw.random((1200, 6)) < 0.3, draw.normal(size=6)
+    dense = np.column_stack([present * scales, np.ones(1200)])
+    labels = draw.random(1200) < sigmoid(dense @ draw.normal(size=7))
     best, penalty = np.zeros(7), np.diag([2.0] * 6 + [0])
     for _ in range(20):
         p = sigmoid(dense @ best)
