@@ -161,7 +161,8 @@ def _descend(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Move each point to a child of its node, that of the nearest centre.
 
     The points within half the node's radius form a child of that half radius. Those that no centre
-    covers so closely form a child of their own, which keeps the radius.
+    covers so closely form a child of their own, which keeps the radius. The centre itself goes with
+    these, since a cell for it alone would have to meet all other cells.
     """
 
     def rank(centre: Column) -> Column:
@@ -170,7 +171,8 @@ def _descend(points: DataFrame, centres: DataFrame) -> DataFrame:
 
     nearest = F.array_min(F.transform("centres", rank))
     placed = points.join(centres, "node").withColumn("nearest", nearest)
-    covered = F.col("splits") & (F.col("nearest.gap") <= F.col("scale") / 2)
+    gap = F.col("nearest.gap")
+    covered = F.col("splits") & (gap > 0) & (gap <= F.col("scale") / 2)
     return placed.select(
         *("id", "weight", "least", "vector", "partners", "other", "nearest.gap", "nearest.centre"),
         F.col("node").alias("parent"),
