@@ -28,7 +28,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    # Rows may be very large, and by default Parquet holds a hundred before it checks their size.
+    rows.write.option("parquet.page.size.row.check.min", 4).parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows"))
 
 

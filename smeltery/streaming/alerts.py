@@ -66,11 +66,11 @@ def error_bursts_job(
             F.max("ts_utc").alias("burst_end"),
             F.count("*").alias("error_count"),
         ).select(episodes.read().columns)
-        reached = spans.select(_weeks(gap)).distinct()
+        reached = {week for (week,) in spans.select(_weeks(gap)).distinct().collect()}
         # An episode that began in one of these weeks may end in a later one.
-        met = episodes.table.read(base).select(PARTITION, _weeks(timedelta(0))).distinct()
-        touched = reached.union(met.join(reached, "week").select(PARTITION)).distinct()
-        weeks = [week for (week,) in touched.collect()]
+        later = episodes.table.read(base).where(F.col(PARTITION) > min(reached, default=None))
+        met = later.select(PARTITION, _weeks(timedelta(0))).where(F.col("week").isin(reached))
+        weeks = sorted(reached | {week for (week,) in met.select(PARTITION).distinct().collect()})
         restated = episodes.placed(join_episodes(spans.union(episodes.read(weeks)), gap))
         episodes.table.replace_partitions(restated, weeks, {**marks, "weeks": str(weeks)}, base)
 
