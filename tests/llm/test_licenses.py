@@ -55,7 +55,7 @@ def test_statements_are_found_in_odd_texts(spark):
         None: None,
         "": None,
         "reserved": None,
-        "The rights of the licensed driver under the law.": None,
+        "The rights of the licensed pilot under the law.": None,
         "RELEASED  under the MIT Licence!": "MIT",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "Licensed under the ISC License.\nLicensed under CC BY 4.0.": "CC-BY-4.0",
