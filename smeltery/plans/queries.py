@@ -97,22 +97,24 @@ def raw_to_bronze(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOUR
     specs = [spec for spec in specs if spec.has_bronze]
 
     def stored_rows(spec: TableSpec) -> int:
-        return spec.bronze(lake).read().count()
+        table = spec.bronze(lake)
+        return table.read().count() if table.exists() else 0
 
-    restore_csv_files(extract.landed_lines(*[spec.file_name for spec in specs]), lake.raw_folder)
+    lines = extract.landed_lines(*[spec.file_name for spec in specs])
+    counts = [partial(stored_rows, spec) for spec in specs]
+    _, *before = concurrently(spark, [partial(restore_csv_files, lines, lake.raw_folder), *counts])
     loads = load_bronze(lake, specs, ENVIRONMENT, TRIAL_LOAD_TIME)
-    totals = concurrently(spark, [partial(stored_rows, spec) for spec in specs])
     summary = [
         {
             "table_name": spec.name,
             "target": spec.bronze_name,
             "files_loaded": loads[spec.name].files,
-            "rows_before": total - loads[spec.name].rows,
+            "rows_before": earlier,
             "rows_appended": loads[spec.name].rows,
             "rows_after": total,
             "new_columns": ",".join(sorted(loads[spec.name].new_columns)),
         }
-        for spec, total in zip(specs, totals)
+        for spec, earlier, total in zip(specs, before, concurrently(spark, counts))
     ]
     schema = """table_name string, target string, files_loaded bigint, rows_before bigint,
         rows_appended bigint, rows_after bigint, new_columns string"""

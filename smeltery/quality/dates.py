@@ -77,7 +77,8 @@ def ambiguous_dates(bronze_sales: DataFrame) -> DataFrame:
 def month_first_restatement(bronze_sales: DataFrame, formats: KeyFormats) -> DataFrame:
     """The months of each month-first store as reported, against those that its dates meant."""
     stores = ambiguous_dates(bronze_sales).where(F.col("likely_order") == "month_first")
-    sales = accepted_rows(bronze_sales, formats)
+    # Copies collapse before a shuffled join. Spark moves a broadcast one ahead of that by itself.
+    sales = accepted_rows(bronze_sales, formats).distinct()
     affected = lookup(sales, stores.select("store_id"), ["store_id"], "semi")
     reported = parse_date("order_date")
     meant = f"coalesce({date_in_format('order_date', MONTH_FIRST)}, {reported})"

@@ -96,3 +96,10 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, wide_fro
     mined = itemsets.Baskets(frame(spark, "basket int, item int", rows), "basket", "item")
     assert mined.count == len(baskets)
     assert tuples(mined.frequent_sets(min_count)) == expected
+
+
+def test_no_task_cuts_most_tails_of_a_wide_basket(spark):
+    baskets = itemsets.Baskets(spark.range(3000).withColumn("basket", F.lit(1)), "basket", "id")
+    tails = baskets._spread_tails(baskets._rows).groupBy(F.spark_partition_id())
+    shares = [items for _, items in tails.agg(F.sum(F.array_size("items"))).collect()]
+    assert sum(shares) == 3000 * 2999 // 2 and max(shares) < 0.4 * sum(shares)
