@@ -10,11 +10,11 @@ With these counts stored, truncation and budget questions are array lookups in S
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from operator import sub
+from itertools import accumulate, pairwise
+from operator import attrgetter, getitem
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +30,30 @@ from smeltery.workers import ship_library
 # SentencePiece's sign for a space.
 SPACE = "▁"
 
-# The words, of at most so many characters, and the pairs of pieces that a worker remembers.
-CACHED_WORDS = 400_000
-CACHED_WORD_LENGTH = 32
-CACHED_PAIRS = 300_000
+# The solved endings, and the pairs of pieces, that a worker remembers: about 200 MB together.
+CACHED_ENDINGS = 300_000
+CACHED_PAIRS = 200_000
 
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
+class _Ending(dict[str, "_Ending"]):
+    """All that later steps need to know of a prefix. As a mapping, it caches those steps.
 
-class PrefixCounter(dict[str, bytes]):
+    ``tail`` is the longest end of the prefix that could still grow into a piece. For each place
+    from its start to its end, ``last`` holds the token that ends there, and ``behind`` by how many
+    tokens the count there lags the prefix's. ``change`` is what the final character added.
+    """
+
+    __slots__ = "behind", "change", "counter", "last", "tail"
+
+    def __missing__(self, character: str) -> _Ending:
+        self[character] = following = self.counter.step(self, character)
+        return following
+
+
+class PrefixCounter:
     """Counts for a SentencePiece BPE model with byte fallback that leaves text as it is.
 
-    No piece of such a model reaches from one word into the next, so words are solved separately.
-    As a mapping, this gives the change in the count at each character of a word.
+    A step looks back only a few characters, so prefixes that end alike share their solutions.
     """
 
     def __init__(self, model: bytes):
@@ -54,49 +65,47 @@ class PrefixCounter(dict[str, bytes]):
         self._tokens = lru_cache(CACHED_PAIRS)(self._encode)
         self._compatible = lru_cache(CACHED_PAIRS)(self._keeps_apart)
         self._pieces = {piece for piece in pieces if len(self._encode(piece)) == 1}
-        self._beginnings = {p[:end] for p in self._pieces for end in range(1, len(p) + 1)}
+        self._beginnings = {piece[:end] for piece in self._pieces for end in range(len(piece))}
+        self._neighbours = {a + b for piece in self._pieces for a, b in pairwise(piece)}
+        self._endings: dict[tuple, _Ending] = {}
         probe = " Two  ﬁne, unbelievably\tlengthy words\n\U0001f9ff "
         expected = [len(self._model.encode(probe[:end])) for end in range(len(probe) + 1)]
-        crosses_words = any(SPACE in piece.lstrip(SPACE) for piece in self._pieces)
-        if crosses_words or self.counts(probe).tolist() != expected:
+        if self.counts(probe).tolist() != expected:
             raise ValueError("This is not a BPE model with byte fallback and no normalisation")
 
     def counts(self, text: str) -> np.ndarray:
         """At index i, the number of tokens of ``text[:i]``."""
-        if not text:
-            return np.zeros(1, np.int32)
-        words = _WORD.findall(SPACE + text.replace(" ", SPACE))
-        changes = np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
-        counts = np.cumsum(changes, dtype=np.int32)
         # The model puts a space before every text but the empty one.
+        opening = self._ending("", ("",), (0,), 0)[SPACE]
+        endings = accumulate(text.replace(" ", SPACE), getitem, initial=opening)
+        counts = np.fromiter(map(attrgetter("change"), endings), np.int32).cumsum(dtype=np.int32)
         counts[0] = 0
         return counts
 
-    def __missing__(self, word: str) -> bytes:
-        pieces, beginnings, compatible = self._pieces, self._beginnings, self._compatible
-        last, counts, earliest = [""], [0], 0
-        for end in range(1, len(word) + 1):
-            while earliest < end - 1 and word[earliest:end] not in beginnings:
-                earliest += 1
-            for start in range(earliest, end - 1):
-                if (piece := word[start:end]) in pieces and compatible(last[start], piece):
-                    counts.append(counts[start] + 1)
-                    break
-            else:
-                piece = word[end - 1]
-                counts.append(counts[-1] + (1 if piece in pieces else len(self._tokens(piece))))
-            last.append(piece)
-        changes = array("i", map(sub, counts[1:], counts)).tobytes()
-        if len(word) <= CACHED_WORD_LENGTH:
-            self._make_room()
-            self[word] = changes
-        return changes
-
-    def _make_room(self) -> None:
-        # Common words turn up early, so the latest arrivals are the ones least missed.
-        if len(self) >= CACHED_WORDS:
-            for _ in range(CACHED_WORDS // 4):
-                self.popitem()
+    def step(self, before: _Ending, character: str) -> _Ending:
+        """Solve the prefix that is one character longer."""
+        tail, start = before.tail + character, 0
+        while (piece := tail[start:]) != character:
+            if piece in self._pieces and self._compatible(before.last[start], piece):
+                break
+            start += 1
+        change = len(self._tokens(piece)) - before.behind[start]
+
+        keep = next(at for at in range(len(tail) + 1) if tail[at:] in self._beginnings)
+        first, *last = (*before.last, intern(piece))[keep:]
+        # A token has no bearing on what follows it unless some piece spans the two.
+        first = first if first[-1:] + tail[keep : keep + 1] in self._neighbours else ""
+        behind = (*(lag + change for lag in before.behind[keep:]), 0)
+        return self._ending(intern(tail[keep:]), (first, *last), behind, change)
+
+    def _ending(self, *state: object) -> _Ending:
+        if state not in self._endings:
+            if len(self._endings) >= CACHED_ENDINGS:
+                while self._endings:
+                    self._endings.popitem()[1].clear()
+            self._endings[state] = new = _Ending()
+            new.counter, (new.tail, new.last, new.behind, new.change) = self, state
+        return self._endings[state]
 
     def _encode(self, fragment: str) -> list[int]:
         return self._model.encode(self._fence + fragment)[self._fence_tokens :]
@@ -107,7 +116,7 @@ class PrefixCounter(dict[str, bytes]):
 
 @lru_cache(maxsize=1)
 def _counter(model: bytes) -> PrefixCounter:
-    """One per worker process, so that later tasks find the words of earlier ones."""
+    """One per worker process, so that later tasks find the solutions of earlier ones."""
     return PrefixCounter(model)
 
 

@@ -48,7 +48,7 @@ def test_every_prefix_has_the_count_of_its_own_encoding(counter, library, text):
 
 
 def test_runs_of_pieces_are_counted_exactly_with_a_full_cache(counter, library, monkeypatch):
-    monkeypatch.setattr(token_counts, "CACHED_WORDS", 8)
+    monkeypatch.setattr(token_counts, "CACHED_ENDINGS", 8)
     draw = Random(1)
     for _ in range(500):
         text = "".join(library.id_to_piece(draw.choices(range(library.get_piece_size()), k=10)))
