@@ -52,12 +52,11 @@ def publish_gold(
     with log.stage("gold_tables"):
         versions = [silver(entity).version().number for entity in (SALES, CUSTOMERS, STORES)]
         origin = f"versions {versions} for {base_year} and {tiers}"
-        sales = silver(SALES).read()
-        accounts, shops = listed(CUSTOMERS, "customer_name"), listed(STORES, "store_name")
+        sales, accounts = silver(SALES).read(), listed(CUSTOMERS, "customer_name")
         metrics = {
             "monthly_metrics": partial(revenue.monthly_metrics, sales),
             "lapsed_customers": partial(customers.lapsed_customers, sales, accounts, base_year),
-            "store_metrics": partial(stores.store_metrics, sales, shops),
+            "store_metrics": lambda: stores.store_metrics(sales, listed(STORES, "store_name")),
             "loyalty_metrics": partial(customers.loyalty_metrics, sales, accounts, tiers),
         }
         writes = [partial(publish, name, metrics[name], origin) for name in only or metrics]

@@ -61,7 +61,7 @@ class CatalogTable(Table):
         if not self.exists():
             nothing = no_rows(self.spark, schema)
             nothing.write.saveAsTable(self.name, mode="ignore", partitionBy=partition_by)
-            self._record(self.name, Version(partition_by=partition_by), None)
+            self._record(Version(partition_by=partition_by), None)
         return self
 
     def adopt(self, parquet_path: str, schema: str) -> Table:
@@ -80,7 +80,7 @@ class CatalogTable(Table):
             columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in new)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
         rows.selectExpr([quoted(name) for name in self.read().columns]).write.insertInto(self.name)
-        self._record(self.name, base, marks)
+        self._record(base, marks)
         return written.get["rows"]
 
     def overwrite(
@@ -91,28 +91,30 @@ class CatalogTable(Table):
         keep_columns: bool = False,
         based_on: Version | None = None,
     ) -> int:
-        """The rows are written under another name first, so a failed write changes nothing."""
+        """The rows go to a staging table first, so a failure to compute them changes nothing.
+
+        Spark then overwrites the table from there. Should that fail, the staging table stays.
+        """
         base = self._unchanged_since(based_on)
         if keep_columns:
             rows = conformed(rows, base.schema, allow_new_types=True)
         rows, written = counted(rows)
-        if not base.number:
-            rows.write.saveAsTable(self.name)
-            self._record(self.name, base, marks)
-            return written.get["rows"]
-
-        staged = f"{self._schema}.staged_{uuid.uuid4().hex}"
-        columns = self.spark.catalog.listColumns(self.name)
-        partitioning = [column.name for column in columns if column.isPartition]
-        rows.write.saveAsTable(staged, partitionBy=partitioning)
-        self._record(staged, base, marks)
-        self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name.partition('.')[2]}")
-        if partitioning:
-            # Not every catalog moves the addresses of partitions along with their table.
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        if base.number:
+            rows.write.saveAsTable(staging := f"{self._schema}.staged_{uuid.uuid4().hex}")
+            self._replace(self.spark.table(staging), base, marks)
+            self.spark.sql(f"DROP TABLE {staging}")
+        else:
+            self._replace(rows, base, marks)
         return written.get["rows"]
 
+    def overwrite_from(
+        self, folder: str, schema: StructType, marks: Marks, *, keep_columns: bool = False
+    ) -> None:
+        base, rows = self.version(), self.spark.read.schema(schema).parquet(literal_path(folder))
+        if keep_columns:
+            rows = conformed(rows, base.schema, allow_new_types=True)
+        self._replace(rows, base, marks)
+
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         base, rows = self.version(), self.read()
         files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
@@ -120,14 +122,24 @@ class CatalogTable(Table):
         if count and (wanted := math.ceil(size / target_bytes)) < count:
             self.overwrite(rows.coalesce(wanted), based_on=base)
 
+    def _replace(self, rows: DataFrame, base: Version, marks: Marks | None) -> None:
+        """Where the columns stay the same, the table keeps its format, location and grants."""
+        if rows.schema.simpleString() == base.schema.simpleString():
+            rows.write.insertInto(self.name, overwrite=True)
+        else:
+            columns = self.spark.catalog.listColumns(self.name) if base.number else []
+            partitioning = [column.name for column in columns if column.isPartition]
+            rows.write.saveAsTable(self.name, mode="overwrite", partitionBy=partitioning)
+        self._record(base, marks)
+
     def _unchanged_since(self, based_on: Version | None) -> Version:
         current = self.version()
         if based_on and based_on.number != current.number:
             raise WriteConflict(self.name)
         return current
 
-    def _record(self, name: str, base: Version, marks: Marks | None) -> None:
+    def _record(self, base: Version, marks: Marks | None) -> None:
         version = base.followed_by(base.schema, (), marks)
         progress = {key: getattr(version, key) for key in ("number", "marks", "partition_by")}
         setting = f"{literal(PROGRESS)} = {literal(json.dumps(progress))}"
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({setting})")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({setting})")

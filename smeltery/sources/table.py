@@ -111,12 +111,11 @@ class Table(ABC):
         With ``keep_columns``, stored columns that ``rows`` lacks stay and hold null.
         """
 
+    @abstractmethod
     def overwrite_from(
         self, folder: str, schema: StructType, marks: Marks, *, keep_columns: bool = False
     ) -> None:
         """Replace all rows by those of a Parquet folder that the caller wrote and gives up."""
-        rows = self.spark.read.schema(schema).parquet(literal_path(folder))
-        self.overwrite(rows, marks, keep_columns=keep_columns)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[int], marks: Marks | None, based_on: Version

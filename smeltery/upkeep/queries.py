@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.config.specs import TableSpec
-from smeltery.entities import CUSTOMERS, LOAD_TIME, SALES, STORES
+from smeltery.entities import CUSTOMERS, ENTITIES, LOAD_TIME, SALES, STORES, Entity
 from smeltery.functions import money
 from smeltery.functions.columns import select_as
 from smeltery.inputs import Extract, open_inputs
@@ -113,12 +113,11 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.scratch(spark).publish("silver", "customer_history", rows)
 
 
-def _refined_lake(lake: Lake, extract: Extract) -> list[TableSpec]:
-    """Store the bronze, silver and quarantine tables that gold is made from."""
-    specs = [TableSpec.default(entity) for entity in (SALES, CUSTOMERS, STORES)]
+def _refine(lake: Lake, extract: Extract, *entities: Entity) -> None:
+    """Store the entities' bronze, silver and quarantine tables."""
+    specs = [TableSpec.default(entity) for entity in entities]
     seed_bronze(lake, extract, specs)
     concurrently(lake.spark, [partial(refine_table, lake, Cleaner.of(spec)) for spec in specs])
-    return specs
 
 
 def customer_erasure(
@@ -126,7 +125,8 @@ def customer_erasure(
 ) -> DataFrame:
     """Erase the customers who asked for it; return the rows and revenue left per table and id."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark, catalog="spark_catalog")
-    specs, requests = _refined_lake(lake, extract), extract.table("erasure_requests")
+    specs, requests = list(map(TableSpec.default, ENTITIES)), extract.table("erasure_requests")
+    _refine(lake, extract, SALES, CUSTOMERS)
     publish_gold(lake, specs, ENVIRONMENT, only=erasure.CUSTOMER_METRICS)
     erasure.erase_customers(lake, specs, requests, ENVIRONMENT, anonymous=anonymous)
 
@@ -154,7 +154,8 @@ def load_rollback(
 ) -> DataFrame:
     """Withdraw the sales loads of a period; return each month's losses and corrected metrics."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
-    specs, report = _refined_lake(lake, extract), lake.table("gold", "monthly_metrics")
+    specs, report = list(map(TableSpec.default, ENTITIES)), lake.table("gold", "monthly_metrics")
+    _refine(lake, extract, SALES, CUSTOMERS, STORES)
     publish_gold(lake, specs, ENVIRONMENT)
     before = report.read().selectExpr("year", "month", "monthly_revenue AS revenue_before")
     rollback.withdraw_loads(lake, specs, SALES.name, start, end, ENVIRONMENT)
