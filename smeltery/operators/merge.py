@@ -94,4 +94,8 @@ def merge_into(
     def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
         return reduce(stored.unionByName(new, allowMissingColumns=True))
 
-    target.create(reduce(incoming).schema).merge(incoming, merged, marks)
+    if target.table.exists():
+        target.merge(incoming, merged, marks)
+    else:
+        first = reduce(incoming)
+        target.create(first.schema).table.overwrite(target.placed(first), marks)
