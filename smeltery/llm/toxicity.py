@@ -58,26 +58,25 @@ def train_toxicity(
     labelled: DataFrame,
     *,
     max_fit_rows: int = 30_000,
-    max_features: int = 4096,
+    max_fit_values: int = 20_000_000,
     min_evidence: float = 15.0,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from rows with ``text`` and ``toxic``, which is 0 or 1.
 
     Copies and near copies with the same label count as one row, or the model would learn their
-    wording by heart. N-grams are counted in all these rows. The model keeps at most
-    ``max_features`` of them: those that tell the classes apart most surely, with a G statistic of
-    ``min_evidence`` or more. The chance differences of all the others would drown a few insults in
-    a long text.
+    wording by heart. N-grams are counted in all these rows. The model keeps every one that tells
+    the classes apart with a G statistic of ``min_evidence`` or more, so only the number of hash
+    buckets bounds it. Chance differences of the others would drown a few insults in a long text.
 
-    The regression, with its L2 ``penalty``, is fitted on a repeatable sample of about
-    ``max_fit_rows`` rows, or on all if there are no more.
+    The regression, with its L2 ``penalty``, is fitted on a repeatable sample of whole rows. It has
+    at most about ``max_fit_rows`` rows, and about ``max_fit_values`` occurrences of kept n-grams.
 
     Rows with a null label are ignored, and a null text is an empty one. With one class or no rows,
     the model gives every text the smoothed share of toxic rows.
     """
-    if not 0 < max_features < 1 << 15:
-        raise ValueError("A model has between 1 and 32,767 features")
+    if min(max_fit_rows, max_fit_values) < 1:
+        raise ValueError("The bounds of the sample must be positive")
     spark = labelled.sparkSession
     ship_library(spark)
     label = F.col("toxic").cast("boolean")
@@ -91,9 +90,10 @@ def train_toxicity(
         if toxic in (0, total):
             odds = (toxic + 1) / (total - toxic + 1)
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(odds)))
-        buckets, ratios = _log_count_ratios(rows, max_features, min_evidence)
+        buckets, ratios, values = _log_count_ratios(rows, min_evidence)
+        fit_rows = min(max_fit_rows, total * max_fit_values / max(values, 1))
         drawn = rows.withColumn("draw", F.xxhash64("text"))
-        sample = _feature_lists(drawn.where(F.pmod("draw", F.lit(total)) < max_fit_rows), buckets)
+        sample = _feature_lists(drawn.where(F.pmod("draw", F.lit(total)) < fit_rows), buckets)
     features = sample["features"].combine_chunks()
     weights, bias = fit_logistic(
         features.flatten().to_numpy(),
@@ -171,7 +171,7 @@ def _occurrences(
 
 
 def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
-    numbers = np.full(BUCKETS, -1, np.int16)
+    numbers = np.full(BUCKETS, -1, np.int32)
     numbers[buckets] = np.arange(len(buckets))
     return numbers
 
@@ -187,9 +187,8 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"bucket": used, "clean": counts[used, 0], "toxic": counts[used, 1]})
 
 
-def _log_count_ratios(
-    rows: DataFrame, max_features: int, min_evidence: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(rows: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """The telling buckets in order, their ratios, and how often all of them count in the rows."""
     partial = rows.mapInArrow(_count_buckets, "bucket int, clean int, toxic int")
     sums = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     with staged(partial.groupBy("bucket").agg(*sums)) as counts:
@@ -201,9 +200,10 @@ def _log_count_ratios(
             for name, share in shares.items()
         )
         in_toxic, in_clean = (F.col(name) / share + SMOOTHING for name, share in shares.items())
-        telling = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "bucket")
-        best = telling.limit(max_features).select("bucket", F.log(in_toxic / in_clean)).collect()
-    return np.array([row[0] for row in best], np.int64), np.array([row[1] for row in best])
+        ratio = F.log(in_toxic / in_clean).alias("ratio")
+        telling = counts.where(evidence >= min_evidence).select("bucket", ratio, both.alias("both"))
+        buckets, ratios, occurrences = map(np.array, telling.toArrow().sort_by("bucket").columns)
+    return buckets, ratios, int(occurrences.sum())
 
 
 def _feature_lists(sample: DataFrame, buckets: np.ndarray) -> pa.Table:
@@ -213,8 +213,8 @@ def _feature_lists(sample: DataFrame, buckets: np.ndarray) -> pa.Table:
         numbers = _feature_numbers(buckets)
         for chunk in chunks(batches):
             text, feature = _occurrences(strings(chunk["text"]), numbers)
-            lists = list_array(feature.astype(np.int16), np.bincount(text, minlength=len(chunk)))
+            lists = list_array(feature.astype(np.int32), np.bincount(text, minlength=len(chunk)))
             yield chunk.select(["draw", "toxic"]).append_column("features", lists)
 
-    listed = sample.mapInArrow(list_features, "draw bigint, toxic boolean, features array<short>")
+    listed = sample.mapInArrow(list_features, "draw bigint, toxic boolean, features array<int>")
     return listed.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])

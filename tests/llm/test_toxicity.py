@@ -3,6 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from smeltery.llm import toxicity
 from smeltery.llm.logistic import fit_logistic, sigmoid
 from smeltery.llm.toxicity import labelled_texts, score_toxicity, train_toxicity
 from tests.llm.texts import (
@@ -52,6 +53,31 @@ def test_the_model_does_not_depend_on_partitioning(training, model):
     assert (again.buckets == model.buckets).all() and (again.weights == model.weights).all()
 
 
+def test_a_rare_insult_is_learnt_beside_thousands_of_commoner_ones(spark):
+    draw = Random(4)
+    # Made-up insults of letters that no other word has.
+    common = ["".join(draw.choices("chjqvwxyz", k=12)) for _ in range(200)]
+    rows = [(f"{prose(draw, 40)} {' '.join(draw.sample(common, 20))}", 1) for _ in range(400)]
+    rows += [(f"{prose(draw, 40)} æøåæø", 1) for _ in range(20)]
+    rows += [(prose(draw, 100), 0) for _ in range(1200)]
+    wide = train_toxicity(labelled(spark, rows))
+    unseen = documents(spark, [(1, f"{prose(draw, 40)} æøåæø"), (2, prose(draw, 40))])
+    assert len(wide.buckets) > 5000
+    assert tuples(score_toxicity(unseen, wide), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
+def test_the_sample_shrinks_where_rows_have_many_features(training, monkeypatch):
+    sizes = []
+
+    def recording_fit(features, *others):
+        sizes.append(len(features))
+        return fit_logistic(features, *others)
+
+    monkeypatch.setattr(toxicity, "fit_logistic", recording_fit)
+    train_toxicity(training, max_fit_values=1000)
+    assert 500 < sizes[0] < 1500
+
+
 def test_labels_are_sampled_only_beyond_their_bound(spark):
     docs = documents(spark, [(number, "text") for number in (None, *range(1000))])
     known = [(number, 0) for number in range(2000)]
