@@ -5,7 +5,7 @@ A shard holds consecutive documents, and a trainer can map it into memory. All i
     header      "SMTK", bytes per id (u32), shard number (i64), first doc_id (i64), id count (u64)
     ids         those of all documents, concatenated, as 16-bit or 32-bit integers
     boundaries  Elias-Fano: where each document starts among the ids, and where the last one ends
-    doc_ids     Elias-Fano: each doc_id less the first
+    doc_ids     Elias-Fano: each doc_id less the first; documents beyond its end have none
     a line feed
 
 The two sequences take about two bytes per document together, where tables would take sixteen.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import boundaries, chunks
 from smeltery.llm.elias_fano import EliasFano
 from smeltery.llm.encoders import worker_encoder
-from smeltery.llm.frames import attach, identified_texts
+from smeltery.llm.frames import attach, text_or_empty
 from smeltery.llm.vocabularies import broadcast_vocabulary
 from smeltery.operators.ordered import running_total
 from smeltery.session import releasing_shuffles, shuffle_partitions
@@ -44,6 +44,8 @@ _HEADER = struct.Struct("<4sIqqQ")
 # A shard's number is that of its task, followed by this many bits that count within the task.
 _SEQUENCE_BITS = 32
 _TASKS_PER_SLICE_BITS = 10
+# Rows that share an id, or lack one, are divided among tasks by so many characters of their texts.
+_RANGE_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -57,11 +59,14 @@ class Shard:
     doc_id_offsets: EliasFano
 
     @staticmethod
-    def pack(number: int, doc_ids: Sequence[int], documents: Sequence[bytes], width: int) -> bytes:
+    def pack(
+        number: int, doc_ids: Sequence[int | None], documents: Sequence[bytes], width: int
+    ) -> bytes:
         """The file content, but for its line feed, of documents with ``width`` bytes per id."""
         bounds = boundaries([len(ids) // width for ids in documents])
-        header = _HEADER.pack(MAGIC, width, number, doc_ids[0], bounds[-1])
-        offsets = np.array([doc_id - doc_ids[0] for doc_id in doc_ids], np.uint64)
+        first = doc_ids[0] or 0
+        header = _HEADER.pack(MAGIC, width, number, first, bounds[-1])
+        offsets = np.array([doc_id - first for doc_id in doc_ids if doc_id is not None], np.uint64)
         indexes = (EliasFano.encode(values).to_bytes() for values in (bounds, offsets))
         return b"".join([header, *documents, *indexes])
 
@@ -77,14 +82,17 @@ class Shard:
         return cls(number, first_doc_id, ids, bounds, offsets)
 
     def __len__(self) -> int:
-        return len(self.doc_id_offsets)
+        return len(self.boundaries) - 1
 
     def __getitem__(self, index: int) -> np.ndarray:
         start, end = self.boundaries.select(index, index + 2)
         return self.ids[start:end]
 
-    def doc_ids(self) -> np.ndarray:
-        return self.doc_id_offsets.select(0, len(self)).view(np.int64) + self.first_doc_id
+    def doc_ids(self) -> pa.Array:
+        """The id of each document, null where it has none."""
+        offsets = self.doc_id_offsets.select(0, len(self.doc_id_offsets))
+        known = pa.array(offsets.view(np.int64) + self.first_doc_id)
+        return pa.concat_arrays([known, pa.nulls(len(self) - len(known), known.type)])
 
 
 def write_token_shards(
@@ -103,8 +111,8 @@ def write_token_shards(
     each distinct word once.
 
     A null or empty text is just the end id. A document is never cut, so a shard may exceed
-    ``shard_bytes``. Rows with the same id are all written, in the order of their texts. A row
-    with a null id has no place in the order and is left out. No rows give a corpus without shards.
+    ``shard_bytes``. Rows with the same id are all written, in the order of their texts. So are
+    those with a null id, after all others. No rows give a corpus without shards.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -120,8 +128,10 @@ def write_token_shards(
             content = Shard.pack(number, *zip(*documents), encoder.width)
             yield pa.record_batch({"content": pa.array([content], pa.binary())})
 
-    texts = identified_texts(docs).repartitionByRange(shuffle_partitions(spark), "id")
-    shards = texts.sortWithinPartitions("id", "text").mapInArrow(pack_shards, "content binary")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_or_empty().alias("text"))
+    by_id, opening = F.asc_nulls_last("id"), F.left("text", F.lit(_RANGE_CHARACTERS))
+    ranged = texts.repartitionByRange(shuffle_partitions(spark), by_id, opening)
+    shards = ranged.sortWithinPartitions(by_id, "text").mapInArrow(pack_shards, "content binary")
     # Spark has no binary writer, but its text writer copies bytes unchanged. Through it, a shard
     # reaches any storage that Spark can, and only one attempt of a task is ever committed.
     writer = shards.select(F.col("content").cast("string")).write
@@ -197,7 +207,7 @@ def _write_manifest(spark: SparkSession, folder: str) -> None:
                 {
                     "shard": [shard.number],
                     "file": [path.rpartition("/")[2]],
-                    "first_doc_id": [shard.first_doc_id],
+                    "first_doc_id": shard.doc_ids()[:1],
                     "documents": [len(shard)],
                     "tokens": [len(shard.ids)],
                 }

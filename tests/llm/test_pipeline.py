@@ -55,8 +55,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert mixed.keys() < clean.keys() and {mixed[n] for n in range(0, 100, 10)} == {3}
 
     written = corpus_pipeline.write_tokens(spark, docs, folder).orderBy("start").collect()
-    del mixed[None]
-    assert [row.doc_id for row in written] == sorted(mixed.elements())
+    unnamed = [None] * mixed.pop(None)
+    assert [row.doc_id for row in written] == sorted(mixed.elements()) + unnamed
     assert [row.start for row in written[1:]] == [*accumulate(row.n_tokens for row in written[:-1])]
 
 

@@ -63,12 +63,14 @@ def test_shards_give_back_the_ids_of_the_tokenizer(spark, tmp_path, name, by_wor
     rows = [(3 * n, prose(draw, draw.randint(1, 60))) for n in range(200)]
     rows += [(5, text) for text in ODD_TEXTS] + rows[:3]
     rows += [(-(2**63), "least"), (2**63 - 1, prose(draw, 60_000))]
-    docs = documents(spark, [*draw.sample(rows, len(rows)), (None, "without a place")])
+    unnamed = [(None, "without an id")] * 2
+    docs = documents(spark, [*unnamed, *draw.sample(rows, len(rows))])
     write_token_shards(
         with_clashing_columns(docs), folder, path, end_id, by_word=by_word, shard_bytes=2000
     )
 
-    tokenizer, ordered = Tokenizer.from_file(path), sorted((n, text or "") for n, text in rows)
+    tokenizer = Tokenizer.from_file(path)
+    ordered = sorted((n, text or "") for n, text in rows) + unnamed
     ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, end_id] for _, text in ordered]
     read = with_corpus_start(read_token_shards(spark, folder), folder).orderBy("start").collect()
     assert [row.doc_id for row in read] == [doc_id for doc_id, _ in ordered]
@@ -83,6 +85,16 @@ def test_shards_give_back_the_ids_of_the_tokenizer(spark, tmp_path, name, by_wor
     assert mapped == ids and len(manifest) > 10
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_under_one_id_are_written_by_several_tasks(spark, tmp_path, doc_id):
+    draw, folder = Random(2), str(tmp_path)
+    docs = documents(spark, [(doc_id, prose(draw, 5)) for _ in range(400)])
+    write_token_shards(docs, folder, vocabulary_path("word_bpe_49k.json"), 1)
+    manifest = read_manifest(spark, folder).collect()
+    assert all(entry.first_doc_id == doc_id and entry.documents < 100 for entry in manifest)
+    assert [row.doc_id for row in read_token_shards(spark, folder).collect()] == [doc_id] * 400
+
+
 def test_no_documents_give_an_empty_corpus(spark, tmp_path):
     folder = str(tmp_path)
     write_token_shards(documents(spark, []), folder, vocabulary_path("word_bpe_49k.json"), 1)
