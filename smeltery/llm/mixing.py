@@ -48,14 +48,15 @@ def mix_sources(
     documents in a seeded order, until the target is met to within half a document.
 
     A null source is a source like any other and comes last. Null and empty texts have size 0, and
-    a source of size 0 gets no copies. Rows with equal or null ``doc_id`` are all counted, and are
-    drawn together. Reruns agree however the rows are partitioned. No rows give no rows.
+    a source of size 0 gets no copies. Rows with equal or null ``doc_id`` are all counted. Those
+    that also agree in their text, or in the given ``size``, are drawn together like one document.
+    Reruns agree however the rows are partitioned. No rows give no rows.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(given) < 0 or max_epochs < 1 or budget_share < 0:
         raise ValueError("Give weights and a budget that are not negative, and an epoch at least")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text" if size is None else size)
     size = word_count(text_or_empty()) if size is None else F.coalesce(size, F.lit(0))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
     # As a struct, a null source is a key that equals itself.
     key = F.struct(F.col("source").cast("string").alias("name"))
 
@@ -64,12 +65,13 @@ def mix_sources(
         targets = _fill(materialize(_weigh(sources, weights)), budget_share, max_epochs)
         recipe = materialize(_recipe(sizes, targets))
 
-    epochs, last_draw = unused_name(docs, "_epochs"), unused_name(docs, "_last_draw")
+    working = [unused_name(docs, stem) for stem in ("_draw", "_epochs", "_last_draw")]
+    own_draw, epochs, last_draw = working
     findings = recipe.toDF("key", "source_size", "target", epochs, last_draw)
-    planned = attach(docs.withColumn("size", size), key, findings)
-    extra = F.when(draw <= F.col(last_draw), 1).otherwise(0)
+    planned = attach(docs.withColumns({own_draw: draw, "size": size}), key, findings)
+    extra = F.when(F.col(own_draw) <= F.col(last_draw), 1).otherwise(0)
     counted = planned.withColumn("copies", (F.col(epochs) + extra).cast("int"))
-    return counted.withColumn("taken", F.col("copies") * F.col("size")).drop(epochs, last_draw)
+    return counted.withColumn("taken", F.col("copies") * F.col("size")).drop(*working)
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

@@ -55,6 +55,16 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitioning(spark, configure):
     assert tuples(mix_sources(docs.repartition(5), [1], budget_share=0.5)) == first
 
 
+@pytest.mark.parametrize(("doc_id", "given_size"), [(None, False), (7, True)])
+def test_the_target_is_met_where_ids_tell_no_rows_apart(spark, doc_id, given_size):
+    docs = sourced(spark, [(doc_id, "a", "word " * count) for count in range(1, 101)])
+    size = F.col("size") * 2 if given_size else None
+    docs = docs.withColumn("size", F.length("text"))
+    mixed = mix_sources(docs, [1], budget_share=0.5, size=size).collect()
+    missed = sum(row.taken for row in mixed) - mixed[0].target
+    assert abs(missed) <= max(row.size for row in mixed) / 2
+
+
 def test_odd_rows_under_named_weights(spark):
     expected = [
         (None, None, "a\x0bb\u00a0c\r\n", 2, 3),

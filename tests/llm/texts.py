@@ -16,7 +16,7 @@ SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aei
 # Names that the operators use for working columns, and some that are awkward to quote.
 CLASHING_NAMES = (
     "_key", "_kept", "_epochs", "_last_draw", "_other_0", "a.b", "bits", "count", "draw", "id",
-    "key", "node", "root", "row", "site", "start", "version", "weight", "words", "x`y",
+    "key", "node", "root", "row", "site", "start", "version", "weight", "words", "x`y", "_draw",
 )
 
 
