@@ -54,15 +54,17 @@ def merge_orders(orders: KeyedTable, bronze: DataFrame, cleaner: Cleaner) -> int
     """Merge the new loads into a table of one row per order, so that corrections replace originals.
 
     The table keeps each order's ``first_loaded`` time beside that of its newest load. Merging a
-    load twice changes nothing. Returns the number of bronze rows taken in.
+    load twice changes nothing, and a run without new loads writes nothing. Returns the number of
+    bronze rows taken in.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
         return current_rows(rows, orders.keys, first_loaded=F.min("first_loaded"))
 
     recent, count, marks = _unhandled_loads(bronze, orders.table)
-    incoming = cleaner.usable(recent).withColumn("first_loaded", F.col(LOAD_TIME))
-    merge_into(orders, incoming, newest, marks)
+    if count or not orders.table.exists():
+        incoming = cleaner.usable(recent).withColumn("first_loaded", F.col(LOAD_TIME))
+        merge_into(orders, incoming, newest, marks)
     return count
 
 

@@ -34,6 +34,14 @@ def test_a_correction_replaces_its_order_once(spark, lake):
         ]
 
 
+def test_a_merge_without_new_loads_writes_nothing(spark, lake):
+    orders, bronze = orders_table(lake), bronze_sales(spark, sale(1))
+    merge_orders(orders, bronze, CLEANER)
+    before = orders.table.version()
+    assert merge_orders(orders, bronze, CLEANER) == 0
+    assert orders.table.version() == before
+
+
 @pytest.mark.parametrize("publication", range(3))
 def test_a_stopped_refresh_counts_late_and_resent_sales_once(spark, lake, publication):
     earlier = [sale(1), sale(2, order_date="2024-04-01"), sale(3, order_date="soon")]
