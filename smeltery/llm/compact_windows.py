@@ -81,12 +81,12 @@ def signature_cells(
 
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
     """For each start, the exact Jaccard similarity of the sets in two aligned stretches."""
-    union = _distinct_in_stretches(np.column_stack([left, right]).ravel(), 2 * length)[::2]
-    sizes = _distinct_in_stretches(left, length) + _distinct_in_stretches(right, length)
+    union = distinct_in_stretches(np.column_stack([left, right]).ravel(), 2 * length)[::2]
+    sizes = distinct_in_stretches(left, length) + distinct_in_stretches(right, length)
     return (sizes - union) / union
 
 
-def _distinct_in_stretches(values: np.ndarray, length: int) -> np.ndarray:
+def distinct_in_stretches(values: np.ndarray, length: int) -> np.ndarray:
     """A stretch has ``length`` values, less one for each repeat whose predecessor it holds too."""
     # With the position in their low bits, one plain sort brings equal values together in order.
     low = np.uint64((1 << len(values).bit_length()) - 1)

@@ -3,17 +3,20 @@
 A *stretch* is ``min_words`` consecutive words, taken as the set of its word shingles.
 
 1. Compact windows give each run of stretches one signature per band of hash functions.
-2. Every run is matched with the first run that has its signature, never with all of them. So a
-   passage in a million documents costs a million comparisons.
+2. Every run is matched with the first run that has its signature. So a passage in a million
+   documents costs a million comparisons.
 3. Matches between two documents at the same offset are joined into intervals, across the bands.
 4. The words of both intervals are fetched, and every stretch is verified by its exact similarity.
 5. Stretches that are unlike their first run may still equal each other. They are grouped by digest,
    so that no exact repeat is ever missed.
+6. Stretches that still have an uncut word may resemble a later run. Their rarest shingles lead to
+   each run that could be similar enough, and those are verified until one is or none is left.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +27,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import boundaries, chunk_slices, chunks, ranges, scramble, strings
-from smeltery.llm.compact_windows import Cells, signature_cells, sliding_jaccard
+from smeltery.llm.compact_windows import (
+    Cells,
+    distinct_in_stretches,
+    signature_cells,
+    sliding_jaccard,
+)
 from smeltery.llm.frames import attach, identified_texts, text_or_empty
 from smeltery.llm.words import Words, shingles
 from smeltery.session import releasing_shuffles
@@ -37,11 +45,18 @@ _WORD_BYTES = 4
 # which overlap so that any piece lies within one.
 PIECE_WORDS = 512
 BLOCK_WORDS = 4096
+# The holders of a shingle are tried in batches, each so many times as large as the one before.
+BATCH_GROWTH = 32
 
 _CELLS = "id bigint, signature bigint, start int, count int, to_anchor int, is_first boolean"
 _VERDICTS = """id bigint, version bigint, start int, end int, source_id bigint, similarity double,
     digest bigint"""
+_PLACES = """id bigint, version bigint, region int, position int, shingle bigint,
+    repetitive boolean, unsettled boolean, variety int"""
+_PROBES = """id bigint, version bigint, shingle bigint, only_repetitive boolean, holders bigint,
+    anchor bigint, start bigint, end bigint"""
 _PASSAGES = "array<struct<start int, end int, source_id bigint, similarity double>>"
+_SPAN = "id", "version", "start", "end", "source_id", "similarity"
 
 
 @dataclass(frozen=True)
@@ -99,7 +114,9 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
         with staged(_word_hashes(texts, candidates, search)) as words:
             pairs = _with_words(candidates, words, search)
             with staged(pairs.mapInArrow(partial(_verify, search), _VERDICTS)) as verdicts:
-                findings = materialize(_passages(verdicts))
+                findings = materialize(_passages(_repeats(verdicts)))
+            with staged(_places(candidates, words, findings, search)) as places:
+                findings = _with_later_holders(findings, places, words, search)
 
     row = F.struct(F.col("doc_id").cast("bigint").alias("id"), _version(text_or_empty()))
     found = attach(docs, row, findings)
@@ -198,28 +215,28 @@ def _word_hashes(texts: DataFrame, candidates: DataFrame, search: PassageSearch)
     return versions.mapInArrow(hash_words, "id bigint, version bigint, block bigint, words binary")
 
 
+def _fetch(rows: DataFrame, blocks: DataFrame, start: Column, end: Column) -> DataFrame:
+    placed = rows.withColumn("block", F.floor(start / BLOCK_WORDS))
+    offset = start % BLOCK_WORDS * _WORD_BYTES
+    part = F.substring("words", offset + 1, (end - start) * _WORD_BYTES)
+    return placed.join(blocks, [blocks.columns[0], "block"]).withColumn("words", part)
+
+
 def _with_words(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
     """Add each candidate's ``words``, and the ``source_words`` around the aligned place.
 
     ``source_offset`` is where those begin, counted from the candidate's start less the drift.
     """
-
-    def fetch(rows: DataFrame, blocks: DataFrame, start: Column, end: Column) -> DataFrame:
-        placed = rows.withColumn("block", F.floor(start / BLOCK_WORDS))
-        offset = start % BLOCK_WORDS * _WORD_BYTES
-        part = F.substring("words", offset + 1, (end - start) * _WORD_BYTES)
-        return placed.join(blocks, [blocks.columns[0], "block"]).withColumn("words", part)
-
     start, end, shift = F.col("start"), F.col("end"), F.col("shift")
     wanted = start + shift - search.drift
     available = F.greatest(wanted, F.lit(0))
     sources = words.selectExpr("id AS source_id", "block", "words")
-    sourced = fetch(candidates, sources, available, end + shift + search.drift).select(
+    sourced = _fetch(candidates, sources, available, end + shift + search.drift).select(
         *candidates.columns,
         F.col("words").alias("source_words"),
         (available - wanted).alias("source_offset"),
     )
-    return fetch(sourced, words, start, end)
+    return _fetch(sourced, words, start, end)
 
 
 def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,14 +302,17 @@ def _similarity(
     return sliding_jaccard(own, source, search.length)[at] * anchored
 
 
-def _passages(verdicts: DataFrame) -> DataFrame:
-    """Per version of a document, its ``removed_words`` and ``passages``."""
-    columns = "id", "version", "start", "end", "source_id", "similarity"
-    unlike = verdicts.where("digest IS NOT NULL").select(*columns[:4], "digest")
+def _repeats(verdicts: DataFrame) -> DataFrame:
+    """The verified runs, and the other stretches that equal an earlier one."""
+    unlike = verdicts.where("digest IS NOT NULL").select(*_SPAN[:4], "digest")
     twins = unlike.groupBy("digest").agg(F.min("id").alias("source_id"), F.max("id").alias("last"))
     firsts = materialize(twins.where("source_id < last").drop("last"))
-    exact = unlike.join(firsts, "digest").where("source_id < id").select(*columns[:5], F.lit(1.0))
-    spans = verdicts.where("digest IS NULL").select(*columns).union(exact)
+    exact = unlike.join(firsts, "digest").where("source_id < id").select(*_SPAN[:5], F.lit(1.0))
+    return verdicts.where("digest IS NULL").select(*_SPAN).union(exact)
+
+
+def _passages(spans: DataFrame) -> DataFrame:
+    """Per version of a document, its ``removed_words`` and ``passages``."""
     merged = _islands(spans, "id", "version").groupBy("id", "version", "island")
     passages = merged.agg(
         F.min("start").alias("start"),
@@ -302,11 +322,153 @@ def _passages(verdicts: DataFrame) -> DataFrame:
     )
     listed = passages.groupBy("id", "version").agg(
         F.sum(F.col("end") - F.col("start")).alias("removed_words"),
-        F.array_sort(F.collect_list(F.struct(*columns[2:]))).alias("passages"),
+        F.array_sort(F.collect_list(F.struct(*_SPAN[2:]))).alias("passages"),
     )
     return listed.select(F.struct("id", "version").alias("row"), "removed_words", "passages")
 
 
+def _with_unsettled(intervals: DataFrame, findings: DataFrame) -> DataFrame:
+    """Mark as ``unsettled`` the intervals that have a word outside the passages found so far."""
+    start, end = F.col("start"), F.col("end")
+    inside = F.exists("passages", lambda cut: (cut.start <= start) & (end <= cut.end))
+    beside = intervals.join(findings.select("row.*", "passages"), ["id", "version"], "left")
+    return beside.withColumn("unsettled", ~inside.eqNullSafe(True))
+
+
+def _places(
+    candidates: DataFrame, words: DataFrame, findings: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Each ``shingle`` of each ``region`` of a document that candidates cover, with the drift.
+
+    A region is ``repetitive`` if one of its stretches has a shingle twice. Where a stretch with an
+    uncut word starts, ``variety`` is its number of distinct shingles; elsewhere it is 0.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "words"):
+            packed = chunk["words"].to_pylist()
+            sizes = np.array([len(own) // _WORD_BYTES for own in packed])
+            hashes = np.frombuffer(b"".join(packed), "<u4").astype(np.uint64)
+            tokens, begins = shingles(hashes, search.shingle_words), boundaries(sizes)[:-1]
+            stretches = np.maximum(sizes - search.min_words + 1, 0)
+            starts, variety = ranges(begins, stretches), np.zeros(len(tokens), np.int32)
+            if not len(starts):
+                continue
+            variety[starts] = distinct_in_stretches(tokens, search.length)[starts]
+            counts = np.where(stretches > 0, stretches + search.length - 1, 0)
+            row, at = np.repeat(np.arange(len(chunk)), counts), ranges(begins, counts)
+            repetitive = np.zeros(len(chunk), bool)
+            repetitive[row[(variety[at] > 0) & (variety[at] < search.length)]] = True
+            regions = chunk["region"].to_numpy()
+            for begin, size, region, cuts in zip(begins, sizes, regions, chunk["cuts"].to_pylist()):
+                own = variety[begin : begin + size]
+                for cut in cuts:
+                    first, end = cut["start"] - region, cut["end"] - region - search.min_words + 1
+                    own[max(first, 0) : max(end, 0)] = 0
+            yield pa.record_batch(
+                {
+                    **{name: chunk[name].take(row) for name in ("id", "version", "region")},
+                    "position": (regions[row] + at - begins[row]).astype(np.int32),
+                    "shingle": tokens[at].view(np.int64),
+                    "repetitive": repetitive[row],
+                    "unsettled": chunk["unsettled"].take(row),
+                    "variety": variety[at],
+                }
+            )
+
+    pieces = candidates.selectExpr("id", f"start div {PIECE_WORDS} AS piece", "start", "end")
+    joined = _islands(pieces, "id", "piece").groupBy("id", "piece", "island")
+    covered = joined.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    start, end = F.greatest(F.col("start") - search.drift, F.lit(0)), F.col("end") + search.drift
+    cuts = F.filter("passages", lambda cut: (cut.start < end) & (start < cut.end))
+    fetched = _with_unsettled(_fetch(covered, words, start, end), findings).withColumns(
+        {"region": start.cast("int"), "cuts": F.coalesce(cuts, F.array().cast(_PASSAGES))}
+    )
+    needed = fetched.select("id", "version", "region", "words", "unsettled", "cuts")
+    return needed.mapInArrow(spread, _PLACES)
+
+
+def _probes(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles to look up, each for the stretches in the words from ``start`` up to ``end``.
+
+    A similar stretch can lack only so many of a stretch's shingles, so it has one of any more than
+    that. The rarest are taken, and those that no earlier document has need no lookup. A repetitive
+    source adds fewer shingles to the union, and so can lack a few more.
+    """
+    least, length = search.min_similarity, search.length
+    names = "id", "version", "shingle", "only_repetitive", "holders", "anchor", "start", "end"
+    for batch in batches:
+        rows = []
+        for number in range(len(batch)):
+            region, served = batch.slice(number, 1).to_pylist()[0], {}
+            known = sorted(tuple(place.values()) for place in region["known"])
+            positions = [place[0] for place in known]
+            for first, (start, variety, _, _) in enumerate(known):
+                last = bisect_left(positions, start + length - 1)
+                if not variety or positions[last : last + 1] != [start + length - 1]:
+                    continue
+                anchors = {}
+                for position, _, holders, shingle in known[first : last + 1]:
+                    anchors.setdefault((holders, shingle), []).append(position)
+                for lacking, (holders, shingle) in enumerate(sorted(anchors)):
+                    shared = len(anchors) - lacking
+                    if shared / variety < least:
+                        break
+                    only_repetitive = shared / (variety + length - shared) < least
+                    for anchor in anchors[holders, shingle]:
+                        probe = shingle, only_repetitive, holders, anchor
+                        served.setdefault(probe, [start, 0])[1] = start + search.min_words
+            owner = region["id"], region["version"]
+            rows += [(*owner, *probe, *ends) for probe, ends in served.items()]
+        if rows:
+            yield pa.record_batch(dict(zip(names, map(list, zip(*rows)))))
+
+
+def _with_later_holders(
+    findings: DataFrame, places: DataFrame, words: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Add the repeats of runs that are not the first with their signature.
+
+    A stretch stops looking once it is cut, which in a crowd of near copies is after a few holders.
+    """
+    held = places.groupBy("shingle").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("holders")
+    )
+    with staged(held.where("first_id < last_id").drop("last_id")) as shared:
+        known = places.where("unsettled").join(shared, "shingle").where("first_id < id")
+        regions = known.groupBy("id", "version", "region").agg(
+            F.collect_list(F.struct("position", "variety", "holders", "shingle")).alias("known"),
+            F.expr("max(position) - min(position) FILTER (WHERE variety > 0) + 1").alias("reach"),
+        )
+        wide = regions.where(F.col("reach") >= search.length)
+        probes = materialize(wide.mapInArrow(partial(_probes, search), _PROBES))
+
+    kinds = "explode(IF(repetitive, array(false, true), array(false))) AS only_repetitive"
+    sources = places.selectExpr("shingle", "id AS source_id", "position", kinds)
+    key = ["shingle", "only_repetitive"]
+    turn = F.pmod(F.xxhash64("source_id"), F.col("holders"))
+    tried, reach = 0, BATCH_GROWTH
+    while not probes.isEmpty():
+        asked = sources.join(materialize(probes.select(*key, "holders").distinct()), key)
+        batch = asked.where(turn.between(tried, reach - 1)).drop("holders")
+        matches = probes.join(batch, key).where("source_id < id").selectExpr(
+            "id",
+            "source_id",
+            "position - anchor AS shift",
+            "start",
+            f"end - start - {search.min_words - 1} AS count",
+        )
+        with staged(_join_intervals(matches, search)) as candidates:
+            pairs = _with_words(candidates, words, search)
+            verified = pairs.mapInArrow(partial(_verify, search), _VERDICTS).where("digest IS NULL")
+            spans = findings.select("row.*", F.inline("passages")).union(verified.select(*_SPAN))
+            findings = materialize(_passages(spans))
+        tried, reach = reach, reach * BATCH_GROWTH
+        waiting = _with_unsettled(probes.where(F.col("holders") > tried), findings)
+        probes = materialize(waiting.where("unsettled").select(probes.columns))
+    return findings
+
+
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """Each text without the words from each start up to each end, and the blanks after them."""
     kept = []

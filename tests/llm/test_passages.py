@@ -106,6 +106,44 @@ def test_near_repeats_go_and_less_similar_ones_stay(spark):
     assert len(found) >= 0.95 * 120
 
 
+def compare_all_stretches(texts):
+    """For each text, the words of stretches like an earlier one that has the same two ends."""
+    earlier = {}
+    for text in texts:
+        own = [[run[at : at + 5] for at in range(46)] for run in stretches(text)]
+        own = [((run[0], run[-1]), set(run)) for run in own]
+        yield {
+            at
+            for start, (ends, run) in enumerate(own)
+            if any(len(run & other) / len(run | other) >= 0.8 for other in earlier.get(ends, []))
+            for at in range(start, start + 50)
+        }
+        for ends, run in own:
+            earlier.setdefault(ends, []).append(run)
+
+
+def removed_from_each(spark, texts, search=PassageSearch()):
+    trimmed = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts))), search)
+    return [removed_positions(row) for row in trimmed.orderBy("doc_id").collect()]
+
+
+def test_near_repeats_of_later_holders_equal_a_comparison_of_all_stretches(spark):
+    draw, texts = Random(5), []
+    for _ in range(30):
+        passage = words(draw, 50)
+        fragments = [passage[:45] + words(draw, 20), words(draw, 20) + passage[5:]]
+        unlike = [replaced(passage, 24, 25, 26), replaced(passage, 10, 40)]
+        texts += [*fragments, *unlike, passage, replaced(passage, 25), replaced(passage, 25, 33)]
+    # Of a crowd of variants, only one late member resembles the last text.
+    passage = words(draw, 50)
+    texts += [[*passage[:24], f"a{n}", f"b{n}", *passage[26:]] for n in range(200)]
+    texts += [passage, replaced(passage, 25)]
+    # With so many bands, chance plays no part.
+    removed = removed_from_each(spark, texts, PassageSearch(bands=12))
+    assert removed == list(compare_all_stretches(texts))
+    assert sum(map(bool, removed)) == 61
+
+
 def test_odd_rows(spark):
     draw = Random(3)
     passage, other, long_text = prose(draw, 60), prose(draw, 60), prose(draw, 100_000)
