@@ -19,7 +19,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,8 @@ _WORD_BYTES = 4
 # which overlap so that any piece lies within one.
 PIECE_WORDS = 512
 BLOCK_WORDS = 4096
+# The cells of only so many bands lie in scratch space at a time.
+BANDS_PER_PASS = 3
 # The holders of a shingle are tried in batches, each so many times as large as the one before.
 BATCH_GROWTH = 32
 
@@ -64,13 +66,13 @@ class PassageSearch:
     """What counts as a repeat, and how hard near repeats are looked for.
 
     Two stretches of similarity s agree in a band with probability ``s ** hashes_per_band``, and by
-    default in some band with 95% at 0.8. A longer passage has many such chances.
+    default in some band with 99.8% at 0.8. A longer passage has many such chances.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     min_similarity: float = 0.8
-    bands: int = 3
+    bands: int = 6
     hashes_per_band: int = 2
 
     def __post_init__(self) -> None:
@@ -109,8 +111,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     ship_library(spark)
     texts = identified_texts(docs)
     with releasing_shuffles(spark):
-        with staged(texts.mapInArrow(partial(_cells, search), _CELLS)) as cells:
-            candidates = materialize(_join_intervals(_matches(cells), search))
+        candidates = _candidates(texts, search)
         with staged(_word_hashes(texts, candidates, search)) as words:
             pairs = _with_words(candidates, words, search)
             with staged(pairs.mapInArrow(partial(_verify, search), _VERDICTS)) as verdicts:
@@ -136,9 +137,23 @@ def _version(text: Column) -> Column:
     return F.xxhash64(text).alias("version")
 
 
-def _cells(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cells of each text in every band. ``is_first`` marks its first of each signature."""
+def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The candidate passages of all bands."""
     seeds = np.arange(search.bands * search.hashes_per_band).reshape(search.bands, -1).tolist()
+    passes = []
+    for first in range(0, search.bands, BANDS_PER_PASS):
+        in_bands = partial(_cells, search, seeds[first : first + BANDS_PER_PASS])
+        with staged(texts.mapInArrow(in_bands, _CELLS)) as cells:
+            passes.append(materialize(_join_intervals(_matches(cells), search)))
+    count = F.col("end") - F.col("start") - (search.min_words - 1)
+    matches = reduce(DataFrame.union, passes).withColumn("count", count)
+    return materialize(_join_intervals(matches, search))
+
+
+def _cells(
+    search: PassageSearch, seeds: list[list[int]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The cells of each text in these bands. ``is_first`` marks its first of each signature."""
     for chunk in chunks(batches):
         words = Words.of(strings(chunk["text"]), keep_punctuation=True)
         tokens = shingles(words.hashes, search.shingle_words)

@@ -144,6 +144,14 @@ def test_near_repeats_of_later_holders_equal_a_comparison_of_all_stretches(spark
     assert sum(map(bool, removed)) == 61
 
 
+def test_single_stretches_at_the_least_similarity_are_nearly_always_found(spark):
+    draw = Random(6)
+    passages = [words(draw, 50) for _ in range(2000)]
+    removed = removed_from_each(spark, passages + [replaced(own, 25) for own in passages])
+    assert not any(removed[:2000])
+    assert sum(map(bool, removed)) >= 0.99 * 2000
+
+
 def test_odd_rows(spark):
     draw = Random(3)
     passage, other, long_text = prose(draw, 60), prose(draw, 60), prose(draw, 100_000)
