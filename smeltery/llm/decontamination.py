@@ -7,6 +7,7 @@ is verified word by word. The masks are lossless: no overlap within the toleranc
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -36,8 +37,8 @@ _SEEDS = "id bigint, position int, seed bigint, words array<bigint>"
 class Overlap:
     """``window`` consecutive words that equal those of an item but for at most ``substitutions``.
 
-    A shorter item must occur whole and unchanged. One below ``min_item_words`` would match by
-    chance and is not looked for. Case and punctuation make no difference.
+    A shorter item must occur whole, with at most one substitution. One below ``min_item_words``
+    would match by chance and is not looked for. Case and punctuation make no difference.
     """
 
     window: int = 13
@@ -50,13 +51,19 @@ class Overlap:
         if not 1 <= self.min_item_words <= self.window:
             raise ValueError("The shortest item has between one word and a whole window")
 
+    def tolerance(self, length: int) -> int:
+        """The substitutions allowed in a window, or in a shorter item. Two words always stay."""
+        if length == self.window:
+            return self.substitutions
+        return min(self.substitutions, 1) if length > 2 else 0
+
     def masks(self, length: int) -> list[tuple[int, ...]]:
         """The positions that each mask keeps of a window, or of a shorter item.
 
         Positions are dealt into two more classes than there are substitutions, and a mask keeps
         two classes. So wherever the substitutions fall, one mask ignores them all.
         """
-        classes = 2 + (self.substitutions if length == self.window else 0)
+        classes = 2 + self.tolerance(length)
         return [
             tuple(position for position in range(length) if position % classes in kept)
             for kept in combinations(range(classes), 2)
@@ -94,8 +101,8 @@ def find_contamination(
 ) -> DataFrame:
     """Compare every ``text`` with the ``benchmark``, whose rows have ``item_id`` and ``text``.
 
-    Adds ``contaminated``, the number of ``overlap_words``, and the sorted ``item_ids``. Where
-    several items have the very same window, the least id stands for all of them.
+    Adds ``contaminated``, the number of ``overlap_words``, and the sorted ``item_ids`` of all
+    items with a matching window. A warning says how many items are too short to be looked for.
 
     Null and empty texts overlap with nothing, and texts of any length are read whole. An item with
     a null id counts but is not listed. Rows with the same ``doc_id``, null included, are each
@@ -105,15 +112,18 @@ def find_contamination(
     ship_library(spark)
     row, text = F.xxhash64("doc_id", "text"), text_or_empty().alias("text")
     items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), text)
+    _warn_of_short_items(items, overlap)
     item_seeds = items.mapInArrow(partial(_item_seeds, overlap), _SEEDS)
-    distinct = item_seeds.groupBy("seed", F.col("words").alias("wanted"))
+    named = item_seeds.withColumnsRenamed({"id": "item_id", "words": "wanted"})
 
-    with staged(distinct.agg(F.min("id").alias("item_id"))) as wanted:
+    with staged(named) as owned, staged(owned.select("seed", "wanted").distinct()) as wanted:
         count, lengths = wanted.agg(F.count("*"), F.collect_set(F.array_size("wanted"))).first()
         seed_filter = spark.sparkContext.broadcast(SeedFilter.of(wanted, count))
         texts = docs.select(row.alias("id"), text)
         seeds = texts.mapInArrow(partial(_text_seeds, overlap, lengths, seed_filter), _SEEDS)
-        findings = materialize(_per_text(_verified(seeds.join(wanted, "seed"), overlap)))
+        windows = _verified(seeds.join(wanted, "seed"), overlap)
+        owners = owned.select(F.xxhash64("wanted").alias("window"), "item_id").distinct()
+        findings = materialize(_per_text(windows.join(materialize(owners), "window")))
         seed_filter.destroy()
     return attach(docs, row, findings).withColumns(
         {
@@ -124,19 +134,27 @@ def find_contamination(
     )
 
 
+def _warn_of_short_items(items: DataFrame, overlap: Overlap) -> None:
+    least = overlap.min_item_words
+    if short := items.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) < least).count():
+        message = f"Benchmark items not looked for, as they have under {least} words: {short}"
+        warnings.warn(message, stacklevel=3)
+
+
 def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     length = F.array_size("words")
     changed = F.array_remove(F.zip_with("words", "wanted", lambda a, b: a == b), True)
-    allowed = F.when(length == overlap.window, overlap.substitutions).otherwise(0)
+    allowed = F.get(F.lit([overlap.tolerance(size) for size in range(overlap.window + 1)]), length)
     verified = hits.where(F.array_size(changed) <= allowed)
-    return verified.select("id", "item_id", "position", (F.col("position") + length).alias("end"))
+    end = (F.col("position") + length).alias("end")
+    return verified.select("id", F.xxhash64("wanted").alias("window"), "position", end)
 
 
 def _per_text(windows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("id").orderBy("position", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     new_words = F.greatest(F.col("end") - F.greatest("position", reached), F.lit(0))
-    counted = windows.distinct().withColumn("new_words", new_words)
+    counted = windows.drop("window").distinct().withColumn("new_words", new_words)
     return counted.groupBy("id").agg(
         F.sum("new_words").alias("overlap_words"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),

@@ -63,13 +63,14 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
         (None, None, 0, []),
         (None, unnamed, 13, []),
         (1, "", 0, []),
-        (1, ",\n“".join(item).upper(), 20, [3]),
+        (1, ",\n“".join(item).upper(), 20, [3, 7]),
         (2, " ".join(item[:10]), 0, []),
         (3, " ".join(item[10:]), 0, []),
         (4, f"a b {' '.join(short)}", 9, [5]),
         (4, f"a b {' '.join(short)}", 9, [5]),
-        (5, " ".join(replaced(short, 4)), 0, []),
-        (6, f"{prose(draw, 200_000)} {whole}", 20, [3]),
+        (5, " ".join(replaced(short, 4)), 9, [5]),
+        (5, " ".join([*replaced(short, 4)[:-1], "üüü"]), 0, []),
+        (6, f"{prose(draw, 200_000)} {whole}", 20, [3, 7]),
     ]
     docs = with_clashing_columns(documents(spark, [row[:2] for row in expected])).coalesce(1)
     checked = find_contamination(docs, benchmark_of(spark, items))
@@ -77,6 +78,28 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
     assert_clashing_columns_survive(checked.collect())
 
 
+def test_short_items_are_found_with_any_one_word_replaced(spark):
+    draw, expected = Random(4), {}
+    items = {length: words(draw, length) for length in range(8, 13)}
+    for length, item in items.items():
+        for at in range(length):
+            expected[" ".join(replaced(item, at))] = [length]
+            expected[" ".join(replaced(item, at, (at + 3) % length))] = []
+    benchmark = benchmark_of(spark, [(length, " ".join(item)) for length, item in items.items()])
+    checked = find_contamination(documents(spark, enumerate(expected)), benchmark).collect()
+    assert {row.text: row.item_ids for row in checked} == expected
+
+
+def test_every_item_of_a_shared_window_is_listed_and_unsearched_ones_are_counted(spark):
+    draw = Random(5)
+    shared = prose(draw, 13)
+    items = [(1, f"{shared} {prose(draw, 5)}"), (2, f"{prose(draw, 5)} {shared}")]
+    benchmark = benchmark_of(spark, [*items, (3, prose(draw, 7)), (4, None), (5, prose(draw, 8))])
+    with pytest.warns(UserWarning, match="under 8 words: 2"):
+        checked = find_contamination(documents(spark, [(1, shared)]), benchmark)
+    assert tuples(checked, "overlap_words", "item_ids") == [(13, [1, 2])]
+
+
 def test_empty_tables_contaminate_nothing(spark):
     text = prose(Random(3), 30)
     checked = find_contamination(documents(spark, [(1, text)]), benchmark_of(spark, []))
