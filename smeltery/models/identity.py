@@ -87,14 +87,34 @@ def _with_keys(values: DataFrame) -> DataFrame:
     return spread.withColumn("key", F.xxhash64("field", "key"))
 
 
+def _joint_blocks(values: DataFrame) -> DataFrame:
+    """Each account's ``block`` for every way to be equal or similar in two or more fields.
+
+    Only keys that different values share are combined, as the value itself stands for the others.
+    """
+    keyed = _with_keys(values)
+    spellings = keyed.groupBy("key").agg((F.min("value") < F.max("value")).alias("several"))
+    similar = lookup(keyed, spellings.where("several").select("key"), ["key"], "inner")
+    equal = values.select("customer_id", "field", F.xxhash64("value", "field").alias("key"))
+    keys = equal.union(similar.select(equal.columns))
+    of_field = [F.when(F.col("field") == at, F.col("key")) for at in range(len(FIELDS))]
+    choices = keys.groupBy("customer_id").agg(
+        *(F.collect_set(key).alias(field) for field, key in zip(FIELDS, of_field))
+    )
+    for field in FIELDS:
+        choices = choices.withColumn(field, F.explode(F.concat(field, F.array(F.lit(None)))))
+    joint = choices.where(sum(F.col(field).isNotNull().cast("int") for field in FIELDS) > 1)
+    return joint.select("customer_id", F.xxhash64(*FIELDS).alias("block"))
+
+
 def _candidates(values: DataFrame) -> DataFrame:
-    """Each account with the ``first`` of those that share a key with it, anywhere or in its city.
+    """Each account with the ``first`` of those that share keys with it, in each set of fields.
 
     So there are a few pairs per account, however many accounts share a name or a placeholder.
     """
     keyed = _with_keys(values.where(F.col("field") != FIELDS.index("city")))
-    blocks = F.explode(F.array("key", F.xxhash64("key", "city"))).alias("block")
-    pairs = _sharing(keyed.select("customer_id", blocks), "block").drop("block")
+    blocks = materialize(_joint_blocks(values).union(keyed.select("customer_id", "key")))
+    pairs = _sharing(blocks, "block").drop("block")
     return pairs.where("customer_id != first").distinct()
 
 

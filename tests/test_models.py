@@ -192,6 +192,29 @@ def test_twins_with_a_typo_in_every_field_are_found_and_namesakes_stay_apart(spa
     assert linked == [(f"C{number:06}", f"C{800 + number:06}") for number in range(40)]
 
 
+def test_twins_are_found_behind_an_earlier_namesake_and_an_earlier_relative(spark):
+    """All these people are made up."""
+    draw = Random(4)
+
+    def text(alphabet):
+        return "".join(draw.choices(alphabet, k=12))
+
+    def person(name=None, phone=None, city=None):
+        contacts = f"{text('prstaei')}@mail.example", phone or text("123456789")
+        return name or text("bcdfgklm"), *contacts, city or text("klmnaou")
+
+    twins = [person() for _ in range(40)]
+    people = [person() for _ in range(400)]
+    for name, _, phone, city in twins[:3]:
+        people += [person(name=name, city=city), person(phone=phone, city=city)]
+    people += twins + [person(name, phone, city) for name, _, phone, city in twins]
+    accounts = [(f"C{number:06}", *person, "family", "") for number, person in enumerate(people)]
+    found = identity.probable_duplicates(frame(spark, ddl(CUSTOMERS.columns), accounts))
+    links = [row[1:] for row in tuples(found, "customer_id", "master_id", "matched_on")]
+    assert links[-80:-40] == links[-40:]
+    assert {matched_on for _, matched_on in links[-80:]} == {"name,city,phone"}
+
+
 def test_many_causes_stay_apart_and_each_stays_whole_under_any_wrapper(spark):
     """The errors are made up: fifty causes, with more than 5,000 words among them."""
     draw, rows = Random(3), []
