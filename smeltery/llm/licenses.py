@@ -1,8 +1,8 @@
 """Finding licence statements by their Dice coefficient over word bigrams with known wordings.
 
 A statement is usually a small part of its document. So every sentence, line and paragraph is
-compared, and the whole text too. The scan is one column expression: it shuffles nothing and runs no
-Python on the executors.
+compared, and the whole text too. So are windows of words, whatever lines and sentences they cross.
+The scan consists of column expressions: it shuffles nothing and runs no Python on the executors.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +33,8 @@ def scan_licenses(
 
     Adds ``licenses``, a list of each ``license`` found with its best ``dice``, and the first of
     those as ``license`` and ``dice``. A segment counts only for the template that it resembles
-    most. The best match comes first, and ties go by licence name. Case, punctuation, spacing and
-    the spelling "licence" make no difference.
+    most, and of overlapping windows only the best counts. The best match comes first, and ties go
+    by licence name. Case, punctuation, spacing and the spelling "licence" make no difference.
 
     A null or empty text, like any without a match, gets an empty list and nulls. A text of any
     length is scanned whole. Rows are judged one by one, so ids and repeats do not matter, and no
@@ -47,15 +47,22 @@ def scan_licenses(
         raise ValueError("There must be templates, and each needs two words at least")
     telling = sorted({word for _, pairs in wordings for word in _telling_words(pairs, min_dice)})
     known = _as_constant(wordings, min_dice)
+    vocabulary = sorted({pair for _, pairs in wordings for pair in pairs})
 
     def may_match(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(telling))
 
+    def matches(whole: Column) -> Column:
+        segments = F.filter(F.transform(F.array_distinct(_segments(whole)), _words), may_match)
+        bigram_sets = F.transform(segments, _bigrams)
+        of_segments = F.transform(bigram_sets, lambda bigrams: _best_template(bigrams, known))
+        hits = _let(_words(whole), lambda words: _hits(words, vocabulary))
+        windows = _let(hits, lambda own: _windows(own, known, min_dice))
+        return F.concat(of_segments, _without_overlaps(windows))
+
     text = F.replace(F.lower(text_or_empty()), F.lit("licenc"), F.lit("licens"))
     suspect = F.filter(F.array(text), lambda whole: may_match(_words(whole)))
-    segments = F.transform(F.array_distinct(F.flatten(F.transform(suspect, _segments))), _words)
-    bigram_sets = F.transform(F.filter(segments, may_match), _bigrams)
-    best = F.transform(bigram_sets, lambda bigrams: _best_template(bigrams, known))
+    best = F.flatten(F.transform(suspect, matches))
     ranked = F.array_sort(F.filter(best, lambda match: -match.negated_dice >= min_dice))
     found = docs.withColumn("licenses", _first_of_each_license(ranked))
     first = F.get("licenses", 0)
@@ -71,12 +78,13 @@ def size_bounds(size: int, min_dice: float) -> tuple[int, int]:
     return math.ceil(size * ratio - _ROUNDING), math.floor(size / ratio + _ROUNDING)
 
 
-def _template_bigrams(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+def _template_bigrams(text: str) -> list[tuple[str, str]]:
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
 
 
-def _telling_words(bigrams: set[tuple[str, str]], min_dice: float) -> list[str]:
+def _telling_words(pairs: Iterable[tuple[str, str]], min_dice: float) -> list[str]:
     """Words of which every match has one, because too few bigrams do without. Long ones first."""
+    bigrams = set(pairs)
     needed, _ = size_bounds(len(bigrams), min_dice)
     chosen = []
     while len(bigrams) >= needed:
@@ -85,13 +93,13 @@ def _telling_words(bigrams: set[tuple[str, str]], min_dice: float) -> list[str]:
     return chosen
 
 
-def _as_constant(wordings: Sequence[tuple[str, set[tuple[str, str]]]], min_dice: float) -> Column:
-    fields = "license", "bigrams", "least", "most"
-    rows = [
-        dict(zip(fields, (name, sorted(map(" ".join, pairs)), *size_bounds(len(pairs), min_dice))))
-        for name, pairs in wordings
-    ]
-    schema = "array<struct<license string, bigrams array<string>, least int, most int>>"
+def _as_constant(wordings: Sequence[tuple[str, list[tuple[str, str]]]], min_dice: float) -> Column:
+    fields, rows = ("license", "bigrams", "least", "most", "span"), []
+    for name, pairs in wordings:
+        bigrams = sorted(set(map(" ".join, pairs)))
+        _, span = size_bounds(len(pairs), min_dice)
+        rows.append(dict(zip(fields, (name, bigrams, *size_bounds(len(bigrams), min_dice), span))))
+    schema = "array<struct<license string, bigrams array<string>, least int, most int, span int>>"
     return F.from_json(F.lit(json.dumps(rows)), schema)
 
 
@@ -122,6 +130,77 @@ def _best_template(bigrams: Column, known: Column) -> Column:
     return F.array_min(F.transform(candidates, compare))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _hits(words: Column, vocabulary: Sequence[tuple[str, str]]) -> Column:
+    """The ``position`` of each ``bigram`` of the text that some template has."""
+    firsts, bigrams = sorted({first for first, _ in vocabulary}), list(map(" ".join, vocabulary))
+
+    def hit(word: Column, position: Column) -> Column:
+        bigram = F.concat(word, F.lit(" "), F.get(words, position + 1))
+        entry = F.struct(position.alias("position"), bigram.alias("bigram"))
+        return F.when(word.isin(firsts) & bigram.isin(bigrams), entry)
+
+    return F.filter(F.transform(words, hit), lambda entry: entry.isNotNull())
+
+
+def _windows(hits: Column, known: Column, min_dice: float) -> Column:
+    """The runs of words from one bigram of a template to another that reach ``min_dice`` with it.
+
+    A run counts as at least as large as the template, so that a mere part of a wording gains
+    nothing by leaving out the words that differ. Each foreign bigram in it counts as a new one.
+    """
+
+    def of_template(template: Column, own: Column) -> Column:
+        wanted = F.array_size(template.bigrams)
+
+        def score(run: Column) -> Column:
+            start, end = run[0].position, F.element_at(run, -1).position
+            shared = F.array_size(F.array_distinct(run.bigram))
+            foreign = end - start + 1 - F.array_size(run)
+            dice = 2 * shared / (F.greatest(shared + foreign, wanted) + wanted)
+            match = (-dice).alias("negated_dice"), template.license.alias("license")
+            return F.struct(*match, start.alias("start"), end.alias("end"))
+
+        def starting(first: Column, number: Column) -> Column:
+            following = F.slice(own, number + 1, template.span)
+            near = F.filter(following, lambda hit: hit.position - first.position < template.span)
+            counts = F.filter(F.transform(near, lambda _, n: n + 1), lambda n: n >= template.least)
+            runs = F.transform(counts, lambda count: F.slice(own, number + 1, count))
+            return F.filter(F.transform(runs, score), lambda run: -run.negated_dice >= min_dice)
+
+        firsts = F.slice(own, 1, F.greatest(F.array_size(own) - template.least + 1, F.lit(0)))
+        return F.flatten(F.transform(firsts, starting))
+
+    def search(template: Column) -> Column:
+        shared = F.filter(hits, lambda hit: F.array_contains(template.bigrams, hit.bigram))
+        return _let(shared, lambda own: of_template(template, own))
+
+    def possible(present: Column) -> Column:
+        def shares_enough(template: Column) -> Column:
+            shared = F.array_size(F.array_intersect(template.bigrams, present))
+            return (F.array_size(present) >= template.least) & (shared >= template.least)
+
+        return F.filter(known, shares_enough)
+
+    return F.flatten(F.transform(_let(F.array_distinct(hits.bigram), possible), search))
+
+
+def _without_overlaps(windows: Column) -> Column:
+    """``negated_dice`` and ``license`` of the windows that no better one shares a bigram with."""
+
+    def add_if_apart(kept: Column, window: Column) -> Column:
+        overlaps = F.exists(kept, lambda one: (one.start <= window.end) & (window.start <= one.end))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(window)))
+
+    none = F.array().cast("array<struct<negated_dice double, license string, start int, end int>>")
+    apart = F.aggregate(F.sort_array(windows), none, add_if_apart)
+    return F.transform(apart, lambda window: window.dropFields("start", "end"))
+
+
 def _first_of_each_license(ranked: Column) -> Column:
     def add_if_new(found: Column, match: Column) -> Column:
         entry = F.struct(match.license.alias("license"), (-match.negated_dice).alias("dice"))

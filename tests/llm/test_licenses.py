@@ -1,6 +1,6 @@
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 from random import Random
 
 import pytest
@@ -16,8 +16,28 @@ from tests.llm.texts import (
 )
 
 
+def word_pairs(text):
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return set(word_pairs(text))
+
+
+def compare_every_window(text, min_dice):
+    pairs, windows, taken = word_pairs(text), [], set()
+    for name, wording in TEMPLATES:
+        wanted = bigrams(wording)
+        hits = [at for at, pair in enumerate(pairs) if pair in wanted]
+        for start, end in combinations_with_replacement(hits, 2):
+            run = pairs[start : end + 1]
+            shared, foreign = len(wanted & set(run)), sum(pair not in wanted for pair in run)
+            dice = 2 * shared / (max(shared + foreign, len(wanted)) + len(wanted))
+            windows.append((-dice, name, start, end))
+    for negated, name, start, end in sorted(windows):
+        if -negated >= min_dice and taken.isdisjoint(range(start, end + 1)):
+            taken.update(range(start, end + 1))
+            yield name, -negated
 
 
 def compare_with_every_template(text, min_dice):
@@ -30,6 +50,8 @@ def compare_with_every_template(text, min_dice):
         )
         if -negated >= min_dice:
             best[name] = max(best.get(name, 0), -negated)
+    for name, dice in compare_every_window(text, min_dice):
+        best[name] = max(best.get(name, 0), dice)
     return sorted(best.items(), key=lambda match: (-match[1], match[0]))
 
 
@@ -70,6 +92,26 @@ def test_statements_are_found_in_odd_texts(spark):
     assert_clashing_columns_survive(scanned)
 
 
+def test_statements_are_found_across_lines_and_inside_sentences(spark):
+    # The header and the notices are made up for this test.
+    grant = textwrap.fill(GRANTS["LicenseRef-BSD-Family"], 70)
+    clauses = textwrap.fill(prose(Random(3), 60), 70)
+    expected = {
+        f"All rights reserved.\n\n{grant}\n1. {clauses}": [
+            ("LicenseRef-All-Rights-Reserved", 1),
+            ("LicenseRef-BSD-Family", 1),
+        ],
+        "Our small parser is released under the MIT License and has no warranty": [("MIT", 1)],
+        "As said, this work is licensed under the GNU General Public License, version 3, and so "
+        "are all of its parts and its manual": [("GPL-3.0", 1)],
+        "The code is licensed under the Apache Software License, Version 2.0, and the pictures "
+        "are distributed under CC BY-NC 4.0 for now": [("CC-BY-NC-4.0", 1), ("Apache-2.0", 0.8)],
+        "We hear that this work is licensed under the terms of a private contract": [],
+    }
+    scanned = scan_licenses(documents(spark, enumerate(expected))).collect()
+    assert {row.text: list(map(tuple, row.licenses)) for row in scanned} == expected
+
+
 def test_the_scan_is_one_stage_without_python(spark, sample_extract):
     scanned = scan_licenses(spark.read.parquet(f"{sample_extract}/documents.parquet"))
     plan = scanned._jdf.queryExecution().executedPlan().toString()
