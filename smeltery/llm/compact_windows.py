@@ -29,21 +29,19 @@ class Cells(NamedTuple):
     anchor: np.ndarray
 
 
-def subtree_spans(values: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """How far each node's Cartesian subtree extends to its left and right, up to ``reach``.
+def stretch_roots(values: np.ndarray, length: int) -> np.ndarray:
+    """For each stretch of these 32-bit values, its highest node in their Cartesian tree.
 
-    A subtree ends before the nearest smaller value, and of equal values the leftmost is the
-    ancestor. All nodes advance together, one position per step.
+    That is its minimum, and of equal values the leftmost is the ancestor. Each step finds the root
+    of a run from those of two runs of half the length.
     """
-    spans = np.zeros((2, len(values)), np.min_scalar_type(reach))
-    growing = np.ones((2, len(values)), bool)
-    for step in range(1, min(reach, len(values) - 1) + 1):
-        earlier_is_greater = values[:-step] > values[step:]
-        growing[0, step - 1] = growing[1, -step] = False
-        growing[0, step:] &= earlier_is_greater
-        growing[1, :-step] &= ~earlier_is_greater
-        spans += growing.view(np.uint8)
-    return spans[0], spans[1]
+    least = values.astype(np.uint64) << np.uint64(32) | np.arange(len(values), dtype=np.uint64)
+    width = 1
+    while width < length:
+        step = min(width, length - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return (least & np.uint64(2**32 - 1)).view(np.int64)
 
 
 def compact_windows(values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,9 +49,13 @@ def compact_windows(values: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
 
     Stretches have this ``length``, and none includes a 0, which separates sequences.
     """
-    left, right = subtree_spans(values, length - 1)
-    nodes = np.flatnonzero((left >= length - 1 - right) & (values != 0))
-    return nodes, nodes - left[nodes], nodes + right[nodes] - (length - 1)
+    roots = stretch_roots(values, length)
+    changes = np.ones(len(roots) + 1, bool)
+    changes[1:-1] = roots[1:] != roots[:-1]
+    edges = np.flatnonzero(changes)
+    nodes = roots[edges[:-1]]
+    inside = values[nodes] != 0
+    return nodes[inside], edges[:-1][inside], edges[1:][inside] - 1
 
 
 def signature_cells(

@@ -1,4 +1,6 @@
+from os.path import getsize
 from random import Random
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -7,6 +9,7 @@ from hypothesis import strategies as st
 
 from smeltery.llm.compact_windows import compact_windows, signature_cells, sliding_jaccard
 from smeltery.llm.passages import PassageSearch, remove_repeated_passages
+from smeltery.sources import scratch
 from tests.llm.texts import (
     assert_clashing_columns_survive,
     documents,
@@ -152,6 +155,30 @@ def test_single_stretches_at_the_least_similarity_are_nearly_always_found(spark)
     assert sum(map(bool, removed)) >= 0.99 * 2000
 
 
+def test_further_batches_of_holders_do_not_read_the_settled_texts_again(spark, monkeypatch):
+    draw = Random(7)
+    passage, copied = words(draw, 50), [words(draw, 2000) for _ in range(50)]
+    crowd = [[*passage[:24], f"a{n}", f"b{n}", *passage[26:]] for n in range(40)]
+    # All shingles of the passage are common, yet it resembles nothing, and so tries every holder.
+    crowd += [[f"c{n}", *passage[1:49], f"d{n}"] for n in range(40)]
+    texts = [*crowd, passage, *copied, *copied]
+    write, sizes = scratch._write_and_read, []
+
+    def write_and_note_input(spark, rows, folder):
+        sizes.extend(getsize(unquote(urlparse(name).path)) for name in rows.inputFiles())
+        return write(spark, rows, folder)
+
+    def bytes_read(batch_growth):
+        sizes.clear()
+        monkeypatch.setattr("smeltery.llm.passages.BATCH_GROWTH", batch_growth)
+        assert removed_from_each(spark, texts) == [set()] * 131 + [set(range(2000))] * 50
+        return sum(sizes)
+
+    monkeypatch.setattr(scratch, "_write_and_read", write_and_note_input)
+    in_one_batch, in_two = bytes_read(1000), bytes_read(32)
+    assert 0 < in_two - in_one_batch < sum(map(len, copied))
+
+
 def test_odd_rows(spark):
     draw = Random(3)
     passage, other, long_text = prose(draw, 60), prose(draw, 60), prose(draw, 100_000)
