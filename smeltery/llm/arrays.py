@@ -52,9 +52,13 @@ def byte_strings(texts: pa.Array) -> list[bytes]:
 
 def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
     """Consecutive slices with about ``size`` bytes of whole texts each."""
-    before = boundaries(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(before // size, prepend=-1))
-    return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)])]
+    return sized_slices(pc.binary_length(texts).to_numpy(), size)
+
+
+def sized_slices(sizes: np.ndarray, size: int) -> list[slice]:
+    """Consecutive slices in each of which the ``sizes`` add up to about ``size``."""
+    firsts = np.flatnonzero(np.diff(boundaries(sizes)[:-1] // size, prepend=-1))
+    return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)])]
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ Large Language Model Memorization Evaluation" (2023).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -47,15 +48,17 @@ def stretch_roots(values: np.ndarray, length: int) -> np.ndarray:
 def compact_windows(values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes that are the minimum of some stretch, with the first and last such stretch's start.
 
-    Stretches have this ``length``, and none includes a 0, which separates sequences.
+    Stretches have this ``length``, and none includes a 0, which separates sequences. The windows of
+    several rows of values are intersected, and there is then a row of nodes for each.
     """
-    roots = stretch_roots(values, length)
-    changes = np.ones(len(roots) + 1, bool)
-    changes[1:-1] = roots[1:] != roots[:-1]
-    edges = np.flatnonzero(changes)
-    nodes = roots[edges[:-1]]
-    inside = values[nodes] != 0
-    return nodes[inside], edges[:-1][inside], edges[1:][inside] - 1
+    roots = [stretch_roots(row, length) for row in np.atleast_2d(values)]
+    stays = np.zeros(len(roots[0]) + 1, bool)
+    stays[1:-1] = reduce(np.logical_and, (row[1:] == row[:-1] for row in roots))
+    edges = np.flatnonzero(~stays)
+    inside = np.flatnonzero(values.take(roots[0].take(edges[:-1])) != 0)
+    first, last = edges.take(inside), edges.take(inside + 1) - 1
+    nodes = np.array([row.take(first) for row in roots])
+    return nodes if values.ndim > 1 else nodes[0], first, last
 
 
 def signature_cells(
@@ -66,19 +69,16 @@ def signature_cells(
     Each stretch of ``usable`` tokens lies in exactly one cell. Two stretches have the same
     signature if they agree in the min-hashes of all these functions.
     """
-    windows = []
-    for seed in seeds:
-        hashes = (scramble(tokens, seed) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        windows.append(compact_windows(hashes * usable, length))
-    start = np.sort(np.concatenate([first for _, first, _ in windows]))
-    start = start[np.diff(start, prepend=-1) != 0]
-    signature, end, minima = np.full(len(start), seeds[0], np.uint64), start + length, []
-    for nodes, first, last in windows:
-        covering = np.searchsorted(first, start, side="right") - 1
-        minima.append(nodes[covering])
-        signature = scramble(signature * GOLDEN + tokens[minima[-1]])
-        end = np.minimum(end, last[covering] + 1)
-    return Cells(signature.view(np.int64), start, end - start, minima[0])
+    hashes = np.empty((len(seeds), len(tokens)), np.uint32)
+    for row, seed in zip(hashes, seeds):
+        row[:] = scramble(tokens, seed) >> np.uint64(32)
+    hashes |= np.uint32(1)
+    hashes[:, np.flatnonzero(~usable)] = 0
+    minima, first, last = compact_windows(hashes, length)
+    signature = np.full(len(first), seeds[0], np.uint64)
+    for nodes in minima:
+        signature = scramble(signature * GOLDEN + tokens.take(nodes))
+    return Cells(signature.view(np.int64), first, last - first + 1, minima[0])
 
 
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
@@ -91,12 +91,19 @@ def sliding_jaccard(left: np.ndarray, right: np.ndarray, length: int) -> np.ndar
 def distinct_in_stretches(values: np.ndarray, length: int) -> np.ndarray:
     """A stretch has ``length`` values, less one for each repeat whose predecessor it holds too."""
     # With the position in their low bits, one plain sort brings equal values together in order.
-    low = np.uint64((1 << len(values).bit_length()) - 1)
-    marked = scramble(values) & ~low | np.arange(len(values), dtype=np.uint64)
-    order = (np.sort(marked) & low).view(np.int64)
-    earlier, later = order[:-1], order[1:]
-    close = np.flatnonzero(abs(later - earlier) < length)
-    close = close[values[earlier[close]] == values[later[close]]]
-    enters = np.bincount(np.maximum(later[close] - length + 1, 0), minlength=len(values) + 1)
-    leaves = np.bincount(earlier[close] + 1, minlength=len(values) + 1)
-    return length - np.cumsum(enters - leaves)[: max(len(values) - length + 1, 0)]
+    low = np.uint64((1 << (len(values) + length).bit_length()) - 1)
+    marked = values * GOLDEN
+    marked &= ~low
+    marked |= np.arange(len(values), dtype=np.uint64)
+    marked.sort()
+    close = np.flatnonzero(marked[1:] - marked[:-1] < length)
+    earlier, later = ((marked.take(at) & low).view(np.int64) for at in (close, close + 1))
+    equal = values.take(earlier) == values.take(later)
+    stretches = max(len(values) - length + 1, 0)
+    if not equal.any():
+        return np.full(stretches, length)
+    # A repeat counts from the stretch that ends on it, until its predecessor is left behind.
+    steps = np.zeros(len(values) + length, np.int64)
+    steps[later[equal]] = 1
+    steps[earlier[equal] + length] -= 1
+    return length - np.cumsum(steps)[length - 1 :][:stretches]

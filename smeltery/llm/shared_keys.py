@@ -13,14 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from smeltery.llm.arrays import boundaries
+from smeltery.llm.arrays import GOLDEN, boundaries, ranges
 from smeltery.session import shuffle_partitions
 from smeltery.sources.scratch import staged
 
@@ -35,14 +34,20 @@ _SHARED = np.dtype([*_HOLDER, ("holders", "<i8")])
 def pack(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """The bytes of consecutive runs of these lengths."""
     offsets = pa.py_buffer(boundaries(counts) * values.itemsize)
-    buffers = [None, offsets, pa.py_buffer(values.tobytes())]
+    buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
     return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
 
 
 def unpack(packed: pa.Array | pa.ChunkedArray, kind: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The values of all rows, and how many each row has."""
-    values = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), kind)
-    return values, pc.binary_length(packed).to_numpy().astype(np.int64) // values.itemsize
+    packed = packed.cast(pa.large_binary())
+    whole = packed.combine_chunks() if isinstance(packed, pa.ChunkedArray) else packed
+    if not len(whole):
+        return np.empty(0, kind), np.empty(0, np.int64)
+    _, offsets, content = whole.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(whole) + 1, 8 * whole.offset)
+    values = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]].view(kind)
+    return values, np.diff(offsets) // values.itemsize
 
 
 def records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
@@ -55,11 +60,30 @@ def look_up(keys: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarra
     That has the least id with the key as ``first_id``, the key's first ``position`` there, and as
     ``holders`` how often it occurs in all.
     """
-    index = pc.index_in(keys, pa.array(shared["key"].copy())).fill_null(-1).to_numpy()
+    known, index = shared["key"].copy(), np.full(len(keys), -1)
+    seeking, unplaced, factor = np.arange(len(keys)), np.arange(len(known)), np.ones(1, np.uint64)
+    # A slot holds one key. Those that lose theirs go into a further table, under another hash.
+    while len(keys) and len(known):
+        bits, factor = len(known).bit_length() + 1, factor * GOLDEN
+        slots, sought = (_slots(each, factor, bits) for each in (known, keys))
+        table, contested = np.zeros(1 << bits, np.int32), np.zeros(1 << bits, bool)
+        table[slots] = np.arange(len(known), dtype=np.int32)
+        met = table.take(sought).astype(np.int64)
+        equal = known.take(met) == keys
+        hit = np.flatnonzero(equal)
+        index[seeking.take(hit)] = unplaced.take(met.take(hit))
+        lost = np.flatnonzero(table.take(slots) != np.arange(len(known)))
+        contested[slots[lost]] = True
+        again = np.flatnonzero(contested.take(sought) & ~equal)
+        keys, seeking, known, unplaced = keys[again], seeking[again], known[lost], unplaced[lost]
     found = np.flatnonzero(index >= 0)
     return found, shared.take(index[found])
 
 
+def _slots(keys: np.ndarray, factor: np.ndarray, bits: int) -> np.ndarray:
+    return (keys.view(np.uint64) * factor >> np.uint64(64 - bits)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Parts:
     """Rows, and the packed records of their shared keys, both with their ``part``."""
@@ -97,12 +121,14 @@ def with_shared_keys(
     def tally(part: pa.Table) -> pa.Table:
         own = _by_id(part)
         keys, row, position = keys_of(own)
-        ids, codes = own["id"].to_numpy()[row], _codes(keys)
-        first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
-        several = np.bincount(codes[ids != ids[first][codes]], minlength=len(first)) > 0
-        keys = keys[first]
-        tallies = records(_TALLY, keys, ids[first], position[first], np.bincount(codes), several)
-        bucket, packed = _deal(tallies, (keys >> 32) % count)
+        ids = own["id"].to_numpy()
+        order, keys, edges = _grouped(keys)
+        first, holders = order.take(edges[:-1]), np.diff(edges)
+        first_id, repeated = ids.take(row.take(first)), np.flatnonzero(holders > 1)
+        several = np.zeros(len(keys), bool)
+        several[repeated] = ids[row[order[edges[repeated + 1] - 1]]] != first_id[repeated]
+        tallies = records(_TALLY, keys, first_id, position.take(first), holders, several)
+        bucket, packed = _deal(tallies, (keys >> 32 & 2**32 - 1) * count >> 32)
         sender = np.full(len(bucket), own["part"][0].as_py())
         return pa.table({"part": sender, "bucket": bucket, "packed": packed})
 
@@ -117,31 +143,45 @@ def _by_id(rows: pa.Table) -> pa.RecordBatch:
     return pa.concat_batches(rows.to_batches()).sort_by("id")
 
 
-def _codes(keys: np.ndarray) -> np.ndarray:
-    """Number the distinct keys in the order in which they first occur."""
-    return pc.dictionary_encode(np.ascontiguousarray(keys)).indices.to_numpy().astype(np.int64)
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of the keys as unsigned numbers, the distinct ones, and their boundaries."""
+    # With the position in their low bits, a plain sort finds the order, much faster than argsort.
+    keys, low = np.ascontiguousarray(keys).view(np.uint64), (1 << len(keys).bit_length()) - 1
+    order = keys & ~np.uint64(low)
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order = order.view(np.int64)
+    order &= low
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        by_all_bits = np.argsort(keys, kind="stable")
+        order, keys = order.take(by_all_bits), keys.take(by_all_bits)
+    changes = np.ones(len(keys) + 1, bool)
+    changes[1:-1] = keys[1:] != keys[:-1]
+    edges = np.flatnonzero(changes)
+    return order, keys.take(edges[:-1]).view(np.int64), edges
 
 
 def _deal(values: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The groups that occur, and the packed values of each."""
+    """The groups that occur, which are in ascending order, and the packed values of each."""
     counts = np.bincount(group)
-    order = np.argsort(group.astype(np.min_scalar_type(len(counts))), kind="stable")
-    return np.flatnonzero(counts), pack(values.take(order), counts[counts > 0])
+    return np.flatnonzero(counts), pack(values, counts[counts > 0])
 
 
 def _answer(bucket: pa.Table) -> pa.Table:
     """Sum up the tallies of each key, and return those of shared keys to the parts that asked."""
     tallies, counts = unpack(bucket["packed"], _TALLY)
-    codes = _codes(tallies["key"])
-    parts = np.bincount(codes)
-    kept = np.flatnonzero((parts[codes] > 1) | tallies["several"])
-    tallies, codes = tallies.take(kept), codes[kept]
-    ids = tallies["first_id"].copy()
-    first_id, position = np.full(len(parts), np.iinfo(np.int64).max), np.zeros(len(parts), np.int32)
-    np.minimum.at(first_id, codes, ids)
-    is_first = ids == first_id[codes]
-    position[codes[is_first]] = tallies["position"][is_first]
-    holders = np.bincount(codes, tallies["holders"])
-    shared = records(_SHARED, tallies["key"], first_id[codes], position[codes], holders[codes])
-    part, packed = _deal(shared, np.repeat(bucket["part"].to_numpy(), counts)[kept])
-    return pa.table({"part": part, "packed": packed})
+    order, keys, edges = _grouped(tallies["key"])
+    parts = np.diff(edges)
+    kept = np.flatnonzero((parts > 1) | tallies["several"].take(order.take(edges[:-1])))
+    keys, parts, asked = keys[kept], parts[kept], order[ranges(edges[kept], parts[kept])]
+    tallies, begins = tallies.take(asked), boundaries(parts)[:-1]
+    ids, codes = tallies["first_id"].copy(), np.repeat(np.arange(len(keys)), parts)
+    first_id = np.minimum.reduceat(ids, begins)
+    position = tallies["position"][ids == first_id[codes]]
+    holders = np.add.reduceat(tallies["holders"].astype(np.int64), begins)
+    shared = records(_SHARED, keys, first_id, position, holders)
+    as_asked = np.sort(asked << 32 | codes)
+    senders = np.repeat(np.arange(len(counts)), counts).take(as_asked >> 32)
+    sender, packed = _deal(shared.take(as_asked & 2**32 - 1), senders)
+    return pa.table({"part": bucket["part"].to_numpy()[sender], "packed": packed})

@@ -179,6 +179,53 @@ def test_further_batches_of_holders_do_not_read_the_settled_texts_again(spark, m
     assert 0 < in_two - in_one_batch < sum(map(len, copied))
 
 
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The number of rows of each intermediate result."""
+    write, counts = scratch._write_and_read, []
+
+    def write_and_count(spark, rows, folder):
+        stored = write(spark, rows, folder)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_read", write_and_count)
+    return counts
+
+
+def test_stored_rows_do_not_grow_with_the_stretches_and_offsets_compared(spark, stored_rows):
+    draw = Random(8)
+    # Lines shorter than a stretch, in another order: many offsets to compare, and nothing to cut.
+    lines = [[words(draw, 30) for _ in range(100)] for _ in range(10)]
+    texts = [sum(order, []) for own in lines for order in (own, own[::-1])]
+    assert removed_from_each(spark, texts) == [set()] * 20
+    assert max(stored_rows) < 1000
+
+
+def test_stretches_that_overhang_a_common_passage_do_not_try_all_its_holders(spark, stored_rows):
+    draw = Random(9)
+    passage = words(draw, 50)
+    texts = [passage] * 1500
+    for number in range(100):
+        opening = [f"lead{number}", *passage[:49]]
+        # All three start alike. The second is either too unlike the third, or just like enough.
+        earlier = replaced(opening, 25) if number % 10 == 0 else replaced(opening, 25, 26)
+        texts += [opening[:45] + words(draw, 5), earlier, opening]
+    removed = removed_from_each(spark, texts, PassageSearch(bands=12))
+    assert removed == list(compare_all_stretches(texts))
+    assert max(stored_rows) < 50_000
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 6), st.integers(1, 6)), min_size=1), st.integers(1, 8))
+def test_intersected_windows_give_the_minimum_in_each_row(pairs, length):
+    values = np.array(pairs, np.uint32).T
+    nodes, first, last = compact_windows(values, length)
+    starts = range(len(pairs) - length + 1)
+    expected = [(at + values[:, at : at + length].argmin(axis=1)).tolist() for at in starts]
+    assert np.repeat(nodes.T, last - first + 1, axis=0).tolist() == expected
+
+
 def test_odd_rows(spark):
     draw = Random(3)
     passage, other, long_text = prose(draw, 60), prose(draw, 60), prose(draw, 100_000)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import ranges
-from smeltery.llm.shared_keys import look_up, with_shared_keys
+from smeltery.llm.shared_keys import _grouped, look_up, with_shared_keys
 from smeltery.workers import ship_library
 
 
@@ -42,3 +42,9 @@ def test_shared_keys_equal_a_count_over_all_rows(spark, monkeypatch):
         schema = "id bigint, key bigint, first_id bigint, position int, holders bigint"
         assert sorted(map(tuple, parts.map(list_shared, schema).collect())) == sorted(expected)
         assert parts.rows.select("part").distinct().count() == 28
+
+
+def test_keys_that_differ_only_in_their_lowest_bits_are_told_apart():
+    order, distinct, edges = _grouped(np.array([3, -1, 2, 3, 0, -2, 2]))
+    places = [each.tolist() for each in np.split(order, edges[1:-1])]
+    assert list(zip(distinct, places)) == [(0, [4]), (2, [2, 6]), (3, [0, 3]), (-2, [5]), (-1, [1])]
